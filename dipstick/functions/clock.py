@@ -13,7 +13,7 @@ MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
-_UNIX_EPOCH = datetime(1970, 1, 1) + LOG_UTC_OFFSET
+_UNIX_EPOCH = datetime(1970, 1, 1)
 
 
 def log_clock_now() -> datetime:
@@ -86,12 +86,17 @@ def date_of(instant: str) -> Column:
 
 def to_event_time(instant: str) -> Column:
     """A log time as a true instant, which is what watermarks need."""
-    return F.timestamp_micros(whole_units(F.col(instant) - moment(_UNIX_EPOCH), MICROSECOND))
+    return F.timestamp_micros(whole_units(F.col(instant) - moment(_UNIX_EPOCH + LOG_UTC_OFFSET), MICROSECOND))
 
 
 def from_event_time(instant: Column) -> Column:
     """The inverse of ``to_event_time``."""
-    return moment(_UNIX_EPOCH) + duration(MICROSECOND) * F.unix_micros(instant)
+    return moment(_UNIX_EPOCH + LOG_UTC_OFFSET) + duration(MICROSECOND) * F.unix_micros(instant)
+
+
+def wall_clock(instant: Column, zone: str) -> Column:
+    """What the clocks of a zone show at a true instant."""
+    return moment(_UNIX_EPOCH) + duration(MICROSECOND) * F.unix_micros(F.from_utc_timestamp(instant, zone))
 
 
 def time_text(instant: str) -> Column:

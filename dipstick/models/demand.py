@@ -122,7 +122,7 @@ def _with_cluster(profiles: DataFrame, clusters: int) -> DataFrame:
         .sortWithinPartitions("site_id")
         .withColumn("features", array_to_vector(F.transform("profile", lambda share: F.round(share, 6))))
     )
-    model = KMeans(k=clusters, seed=1, predictionCol="cluster").fit(laid_out)
+    model = KMeans(k=clusters, seed=1, solver="row", predictionCol="cluster").fit(laid_out)
     return model.transform(laid_out).drop("features")
 
 

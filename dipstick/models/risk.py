@@ -2,15 +2,15 @@
 
 from datetime import date, datetime
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dipstick.fleet import TANK_KEY
 from dipstick.functions.clock import DAY, HOUR, midnight, moment, next_slot_of, slot_number, slot_start
 from dipstick.plans.series import tank_points, tank_volumes
-from dipstick.session import stash
+from dipstick.session import checkpoint, stash
 from dipstick.sources.tables import Tables
 
 HORIZON_HOURS = 12
@@ -22,6 +22,8 @@ LOW_SHARE = 0.25
 PRIOR = (-1.0, [-1.0, -4.0, 0.0, 0.0])
 FEWEST_CASES = 10
 
+CELLS_PER_UNIT = 20
+
 
 def _situations(readings: DataFrame, cutoff: datetime) -> DataFrame:
     """Every full hour at which a tank was above its mark, with ``features`` and what happened next.
@@ -92,10 +94,18 @@ def _features() -> list[Column]:
 
 
 def _fit(examples: DataFrame) -> tuple[float, list[float]]:
-    if min(examples.agg(F.count_if("ran_low"), F.count_if(~F.col("ran_low"))).first()) < FEWEST_CASES:
+    """Learn the intercept and weights.
+
+    Features are bounded, so rounding them sorts any number of examples into a fixed grid of cells.
+    The regression then iterates over the weighted cells and not over the fleet's history.
+    """
+    cell = F.transform("features", lambda feature: F.rint(feature * CELLS_PER_UNIT) / CELLS_PER_UNIT)
+    cells = checkpoint(examples.groupBy(cell.alias("cell"), "ran_low").count())
+    outcomes = dict(cells.groupBy("ran_low").sum("count").collect())
+    if min(outcomes.get(True, 0), outcomes.get(False, 0)) < FEWEST_CASES:
         return PRIOR
-    labelled = examples.select(array_to_vector(F.col("features")).alias("features"), F.col("ran_low").cast("double"))
-    model = LogisticRegression(labelCol="ran_low", regParam=0.001, tol=1e-3).fit(labelled)
+    labelled = cells.withColumns({"features": array_to_vector(F.col("cell")), "label": F.col("ran_low").cast("int")})
+    model = GeneralizedLinearRegression(family="binomial", weightCol="count", regParam=0.001, tol=0.1).fit(labelled)
     return round(model.intercept, 4), [round(float(weight), 4) for weight in model.coefficients]
 
 

@@ -1,40 +1,65 @@
-"""Connected groups in a graph where every node names one partner."""
+"""Connected groups in a graph where a node names at most one partner."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dipstick.operators.joins import lookup
 from dipstick.session import stash
 
+# Nodes whose numbers differ only in this many low bits form a block.
+_BLOCK_BITS = 5
+
 
 def partner_groups(links: DataFrame, scope: str) -> DataFrame:
     """Give each ``node`` a ``label`` that it shares with exactly the nodes connected to it.
 
-    ``links`` has one row per ``scope`` and ``node``; ``partner`` is another node of that scope, or
-    the node itself. Following partners always ends in a ring, and each group has just one, so the
-    least node of the ring names the group. Every jump doubles the distance that nodes have looked
-    ahead: a chain of a million nodes takes twenty joins, and no task holds a whole group.
+    ``links`` has at most one ``partner`` per ``scope`` and ``node``. Following partners ends either at
+    a node that names none, which is its own label, or in a ring, whose least node is the label.
+
+    Links between near numbers are followed within one row, which settles an ordinary store at once.
+    After that every jump doubles the distance that nodes have looked ahead: a chain of a million
+    nodes takes at most about twenty joins, and no task holds a whole group.
     """
-    links = stash(links.select(scope, "node", "partner"))
-    walks = links.withColumns({"ahead": F.col("partner"), "least": F.col("partner")})
-    while True:
-        walks = stash(_jump(_jump(walks, scope), scope))
-        partners = walks.select(scope, F.col("node").alias("partner"), F.col("label").alias("partner_label"))
-        torn_links = lookup(walks, partners, [scope, "partner"]).where("label <> partner_label")
-        if torn_links.isEmpty():
-            return walks.select(scope, "node", "label")
+    shortcuts = _follow_within_blocks(links, scope)
+    walks = stash(shortcuts.withColumns(dict.fromkeys(["ahead", "least", "label"], F.col("partner"))))
+    while not _labels_agree(walks, scope):
+        walks = stash(_jump(walks, scope))
+    return walks.select(scope, "node", "label")
 
 
-def _jump(walks: DataFrame, scope: str) -> DataFrame:
-    """Extend each walk by the walk of the node it has reached; the far half gives the label."""
-    onward = walks.select(
-        scope, F.col("node").alias("ahead"), F.col("ahead").alias("further"), F.col("least").alias("label")
+def _follow_within_blocks(links: DataFrame, scope: str) -> DataFrame:
+    """Point each node at where its walk ends or leaves the block, or at the least node of its ring."""
+    size = F.size("partners")
+
+    def step(walk: Column, number: Column) -> Column:
+        reached = F.coalesce(F.try_element_at("partners", walk["at"]), walk["at"])
+        least = F.when(number <= size, reached).otherwise(F.least(walk["least"], reached))
+        return F.struct(reached.alias("at"), least.alias("least"))
+
+    start = F.struct(F.col("node").alias("at"), F.col("node").alias("least"))
+    return (
+        links.groupBy(scope, F.shiftright("node", _BLOCK_BITS))
+        .agg(F.map_from_entries(F.collect_list(F.struct("node", "partner"))).alias("partners"))
+        .withColumn("node", F.explode(F.map_keys("partners")))
+        .select(scope, "node", F.aggregate(F.sequence(F.lit(1), size * 2), start, step)["least"].alias("partner"))
     )
-    return lookup(walks.drop("label"), onward, [scope, "ahead"]).select(
+
+
+def _labels_agree(walks: DataFrame, scope: str) -> bool:
+    partners = walks.selectExpr(scope, "node AS partner", "label AS partner_label")
+    both_ends = lookup(walks, partners, [scope, "partner"], "left")
+    return both_ends.where(F.col("label") != F.coalesce("partner_label", "partner")).isEmpty()
+
+
+def _jump(walks: DataFrame, scope: str) -> DataFrame:
+    """Extend each walk by that of the node it has reached; the far half's least node is the label."""
+    onward = walks.selectExpr(scope, "node AS ahead", "ahead AS further", "least AS least_further")
+    label = F.coalesce("least_further", "ahead")
+    return lookup(walks, onward, [scope, "ahead"], "left").select(
         scope,
         "node",
         "partner",
-        F.col("further").alias("ahead"),
-        F.least("least", "label").alias("least"),
-        "label",
+        F.coalesce("further", "ahead").alias("ahead"),
+        F.least("least", label).alias("least"),
+        label.alias("label"),
     )

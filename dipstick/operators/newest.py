@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from dipstick.functions.gauges import filled
 from dipstick.operators.joins import lookup
+from dipstick.session import broadcast_limit, stash
 
 _SALTS = 64
 
@@ -12,19 +13,32 @@ _SALTS = 64
 def newest_rows(rows: DataFrame, keys: list[str], time: str) -> DataFrame:
     """All rows at their key's greatest ``time``, ties and repeats included.
 
-    Rows with a null key or time are dropped. Spark applies a filter on the first rank before the
-    shuffle, so each input split sends on only its own newest rows. The salt spreads those over
-    many tasks even if one gauge has sent the same newest reading without end.
+    Rows with a null key or time are dropped, and keys must be of fixed width. The log itself is
+    never shuffled. While the keys' newest times fit the session's broadcast limit, they filter a
+    second scan; beyond it, only the rows that lead their own input split are joined with them.
     """
     timed = rows.where(filled(*keys, time))
+    newest_times = stash(timed.groupBy(*keys).agg(F.max(time).alias(time)))
+    bytes_per_key = 8 * (len(newest_times.columns) + 1)
+    if newest_times.count() * bytes_per_key <= broadcast_limit(rows.sparkSession):
+        newest = timed.join(F.broadcast(newest_times), [*keys, time], "left_semi")
+    else:
+        newest = lookup(_split_leaders(timed, keys, time), newest_times, [*keys, time], "left_semi")
+    return newest.select(*rows.columns)
+
+
+def _split_leaders(rows: DataFrame, keys: list[str], time: str) -> DataFrame:
+    """A few rows per key, among them all its newest.
+
+    Spark applies a filter on the first rank before the shuffle. The salt spreads what is left over
+    many tasks, even if one gauge has sent the same newest reading without end.
+    """
     newest_first = Window.partitionBy(*keys, "_salt").orderBy(F.desc(time))
-    contenders = (
-        timed.withColumn("_salt", F.spark_partition_id() % _SALTS)
+    return (
+        rows.withColumn("_salt", F.spark_partition_id() % _SALTS)
         .withColumn("_rank", F.rank().over(newest_first))
         .where(F.col("_rank") == 1)
     )
-    newest_times = timed.groupBy(*keys).agg(F.max(time).alias(time))
-    return lookup(contenders, newest_times, [*keys, time], "left_semi").select(*rows.columns)
 
 
 def greatest_row(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:

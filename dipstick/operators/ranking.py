@@ -1,14 +1,11 @@
 """Total orders and exact order statistics, without a window over all rows."""
 
-from itertools import accumulate
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dipstick.functions.text import natural_key
 from dipstick.operators.timeline import Running, Timeline
-from dipstick.session import checkpoint, small_table
-from dipstick.sources.schemas import BIGINT, INT, columns
+from dipstick.session import checkpoint
 
 
 def in_natural_order(rows: DataFrame, name: str, *then: str) -> DataFrame:
@@ -21,16 +18,17 @@ def with_place(ordered: DataFrame, name: str) -> DataFrame:
 
     Rows are numbered within each partition and then shifted by the sizes of the partitions before
     it. The checkpoint fixes the partitions between the two steps, also if an executor is lost.
-    Only one row per partition is collected and broadcast.
+    Only one number per partition is collected.
     """
     marks = {"_partition": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
     marked = checkpoint(ordered.withColumns(marks))
-    partitions = sorted(marked.groupBy("_partition").agg(F.min("_id"), F.count("*")).collect())
-    first_places = accumulate((size for _, _, size in partitions), initial=1)
-    shifts = [(partition, place - first_id) for (partition, first_id, _), place in zip(partitions, first_places)]
-    shift_table = small_table(ordered.sparkSession, shifts, columns(_partition=INT, _shift=BIGINT))
-    place = F.col("_id") + F.col("_shift")
-    return marked.join(F.broadcast(shift_table), "_partition").select(*ordered.columns, place.alias(name))
+    shifts, next_place = {}, 1
+    for partition, first_id, size in sorted(marked.groupBy("_partition").agg(F.min("_id"), F.count("*")).collect()):
+        shifts[partition] = next_place - first_id
+        next_place += size
+    by_partition = F.lit([shifts.get(partition, 0) for partition in range(max(shifts, default=0) + 1)])
+    shift = F.get(by_partition, F.col("_partition"))
+    return marked.select(*ordered.columns, (F.col("_id") + shift).alias(name))
 
 
 def with_natural_rank(rows: DataFrame, name: str, rank: str) -> DataFrame:

@@ -141,8 +141,9 @@ def dashboard_history_backfill(
         .where(F.lit(first_slot <= last_slot))
     )
     closings = greatest_row(readings, [*STORAGE_KEY, "slot"], ["last_updated", "emptiness"])
+    # A storage has one closing per hour at most, so this join can share its shuffle with the window.
     states = (
-        lookup(closings, storage_levels(tables), STORAGE_KEY)
+        closings.join(storage_levels(tables).hint("merge"), STORAGE_KEY)
         .withColumn("gross_volume", -F.col("emptiness"))
         .select(*STORAGE_KEY, "slot", "last_updated", is_low().alias("low"))
     )

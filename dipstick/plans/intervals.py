@@ -3,7 +3,7 @@
 import logging
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dipstick.fleet import DEFAULT_NOW, LOG_UTC_OFFSET, LOG_ZONE, POLL_INTERVAL, STORAGE_KEY, TANK_KEY
@@ -117,38 +117,39 @@ def interval_grid_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _iana_zone(spark: SparkSession, name: str) -> Column:
-    """The zone if the text is exactly an IANA name. Spark would also take offsets, and fail on typos."""
-    java = spark._jvm.java
+def _zones_in_use(sites: DataFrame) -> list[str]:
+    """The sites' zones that are exactly IANA names. Spark would also take offsets, and fail on typos."""
+    java = sites.sparkSession._jvm.java
     known = java.lang.String.join(",", java.time.ZoneId.getAvailableZoneIds()).split(",")
-    names = F.split(F.lit(",".join(zone for zone in known if not zone.startswith("SystemV/"))), ",")
-    zone = F.when(F.array_contains(names, F.col(name)), F.col(name))
-    for alias, target in _ZONE_ALIASES.items():
-        zone = zone.when(F.col(name) == alias, target)
-    return zone
+    names = ",".join(name for name in [*known, *_ZONE_ALIASES] if not name.startswith("SystemV/"))
+    valid = sites.select("time_zone_id").where(F.find_in_set("time_zone_id", F.lit(names)) > 0)
+    return sorted(zone for (zone,) in valid.distinct().collect())
 
 
 def daylight_saving_adjust(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each reading's time in UTC, corrected for daylight saving, and on its site's wall clock.
 
-    A site without a valid zone name falls back on its fixed offset.
+    A site without a valid zone name falls back on its fixed offset. The zones in use, a few hundred
+    at most, become constants of the plan, so that Spark does not parse a zone's name for every row.
     """
     tables = Tables(spark, data_dir)
-    zones = tables["site_master"].select(
-        "site_id", _iana_zone(spark, "time_zone_id").alias("zone"), "time_zone_offset"
-    )
-    logged, utc = F.col("last_updated"), F.col("utc_time")
+    sites = tables["site_master"].select("site_id", "time_zone_id", "time_zone_offset")
+    logged, utc, instant = F.col("last_updated"), F.col("utc_time"), F.col("instant")
     summer_time = logged + duration(HOUR)
-    is_summer = F.convert_timezone(F.lit("UTC"), F.lit(LOG_ZONE), utc) == summer_time
-    by_offset = utc + duration(MINUTE) * F.col("time_zone_offset")
+    by_zone = [
+        F.when(F.col("time_zone_id") == zone, clock.wall_clock(instant, _ZONE_ALIASES.get(zone, zone)))
+        for zone in _zones_in_use(sites)
+    ]
     return (
-        lookup(tables["log_inventory"], zones, ["site_id"], "left")
-        .withColumn("utc_time", logged - duration(LOG_UTC_OFFSET))
+        lookup(tables["log_inventory"], sites, ["site_id"], "left")
+        .withColumns({"utc_time": logged - duration(LOG_UTC_OFFSET), "instant": clock.to_event_time("last_updated")})
         .select(
             *STORAGE_KEY,
             logged,
             utc,
-            F.when(is_summer, summer_time).otherwise(logged).alias("adjusted_time"),
-            F.coalesce(F.convert_timezone(F.lit("UTC"), F.col("zone"), utc), by_offset).alias("site_time"),
+            F.when(clock.wall_clock(instant, LOG_ZONE) == summer_time, summer_time)
+            .otherwise(logged)
+            .alias("adjusted_time"),
+            F.coalesce(*by_zone, utc + duration(MINUTE) * F.col("time_zone_offset")).alias("site_time"),
         )
     )

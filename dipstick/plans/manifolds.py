@@ -10,7 +10,7 @@ from dipstick.functions.text import whole_number
 from dipstick.operators.components import partner_groups
 from dipstick.operators.joins import lookup
 from dipstick.plans.tank_setup import by_own_ids
-from dipstick.session import checkpoint, stash
+from dipstick.session import stash
 from dipstick.sources.setup_reports import VENDOR_KEY, tank_setups
 from dipstick.sources.tables import Tables
 
@@ -21,12 +21,11 @@ def manifold_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     A link counts even if only one side states it. Each tank gets its group's first tank and size.
     """
     setups = tank_setups(Tables(spark, data_dir)["setup_export"], "partner")
-    named = checkpoint(setups.select(*VENDOR_KEY, whole_number(F.col("partner")).alias("named")))
-    existing = named.selectExpr("store_no", "tank_no AS named", "tank_no AS partner")
-    links = lookup(named, existing, ["store_no", "named"], "left").select(
-        "store_no", F.col("tank_no").alias("node"), F.coalesce("partner", "tank_no").alias("partner")
-    )
-    members = partner_groups(links, "store_no").withColumnRenamed("node", "tank_no")
+    tanks = stash(setups.select(*VENDOR_KEY, whole_number(F.col("partner")).alias("partner")))
+    stated = tanks.where(filled("partner")).withColumnRenamed("tank_no", "node")
+    links = lookup(stated, tanks.selectExpr("store_no", "tank_no AS partner"), ["store_no", "partner"])
+    labels = partner_groups(links, "store_no").withColumnRenamed("node", "tank_no")
+    members = tanks.join(labels, VENDOR_KEY, "left").withColumn("label", F.coalesce("label", "tank_no"))
     groups = members.groupBy("store_no", "label").agg(
         F.min("tank_no").alias("first_tank"), F.count("*").alias("group_size")
     )

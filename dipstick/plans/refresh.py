@@ -1,8 +1,9 @@
 """The periodic refresh of everything that the pages read."""
 
 import logging
+from collections.abc import Callable
 from datetime import datetime
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +13,7 @@ from dipstick.plans.dashboard import store_tiles
 from dipstick.plans.inventory import MEASURES, newest_readings, publish_snapshot
 from dipstick.plans.tank_setup import tank_setup_build
 from dipstick.plans.thresholds import warning_level_file_build
-from dipstick.session import small_table, stash
+from dipstick.session import side_by_side, small_table, stash
 from dipstick.sinks.publication import Outputs
 from dipstick.sources.delimited import SNAPSHOT_FILE
 from dipstick.sources.schemas import BIGINT, INT, TEXT, columns
@@ -30,6 +31,13 @@ INPUTS = [
     "setup_export",
     "limit_sheet",
 ]
+STEPS = [
+    "snapshot_publish",
+    "warning_level_file_build",
+    "tank_setup_build",
+    "active_alarms_report",
+    "inventory_dashboard",
+]
 RECORD = columns(step_no=INT, job=TEXT, row_count=BIGINT)
 
 
@@ -38,13 +46,20 @@ def scheduled_refresh(
 ) -> DataFrame:
     """Refresh the snapshot, threshold file, setup table, alarm report and dashboard.
 
-    A run is identified by ``now``. Its record under ``refresh_runs`` grows as steps finish, and the
-    same run started again skips those. The log is reduced to its newest readings once, for both the
-    snapshot and the dashboard. Returns the record.
+    A run is identified by ``now``. Each step adds to the run's record under ``refresh_runs`` when it
+    finishes, and the same run started again skips those steps. Independent steps run side by side,
+    and the log is reduced to its newest readings only once. Returns the record.
     """
     tables, outputs = Tables(spark, data_dir), Outputs(spark, out_dir)
     tables.check(*INPUTS)
-    record = outputs[f"refresh_runs/{now:%Y-%m-%dT%H-%M-%S.%f}"]
+    record = {job: outputs[f"refresh_runs/{now:%Y-%m-%dT%H-%M-%S.%f}/{job}"] for job in STEPS}
+
+    def step(job: str, run: Callable[[], DataFrame]) -> None:
+        if "row_count" in record[job].notes:
+            log.info("%s was finished before.", job)
+        else:
+            record[job].note(row_count=run().count())
+            log.info("%s wrote %d rows.", job, record[job].notes["row_count"])
 
     @cache
     def newest() -> DataFrame:
@@ -52,32 +67,28 @@ def scheduled_refresh(
 
     def snapshot() -> DataFrame:
         folder = publish_snapshot(newest(), tables, outputs["snapshot"])
-        record.note(snapshot_file=folder)
+        record["snapshot_publish"].note(folder=folder)
         return SNAPSHOT_FILE.read(spark, folder)
 
     def thresholds() -> DataFrame:
-        own_snapshot = record.notes["snapshot_file"]
+        own_snapshot = record["snapshot_publish"].notes["folder"]
         return warning_level_file_build(spark, data_dir, out_dir=outputs.root, snapshot_file=own_snapshot)
 
-    def setup() -> DataFrame:
-        return tank_setup_build(spark, data_dir, out_dir=outputs.root)
-
-    def alarms() -> DataFrame:
-        return active_alarms_report(spark, data_dir, out_dir=outputs.root, today=now.date())
-
     def dashboard() -> DataFrame:
         return outputs["dashboard"].replace(store_tiles(newest(), tables, now, EXPIRY_MINUTES))
 
-    steps = {
-        "snapshot_publish": snapshot,
-        "warning_level_file_build": thresholds,
-        "tank_setup_build": setup,
-        "active_alarms_report": alarms,
-        "inventory_dashboard": dashboard,
-    }
-    for job, run in steps.items():
-        if job not in record.notes:
-            record.note(**{job: run().count()})
-        log.info("%s: %d rows", job, record.notes[job])
-    rows = [(step_no, job, record.notes[job]) for step_no, job in enumerate(steps, start=1)]
+    def inventory_steps() -> None:
+        step("snapshot_publish", snapshot)
+        side_by_side(
+            spark,
+            partial(step, "warning_level_file_build", thresholds),
+            partial(step, "inventory_dashboard", dashboard),
+        )
+
+    setup = partial(tank_setup_build, spark, data_dir, out_dir=outputs.root)
+    alarms = partial(active_alarms_report, spark, data_dir, out_dir=outputs.root, today=now.date())
+    side_by_side(
+        spark, inventory_steps, partial(step, "tank_setup_build", setup), partial(step, "active_alarms_report", alarms)
+    )
+    rows = [(step_no, job, record[job].notes["row_count"]) for step_no, job in enumerate(STEPS, start=1)]
     return small_table(spark, rows, RECORD)

@@ -11,7 +11,7 @@ from dipstick.operators.newest import newest_rows
 from dipstick.operators.ranking import in_natural_order
 from dipstick.plans.inventory import newest_readings
 from dipstick.plans.masters import shown_storages, stores
-from dipstick.session import checkpoint, side_by_side
+from dipstick.session import checkpoint, side_by_side, stash
 from dipstick.sinks.publication import Outputs, current_files
 from dipstick.sources.delimited import SETUP_FILE
 from dipstick.sources.setup_reports import (
@@ -220,7 +220,7 @@ def limit_sheet_check(spark: SparkSession, data_dir: str, *, tolerance: float =
 def net_volume_check(spark: SparkSession, data_dir: str, *, tolerance: float = 1.0) -> DataFrame:
     """Check the net volumes that consoles report against each tank's thermal coefficient."""
     tables = Tables(spark, data_dir)
-    coefficients = (
+    coefficients = stash(
         by_own_ids(tank_setups(tables["setup_export"], "thermal_coefficient"), tables)
         .withColumnRenamed("thermal_coefficient", "coefficient")
         .where(filled("coefficient"))

@@ -4,13 +4,13 @@ from pathlib import Path
 import pytest
 
 from dipstick.operators import slicing
-from dipstick.session import SCRATCH_SETTING, session_builder
+from dipstick.session import SCRATCH_SETTING, session_builder, settings
 from tests.awkward_fleet import write_awkward_fleet
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    settings = {
+    test_settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.ui.enabled": "false",
@@ -20,7 +20,7 @@ def spark(tmp_path_factory):
         # A zone that skips an hour inside the test data: no result may depend on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = session_builder("dipstick tests").master("local[*]").config(map=settings).getOrCreate()
+    session = session_builder("dipstick tests").master("local[*]").config(map=test_settings).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     if session.conf.get(SCRATCH_SETTING, None) is None:
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("scratch")))
@@ -54,3 +54,11 @@ def thin_slices(monkeypatch):
     """Treat nearly every key as heavy, so that runs and sums cross many cuts."""
     monkeypatch.setattr(slicing, "FEWEST_ROWS_PER_SLICE", 1)
     monkeypatch.setattr(slicing, "DRAWS_PER_SLICE", 2)
+
+
+@pytest.fixture
+def nothing_small(spark):
+    """Plan as for huge tables: nothing is broadcast by size, and shuffles keep all their partitions."""
+    as_if_huge = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, as_if_huge):
+        yield

@@ -1,7 +1,9 @@
 """Helpers for building small tables and comparing results."""
 
+import io
 import math
 import uuid
+from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -69,6 +71,18 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     assert (len(found), differing[:2]) == (len(wanted), [])
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
+def failing(*_, **__):
+    """Stands in for a step during which the run is stopped."""
+    raise InterruptedError("stopped by the test")
+
+
 def published(spark, out_dir: str, name: str) -> DataFrame:
     """The current rows of a Parquet output."""
     return Publication(spark, f"{out_dir}/{name}").read()

@@ -2,12 +2,13 @@
 
 import importlib
 import pkgutil
+import re
 
 import pytest
 
 import dipstick
 from dipstick.jobs import JOBS
-from tests.support import assert_matches_sql, write_tables
+from tests.support import assert_matches_sql, plan_of, write_tables
 
 SQL_MODULES = [
     importlib.import_module(module.name)
@@ -25,8 +26,10 @@ def test_on_a_realistic_fleet(spark, fleet, job):
 
 
 @each_job
-def test_on_awkward_rows_with_every_key_cut(spark, awkward_fleet, thin_slices, job):
-    assert_matches_sql(JOBS[job](spark, awkward_fleet), STATEMENTS[job], awkward_fleet)
+def test_on_awkward_rows_with_the_plans_for_huge_tables(spark, awkward_fleet, thin_slices, nothing_small, job):
+    result = JOBS[job](spark, awkward_fleet)
+    assert_matches_sql(result, STATEMENTS[job], awkward_fleet)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas", plan_of(result))
 
 
 @each_job
