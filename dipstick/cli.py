@@ -12,8 +12,9 @@ from datetime import date, datetime, timedelta
 
 from pyspark.sql import SparkSession
 
+from dipstick.fleet import POLL_INTERVAL
 from dipstick.functions.clock import log_clock_now
-from dipstick.jobs import JOBS, Job
+from dipstick.jobs import JOBS, RETURNS_OWN_OUTPUT, Job
 from dipstick.session import session_builder
 from dipstick.sinks.publication import Outputs
 
@@ -44,20 +45,25 @@ def _add_job(commands, name: str, job: Job, now: datetime) -> None:
     command.add_argument("source", metavar=source.name.upper())
     command.add_argument("out_dir", metavar="OUT_DIR")
     for option in options:
-        if option.name == "out_dir":
-            continue
-        kind = (typing.get_args(option.annotation) or [option.annotation])[0]
-        command.add_argument(
-            f"--{option.name.replace('_', '-')}",
-            type=_READERS.get(kind, kind),
-            default={"now": now, "today": now.date()}.get(option.name, option.default),
-            metavar=_PLACEHOLDERS.get(kind, "NUMBER"),
-            help="default: %(default)s",
-        )
+        if option.name != "out_dir":
+            command.add_argument(f"--{option.name.replace('_', '-')}", **_option_rules(option, now))
+
+
+def _option_rules(option: inspect.Parameter, now: datetime) -> dict:
+    """How to read an option. The present comes from the clock; any other day or time must be given."""
+    kind = (typing.get_args(option.annotation) or [option.annotation])[0]
+    rules = {"type": _READERS.get(kind, kind), "metavar": _PLACEHOLDERS.get(kind, "NUMBER")}
+    if option.name == "every":
+        return rules | {"nargs": "?", "const": POLL_INTERVAL, "help": "keep running, by default at every poll"}
+    if option.name in ("now", "today"):
+        return rules | {"default": now if kind is datetime else now.date(), "help": "default: the clock"}
+    if isinstance(option.default, date):
+        return rules | {"required": True}
+    return rules | {"default": option.default, "help": "default: %(default)s"}
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """One sub-command per job; ``--now`` and ``--today`` default to the clock."""
+    """A parser with one sub-command per job."""
     parser = argparse.ArgumentParser(prog="dipstick", description="Run one job over a fleet's tank data.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     now = log_clock_now().replace(microsecond=0)
@@ -67,14 +73,11 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def run_job(spark: SparkSession, job: str, source: str, out_dir: str, **options) -> None:
-    """Run a job and publish what it returns under ``results/JOB``, beside its other outputs.
-
-    A stream's result is its own ever-growing table, which is not copied again.
-    """
+    """Run a job and publish what it returns under ``results/JOB``, unless the job stored just that itself."""
     if "out_dir" in inspect.signature(JOBS[job]).parameters:
         options["out_dir"] = out_dir
     result = JOBS[job](spark, source, **options)
-    if "every" not in options:
+    if "every" not in options and JOBS[job] not in RETURNS_OWN_OUTPUT:
         Outputs(spark, out_dir)[f"results/{job}"].replace(result)
 
 

@@ -63,7 +63,7 @@ def natural_key(name: Column | str) -> Column:
     """
 
     def run_key(run: Column) -> Column:
-        digits = F.ltrim(run, F.lit("0"))
+        digits = F.regexp_replace(run, r"\A0+", "")
         as_number = F.concat(F.lit("0"), F.lpad(F.length(digits).cast("string"), 10, "0"), digits)
         return F.when(run.rlike(r"\A\d"), as_number).otherwise(F.concat(F.lit("1"), run))
 

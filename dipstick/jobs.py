@@ -79,3 +79,16 @@ def _jobs_of(module: ModuleType) -> dict[str, Job]:
 
 
 JOBS: dict[str, Job] = {name: job for module in _MODULES for name, job in _jobs_of(module).items()}
+
+# The batch jobs whose result is exactly what they have published.
+RETURNS_OWN_OUTPUT = {
+    alarms.active_alarms_report,
+    dashboard.dashboard_history_backfill,
+    dashboard.inventory_dashboard,
+    documents.snapshot_documents_publish,
+    inventory.snapshot_publish,
+    limits.limit_status_export,
+    loading.current_inventory_upsert,
+    tank_setup.tank_setup_build,
+    thresholds.warning_level_file_build,
+}

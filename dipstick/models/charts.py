@@ -1,6 +1,6 @@
 """Tank charts: the gallons that a tank holds at each inch of height."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from dipstick.fleet import TANK_KEY
@@ -10,52 +10,98 @@ from dipstick.sources.tables import Tables
 # No tank is this many inches high, which also bounds the rows of a chart.
 HEIGHT_LIMIT = 200
 
+# A knot from this many readings is trusted. A thinner one must lie within a few inches of a
+# neighbour, at a slope within these multiples of the tank's usual slope.
+TRUSTED_READINGS = 3
+NEAR_INCHES = 3
+PLAUSIBLE_SLOPE = (0.25, 1.5)
 
-def tank_chart_fit(spark: SparkSession, data_dir: str, *, fewest_levels: int = 20) -> DataFrame:
-    """Learn the chart of each tank that has been read at ``fewest_levels`` different heights.
 
-    No shape is assumed. Every inch of height gives one knot, the median height and median contents
-    of its readings, so stray readings do not bend the chart. The chart runs straight from knot to
-    knot, goes on with the same slope at both ends, and is never allowed to fall.
-    """
-    height, gallons = F.col("height"), F.col("gallons")
-    readings = (
-        Tables(spark, data_dir)["log_inventory"]
-        .where(is_tank() & filled(*TANK_KEY, "gross_water_volume") & has_sound_volume())
-        .select(*TANK_KEY, F.col("product_level").alias("height"), contents().alias("gallons"))
+def _upward() -> WindowSpec:
+    return Window.partitionBy(*TANK_KEY).orderBy("height")
+
+
+def _whole_tank() -> WindowSpec:
+    return _upward().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
+def _step(column: str, direction: int) -> Column:
+    """The difference to the next knot up (1) or down (-1)."""
+    return F.lead(column, direction).over(_upward()) - F.col(column)
+
+
+def _slope(direction: int) -> Column:
+    return _step("gallons", direction) / _step("height", direction)
+
+
+def _knots(readings: DataFrame) -> DataFrame:
+    """For each inch at which a tank was read, the median height and contents, and the tank's totals."""
+    height = F.col("height")
+    per_inch = (
+        readings.where(is_tank() & filled(*TANK_KEY, "gross_water_volume") & has_sound_volume())
+        .withColumnRenamed("product_level", "height")
         .where((height > 0) & (height < HEIGHT_LIMIT))
-    )
-    knots = (
-        readings.groupBy(*TANK_KEY, "height")
-        .agg(F.count("*").alias("readings"), F.avg("gallons").alias("gallons"))
-        .groupBy(*TANK_KEY, F.floor(height).alias("band"))
+        .groupBy(*TANK_KEY, "height")
+        .agg(F.count("*").alias("readings"), F.avg(contents()).alias("gallons"))
+        .groupBy(*TANK_KEY, F.floor(height))
         .agg(
             F.percentile_approx(height, 0.5, 100).alias("height"),
-            F.percentile_approx(gallons, 0.5, 100).alias("gallons"),
-            F.regr_slope(gallons, height).alias("own_slope"),
+            F.percentile_approx("gallons", 0.5, 100).alias("gallons"),
+            F.regr_slope("gallons", height).alias("own_slope"),
             F.max(height).alias("top"),
-            F.count("*").alias("levels"),
-            F.sum("readings").alias("readings"),
+            F.count("*").alias("own_levels"),
+            F.sum("readings").alias("own_readings"),
         )
     )
-    upward = Window.partitionBy(*TANK_KEY).orderBy("band")
-    whole_tank = upward.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    above, below = F.lead(height).over(upward), F.lag(height).over(upward)
-    slope_up = (F.lead(gallons).over(upward) - gallons) / (above - height)
-    slope_down = (gallons - F.lag(gallons).over(upward)) / (height - below)
+    totals = {
+        "levels": F.sum("own_levels"),
+        "readings": F.sum("own_readings"),
+        "height_sum": F.sum(height * F.col("own_readings")),
+        "first_inch": F.min(F.floor(height)),
+        "last_inch": F.max(F.ceil("top")),
+    }
+    return per_inch.withColumns({name: total.over(_whole_tank()) for name, total in totals.items()})
+
+
+def _without_strays(knots: DataFrame) -> DataFrame:
+    """Drop thin knots that continue no neighbour, unless that would leave their tank without any."""
+
+    def continues(direction: int) -> Column:
+        relative_slope = F.try_divide(_slope(direction), "usual_slope")
+        return (F.abs(_step("height", direction)) < NEAR_INCHES) & relative_slope.between(*PLAUSIBLE_SLOPE)
+
+    trusted = (F.col("own_readings") >= TRUSTED_READINGS) | continues(1) | continues(-1)
+    return (
+        knots.withColumn("slope", _slope(1))
+        .withColumn("usual_slope", F.median("slope").over(Window.partitionBy(*TANK_KEY)))
+        .withColumn("trusted", trusted)
+        .withColumn("none_trusted", F.count_if("trusted").over(_whole_tank()) == 0)
+        .where("trusted OR none_trusted")
+    )
+
+
+def tank_chart_fit(spark: SparkSession, data_dir: str, *, fewest_levels: int = 20) -> DataFrame:
+    """Learn the chart of each tank that has been read at ``fewest_levels`` different heights.
+
+    No shape is assumed. Every inch of height gives one knot, and the chart runs straight from knot to
+    knot and on with the same slope at both ends. It is kept from falling outward from the tank's mean
+    height, where it is best known, so a stray knot at one end cannot flatten the rest.
+    """
+    knots = _without_strays(_knots(Tables(spark, data_dir)["log_inventory"]).where(F.col("levels") >= fewest_levels))
     stretches = knots.withColumns(
         {
-            "slope": F.coalesce(slope_up, slope_down, "own_slope", F.lit(0.0)),
-            "from_inch": F.when(below.isNull(), F.col("band")).otherwise(F.ceil(height)),
-            "to_inch": F.coalesce(F.ceil(above) - 1, F.ceil("top")),
-            "levels": F.sum("levels").over(whole_tank),
-            "readings": F.sum("readings").over(whole_tank),
+            "slope": F.coalesce(_slope(1), _slope(-1), "own_slope", F.lit(0.0)),
+            "from_inch": F.when(_step("height", -1).isNull(), F.col("first_inch")).otherwise(F.ceil("height")),
+            "to_inch": F.coalesce(F.ceil(F.lead("height").over(_upward())) - 1, "last_inch"),
         }
     )
-    on_line = gallons + F.col("slope") * (F.col("inch") - height)
-    never_falling = F.max(on_line).over(Window.partitionBy(*TANK_KEY).orderBy("inch"))
+    inch, middle = F.col("inch"), F.rint(F.col("height_sum") / F.col("readings"))
+    on_line = F.col("gallons") + F.col("slope") * (inch - F.col("height"))
+    tank = Window.partitionBy(*TANK_KEY)
+    upper_half = F.max(F.when(inch >= middle, on_line)).over(tank.orderBy(inch))
+    lower_half = F.min(F.when(inch <= middle, on_line)).over(tank.orderBy(inch.desc()))
     return (
-        stretches.where((F.col("levels") >= fewest_levels) & (F.col("from_inch") <= F.col("to_inch")))
+        stretches.where(F.col("from_inch") <= F.col("to_inch"))
         .withColumn("inch", F.explode(F.sequence("from_inch", "to_inch").cast("array<int>")))
-        .select(*TANK_KEY, "inch", "readings", never_falling.alias("volume"))
+        .select(*TANK_KEY, inch, "readings", F.coalesce(upper_half, lower_half).alias("volume"))
     )

@@ -25,7 +25,7 @@ NEIGHBOUR_WEIGHTS = {-1: 1, 0: 4, 1: 1}
 
 # Safety stock is this many standard deviations of a day's use, but within these shares of that use.
 SAFETY_DEVIATIONS = 2.0
-LEAST_MARGIN, MOST_MARGIN = 0.25, 0.75
+LEAST_MARGIN, MOST_MARGIN = 0.4, 0.75
 
 SITES_PER_PARTITION = 200_000
 

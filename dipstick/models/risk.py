@@ -90,7 +90,8 @@ def _features() -> list[Column]:
     mark = F.col("mark")
     spare = F.col("volume") - mark
     cover = F.log((spare + mark / 20) / (F.col("expected") + mark / 20))
-    return [clipped(cover, 3.0), clipped(cover, 0.3), clipped(spare / mark, 3.0), clipped(F.col("least_so_far") / mark, 1.5)]
+    deepest = F.col("least_so_far") / mark
+    return [clipped(cover, 3.0), clipped(cover, 0.3), clipped(spare / mark, 3.0), clipped(deepest, 1.5)]
 
 
 def _fit(examples: DataFrame) -> tuple[float, list[float]]:

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dipstick.session import stash
+
 
 def lookup(facts: DataFrame, dimension: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """An equi-join on ``keys`` whose hot keys adaptive execution is always free to split.
@@ -23,3 +25,14 @@ def lookup_with_nulls(facts: DataFrame, dimension: DataFrame, keys: list[str]) -
     """An inner ``lookup`` in which null is a key value like any other."""
     left, right = (side.withColumn("_key", F.struct(*keys)) for side in (facts, dimension))
     return left.join(right.drop(*keys), "_key").drop("_key")
+
+
+def lookup_keeping_unused(facts: DataFrame, dimension: DataFrame, keys: list[str]) -> DataFrame:
+    """A right outer ``lookup``: a dimension row without facts appears once, with null facts.
+
+    Spark cannot split the facts of an outer join by the other side, so this is an inner join plus
+    the rows it left out.
+    """
+    facts = stash(facts)
+    unused = dimension.join(facts.select(*keys).distinct(), keys, "left_anti")
+    return lookup(facts, dimension, keys).unionByName(unused, allowMissingColumns=True)

@@ -1,0 +1,26 @@
+"""Nested records of bounded size."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from dipstick.operators.joins import lookup_with_nulls
+from dipstick.session import stash
+
+ITEMS_PER_RECORD = 10_000
+
+
+def nest(rows: DataFrame, keys: list[str], item: str, **totals: Column) -> DataFrame:
+    """One record per key with the sorted list of its non-null ``item`` values and the given totals.
+
+    A key with too many rows for one record goes on in further records, which ``part`` numbers from 0.
+    Every part carries the totals of the whole key.
+    """
+    rows = stash(rows.withColumn("_row", F.monotonically_increasing_id()))
+    summaries = rows.groupBy(*keys).agg(
+        F.ceil(F.count("*") / ITEMS_PER_RECORD).alias("_parts"), *(total.alias(name) for name, total in totals.items())
+    )
+    return (
+        lookup_with_nulls(rows, summaries, keys)
+        .groupBy(*keys, F.pmod(F.xxhash64("_row"), F.col("_parts")).alias("part"), *totals)
+        .agg(F.sort_array(F.collect_list(item)).alias(f"{item}_list"))
+    )

@@ -100,7 +100,7 @@ class Timeline:
         return replace(self, rows=self.rows.where(condition))
 
     def with_columns(self, **columns: Column) -> "Timeline":
-        """Add columns that are computed from each row alone."""
+        """Add columns that depend on no rows at other positions."""
         return replace(self, rows=self.rows.withColumns(columns))
 
     def with_previous(self, **columns: str) -> "Timeline":

@@ -2,7 +2,7 @@
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dipstick.fleet import DEFAULT_NOW, EXPIRY_MINUTES, STORAGE_KEY
@@ -11,6 +11,7 @@ from dipstick.functions.clock import DAY, HOUR, MICROSECOND
 from dipstick.functions.gauges import capacity, fill_ratio, filled, is_low, is_shown, whole_gallons
 from dipstick.operators.grid import carry_forward
 from dipstick.operators.joins import lookup
+from dipstick.operators.nesting import nest
 from dipstick.operators.newest import greatest_row
 from dipstick.operators.ranking import in_natural_order, with_natural_rank
 from dipstick.plans.alarms import active_alarm_rows
@@ -23,10 +24,9 @@ from dipstick.sources.tables import Tables
 DEFAULT_FIRST_HOUR = datetime(2025, 3, 6, 1)
 
 
-def store_tiles(newest: DataFrame, tables: Tables, now: datetime, expiry_minutes: int) -> DataFrame:
-    """The records of the main page, in store order, from the storages' newest readings."""
-    storages = with_warning_level(shown_storages(tables), tables["product_levels"])
-    tank = F.struct(
+def tank_entry() -> Column:
+    """What the main page shows of one reading of a storage whose warning level is known."""
+    return F.struct(
         "site_id",
         "storage_type_id",
         "storage_id",
@@ -37,9 +37,14 @@ def store_tiles(newest: DataFrame, tables: Tables, now: datetime, expiry_minutes
         "last_updated",
         is_low().alias("tank_low"),
     )
+
+
+def store_tiles(newest: DataFrame, tables: Tables, now: datetime, expiry_minutes: int) -> DataFrame:
+    """The records of the main page, in store order, from the storages' newest readings."""
+    storages = with_warning_level(shown_storages(tables), tables["product_levels"])
     tiles = (
         lookup(newest, storages, STORAGE_KEY)
-        .select("store_name", tank.alias("tank"))
+        .select("store_name", tank_entry().alias("tank"))
         .unionByName(stores(tables).select("store_name"), allowMissingColumns=True)
         .groupBy("store_name")
         .agg(
@@ -97,14 +102,12 @@ def capacity_dashboard(spark: SparkSession, data_dir: str, *, out_dir: str | Non
         fill_ratio().alias("fill_ratio"),
         "last_updated",
     )
-    tiles = (
-        lookup(newest_readings(tables, *MEASURES), with_tidy_names(shown_storages(tables)), STORAGE_KEY)
-        .groupBy("store_name")
-        .agg(F.sort_array(F.collect_list(tank)).alias("tanks"), F.min("last_updated").alias("oldest_update"))
-        .withColumn("store_update_time", clock.time_text("oldest_update"))
-    )
-    page = Outputs(spark, out_dir)["capacity_dashboard"].replace(in_natural_order(tiles, "store_name"))
-    return page.select("store_name", F.inline("tanks"), "store_update_time")
+    named = lookup(newest_readings(tables, *MEASURES), with_tidy_names(shown_storages(tables)), STORAGE_KEY)
+    tiles = nest(
+        named.select("store_name", tank.alias("tank")), ["store_name"], "tank", oldest_update=F.min("tank.last_updated")
+    ).withColumn("store_update_time", clock.time_text("oldest_update"))
+    page = Outputs(spark, out_dir)["capacity_dashboard"].replace(in_natural_order(tiles, "store_name", "part"))
+    return page.select("store_name", F.inline("tank_list"), "store_update_time")
 
 
 def dashboard_history_backfill(

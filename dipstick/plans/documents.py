@@ -5,15 +5,18 @@ from pyspark.sql import functions as F
 
 from dipstick.fleet import STORAGE_KEY
 from dipstick.functions.clock import staleness_flags
-from dipstick.functions.gauges import filled, is_low, whole_gallons
+from dipstick.functions.gauges import filled
 from dipstick.operators.joins import lookup
+from dipstick.operators.nesting import nest
 from dipstick.operators.newest import greatest_row
 from dipstick.operators.ranking import in_natural_order
 from dipstick.operators.timeline import Timeline
-from dipstick.plans.masters import with_warning_level
+from dipstick.plans.dashboard import tank_entry
+from dipstick.plans.inventory import MEASURES, newest_readings
+from dipstick.plans.masters import shown_storages, with_warning_level
 from dipstick.session import checkpoint, side_by_side
 from dipstick.sinks.publication import Outputs
-from dipstick.sources.documents import is_snapshot_title, snapshot_rows, spans
+from dipstick.sources.documents import as_span, is_snapshot_title, snapshot_rows, spans
 from dipstick.sources.tables import Tables
 
 
@@ -50,34 +53,33 @@ def document_dashboard(spark: SparkSession, data_dir: str, *, out_dir: str | Non
     tables, outputs = Tables(spark, data_dir), Outputs(spark, out_dir)
     documents = greatest_row(tables["published_docs"].where(is_snapshot_title()), ["title"], ["doc_id"])
     rows = checkpoint(snapshot_rows(documents))
-    is_storage = filled(*STORAGE_KEY)
-    tank = F.struct(
-        *STORAGE_KEY,
-        "tank_name",
-        "product_name",
-        whole_gallons("gross_volume").alias("gross_volume"),
-        whole_gallons("ullage").alias("ullage"),
-        "last_updated",
-        is_low().alias("tank_low"),
-    )
-    tiles = (
-        with_warning_level(rows.where("valid"), tables["product_levels"])
-        .groupBy("title", "store_name", "doc_id", "published_at")
-        .agg(
-            F.sort_array(F.collect_list(F.when(is_storage, tank))).alias("tank_list"),
-            F.count_if(is_storage).alias("tanks"),
-            F.count_if(is_storage & is_low()).alias("low_tanks"),
-            F.min(F.when(is_storage, F.col("last_updated"))).alias("oldest_update"),
-        )
-        .select("*", *staleness_flags("oldest_update", F.col("published_at")))
+    tile = ["title", "store_name", "doc_id", "published_at"]
+    tanks = with_warning_level(rows.where("valid"), tables["product_levels"]).select(
+        *tile, F.when(filled(*STORAGE_KEY), tank_entry()).alias("tank")
     )
+
+    def publish_page() -> DataFrame:
+        totals = {"tanks": F.count("tank"), "low_tanks": F.count_if("tank.tank_low")}
+        tiles = nest(tanks, tile, "tank", **totals, oldest_update=F.min("tank.last_updated"))
+        flagged = tiles.select("*", *staleness_flags("oldest_update", F.col("published_at")))
+        return outputs["document_dashboard"].replace(in_natural_order(flagged, "store_name", "title", "part"))
+
     invalid = rows.where("NOT valid").select("doc_id", "span_no", "span", F.lit("invalid_row").alias("reason"))
-    page, _ = side_by_side(
-        spark,
-        lambda: outputs["document_dashboard"].replace(in_natural_order(tiles, "store_name", "title")),
-        lambda: outputs.quarantine("document_rows", invalid),
-    )
-    return page.drop("published_at", "tank_list")
+    page, _ = side_by_side(spark, publish_page, lambda: outputs.quarantine("document_rows", invalid))
+    return page.where(F.col("part") == 0).drop("published_at", "part", "tank_list")
+
+
+def snapshot_documents_publish(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+    """Publish the newest inventory as the bodies of the districts' snapshot documents.
+
+    ``snapshot_documents`` gets a folder of text files per ``group_id``, so a large district is never
+    put together in one task. Sites outside any district are filed under null. Returns the lines.
+    """
+    tables = Tables(spark, data_dir)
+    tanks = checkpoint(lookup(newest_readings(tables, *MEASURES), shown_storages(tables, "group_id"), STORAGE_KEY))
+    lines = tanks.orderBy("group_id", *STORAGE_KEY).select("group_id", as_span().alias("line"))
+    Outputs(spark, out_dir)["snapshot_documents"].replace_with(lines.write.partitionBy("group_id").text)
+    return lines
 
 
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from dipstick.fleet import STORAGE_KEY
 from dipstick.functions.clock import HOUR, date_of, slot_of, slot_start
 from dipstick.functions.gauges import capacity, fill_ratio, filled, is_shown, is_tank
 from dipstick.operators.joins import lookup
+from dipstick.session import checkpoint
 from dipstick.sinks.publication import Outputs
 from dipstick.sources.tables import Tables
 
@@ -75,11 +76,11 @@ def approx_chatty_storages(spark: SparkSession, data_dir: str, *, percent: float
     A frequent-items sketch names a fixed number of suspects and never misses a true one. A second
     pass counts the suspects exactly and all other storages as one, so the fleet is never shuffled.
     """
-    storages = Tables(spark, data_dir)["log_inventory"].where(filled(*STORAGE_KEY))
-    digest = F.xxhash64(*STORAGE_KEY)
-    (suspects,) = storages.select(digest.alias("digest")).freqItems(["digest"], percent / 200).first()
-    is_suspect = F.expr(f"xxhash64({', '.join(STORAGE_KEY)}) IN ({', '.join(map(str, [*suspects, 'NULL']))})")
-    counts = storages.groupBy(F.when(is_suspect, F.struct(*STORAGE_KEY)).alias("storage")).count()
+    readings = Tables(spark, data_dir)["log_inventory"].where(filled(*STORAGE_KEY))
+    storages = readings.withColumn("digest", F.xxhash64(*STORAGE_KEY))
+    (suspects,) = storages.freqItems(["digest"], percent / 200).first()
+    suspect = F.when(F.col("digest").isin(suspects), F.struct(*STORAGE_KEY))
+    counts = checkpoint(storages.groupBy(suspect.alias("storage")).count())
     return (
         counts.select(
             "storage.*",

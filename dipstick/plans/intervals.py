@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from dipstick.fleet import DEFAULT_NOW, LOG_UTC_OFFSET, LOG_ZONE, POLL_INTERVAL, STORAGE_KEY, TANK_KEY
 from dipstick.functions import clock
-from dipstick.functions.clock import DAY, HOUR, MINUTE, duration, moment
+from dipstick.functions.clock import DAY, HOUR, MICROSECOND, MINUTE, duration, moment
 from dipstick.functions.gauges import filled, is_shown
 from dipstick.operators.grid import carry_forward
 from dipstick.operators.joins import lookup
@@ -35,6 +35,13 @@ def readings_of_day(spark: SparkSession, data_dir: str, *, day: date = date(2025
     return Tables(spark, data_dir).between("log_inventory", clock.midnight(day), clock.midnight(day) + DAY)
 
 
+def readings_between(
+    spark: SparkSession, data_dir: str, *, first: datetime = DEFAULT_NOW - DAY, last: datetime = DEFAULT_NOW
+) -> DataFrame:
+    """Extract the readings from one instant to another, both included."""
+    return Tables(spark, data_dir).between("log_inventory", first, last + MICROSECOND)
+
+
 def site_interval_readings(
     spark: SparkSession, data_dir: str, *, site_id: int = 1, at: datetime = datetime(2025, 3, 12, 12, 6)
 ) -> DataFrame:

@@ -4,6 +4,8 @@ from dipstick.plans.shared_sql import IDS, IDS_FILLED, NOW, SERIES, SHOWN, quart
 
 READINGS_OF_DAY = "SELECT * FROM log_inventory WHERE CAST(last_updated AS DATE) = DATE '2025-03-10'"
 
+READINGS_BETWEEN = f"SELECT * FROM log_inventory WHERE last_updated BETWEEN {NOW} - INTERVAL 1 DAY AND {NOW}"
+
 SITE_INTERVAL_READINGS = f"""
 SELECT interval_name, interval_start, interval_start + INTERVAL 15 MINUTE AS interval_end, {IDS}, last_updated,
        product_level, gross_volume, ullage, water_level, gross_water_volume, temperature, net_volume

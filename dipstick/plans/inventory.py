@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from dipstick.fleet import FAULT_VOLUME, STORAGE_KEY
 from dipstick.functions.gauges import filled, is_low, is_shown, is_tank, whole_gallons
-from dipstick.operators.joins import lookup
+from dipstick.operators.joins import lookup, lookup_keeping_unused
 from dipstick.operators.newest import greatest_row, newest_rows
-from dipstick.plans.masters import shown_storages, stores, with_tidy_names, with_warning_level
+from dipstick.plans.masters import shown_storages, stores, stores_without, with_tidy_names, with_warning_level
 from dipstick.sinks.publication import Outputs, Publication
 from dipstick.sources.delimited import SNAPSHOT_FILE
 from dipstick.sources.tables import Tables
@@ -27,12 +27,7 @@ def named_inventory(newest: DataFrame, tables: Tables) -> DataFrame:
     storages = tables["storage_master"].select(*STORAGE_KEY, F.col("name").alias("tank_name"), "product_name")
     tanks = lookup(newest, storages, STORAGE_KEY).withColumn("site", F.col("site_id"))
     sites = stores(tables).withColumnRenamed("site_id", "site")
-    return with_empty_sites(tanks, sites, "site").select(*newest.columns, *NAMES)
-
-
-def with_empty_sites(rows: DataFrame, sites: DataFrame, site: str = "site_id") -> DataFrame:
-    """Join ``rows`` to their sites and add one otherwise null row for each site that has none."""
-    return lookup(rows, sites, [site], "right")
+    return lookup_keeping_unused(tanks, sites, ["site"]).select(*newest.columns, *NAMES)
 
 
 def publish_snapshot(newest: DataFrame, tables: Tables, target: Publication) -> str:
@@ -57,14 +52,13 @@ def latest_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_inventory_keep_unread(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest readings with names, plus storages never read and sites without storages."""
     tables = Tables(spark, data_dir)
-    storages = tables["storage_master"].where(is_shown()).withColumnRenamed("name", "tank_name")
-    tanks = lookup(newest_readings(tables, *MEASURES), storages, STORAGE_KEY, "right")
+    tanks = lookup_keeping_unused(newest_readings(tables, *MEASURES), shown_storages(tables), STORAGE_KEY)
     state = (
         F.when(F.col("storage_id").isNull(), "no_storage")
         .when(F.col("last_updated").isNull(), "unread")
         .otherwise("read")
     )
-    return with_empty_sites(tanks, stores(tables)).select(
+    return tanks.unionByName(stores_without(tables, is_shown()), allowMissingColumns=True).select(
         *STORAGE_KEY, *MEASURES, "last_updated", *NAMES, state.alias("state")
     )
 

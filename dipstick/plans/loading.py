@@ -17,6 +17,9 @@ from dipstick.sources.tables import Tables
 
 CURRENT_INVENTORY = columns(**STORAGE_IDS, last_updated=TIME, **dict.fromkeys(MEASURES, DOUBLE))
 
+# Merging a load again is harmless, so the record of applied loads need not grow for ever.
+LOADS_REMEMBERED = 1000
+
 
 def missing_part() -> Column:
     """Why a reading cannot be placed in the log, or null if it can."""
@@ -79,7 +82,7 @@ def merge_loads(table: Publication, loads: dict[str, DataFrame]) -> DataFrame:
     for name, readings in loads.items():
         applied = table.notes.get("applied_loads", [])
         if name not in applied:
-            merge_readings(table, readings, applied_loads=[*applied, name])
+            merge_readings(table, readings, applied_loads=[*applied, name][-LOADS_REMEMBERED:])
     return table.read(CURRENT_INVENTORY)
 
 

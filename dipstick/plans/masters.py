@@ -1,6 +1,6 @@
 """Sites, storages and the warning levels agreed for them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dipstick.fleet import STORAGE_KEY
@@ -18,6 +18,12 @@ def stores(tables: Tables, *site_columns: str) -> DataFrame:
     return tables["site_master"].select("site_id", F.col("name").alias("store_name"), *site_columns)
 
 
+def stores_without(tables: Tables, storage: Column) -> DataFrame:
+    """The sites, with their ``store_name``, that have no storage of the given kind."""
+    equipped = tables["storage_master"].where(storage).select("site_id").distinct()
+    return stores(tables).join(equipped, "site_id", "left_anti")
+
+
 def shown_storages(tables: Tables, *site_columns: str) -> DataFrame:
     """The storages that pages can show, which are all but totals at known sites, with raw names."""
     storages = tables["storage_master"].where(is_shown()).withColumnRenamed("name", "tank_name")

@@ -10,8 +10,8 @@ from dipstick.operators.joins import lookup
 from dipstick.operators.newest import newest_rows
 from dipstick.operators.ranking import in_natural_order
 from dipstick.plans.inventory import newest_readings
-from dipstick.plans.masters import shown_storages, stores
-from dipstick.session import checkpoint, side_by_side, stash
+from dipstick.plans.masters import shown_storages, stores_without
+from dipstick.session import checkpoint, side_by_side
 from dipstick.sinks.publication import Outputs, current_files
 from dipstick.sources.delimited import SETUP_FILE
 from dipstick.sources.setup_reports import (
@@ -41,10 +41,11 @@ def _vendor_tanks(tables: Tables) -> DataFrame:
     return tanks.withColumns({"store_no": F.col("export_site_id"), "tank_no": F.col("storage_id")})
 
 
-def by_own_ids(vendor_rows: DataFrame, tables: Tables) -> DataFrame:
-    """Replace the vendor's store and tank numbers by ``site_id`` and ``storage_id``."""
+def with_vendor_values(rows: DataFrame, vendor_rows: DataFrame, tables: Tables, how: str) -> DataFrame:
+    """Join rows about storages to rows that name tanks by the vendor's store and tank numbers."""
     sites = tables["site_master"].select("site_id", F.col("export_site_id").alias("store_no"))
-    return lookup(vendor_rows, sites, ["store_no"]).withColumnRenamed("tank_no", "storage_id").drop("store_no")
+    numbered = lookup(rows, sites, ["site_id"], how).withColumn("tank_no", F.col("storage_id"))
+    return lookup(numbered, vendor_rows, VENDOR_KEY, how)
 
 
 def _newest_tank_readings(tables: Tables) -> DataFrame:
@@ -75,9 +76,7 @@ def _publish_setup_table(tables: Tables, sheet: DataFrame, outputs: Outputs) ->
         .transform(lookup, tank_setups(tables["setup_export"], *EXPORT_VALUES), VENDOR_KEY, "left")
         .transform(lookup, sheet.select(*VENDOR_KEY, "water_level_limit"), VENDOR_KEY, "left")
     )
-    sites_with_tanks = tables["storage_master"].where(is_tank()).select("site_id").distinct()
-    bare_sites = stores(tables).join(sites_with_tanks, "site_id", "left_anti")
-    table = limits.unionByName(bare_sites, allowMissingColumns=True)
+    table = limits.unionByName(stores_without(tables, is_tank()), allowMissingColumns=True)
     return SETUP_FILE.publish(in_natural_order(table, "store_name", *TANK_KEY), outputs["tank_setup"])
 
 
@@ -141,10 +140,10 @@ def product_level_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     A tank whose delivery limit is not set is rated against its low limit.
     """
     tables = Tables(spark, data_dir)
-    setups = by_own_ids(tank_setups(tables["setup_export"], "low", "delivery_limit"), tables)
+    setups = tank_setups(tables["setup_export"], "low", "delivery_limit")
     need = F.when(F.col("delivery_limit") >= 0.5, F.col("delivery_limit")).otherwise(F.zeroifnull("low"))
     return (
-        lookup(_newest_tank_readings(tables), setups, TANK_KEY, "left")
+        with_vendor_values(_newest_tank_readings(tables), setups, tables, "left")
         .select(
             *TANK_KEY,
             contents().alias("contents"),
@@ -160,10 +159,12 @@ def product_level_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 def water_level_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate each tank's newest water level green, yellow or red against its water limit."""
     tables = Tables(spark, data_dir)
-    limits = by_own_ids(parse_sheet(tables["limit_sheet"]), tables)
+    newest, sheet = side_by_side(
+        spark, lambda: _newest_tank_readings(tables), lambda: parse_sheet(tables["limit_sheet"])
+    )
     limit = F.coalesce("water_level_limit", F.lit(DEFAULT_WATER_LIMIT))
     return (
-        lookup(_newest_tank_readings(tables), limits, TANK_KEY, "left")
+        with_vendor_values(newest, sheet, tables, "left")
         .select(
             *TANK_KEY,
             "water_level",
@@ -220,8 +221,8 @@ def limit_sheet_check(spark: SparkSession, data_dir: str, *, tolerance: float =
 def net_volume_check(spark: SparkSession, data_dir: str, *, tolerance: float = 1.0) -> DataFrame:
     """Check the net volumes that consoles report against each tank's thermal coefficient."""
     tables = Tables(spark, data_dir)
-    coefficients = stash(
-        by_own_ids(tank_setups(tables["setup_export"], "thermal_coefficient"), tables)
+    coefficients = (
+        tank_setups(tables["setup_export"], "thermal_coefficient")
         .withColumnRenamed("thermal_coefficient", "coefficient")
         .where(filled("coefficient"))
     )
@@ -229,7 +230,7 @@ def net_volume_check(spark: SparkSession, data_dir: str, *, tolerance: float = 1
     expansion = F.col("coefficient") * (F.col("temperature") - STANDARD_TEMPERATURE)
     error = F.abs(F.col("net_volume") - F.col("gross_volume") * (1 - expansion))
     return (
-        lookup(readings, coefficients, TANK_KEY)
+        with_vendor_values(readings, coefficients, tables, "inner")
         .groupBy(*TANK_KEY, "coefficient")
         .agg(
             F.count("*").alias("readings"),

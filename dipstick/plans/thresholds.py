@@ -43,6 +43,10 @@ def threshold_lines(tables: Tables, threshold_file: str | None) -> DataFrame:
     return parse_threshold_lines(read_numbered_lines(tables.spark, path))
 
 
+def _file_levels(lines: DataFrame) -> DataFrame:
+    return counted_lines(lines).select(*STORAGE_KEY, F.col("warning_level").alias("file_level"))
+
+
 def with_addresses(storages: DataFrame) -> DataFrame:
     """Each storage twice: as an edit names it with its type, and without."""
     return storages.withColumn("addressed_type", F.explode(F.array("storage_type_id", F.lit(EVERY_TYPE))))
@@ -137,7 +141,7 @@ def warning_level_sync(
     """
     tables, outputs = Tables(spark, data_dir), Outputs(spark, out_dir)
     lines = threshold_lines(tables, threshold_file)
-    on_file = counted_lines(lines).select(*STORAGE_KEY, F.col("warning_level").alias("file_level"))
+    on_file = _file_levels(lines)
     wanted = with_warning_level(shown_storages(tables), tables["product_levels"]).select(*THRESHOLDS.names)
     is_wanted = filled("warning_level")
     action = F.when(~is_wanted, "deleted").when(filled("file_level"), "kept").otherwise("inserted")
@@ -152,9 +156,22 @@ def warning_level_sync(
     return synced.select(*STORAGE_KEY, "action", "warning_level")
 
 
-def warning_level_history(
-    spark: SparkSession, data_dir: str, *, threshold_file: str | None = None
-) -> DataFrame:
+def warning_level_drift(spark: SparkSession, data_dir: str, *, threshold_file: str | None = None) -> DataFrame:
+    """List the storages whose level in the threshold file is not the agreed one.
+
+    These are the changes by hand that building the file anew would undo.
+    """
+    tables = Tables(spark, data_dir)
+    agreed = with_warning_level(shown_storages(tables), tables["product_levels"])
+    return (
+        agreed.join(_file_levels(threshold_lines(tables, threshold_file)), STORAGE_KEY)
+        .withColumnRenamed("warning_level", "agreed_level")
+        .where(F.col("file_level") != F.col("agreed_level"))
+        .select(*STORAGE_KEY, "store_name", "product_name", "file_level", "agreed_level", "level_source")
+    )
+
+
+def warning_level_history(spark: SparkSession, data_dir: str, *, threshold_file: str | None = None) -> DataFrame:
     """The versions of each storage's level: the file's, then one for every edit that changed it."""
     tables = Tables(spark, data_dir)
     levels = checkpoint(

@@ -53,6 +53,12 @@ UNION ALL SELECT {IDS}, 'deleted', NULL FROM on_file ANTI JOIN leveled USING ({I
 UNION ALL SELECT {IDS}, 'inserted', warning_level FROM leveled ANTI JOIN on_file USING ({IDS})
 """
 
+WARNING_LEVEL_DRIFT = f"""
+WITH {_ON_FILE}, {LEVELED}
+SELECT {IDS}, l.store_name, l.product_name, file_level, warning_level AS agreed_level, level_source
+FROM leveled l JOIN on_file USING ({IDS}) WHERE file_level <> warning_level
+"""
+
 WARNING_LEVEL_HISTORY = f"""
 WITH {_EDITS}, settings AS (
     SELECT {IDS}, NULL AS valid_from, NULL AS edit_id, file_level AS warning_level FROM on_file

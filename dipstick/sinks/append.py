@@ -1,7 +1,6 @@
 """Appends that can be repeated."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dipstick.functions.clock import date_of
@@ -22,12 +21,10 @@ class DailyLog:
 
     def read(self, days: DataFrame | None = None) -> DataFrame:
         """All stored rows, or only those on the dates in the single column of ``days``."""
-        if self.is_empty():
-            return self.spark.read.schema(self.schema).parquet()
-        stored = self.spark.read.schema(self.schema).parquet(self.path)
-        if days is not None:
-            stored = stored.where(F.col(LOG_DATE).isin([day for (day,) in days.distinct().collect()]))
-        return stored.drop(LOG_DATE)
+        stored = set(Folder(self.spark, self.path).names())
+        if stored and days is not None:
+            stored &= {f"{LOG_DATE}={day}" for (day,) in days.distinct().collect()}
+        return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{day}" for day in sorted(stored)))
 
     def append(self, rows: DataFrame) -> None:
         """Store the rows as they are."""

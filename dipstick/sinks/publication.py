@@ -3,10 +3,11 @@
 Overwriting a folder deletes the old rows before the new ones exist. Here each run writes a new
 folder and then adds one small, numbered file under ``_versions`` that names the folders in use.
 Readers follow the highest number, so a stopped run leaves the previous version in place. Nothing
-is ever deleted; superseded folders are left to the storage's own retention rules.
+is ever deleted here; ``superseded_folders`` tells housekeeping what may go.
 """
 
 import json
+import re
 import uuid
 from collections.abc import Callable, Iterable
 
@@ -16,6 +17,8 @@ from pyspark.sql.types import StructType
 from dipstick.session import scratch_folder
 from dipstick.sinks.files import Folder
 
+_EDITION = re.compile(r"edition=v(\d+)-\w+")
+
 
 class Publication:
     """One published output, at the version that was current when it was opened.
@@ -38,6 +41,13 @@ class Publication:
         """The folders that hold this version's files."""
         return [f"{self.root}/{folder}" for folder in self._parts.values()]
 
+    def superseded_folders(self) -> list[str]:
+        """The folders of older versions that this one no longer uses, for housekeeping to expire."""
+        in_use = {folder.split("/")[0] for folder in self._parts.values()}
+        editions = {name: _EDITION.fullmatch(name) for name in Folder(self.spark, self.root).names()}
+        older = [name for name, edition in editions.items() if edition and int(edition[1]) <= self.version]
+        return [f"{self.root}/{name}" for name in older if name not in in_use]
+
     def read(self, schema: StructType | None = None) -> DataFrame:
         """The rows of a Parquet output. With a schema, an output never published reads as empty."""
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)

@@ -2,7 +2,8 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dipstick.sinks.publication import Publication
@@ -16,6 +17,16 @@ NULL_WORD = "None"
 _NEVER_IN_TEXT = "\uffff\ufffe"
 
 
+def unquoted_line(*fields: Column) -> Column:
+    """The fields joined by pipes, for layouts that know no quoting.
+
+    A line with one field too many would be rejected by its reader, so a pipe inside a name is written
+    as a broken bar, and a line break as a space.
+    """
+    texts = (F.coalesce(F.translate(field.cast("string"), "|\n\r", "¦  "), F.lit(NULL_WORD)) for field in fields)
+    return F.concat_ws("|", *texts)
+
+
 @dataclass(frozen=True)
 class DelimitedFile:
     """A headerless layout from which every value comes back as it was written.

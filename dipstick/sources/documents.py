@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from dipstick.functions.text import matches, plain_decimal, whole_number
-from dipstick.sources.delimited import NULL_WORD
+from dipstick.sources.delimited import NULL_WORD, unquoted_line
 from dipstick.sources.lines import parsed_once
 from dipstick.sources.schemas import DOUBLE, SNAPSHOT, TEXT, TIME
 
@@ -47,6 +47,20 @@ def snapshot_rows(documents: DataFrame) -> DataFrame:
     return checked.select(*kept, span_no, "span", parsed_once(F.col("valid"), *fields))
 
 
+def as_span() -> Column:
+    """The snapshot fields of a row as a span that ``snapshot_rows`` finds valid.
+
+    Volumes are written with three decimals. Readers match store names without decoding entities, so
+    only the character that could open a tag is escaped.
+    """
+    fields = [
+        F.col(field.name).try_cast("decimal(38,3)") if field.dataType == DOUBLE else F.col(field.name)
+        for field in SNAPSHOT
+    ]
+    text = F.replace(unquoted_line(*fields), F.lit("<"), F.lit("&lt;"))
+    return F.concat(F.lit("<span>"), text, F.lit("</span>"))
+
+
 def _typed(text: Column, data_type: DataType) -> Column:
     if data_type == TEXT:
         return F.when(text != NULL_WORD, text)

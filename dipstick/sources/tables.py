@@ -11,8 +11,11 @@ from dipstick.functions.clock import MICROSECOND, moment
 from dipstick.session import side_by_side
 from dipstick.sinks.files import Folder
 from dipstick.sinks.publication import Publication
+from dipstick.sources.lines import read_numbered_lines
 from dipstick.sources.schemas import LOG_DATE, TABLES
 
+HAND_KEPT = ("level_file", "limit_sheet")
+
 
 class SchemaError(ValueError):
     """A stored table lacks a declared column or holds it with another type."""
@@ -22,7 +25,7 @@ class Tables:
     """Reads tables by name with their declared schemas.
 
     A table is the Parquet file or folder ``NAME.parquet``, or else the publication ``NAME`` that a
-    loading job has written.
+    loading job has written. The two hand-kept tables may also be given as text, in ``NAME.txt``.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
@@ -82,6 +85,8 @@ class Tables:
             raise SchemaError("; ".join(faults))
 
     def _read(self, name: str, schema: StructType | None) -> DataFrame:
+        if name in HAND_KEPT and self._folder.has(f"{name}.txt"):
+            return read_numbered_lines(self.spark, f"{self._folder.path}/{name}.txt")
         if self._is_published(name):
             return self._publication(name).read(schema)
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)

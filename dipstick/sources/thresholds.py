@@ -1,13 +1,13 @@
 """The threshold file and the form fields that edit it."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dipstick.fleet import STORAGE_KEY
 from dipstick.functions.text import matches, strip, whole_number
 from dipstick.operators.newest import greatest_row
 from dipstick.sinks.publication import Publication
-from dipstick.sources.delimited import NULL_WORD
+from dipstick.sources.delimited import unquoted_line
 from dipstick.sources.lines import accepted, parsed_once
 from dipstick.sources.schemas import THRESHOLDS
 
@@ -39,17 +39,8 @@ def counted_lines(parsed: DataFrame) -> DataFrame:
 
 
 def publish_threshold_file(thresholds: DataFrame, target: Publication) -> str:
-    """Replace ``target`` with one line per row and return the folder that holds them.
-
-    The layout has no quoting, and a line with an eighth field would cost its storage the level. A
-    pipe inside a name is therefore written as a broken bar and a line break as a space.
-    """
-
-    def field(name: str) -> Column:
-        return F.coalesce(F.translate(F.col(name).cast("string"), "|\n\r", "¦  "), F.lit(NULL_WORD))
-
-    lines = thresholds.select(F.concat_ws("|", *map(field, THRESHOLDS.names)))
-    return target.replace_with(lines.write.text)
+    """Replace ``target`` with one line per row and return the folder that holds them."""
+    return target.replace_with(thresholds.select(unquoted_line(*map(F.col, THRESHOLDS.names))).write.text)
 
 
 def parse_edits(edits: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ STORE_NAMES = ["Mart 10", "Mart 3", "Mart 3", "Mart 03", None, "None", "", " Sú
 TANK_NAMES = ["TANK 1", "tank  2", "SIPHON SET", None, "", "None", "A|B", "\tUST\v3 ", 'the "OLD" one']
 PRODUCTS = ["REGULAR", " regular ", "DIESEL  HD", "éxtra 91", "E-85 FLEX", None, " ", "None"]
 NUMBERS = ["500", "1,200.50", "0.4", "0.5", " ", "-3", "1e3", ".5", "n/a", " 501 ", "502", "NaN"]
+SPAN_TIMES = ["12 13:53:00", "12 13:52:59.999999", "12 13:53:00.0", "11 10:00:00"]
 
 
 class AwkwardFleet:
@@ -52,11 +53,11 @@ class AwkwardFleet:
 
     def site_master(self) -> list[tuple]:
         zones = ["America/Chicago", "America/Phoenix", "Asia/Kolkata", "america/denver", "+01:00", "", "EST", None]
-        names = self.random.sample(STORE_NAMES, len(SITES))
-        return [
-            (site, name, *self.holed(min(site, 6), site % 3, 1, self.pick([15, 60, 1, 0]), self.pick(zones), -330, rate=0.15))
-            for site, name in zip(SITES, names)
-        ]
+        rows = []
+        for site, name in zip(SITES, self.random.sample(STORE_NAMES, len(SITES))):
+            polling = (1, self.pick([15, 60, 1, 0]), self.pick(zones), -330)
+            rows.append((site, name, *self.holed(min(site, 6), site % 3, *polling, rate=0.15)))
+        return rows
 
     def storage_master(self) -> list[tuple]:
         known = [storage for storage in self.storages if storage[0] == 1 or self.chance(0.9)] + [(2, 8, 100)]
@@ -97,7 +98,8 @@ class AwkwardFleet:
 
     def const_alarm(self) -> list[tuple]:
         codes = [(2001, 1, 1), (2002, 1, 1), (2003, 2, 1), (7112, 2, 2), (1, 2, 2), (2, 9, 1), (3, None, 2), (4, 1, 9)]
-        lists = [(name, code, f"{name} one" if code == 1 else None) for name in ("categories", "devices", "statuses") for code in (1, 2)]
+        names = ("categories", "devices", "statuses")
+        lists = [(name, code, f"{name} one" if code == 1 else None) for name in names for code in (1, 2)]
         return lists + [("codes", code, None if code == 1 else f"Code {code}", *rest, 1) for code, *rest in codes]
 
     def log_alarms(self) -> list[tuple]:
@@ -144,7 +146,8 @@ class AwkwardFleet:
             site, storage, kind = self.pick([*self.storages, *self.storages[:1] * 15, (55, 1, 100)])
             name = f"id_{site}_{storage}"
             names = [name, name, f"{name}_{kind}", f"id_0{site}_{storage}_0{kind}"]
-            names.append(self.pick(["save", name.upper(), f"{name}\n", f"{name}_99999999999", f"{name}_", f"id_{site}"]))
+            malformed = ["save", name.upper(), f"{name}\n", f"{name}_99999999999", f"{name}_", f"id_{site}"]
+            names.append(self.pick(malformed))
             rows.append((edit_id, self.some_time(), self.pick(names), self.pick(values)))
         return self.repeated(rows)
 
@@ -152,7 +155,8 @@ class AwkwardFleet:
         rows = []
         for store in [*range(1, 8), *range(1, 4)]:
             for tank in range(1, 4 if store < 7 else 40):
-                partners = ["None", "None", "1", "2", "0000000002", "x"] if store < 7 else [tank + 1, tank + 1, tank - 2]
+                chained = [tank + 1, tank + 1, tank - 2]
+                partners = ["None", "None", "1", "2", "0000000002", "x"] if store < 7 else chained
                 values = [*self.random.choices(NUMBERS, k=7), self.pick(["0.000690", "0", " "]), self.pick(partners)]
                 fields = ['"head"'] * 25 + [f'"{value}"' for value in values] + ['"page"', "1"]
                 line = "\t".join(self.pick([fields] * 12 + [fields[:-1], [*fields, ""], []]))
@@ -163,22 +167,25 @@ class AwkwardFleet:
         lines = [None, "", " \t", "Store fuel refill low water", "1 Regular 5 5", "99999999999999999999 a 1 2 3"]
         for _ in range(30):
             product = self.pick(["Regular", "Diesel_hd", "DIESEL HD", "Éxtra_91", "_"])
-            limits = [self.pick(NUMBERS[:4] + NUMBERS[5:]), self.pick(["500", "-"]), self.pick(["0.6", "1", "-", "n/a"])]
-            lines.append(self.pick([" ", "\t", "  "]).join([self.pick(["1", "1", "02", "3", "6", "8"]), product, *limits, "\r"]))
+            limits = map(self.pick, [NUMBERS[:4] + NUMBERS[5:], ["500", "-"], ["0.6", "1", "-", "n/a"]])
+            store = self.pick(["1", "1", "02", "3", "6", "8"])
+            lines.append(self.pick([" ", "\t", "  "]).join([store, product, *limits, "\r"]))
         return self.numbered([(line,) for line in self.random.sample(lines, len(lines))])
 
     def span(self) -> str:
-        times = ["2025-03-12 13:53:00", "2025-03-12 13:52:59.999999", "2025-03-12 13:53:00.0", "2025-03-11 10:00:00", "None"]
-        fields = [*map(str, self.pick(self.storages[:8])), self.pick(["700.9", "701", "701.0", "-1", "None"]), "5", "0.0"]
+        times = ["None", *(f"2025-03-{time}" for time in SPAN_TIMES)]
+        volumes = [self.pick(["700.9", "701", "701.0", "-1", "None"]), "5", "0.0"]
+        fields = [*map(str, self.pick(self.storages[:8])), *volumes]
         fields += [self.pick(times), self.pick(["TANK 1", "Set", "a\rb"]), self.pick(["REGULAR", "x &amp; y", ""])]
         fields.append(self.pick(["Mart 3", "Mart 10", "None", ""]))
         if self.chance(0.3):
             flaws = ["None", "", " 1", "1e3", "a|b", "a\nb", "2025-02-30 00:00:00", "2025-03-12 24:00:00", "9" * 20]
             fields[self.random.randrange(7)] = self.pick(flaws)
-        return self.pick(["<span>"] * 15 + ['<span class="x">', "<span></span><span>", "<span><span>"]) + "|".join(fields) + "</span>"
+        opening = self.pick(["<span>"] * 15 + ['<span class="x">', "<span></span><span>", "<span><span>"])
+        return opening + "|".join(fields) + "</span>"
 
     def published_docs(self) -> list[tuple]:
-        titles = ["Tank Snapshot 1"] * 5 + ["Tank Snapshot 2", "Tank Snapshot 02", "Tank Snapshot 1\n", "tank snapshot 1", None]
+        titles = [None, "tank snapshot 1", *(f"Tank Snapshot {district}" for district in [*"111112", "02", "1\n"])]
         rows = []
         for _ in range(40):
             html = "".join(self.span() + self.pick(["", "\n"]) for _ in range(self.pick([0, 3, 15, 15])))

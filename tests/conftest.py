@@ -3,9 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from dipstick.operators import slicing
-from dipstick.session import SCRATCH_SETTING, session_builder, settings
+from dipstick.session import SCRATCH_SETTING, session_builder
 from tests.awkward_fleet import write_awkward_fleet
+from tests.support import cutting_every_key, planning_for_huge_tables
 
 
 @pytest.fixture(scope="session")
@@ -50,15 +50,12 @@ def out_dir(tmp_path) -> str:
 
 
 @pytest.fixture
-def thin_slices(monkeypatch):
-    """Treat nearly every key as heavy, so that runs and sums cross many cuts."""
-    monkeypatch.setattr(slicing, "FEWEST_ROWS_PER_SLICE", 1)
-    monkeypatch.setattr(slicing, "DRAWS_PER_SLICE", 2)
+def thin_slices():
+    with cutting_every_key():
+        yield
 
 
 @pytest.fixture
 def nothing_small(spark):
-    """Plan as for huge tables: nothing is broadcast by size, and shuffles keep all their partitions."""
-    as_if_huge = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with settings(spark, as_if_huge):
+    with planning_for_huge_tables(spark):
         yield

@@ -1,11 +1,11 @@
 """Helpers for building small tables and comparing results."""
 
-import io
 import math
 import uuid
-from contextlib import redirect_stdout
+from contextlib import AbstractContextManager
 from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -13,6 +13,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
+from dipstick.operators import slicing
+from dipstick.session import settings
 from dipstick.sinks.publication import Publication
 from dipstick.sources.schemas import TABLES
 
@@ -62,20 +64,30 @@ def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     return sorted(zip(*(column.to_pylist() for column in table.columns)), key=_sort_key)
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    """Check names, types and rows; doubles may differ by the order of summation."""
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> int:
+    """Check names, types and rows, and return how many; doubles may differ by the order of summation."""
     expected = run_sql(sql, data_dir)
     assert result.schema.simpleString() == from_arrow_schema(expected.schema, True).simpleString()
     found, wanted = rows_of(result), rows_of(expected)
     differing = [pair for pair in zip(found, wanted) if pair[0] != pair[1] and not _close(*pair)]
     assert (len(found), differing[:2]) == (len(wanted), [])
+    return len(found)
+
+
+def cutting_every_key() -> AbstractContextManager:
+    """Treat nearly every key as heavy, so that runs and sums cross many cuts."""
+    return mock.patch.multiple(slicing, FEWEST_ROWS_PER_SLICE=1, DRAWS_PER_SLICE=2)
+
+
+def planning_for_huge_tables(spark) -> AbstractContextManager:
+    """Broadcast nothing by size, and let shuffles keep all their partitions."""
+    no_broadcast = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    return settings(spark, no_broadcast | {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
 def plan_of(result: DataFrame) -> str:
     """The physical plan as text."""
-    with redirect_stdout(io.StringIO()) as printed:
-        result.explain("formatted")
-    return printed.getvalue()
+    return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
 
 
 def failing(*_, **__):

@@ -18,7 +18,7 @@ def test_every_job_explains_itself(job, capsys):
 
 
 def test_options_are_typed_and_now_is_the_clock():
-    options = build_parser().parse_args(["stream_stale_stores", "in", "out", "--every", "15"])
+    options = build_parser().parse_args(["stream_stale_stores", "in", "out", "--every"])
     assert options.every == timedelta(minutes=15)
     assert abs(options.now - log_clock_now()) < timedelta(minutes=1)
     assert build_parser().parse_args(["readings_of_day", "in", "out", "--day", "2025-01-02"]).day == date(2025, 1, 2)

@@ -34,7 +34,8 @@ def data_dir(request) -> str:
 
 @pytest.mark.parametrize("data_dir", ["fleet", "awkward_fleet"], indirect=True)
 def test_fill_quantiles_are_within_one_percent_of_their_rank(spark, data_dir):
-    exact, found = rows_of(run_sql(estimates_sql.SORTED_FILLS, data_dir)), rows_of(approx_fill_quantiles(spark, data_dir))
+    exact = rows_of(run_sql(estimates_sql.SORTED_FILLS, data_dir))
+    found = rows_of(approx_fill_quantiles(spark, data_dir))
     assert [row[:3] for row in found] == [(group, day, len(fills)) for group, day, fills in exact]
     for (*_, fills), (_, _, count, *quantiles) in zip(exact, found):
         for share, quantile in zip((0.05, 0.5, 0.95), quantiles):

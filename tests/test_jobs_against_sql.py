@@ -3,12 +3,13 @@
 import importlib
 import pkgutil
 import re
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
 import dipstick
 from dipstick.jobs import JOBS
-from tests.support import assert_matches_sql, plan_of, write_tables
+from tests.support import assert_matches_sql, cutting_every_key, plan_of, planning_for_huge_tables, write_tables
 
 SQL_MODULES = [
     importlib.import_module(module.name)
@@ -20,19 +21,45 @@ STATEMENTS = {job: vars(module)[job.upper()] for job in JOBS for module in SQL_M
 each_job = pytest.mark.parametrize("job", STATEMENTS)
 
 
+def compare_jobs(spark, data_dir: str, request) -> dict[str, Future]:
+    """Compare the selected jobs with their SQL, several at a time; each outcome is a number of rows."""
+
+    def compare(job: str) -> int:
+        result = JOBS[job](spark, data_dir)
+        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas", plan_of(result))
+        return assert_matches_sql(result, STATEMENTS[job], data_dir)
+
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(6) as pool:
+        return {job: pool.submit(compare, job) for job in (test.callspec.params["job"] for test in tests)}
+
+
+@pytest.fixture(scope="module")
+def realistic_outcomes(spark, fleet, request):
+    return compare_jobs(spark, fleet, request)
+
+
+@pytest.fixture(scope="module")
+def awkward_outcomes(spark, awkward_fleet, request):
+    with cutting_every_key(), planning_for_huge_tables(spark):
+        return compare_jobs(spark, awkward_fleet, request)
+
+
+@pytest.fixture(scope="module")
+def empty_outcomes(spark, tmp_path_factory, request):
+    return compare_jobs(spark, write_tables(tmp_path_factory.mktemp("empty")), request)
+
+
 @each_job
-def test_on_a_realistic_fleet(spark, fleet, job):
-    assert_matches_sql(JOBS[job](spark, fleet), STATEMENTS[job], fleet)
+def test_on_a_realistic_fleet(realistic_outcomes, job):
+    assert realistic_outcomes[job].result() > 0
 
 
 @each_job
-def test_on_awkward_rows_with_the_plans_for_huge_tables(spark, awkward_fleet, thin_slices, nothing_small, job):
-    result = JOBS[job](spark, awkward_fleet)
-    assert_matches_sql(result, STATEMENTS[job], awkward_fleet)
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas", plan_of(result))
+def test_on_awkward_rows_with_the_plans_for_huge_tables(awkward_outcomes, job):
+    assert awkward_outcomes[job].result() > 0
 
 
 @each_job
-def test_on_empty_tables(spark, tmp_path, job):
-    empty = write_tables(tmp_path)
-    assert_matches_sql(JOBS[job](spark, empty), STATEMENTS[job], empty)
+def test_on_empty_tables(empty_outcomes, job):
+    assert empty_outcomes[job].result() == 0 or job in ("data_dictionary", "scheduled_refresh")

@@ -108,6 +108,19 @@ def test_charts_fit_their_readings(spark, any_fleet):
     assert share_of_fitting_charts(frame(tank_chart_fit(spark, any_fleet)), any_fleet) >= 0.95
 
 
+def test_stray_readings_do_not_bend_a_chart(spark, tmp_path):
+    straight = [(1, tenths / 10, tenths * 10.0) for tenths in range(200, 400, 2)]
+    strays = [(1, 12.0, 9000.0), (1, 30.1, 50.0), (1, 47.5, 10.0)]
+    within_one_inch = [(2, 20 + hundredths / 100, 2000.0 + hundredths) for hundredths in range(20, 60)]
+    rows = [
+        reading("06 00:00", gallons, storage=tank, product_level=height, gross_water_volume=0.0)
+        for tank, height, gallons in straight + strays + within_one_inch
+    ]
+    chart = rows_of(tank_chart_fit(spark, land(tmp_path, log_inventory=rows)), "storage_id", "inch", "volume")
+    inches = [*((1, inch) for inch in range(12, 49)), (2, 20), (2, 21)]
+    assert chart == [(tank, inch, pytest.approx(100.0 * inch)) for tank, inch in inches]
+
+
 def test_clusters_explain_the_sites_rhythms(spark, any_fleet, out_dir):
     sites = frame(site_demand_clusters(spark, any_fleet, out_dir=out_dir))
     assert unexplained_share(sites, any_fleet) <= 0.35

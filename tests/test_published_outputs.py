@@ -13,9 +13,10 @@ from dipstick.plans import loading, refresh
 from dipstick.plans.alarms import active_alarms_report
 from dipstick.plans.audits import data_dictionary
 from dipstick.plans.dashboard import capacity_dashboard, dashboard_history_backfill, inventory_dashboard
-from dipstick.plans.documents import document_dashboard
+from dipstick.plans.documents import document_dashboard, document_rows_extract, snapshot_documents_publish
 from dipstick.plans.intervals import interval_inventory, readings_of_day
 from dipstick.plans.inventory import snapshot_publish
+from dipstick.plans.inventory_sql import SNAPSHOT_PUBLISH
 from dipstick.plans.limits import limit_status_export
 from dipstick.plans.loading import current_inventory_upsert, inventory_log_ingest
 from dipstick.plans.refresh import scheduled_refresh
@@ -27,8 +28,10 @@ from dipstick.plans.thresholds import (
     warning_level_sync,
 )
 from dipstick.sinks.publication import Publication
+from dipstick.sources.schemas import SNAPSHOT
 from dipstick.sources.tables import SchemaError
 from tests.support import (
+    assert_matches_sql,
     at,
     failing,
     land,
@@ -61,7 +64,7 @@ def three_stores(tmp_path_factory) -> str:
             reading("12 14:00", 700.9, kind=101),
             reading("12 13:50:00.25", None, site=2),
         ],
-        const_alarm=[("codes", 1, "Low", 1, 1), ("categories", 1, "Stock"), ("devices", 1, "Tank"), ("statuses", 1, "New")],
+        const_alarm=[("codes", 1, "Low", 1, 1), ("categories", 1), ("devices", 1), ("statuses", 1)],
         log_alarms=[(site, site, 1, at("12 08:00"), 1, "UST", 1, 1, at("12 14:00")) for site in (1, 2, 3)],
         level_file=[(1, "Mart 10|1|1|100|Tank 1|Regular|111"), (2, "# note"), (3, "Old 9|9|1|100|Tank 1|Regular|5")],
         level_edits=[
@@ -75,7 +78,7 @@ def three_stores(tmp_path_factory) -> str:
             (2, 10, 5, export_line(*["1"] * 7)),
             (3, 3, 1, "cut"),
         ],
-        limit_sheet=[(1, "Store fuel refill low water"), (2, " "), (3, "10 Regular 395 400 1.5"), (4, "10 Extra 1 1 -")],
+        limit_sheet=[(1, "Store fuel refill low water"), (2, " "), (3, "10 Regular 395 400 1.5"), (4, "10 E85 1 1 -")],
         published_docs=[
             (1, "Tank Snapshot 1", at("12 14:10"), f"{snapshot_row}<span>x</span><span>{'None|' * 9}Mart 7</span>")
         ],
@@ -105,7 +108,8 @@ def test_pages_are_stored_in_natural_order(spark, three_stores, out_dir, nothing
 def test_dashboard_follows_its_parameters_and_replaces_the_last_run(spark, three_stores, out_dir):
     inventory_dashboard(spark, three_stores, out_dir=out_dir)
     inventory_dashboard(spark, three_stores, out_dir=out_dir, now=at("13 00:00"), expiry_minutes=600)
-    assert rows_of(published(spark, out_dir, "dashboard"), "store_name", "date_expired", "time_expired", "any_alarms") == [
+    page = published(spark, out_dir, "dashboard")
+    assert rows_of(page, "store_name", "date_expired", "time_expired", "any_alarms") == [
         ("Mart 10", True, False, False),
         ("Mart 3", True, True, False),
         ("Mart 7", True, True, False),
@@ -119,6 +123,17 @@ def test_document_dashboard_nests_tidy_tanks_and_quarantines_bad_rows(spark, thr
     assert rows_of(published(spark, out_dir, "quarantine/document_rows"), "span_no", "span") == [(2, "x")]
 
 
+def test_published_documents_read_back_as_the_inventory(spark, awkward_fleet, tmp_path, out_dir):
+    lines = rows_of(snapshot_documents_publish(spark, awkward_fleet, out_dir=out_dir))
+    documents = [(number, "Tank Snapshot 1", at("12 14:10"), line) for number, (_, line) in enumerate(lines)]
+    read_back = document_rows_extract(spark, land(tmp_path, published_docs=documents))
+    values = SNAPSHOT.names[:7]
+    inventory = f"SELECT {', '.join(values)} FROM ({SNAPSHOT_PUBLISH}) WHERE site_id IS NOT NULL"
+    assert_matches_sql(read_back.select(*values), inventory, awkward_fleet)
+    assert len(published_files(spark, out_dir, "snapshot_documents")) == len({district for district, _ in lines})
+    assert snapshot_documents_publish(spark, write_tables(tmp_path / "empty")).isEmpty()
+
+
 def test_snapshot_lines_are_in_site_order(spark, three_stores, out_dir, nothing_small):
     snapshot_publish(spark, three_stores, out_dir=out_dir)
     assert published_lines(spark, out_dir, "snapshot") == [
@@ -237,7 +252,7 @@ def test_ingest_can_be_repeated_and_its_table_is_read_by_day(spark, awkward_flee
     assert "PartitionFilters: [isnotnull(log_date" in plan_of(one_day)
 
 
-def test_upsert_resumes_after_a_stop_and_a_late_load_replaces_nothing(spark, three_stores, tmp_path, out_dir, monkeypatch):
+def test_upsert_resumes_and_a_late_load_replaces_nothing(spark, three_stores, tmp_path, out_dir, monkeypatch):
     merges = iter([loading.merge_readings, failing])
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(loading, "merge_readings", lambda *table, **notes: next(merges)(*table, **notes))

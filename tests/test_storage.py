@@ -7,13 +7,14 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
 from dipstick.session import SCRATCH_SETTING, scratch_root, settings, small_table, stash
 from dipstick.sinks.append import DailyLog
 from dipstick.sinks.publication import Publication
 from dipstick.sources.delimited import SETUP_FILE, SNAPSHOT_FILE
 from dipstick.sources.lines import read_numbered_lines
-from dipstick.sources.schemas import DOUBLE, SETUP_TABLE, SNAPSHOT, TIME, columns
+from dipstick.sources.schemas import DOUBLE, INT, SETUP_TABLE, SNAPSHOT, TIME, columns
 from dipstick.sources.tables import SchemaError, Tables
 from tests.support import at, failing, rows_of, write_tables
 
@@ -35,6 +36,7 @@ def test_a_stopped_publication_leaves_the_previous_version(spark, out_dir):
     assert (reopened.read().count(), reopened.notes) == (3, {"run": "first"})
     reopened.replace(spark.range(1))
     assert rows_of(Publication(spark, out_dir).read()) == [(0,)]
+    assert spark.read.parquet(*reopened.superseded_folders()).count() == 103
 
 
 def test_the_highest_version_is_found_among_many(spark, out_dir):
@@ -53,7 +55,8 @@ def test_a_writer_that_was_overtaken_fails(spark, out_dir):
 
 def test_replacing_days_keeps_the_others(spark, out_dir):
     def days(*numbers: int | None, run: int):
-        return spark.range(1).select(F.explode(F.lit(list(numbers))).alias("n")).selectExpr(f"{run} AS run", "make_date(2025, 3, n) AS day")
+        rows = [(run, number and date(2025, 3, number)) for number in numbers]
+        return small_table(spark, rows, columns(run=INT, day=DateType()))
 
     table = Publication(spark, out_dir)
     table.replace_days(days(6, 7, 8, None, run=1), "day")
@@ -92,6 +95,11 @@ def test_lines_are_numbered_across_blocks_and_files(spark, tmp_path, nothing_sma
         assert rows_of(read_numbered_lines(spark, str(tmp_path))) == list(enumerate(lines, start=1))
 
 
+def test_hand_kept_tables_may_be_plain_text(spark, tmp_path):
+    (tmp_path / "limit_sheet.txt").write_bytes(b"Store fuel\r\n1 Regular 395 436 1.5\r\n")
+    assert rows_of(Tables(spark, str(tmp_path))["limit_sheet"]) == [(1, "Store fuel\r"), (2, "1 Regular 395 436 1.5\r")]
+
+
 def test_schema_check_names_every_fault(spark, tmp_path):
     tables = Tables(spark, write_tables(tmp_path / "sound"))
     tables.check("log_inventory")

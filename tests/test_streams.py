@@ -21,8 +21,8 @@ from tests.support import assert_matches_sql, at, failing, land, reading, rows_o
 ANY_ORDER = "row_number() OVER () % 3"
 
 
-def in_time_order(time_column: str) -> str:
-    return f"CASE WHEN {time_column} < '2025-03-10 12:07' THEN 0 WHEN {time_column} < '2025-03-12 12:37' THEN 1 ELSE 2 END"
+def in_time_order(column: str) -> str:
+    return f"CASE WHEN {column} < '2025-03-10 12:07' THEN 0 WHEN {column} < '2025-03-12 12:37' THEN 1 ELSE 2 END"
 
 
 # For each stream: the tables that arrive in three parts, and the part that each row belongs to.
@@ -107,9 +107,8 @@ def test_an_interval_closes_after_exactly_17_minutes_and_stays_closed(spark, tmp
 
 
 def test_a_silent_store_turns_stale_without_new_rows(spark, tmp_path, out_dir):
-    data_dir = write_tables(
-        tmp_path / "in", site_master=[(1, "Mart 1")], storage_master=[(1, 1, 100)], log_inventory=[reading("12 14:00", 1.0)]
-    )
+    data_dir = write_tables(tmp_path / "in", site_master=[(1, "Mart 1")], storage_master=[(1, 1, 100)])
+    land(tmp_path / "in", log_inventory=[reading("12 14:00", 1.0)])
     for now, expired in ((at("12 14:17"), False), (at("12 14:18"), True)):
         assert rows_of(stream_stale_stores(spark, data_dir, out_dir=out_dir, now=now), "time_expired") == [(expired,)]
 
