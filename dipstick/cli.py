@@ -52,6 +52,8 @@ def _add_job(commands, name: str, job: Job, now: datetime) -> None:
 def _option_rules(option: inspect.Parameter, now: datetime) -> dict:
     """How to read an option. The present comes from the clock; any other day or time must be given."""
     kind = (typing.get_args(option.annotation) or [option.annotation])[0]
+    if kind is bool:
+        return {"action": "store_true"}
     rules = {"type": _READERS.get(kind, kind), "metavar": _PLACEHOLDERS.get(kind, "NUMBER")}
     if option.name == "every":
         return rules | {"nargs": "?", "const": POLL_INTERVAL, "help": "keep running, by default at every poll"}

@@ -1,8 +1,5 @@
 """Rules about single gauge readings."""
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,7 +8,7 @@ from dipstick.fleet import FAULT_VOLUME, TANK, TOTAL
 
 def filled(*columns: str) -> Column:
     """Whether none of the columns is null, in a form that reaches the Parquet scan."""
-    return reduce(and_, (F.col(column).isNotNull() for column in columns))
+    return F.expr(" AND ".join(f"`{column}` IS NOT NULL" for column in columns))
 
 
 def is_tank() -> Column:

@@ -33,10 +33,8 @@ SITES_PER_PARTITION = 200_000
 def hourly_balance(readings: DataFrame) -> DataFrame:
     """Gallons ``used`` and ``gained`` per tank and clock hour, which ``slot`` numbers."""
     tanks = series(tank_volumes(readings), TANK_KEY)
-    # Rounding removes the traces that the order of summation leaves, so that models repeat exactly.
-    amounts = [(F.rint(F.col(name) * 1e6) / 1e6).alias(name) for name in ("used", "gained")]
     balance = volume_balance(tanks, slot_of("last_updated", HOUR), LONGEST_STEP)
-    return balance.where(F.col("steps") > 0).select(*TANK_KEY, F.col("period").alias("slot"), *amounts)
+    return balance.where(F.col("steps") > 0).selectExpr(*TANK_KEY, "period AS slot", "used", "gained")
 
 
 def hourly_usage_forecast(spark: SparkSession, data_dir: str, *, day: date = date(2025, 3, 11)) -> DataFrame:
@@ -48,8 +46,10 @@ def hourly_usage_forecast(spark: SparkSession, data_dir: str, *, day: date = dat
     readings = Tables(spark, data_dir).between("log_inventory", None, midnight(day) + DAY)
     first_slot = slot_number(midnight(day), HOUR)
     is_past = F.col("slot") < first_slot
+    # Rounding removes the traces that the order of summation leaves, so that forecasts repeat exactly.
+    steady_use = F.rint(F.col("used") * 1e6) / 1e6
     hour_facts = F.struct(
-        F.median(F.when(is_past, F.col("used"))).alias("typical"),
+        F.median(F.when(is_past, steady_use)).alias("typical"),
         F.count_if(is_past).alias("days"),
         F.max(F.when(~is_past, F.col("used"))).alias("actual"),
     )

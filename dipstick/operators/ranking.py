@@ -26,8 +26,8 @@ def with_place(ordered: DataFrame, name: str) -> DataFrame:
     for partition, first_id, size in sorted(marked.groupBy("_partition").agg(F.min("_id"), F.count("*")).collect()):
         shifts[partition] = next_place - first_id
         next_place += size
-    by_partition = F.lit([shifts.get(partition, 0) for partition in range(max(shifts, default=0) + 1)])
-    shift = F.get(by_partition, F.col("_partition"))
+    by_partition = ", ".join(f"{shifts.get(partition, 0)}L" for partition in range(max(shifts, default=0) + 1))
+    shift = F.expr(f"array({by_partition})[_partition]")
     return marked.select(*ordered.columns, (F.col("_id") + shift).alias(name))
 
 

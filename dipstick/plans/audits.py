@@ -20,12 +20,16 @@ from dipstick.sources.tables import Tables
 DICTIONARY = columns(table_name=TEXT, column_position=INT, column_name=TEXT, data_type=TEXT, column_list=TEXT)
 
 
-def data_dictionary(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
-    """Report every table with the columns that its files really have.
+def data_dictionary(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, foreign_tables: bool = False
+) -> DataFrame:
+    """Report the stored tables with the columns that their files really have.
 
-    Publishes ``data_dictionary`` with two reports: a column per line, and a comma list per table.
+    With ``foreign_tables``, tables that no job reads are listed too. Publishes ``data_dictionary`` with
+    two reports: a column per line, and a comma list per table.
     """
-    schemas = Tables(spark, data_dir).stored_schemas(*TABLES)
+    tables = Tables(spark, data_dir)
+    schemas = tables.stored_schemas(*(name for name in tables.stored_names() if foreign_tables or name in TABLES))
 
     def write_reports(path: str) -> None:
         folder = Folder(spark, path)

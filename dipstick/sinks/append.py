@@ -1,5 +1,7 @@
 """Appends that can be repeated."""
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -29,7 +31,9 @@ class DailyLog:
     def append(self, rows: DataFrame) -> None:
         """Store the rows as they are."""
         by_day = rows.select(*self.schema.names, date_of(self.time).alias(LOG_DATE))
-        by_day.write.mode("append").partitionBy(LOG_DATE).parquet(self.path)
+        # Hadoop commits all files staged under an attempt's number, also those that a killed run left.
+        own_attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
+        by_day.write.options(**own_attempt).mode("append").partitionBy(LOG_DATE).parquet(self.path)
 
     def append_missing(self, rows: DataFrame) -> None:
         """Store once each row that is not there yet, reading only the days the rows fall on.

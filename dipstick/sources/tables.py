@@ -33,7 +33,7 @@ class Tables:
         self._folder = Folder(spark, str(data_dir))
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._read(name, TABLES[name]).select(*TABLES[name].names)
+        return self.between(name, None, None)
 
     def between(self, name: str, start: datetime | None, end: datetime | None) -> DataFrame:
         """The rows of a log with ``start <= last_updated < end``; either end may be left open.
@@ -41,14 +41,14 @@ class Tables:
         In a log that is split by day, the folders of other days are not read.
         """
         rows = self._read(name, TABLES[name])
-        updated, by_day = F.col("last_updated"), LOG_DATE in rows.columns
+        by_day = LOG_DATE in rows.columns
         if start is not None:
-            rows = rows.where(updated >= moment(start))
+            rows = rows.where(F.col("last_updated") >= moment(start))
             rows = rows.where(F.col(LOG_DATE) >= start.date()) if by_day else rows
         if end is not None:
-            rows = rows.where(updated < moment(end))
+            rows = rows.where(F.col("last_updated") < moment(end))
             rows = rows.where(F.col(LOG_DATE) <= (end - MICROSECOND).date()) if by_day else rows
-        return rows.select(*TABLES[name].names)
+        return rows if rows.columns == TABLES[name].names else rows.select(*TABLES[name].names)
 
     def up_to(self, name: str, instant: datetime) -> DataFrame:
         """The rows of a log with ``last_updated`` at or before ``instant``."""
@@ -67,6 +67,14 @@ class Tables:
         landed = f"{self._folder.path}/{{{name}.parquet}}"
         return self.spark.readStream.schema(TABLES[name]).parquet(landed).select(*TABLES[name].names)
 
+    def stored_names(self) -> list[str]:
+        """The Parquet tables in the folder, declared or not, and the declared ones in other forms."""
+        entries = self._folder.names()
+        parquet = [entry.removesuffix(".parquet") for entry in entries if entry.endswith(".parquet")]
+        texts = [name for name in HAND_KEPT if f"{name}.txt" in entries]
+        published = [name for name in TABLES if name in entries and self._is_published(name)]
+        return sorted({*parquet, *texts, *published})
+
     def stored_schemas(self, *names: str) -> dict[str, StructType]:
         """The schemas that the tables' files have."""
         found = side_by_side(self.spark, *(partial(self._read, name, None) for name in names))

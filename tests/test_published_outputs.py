@@ -213,6 +213,13 @@ def test_data_dictionary_writes_both_reports(spark, three_stores, out_dir):
     assert "\nlevel_file\nline_no, line\n\n" in reports["column_lists.txt"]
 
 
+def test_data_dictionary_discovers_what_is_stored(spark, tmp_path):
+    data_dir = land(tmp_path, level_file=[])
+    spark.range(0).write.parquet(f"{data_dir}/deliveries.parquet")
+    assert rows_of(data_dictionary(spark, data_dir), "column_name") == [("line",), ("line_no",)]
+    assert rows_of(data_dictionary(spark, data_dir, foreign_tables=True))[0] == ("deliveries", 1, "id", "bigint", "id")
+
+
 def test_an_empty_limit_log_is_reported(spark, three_stores, caplog):
     with caplog.at_level(logging.WARNING):
         assert limit_status_export(spark, three_stores).isEmpty()

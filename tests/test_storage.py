@@ -73,6 +73,14 @@ def test_a_daily_log_stores_each_row_once(spark, out_dir):
     assert rows_of(stored.read()) == rows
 
 
+def test_files_left_by_a_killed_append_are_not_adopted(spark, out_dir):
+    rows = small_table(spark, [(at("06 10:00"),)], columns(time=TIME))
+    rows.write.parquet(f"{out_dir}/_temporary/0/task_202503061000_0001_m_000000/log_date=2025-03-06")
+    stored = DailyLog(spark, out_dir, rows.schema, "time")
+    stored.append_missing(rows)
+    assert rows_of(stored.read()) == rows_of(rows)
+
+
 def test_snapshot_values_survive_the_round_trip(spark, out_dir):
     numbers = (2**63 - 1, None, 0.1 + 0.2, 1e-9, 12345678.9, at("09 02:30:00.000001"))
     rows = [(site, *numbers, name, None, name) for site, name in enumerate(HARD_NAMES)]
