@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dipstick.session import stash
+from dipstick.operators.slicing import heavy_keys
+from dipstick.session import fits_broadcast, stash
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
@@ -21,6 +22,20 @@ def lookup(facts: DataFrame, dimension: DataFrame, keys: list[str], how: str = "
     return left.join(right, ["_digest", *keys], how).drop("_digest")
 
 
+def enrich(log: DataFrame, dimension: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """A ``lookup`` for every row of a log, in a stored table with a fixed number of rows per key.
+
+    A small dimension is simply broadcast. Beyond the broadcast limit, only its rows for the log's few
+    heavy keys are, and the rest of the log is shuffled. Adaptive execution alone would not do here: it
+    goes by compressed size, and a flooding gauge's rows compress to almost nothing.
+    """
+    is_heavy = None if fits_broadcast(dimension) else heavy_keys(log, keys)
+    if is_heavy is None:
+        return lookup(log, dimension, keys, how)
+    heavy = log.where(is_heavy).join(F.broadcast(dimension.where(is_heavy)), keys, how)
+    return lookup(log.where(~is_heavy), dimension, keys, how).unionByName(heavy)
+
+
 def lookup_with_nulls(facts: DataFrame, dimension: DataFrame, keys: list[str]) -> DataFrame:
     """An inner ``lookup`` in which null is a key value like any other."""
     left, right = (side.withColumn("_key", F.struct(*keys)) for side in (facts, dimension))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from dipstick.functions.gauges import filled
 from dipstick.operators.joins import lookup
-from dipstick.session import broadcast_limit, stash
+from dipstick.session import fits_broadcast, stash
 
 _SALTS = 64
 
@@ -13,14 +13,13 @@ _SALTS = 64
 def newest_rows(rows: DataFrame, keys: list[str], time: str) -> DataFrame:
     """All rows at their key's greatest ``time``, ties and repeats included.
 
-    Rows with a null key or time are dropped, and keys must be of fixed width. The log itself is
-    never shuffled. While the keys' newest times fit the session's broadcast limit, they filter a
-    second scan; beyond it, only the rows that lead their own input split are joined with them.
+    Rows with a null key or time are dropped. While the keys' newest times fit the session's broadcast
+    limit, they filter a second scan and the log is not shuffled at all. Beyond it, only the rows that
+    lead their own input split are.
     """
     timed = rows.where(filled(*keys, time))
     newest_times = stash(timed.groupBy(*keys).agg(F.max(time).alias(time)))
-    bytes_per_key = 8 * (len(newest_times.columns) + 1)
-    if newest_times.count() * bytes_per_key <= broadcast_limit(rows.sparkSession):
+    if fits_broadcast(newest_times):
         newest = timed.join(F.broadcast(newest_times), [*keys, time], "left_semi")
     else:
         newest = lookup(_split_leaders(timed, keys, time), newest_times, [*keys, time], "left_semi")

@@ -68,16 +68,22 @@ class Slicing:
             scale = 0.25 / max(cuts[-1] - cuts[0], 1.0)
             lanes.append((digest, lane, cuts[0], scale))
             splits.update([lane - 0.5, *(lane + (cut - cuts[0]) * scale for cut in cuts)])
-        heavy_keys = F.broadcast(small_table(rows.sparkSession, lanes, _LANES))
+        lane_table = F.broadcast(small_table(rows.sparkSession, lanes, _LANES))
         offset = (_position(rows, self.order) - F.col("_origin")) * F.col("_scale")
         in_lane = F.col("_lane") + F.greatest(F.lit(-0.25), F.least(offset, F.lit(0.25)))
-        placed = rows.join(heavy_keys, F.xxhash64(*self.keys) == F.col("_heavy"), "left").select(
+        placed = rows.join(lane_table, F.xxhash64(*self.keys) == F.col("_heavy"), "left").select(
             *rows.columns, F.coalesce(in_lane, F.lit(-1.0)).alias("_axis")
         )
         bucketed = Bucketizer(splits=sorted(splits), inputCol="_axis", outputCol="_bucket").transform(placed)
         return bucketed.select(*rows.columns, F.col("_bucket").cast("int").alias(SLICE))
 
 
+def heavy_keys(rows: DataFrame, keys: list[str]) -> Column | None:
+    """A test for the few keys whose rows are too many for one task, or None if there are no such keys."""
+    digests = Slicing.measure(rows.select(*keys, F.lit(0).alias("_anywhere")), keys, "_anywhere").cuts
+    return F.xxhash64(*keys).isin(list(digests)) if digests else None
+
+
 def _position(rows: DataFrame, order: str) -> Column:
     is_time = isinstance(rows.schema[order].dataType, TimestampNTZType)
     return (slot_of(order, MICROSECOND) if is_time else F.col(order)).cast("double")

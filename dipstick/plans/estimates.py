@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from dipstick.fleet import STORAGE_KEY
 from dipstick.functions.clock import HOUR, date_of, slot_of, slot_start
 from dipstick.functions.gauges import capacity, fill_ratio, filled, is_shown, is_tank
-from dipstick.operators.joins import lookup
+from dipstick.operators.joins import enrich
 from dipstick.session import checkpoint
 from dipstick.sinks.publication import Outputs
 from dipstick.sources.tables import Tables
@@ -28,7 +28,7 @@ def approx_fill_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     shares = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
     return (
-        lookup(fills, tables["site_master"].select("site_id", "group_id"), ["site_id"])
+        enrich(fills, tables["site_master"].select("site_id", "group_id"), ["site_id"])
         .groupBy("group_id", "reading_date")
         .agg(
             F.count("*").alias("readings"),

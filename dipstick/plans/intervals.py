@@ -11,7 +11,7 @@ from dipstick.functions import clock
 from dipstick.functions.clock import DAY, HOUR, MICROSECOND, MINUTE, duration, moment
 from dipstick.functions.gauges import filled, is_shown
 from dipstick.operators.grid import carry_forward
-from dipstick.operators.joins import lookup
+from dipstick.operators.joins import enrich, lookup
 from dipstick.plans.masters import shown_storages, stores
 from dipstick.plans.series import closing_volumes, tank_volumes
 from dipstick.session import checkpoint
@@ -148,7 +148,7 @@ def daylight_saving_adjust(spark: SparkSession, data_dir: str) -> DataFrame:
         for zone in _zones_in_use(sites)
     ]
     return (
-        lookup(tables["log_inventory"], sites, ["site_id"], "left")
+        enrich(tables["log_inventory"], sites, ["site_id"], "left")
         .withColumns({"utc_time": logged - duration(LOG_UTC_OFFSET), "instant": clock.to_event_time("last_updated")})
         .select(
             *STORAGE_KEY,

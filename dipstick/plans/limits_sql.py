@@ -19,7 +19,7 @@ FROM (FROM reports QUALIFY last_updated = max(last_updated) OVER (PARTITION BY s
 
 LIMIT_CHANGE_HISTORY = f"""
 WITH {_REPORTS}, numbered AS (
-    SELECT *, count(*) FILTER (changed) OVER (PARTITION BY site_id, tank_id ORDER BY last_updated) AS version
+    SELECT *, count(if(changed, 1, NULL)) OVER (PARTITION BY site_id, tank_id ORDER BY last_updated) AS version
     FROM (SELECT *, [{_LIMITS}] IS DISTINCT FROM
                     lag([{_LIMITS}]) OVER (PARTITION BY site_id, tank_id ORDER BY last_updated) AS changed
           FROM reports))

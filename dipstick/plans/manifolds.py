@@ -9,7 +9,7 @@ from dipstick.functions.gauges import filled, has_sound_volume, is_tank
 from dipstick.functions.text import whole_number
 from dipstick.operators.components import partner_groups
 from dipstick.operators.joins import lookup
-from dipstick.plans.tank_setup import with_vendor_values
+from dipstick.plans.tank_setup import readings_with_vendor_values
 from dipstick.session import stash
 from dipstick.sources.setup_reports import VENDOR_KEY, tank_setups
 from dipstick.sources.tables import Tables
@@ -38,12 +38,12 @@ def manifold_balance_check(spark: SparkSession, data_dir: str, *, tolerance: flo
     A reading can be compared only if every tank of the manifold was read at the same instant.
     """
     tables = Tables(spark, data_dir)
-    members = stash(manifold_groups(spark, data_dir).where("group_size > 1"))
+    members = manifold_groups(spark, data_dir).where("group_size > 1")
     readings = tables["log_inventory"].where(
         F.col("storage_type_id").isin(TANK, MANIFOLD) & has_sound_volume() & filled("last_updated")
     )
     volumes = (
-        with_vendor_values(readings, members, tables, "inner")
+        readings_with_vendor_values(readings, members, tables)
         .groupBy(*STORAGE_KEY, "first_tank", "group_size", "last_updated")
         .agg(F.max("gross_volume").alias("volume"))
     )

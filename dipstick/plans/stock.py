@@ -9,7 +9,7 @@ from dipstick.fleet import DEFAULT_NOW, STORAGE_KEY, TANK_KEY
 from dipstick.functions.clock import DAY, date_of, in_hours, slot_number, slot_start
 from dipstick.functions.gauges import filled, is_low, is_shown
 from dipstick.operators.grid import carry_forward
-from dipstick.operators.joins import lookup
+from dipstick.operators.joins import enrich
 from dipstick.operators.timeline import Timeline
 from dipstick.plans.masters import storage_levels
 from dipstick.plans.series import closing_volumes, series, storage_volumes, tank_volumes, volume_balance
@@ -96,7 +96,7 @@ def low_level_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = Tables(spark, data_dir)
     readings = tables["log_inventory"].where(is_shown() & filled(*STORAGE_KEY, "last_updated"))
-    flagged = lookup(readings, stash(storage_levels(tables)), STORAGE_KEY).withColumn("low", is_low())
+    flagged = enrich(readings, stash(storage_levels(tables)), STORAGE_KEY).withColumn("low", is_low())
     times = Timeline.of_points(
         flagged, STORAGE_KEY, "last_updated", {"low": F.max, "gross_volume": F.min}, measured_on=readings
     )

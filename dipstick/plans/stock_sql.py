@@ -25,7 +25,7 @@ DELIVERY_DETECTION = f"""
 WITH {SERIES}
 SELECT site_id, storage_id, min(t_before) AS start_time, max(t) AS end_time, arg_min(v_before, t) AS start_volume,
        arg_max(v, t) AS end_volume, end_volume - start_volume AS delivered
-FROM (SELECT *, count(*) FILTER (v < v_before) OVER (PARTITION BY site_id, storage_id ORDER BY t) AS falls
+FROM (SELECT *, count(if(v < v_before, 1, NULL)) OVER (PARTITION BY site_id, storage_id ORDER BY t) AS falls
       FROM series)
 WHERE v > v_before GROUP BY site_id, storage_id, falls HAVING delivered >= 200
 """
@@ -44,7 +44,7 @@ LOW_LEVEL_EPISODES = f"""
 WITH {LOW_TIMES}
 SELECT {IDS}, min(t) AS start_time, max(t) AS last_low_time, last(t_after ORDER BY t) AS recovered_at,
        count(*) AS polls, min(v) AS min_volume
-FROM (SELECT *, lead(t) OVER w AS t_after, count(*) FILTER (NOT low) OVER w AS good_times
+FROM (SELECT *, lead(t) OVER w AS t_after, count(if(NOT low, 1, NULL)) OVER w AS good_times
       FROM low_times WINDOW w AS (PARTITION BY {IDS} ORDER BY t))
 WHERE low GROUP BY {IDS}, good_times
 """

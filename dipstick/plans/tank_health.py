@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from dipstick.fleet import TANK_KEY
 from dipstick.functions.clock import DAY, HOUR, MICROSECOND, date_of, duration, slot_of
 from dipstick.functions.gauges import filled, is_tank
-from dipstick.operators.joins import lookup
+from dipstick.operators.joins import enrich
 from dipstick.operators.timeline import Running, Timeline
 from dipstick.plans.series import series, tank_points, tank_volumes
 from dipstick.session import stash
@@ -64,7 +64,7 @@ def water_ingress_alerts(spark: SparkSession, data_dir: str, *, inches: float =
     )
     is_own_day = F.col("day") == F.col("alert_date")
     overlaid = stash(
-        lookup(readings, days_to_read, [*TANK_KEY, "day"]).select(
+        enrich(readings, days_to_read, [*TANK_KEY, "day"]).select(
             *TANK_KEY,
             "alert_date",
             (slot_of("last_updated", MICROSECOND) % _MICROS_PER_DAY).alias("time_of_day"),

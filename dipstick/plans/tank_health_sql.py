@@ -24,7 +24,7 @@ WHERE rise > 0.45 GROUP BY ALL
 STUCK_GAUGE_RUNS = f"""
 WITH {SERIES}
 SELECT site_id, storage_id, min(t) AS start_time, max(t) AS end_time, v AS gross_volume, count(*) AS readings
-FROM (SELECT *, count(*) FILTER (v <> v_before) OVER (PARTITION BY site_id, storage_id ORDER BY t) AS changes
+FROM (SELECT *, count(if(v <> v_before, 1, NULL)) OVER (PARTITION BY site_id, storage_id ORDER BY t) AS changes
       FROM series)
 GROUP BY site_id, storage_id, changes, v HAVING end_time >= start_time + INTERVAL 12 HOUR
 """

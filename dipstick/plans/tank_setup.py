@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from dipstick.fleet import STORAGE_KEY, TANK_KEY
 from dipstick.functions.gauges import band, contents, filled, has_sound_volume, is_tank
 from dipstick.functions.text import whole_number
-from dipstick.operators.joins import lookup
+from dipstick.operators.joins import enrich, lookup
 from dipstick.operators.newest import newest_rows
 from dipstick.operators.ranking import in_natural_order
 from dipstick.plans.inventory import newest_readings
 from dipstick.plans.masters import shown_storages, stores_without
-from dipstick.session import checkpoint, side_by_side
+from dipstick.session import checkpoint, side_by_side, stash
 from dipstick.sinks.publication import Outputs, current_files
 from dipstick.sources.delimited import SETUP_FILE
 from dipstick.sources.setup_reports import (
@@ -41,13 +41,19 @@ def _vendor_tanks(tables: Tables) -> DataFrame:
     return tanks.withColumns({"store_no": F.col("export_site_id"), "tank_no": F.col("storage_id")})
 
 
-def with_vendor_values(rows: DataFrame, vendor_rows: DataFrame, tables: Tables, how: str) -> DataFrame:
+def _with_vendor_values(rows: DataFrame, vendor_rows: DataFrame, tables: Tables, how: str) -> DataFrame:
     """Join rows about storages to rows that name tanks by the vendor's store and tank numbers."""
     sites = tables["site_master"].select("site_id", F.col("export_site_id").alias("store_no"))
     numbered = lookup(rows, sites, ["site_id"], how).withColumn("tank_no", F.col("storage_id"))
     return lookup(numbered, vendor_rows, VENDOR_KEY, how)
 
 
+def readings_with_vendor_values(readings: DataFrame, vendor_rows: DataFrame, tables: Tables) -> DataFrame:
+    """The readings of the tanks that ``vendor_rows`` name, with their values, in one join of the log."""
+    tanks = _with_vendor_values(readings.select(*TANK_KEY).distinct(), vendor_rows, tables, "inner")
+    return enrich(readings, stash(tanks), TANK_KEY)
+
+
 def _newest_tank_readings(tables: Tables) -> DataFrame:
     return newest_rows(tables["log_inventory"].where(is_tank()), TANK_KEY, "last_updated")
 
@@ -119,11 +125,15 @@ def inventory_with_setup_levels(
     ``tank_setup`` is published first.
     """
     tables = Tables(spark, data_dir)
-    if setup_file is None:
-        setup_file = _publish_setup_table(tables, parse_sheet(tables["limit_sheet"]), Outputs(spark, out_dir))
-    setup = SETUP_FILE.read(spark, current_files(spark, setup_file))
-    storages = shown_storages(tables).select(*STORAGE_KEY).join(setup, STORAGE_KEY, "left")
-    return lookup(newest_readings(tables, "gross_volume", "water_level"), storages, STORAGE_KEY).select(
+
+    def setup_folder() -> str:
+        if setup_file is not None:
+            return current_files(spark, setup_file)
+        return _publish_setup_table(tables, parse_sheet(tables["limit_sheet"]), Outputs(spark, out_dir))
+
+    folder, newest = side_by_side(spark, setup_folder, lambda: newest_readings(tables, "gross_volume", "water_level"))
+    storages = shown_storages(tables).select(*STORAGE_KEY).join(SETUP_FILE.read(spark, folder), STORAGE_KEY, "left")
+    return lookup(newest, storages, STORAGE_KEY).select(
         *STORAGE_KEY,
         "gross_volume",
         "water_level",
@@ -143,7 +153,7 @@ def product_level_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     setups = tank_setups(tables["setup_export"], "low", "delivery_limit")
     need = F.when(F.col("delivery_limit") >= 0.5, F.col("delivery_limit")).otherwise(F.zeroifnull("low"))
     return (
-        with_vendor_values(_newest_tank_readings(tables), setups, tables, "left")
+        _with_vendor_values(_newest_tank_readings(tables), setups, tables, "left")
         .select(
             *TANK_KEY,
             contents().alias("contents"),
@@ -164,7 +174,7 @@ def water_level_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     limit = F.coalesce("water_level_limit", F.lit(DEFAULT_WATER_LIMIT))
     return (
-        with_vendor_values(newest, sheet, tables, "left")
+        _with_vendor_values(newest, sheet, tables, "left")
         .select(
             *TANK_KEY,
             "water_level",
@@ -230,7 +240,7 @@ def net_volume_check(spark: SparkSession, data_dir: str, *, tolerance: float = 1
     expansion = F.col("coefficient") * (F.col("temperature") - STANDARD_TEMPERATURE)
     error = F.abs(F.col("net_volume") - F.col("gross_volume") * (1 - expansion))
     return (
-        with_vendor_values(readings, coefficients, tables, "inner")
+        readings_with_vendor_values(readings, coefficients, tables)
         .groupBy(*TANK_KEY, "coefficient")
         .agg(
             F.count("*").alias("readings"),

@@ -80,9 +80,10 @@ def stash(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """The most bytes that the session allows a broadcast to have; negative if it allows none."""
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether a stored table is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
+    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return size <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def small_table(spark: SparkSession, rows: list[tuple], schema: StructType) -> DataFrame:

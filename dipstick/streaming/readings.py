@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dipstick.fleet import DEFAULT_NOW, EXPIRY_MINUTES, POLL_INTERVAL, STORAGE_KEY
 from dipstick.functions.clock import from_event_time, moment, to_event_time
 from dipstick.functions.gauges import filled, is_low, is_shown
-from dipstick.operators.joins import lookup
+from dipstick.operators.joins import enrich, lookup
 from dipstick.operators.timeline import Timeline
 from dipstick.plans.loading import missing_part
 from dipstick.plans.masters import storage_levels
@@ -94,7 +94,7 @@ def _low_runs(batch: DataFrame, levels: DataFrame, state: DataFrame) -> DataFram
         )
     )
     fresh = (
-        lookup(batch, storages, STORAGE_KEY)
+        enrich(batch, storages, STORAGE_KEY)
         .where(F.col("last_updated") > F.col("judged_until"))
         .select(*STORAGE_KEY, "last_updated", is_low().alias("low"))
     )

@@ -51,7 +51,7 @@ marked AS (
                           + INTERVAL 15 MINUTE AS after_pause
     FROM used)
 SELECT site_id, code, device, min(date_time) AS first_raised, max(date_time) AS last_raised, count(*) AS alarms
-FROM (SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY site_id, code, device ORDER BY date_time) AS pauses
+FROM (SELECT *, count(if(after_pause, 1, NULL)) OVER (PARTITION BY site_id, code, device ORDER BY date_time) AS pauses
       FROM marked)
 GROUP BY site_id, code, device, pauses
 HAVING count(*) >= 3 AND last_raised + INTERVAL 32 MINUTE <= (SELECT max(date_time) FROM used)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dipstick.operators.components import partner_groups
 from dipstick.operators.grid import carry_forward
-from dipstick.operators.joins import lookup
+from dipstick.operators.joins import enrich, lookup
 from dipstick.operators.nesting import ITEMS_PER_RECORD, nest
 from dipstick.operators.newest import newest_rows
 from dipstick.operators.ranking import exact_percentiles, with_natural_rank
@@ -133,6 +133,16 @@ def test_lookup_lets_spark_split_a_hot_key_between_two_aggregates(spark, nothing
         assert "skew=true" in plan_of(totals)
 
 
+@pytest.mark.parametrize("hot_key", ["0", "NULL"])
+def test_enrich_never_shuffles_a_pile_of_copies(spark, nothing_small, hot_key):
+    log = spark.range(0, ROWS, numPartitions=8).selectExpr(f"if(id % 3 = 0, {hot_key}, id % 1000) AS key")
+    dimension = spark.range(900).selectExpr("id AS key", "id * 2 AS limit")
+    enriched = enrich(log, dimension, ["key"], "left")
+    plain = log.join(dimension, "key", "left")
+    assert rows_of(enriched.groupBy("key", "limit").count()) == rows_of(plain.groupBy("key", "limit").count())
+    assert enriched.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < ROWS / 8
+
+
 def test_lookup_refuses_keys_that_would_hash_differently(spark):
     with pytest.raises(TypeError):
         lookup(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), ["id"])
