@@ -17,6 +17,8 @@ from dipstick.functions.clock import log_clock_now
 from dipstick.jobs import JOBS, RETURNS_OWN_OUTPUT, Job
 from dipstick.session import session_builder
 from dipstick.sinks.publication import Outputs
+from dipstick.sources.schemas import TABLES
+from dipstick.sources.tables import Tables
 
 log = logging.getLogger("dipstick")
 
@@ -75,11 +77,18 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def run_job(spark: SparkSession, job: str, source: str, out_dir: str, **options) -> None:
-    """Run a job and publish what it returns under ``results/JOB``, unless the job stored just that itself."""
-    if "out_dir" in inspect.signature(JOBS[job]).parameters:
+    """Run a job and publish what it returns under ``results/JOB``, unless the job stored just that itself.
+
+    Before a batch job the stored tables are checked, since a missing column would just read as null.
+    """
+    parameters = inspect.signature(JOBS[job]).parameters
+    if "data_dir" in parameters and "every" not in parameters:
+        tables = Tables(spark, source)
+        tables.check(*(name for name in tables.stored_names() if name in TABLES))
+    if "out_dir" in parameters:
         options["out_dir"] = out_dir
     result = JOBS[job](spark, source, **options)
-    if "every" not in options and JOBS[job] not in RETURNS_OWN_OUTPUT:
+    if "every" not in parameters and JOBS[job] not in RETURNS_OWN_OUTPUT:
         Outputs(spark, out_dir)[f"results/{job}"].replace(result)
 
 

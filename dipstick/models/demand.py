@@ -2,6 +2,7 @@
 
 import math
 from datetime import date
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from dipstick.fleet import STORAGE_KEY, TANK_KEY
 from dipstick.functions.clock import DAY, HOUR, MINUTE, date_of, in_hours, midnight, slot_number, slot_of, slot_start
 from dipstick.plans.series import series, storage_volumes, tank_volumes, volume_balance
-from dipstick.session import checkpoint
+from dipstick.session import checkpoint, side_by_side
 from dipstick.sinks.publication import Outputs
 from dipstick.sources.tables import Tables
 
@@ -29,6 +30,9 @@ LEAST_MARGIN, MOST_MARGIN = 0.4, 0.75
 
 SITES_PER_PARTITION = 200_000
 
+# K-means can settle on a poor grouping, so the best of several starts is kept.
+KMEANS_STARTS = 3
+
 
 def hourly_balance(readings: DataFrame) -> DataFrame:
     """Gallons ``used`` and ``gained`` per tank and clock hour, which ``slot`` numbers."""
@@ -122,8 +126,10 @@ def _with_cluster(profiles: DataFrame, clusters: int) -> DataFrame:
         .sortWithinPartitions("site_id")
         .withColumn("features", array_to_vector(F.transform("profile", lambda share: F.round(share, 6))))
     )
-    model = KMeans(k=clusters, seed=1, solver="row", predictionCol="cluster").fit(laid_out)
-    return model.transform(laid_out).drop("features")
+    starts = [KMeans(k=clusters, seed=seed, solver="row", predictionCol="cluster") for seed in range(KMEANS_STARTS)]
+    models = side_by_side(profiles.sparkSession, *(partial(start.fit, laid_out) for start in starts))
+    tightest = min(models, key=lambda model: round(model.summary.trainingCost / site_count, 9))
+    return tightest.transform(laid_out).drop("features")
 
 
 def site_demand_clusters(

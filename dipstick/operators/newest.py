@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from dipstick.functions.gauges import filled
 from dipstick.operators.joins import lookup
+from dipstick.operators.slicing import split_salt
 from dipstick.session import fits_broadcast, stash
 
-_SALTS = 64
-
 
 def newest_rows(rows: DataFrame, keys: list[str], time: str) -> DataFrame:
     """All rows at their key's greatest ``time``, ties and repeats included.
@@ -34,7 +33,7 @@ def _split_leaders(rows: DataFrame, keys: list[str], time: str) -> DataFrame:
     """
     newest_first = Window.partitionBy(*keys, "_salt").orderBy(F.desc(time))
     return (
-        rows.withColumn("_salt", F.spark_partition_id() % _SALTS)
+        rows.withColumn("_salt", split_salt())
         .withColumn("_rank", F.rank().over(newest_first))
         .where(F.col("_rank") == 1)
     )

@@ -30,6 +30,7 @@ DRAWS_PER_TASK = 16
 DRAWS_PER_SLICE = 4
 FEWEST_ROWS_PER_SLICE = 5_000
 
+_SALTS = 64
 _LANES = columns(_heavy=BIGINT, _lane=INT, _origin=DOUBLE, _scale=DOUBLE)
 
 
@@ -84,6 +85,11 @@ def heavy_keys(rows: DataFrame, keys: list[str]) -> Column | None:
     return F.xxhash64(*keys).isin(list(digests)) if digests else None
 
 
+def split_salt() -> Column:
+    """A salt for keys that is the same within an input split, so that it also divides exact copies."""
+    return F.spark_partition_id() % _SALTS
+
+
 def _position(rows: DataFrame, order: str) -> Column:
     is_time = isinstance(rows.schema[order].dataType, TimestampNTZType)
     return (slot_of(order, MICROSECOND) if is_time else F.col(order)).cast("double")

@@ -9,6 +9,7 @@ from dipstick.fleet import DEFAULT_TODAY, EXPIRY_MINUTES, POLL_INTERVAL, TANK_KE
 from dipstick.functions.clock import date_of, duration, from_event_time, slot_of, to_event_time
 from dipstick.functions.gauges import filled, is_tank
 from dipstick.operators.joins import lookup
+from dipstick.operators.slicing import split_salt
 from dipstick.plans.alarms import REPORT_COLUMNS, decoded, is_real_alarm, needs_attention, tank_alarms
 from dipstick.session import settings, side_by_side, stash
 from dipstick.sinks.append import DailyLog
@@ -23,6 +24,12 @@ READING_SIDE = columns(site_id=BIGINT, storage_id=BIGINT, read_at=TIME, gross_vo
 PAIRS = columns(**_ALARM, read_at=TIME, gross_volume=DOUBLE)
 
 
+def _each_once(alarms: DataFrame, identity: list[str]) -> DataFrame:
+    """Drop resent alarms. A salted first step keeps a flood of copies from meeting in one task."""
+    salted = alarms.withColumn("_salt", split_salt())
+    return salted.dropDuplicates([*identity, "_salt"]).drop("_salt").dropDuplicates(identity)
+
+
 def stream_active_alarms(
     spark: SparkSession,
     data_dir: str,
@@ -37,7 +44,7 @@ def stream_active_alarms(
     """
     tables = Tables(spark, data_dir)
     active = tables.stream("log_alarms").where(needs_attention() & (date_of("last_updated") == today))
-    feed = decoded(active, tables).select(*REPORT_COLUMNS).dropDuplicates(["alarm_id"])
+    feed = decoded(_each_once(active, ["alarm_id"]), tables).select(*REPORT_COLUMNS)
     return append_and_read(feed, Outputs(spark, out_dir), f"alarm_feed/{today}", every)
 
 
@@ -61,7 +68,7 @@ def stream_alarm_bursts(
         .where(is_real_alarm() & filled("site_id", "date_time"))
         .select("alarm_id", *device, to_event_time("date_time").alias("raised"))
         .withWatermark("raised", f"{EXPIRY_MINUTES} minutes")
-        .dropDuplicates()
+        .transform(_each_once, ["alarm_id", "raised"])
         .groupBy(*device, F.session_window("raised", f"{POLL_INTERVAL.seconds} seconds"))
         .agg(
             from_event_time(F.min("raised")).alias("first_raised"),

@@ -83,16 +83,8 @@ def stream_interval_rollup(
     return append_and_read(closed, Outputs(spark, out_dir), "site_intervals", every)
 
 
-def _low_runs(batch: DataFrame, levels: DataFrame, state: DataFrame) -> DataFrame:
+def _low_runs(batch: DataFrame, storages: DataFrame) -> DataFrame:
     """Each storage's runs of low and sound times, led by the run that its saved state stands for."""
-    storages = stash(
-        levels.join(state, STORAGE_KEY, "left").withColumns(
-            {
-                "judged_until": F.coalesce("judged_until", moment(datetime.min)),
-                "was_low": F.coalesce("was_low", F.lit(False)),
-            }
-        )
-    )
     fresh = (
         enrich(batch, storages, STORAGE_KEY)
         .where(F.col("last_updated") > F.col("judged_until"))
@@ -111,26 +103,38 @@ def stream_low_level_alerts(
     """Append to ``low_level_alerts`` when a storage falls to its warning level and when it recovers.
 
     Each batch is put in time order on a sliced timeline, so a flooding gauge's backlog is spread over
-    many tasks. Alerts are never taken back: a reading no newer than those already judged changes
-    nothing. Alerts are stored before the state moves on, so a stop in between loses none.
+    many tasks. Alerts are never taken back, so a reading no newer than those already judged is only
+    quarantined. Alerts are stored before the state moves on, so a stop in between loses none.
     """
     tables, outputs = Tables(spark, data_dir), Outputs(spark, out_dir)
+    readings = (
+        tables.stream("log_inventory")
+        .where(is_shown() & filled(*STORAGE_KEY, "last_updated"))
+        .select(*STORAGE_KEY, "last_updated", "gross_volume")
+    )
     alerts = DailyLog(spark, outputs.path("low_level_alerts"), ALERTS, "changed_at")
+    unjudged = DailyLog(spark, outputs.path("quarantine/late_readings"), readings.schema, "last_updated")
     state = outputs["_state/low_level_alerts"]
 
-    def on_batch(batch: DataFrame) -> None:
-        runs = _low_runs(batch, storage_levels(tables), state.read(LOW_STATE))
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        if state.notes.get("batch_id") == batch_id:
+            return
+        storages = stash(
+            storage_levels(tables)
+            .join(state.read(LOW_STATE), STORAGE_KEY, "left")
+            .withColumn("judged_until", F.coalesce("judged_until", moment(datetime.min)))
+            .fillna({"was_low": False})
+        )
+        if state.version:
+            unjudged.append_missing(enrich(batch, storages, STORAGE_KEY).where("last_updated <= judged_until"))
+        runs = _low_runs(batch, storages)
         changes = runs.where(F.col("run_first") > F.col("judged_until")).withColumns(
             {"changed_at": F.col("run_first"), "change": F.when(F.col("low"), "low").otherwise("recovered")}
         )
         alerts.append_missing(changes)
         last_runs = runs.where(F.col("run_next").isNull())
-        state.replace(last_runs.selectExpr(*STORAGE_KEY, "run_last AS judged_until", "low AS was_low"))
+        new_state = last_runs.selectExpr(*STORAGE_KEY, "run_last AS judged_until", "low AS was_low")
+        state.replace(new_state, batch_id=batch_id)
 
-    readings = (
-        tables.stream("log_inventory")
-        .where(is_shown() & filled(*STORAGE_KEY, "last_updated"))
-        .select(*STORAGE_KEY, "last_updated", "gross_volume")
-    )
-    run_streams(outputs, {"low_level_alerts": per_batch(readings, on_batch)}, every)
+    run_streams(outputs, {"low_level_alerts": readings.writeStream.foreachBatch(on_batch)}, every)
     return alerts.read()

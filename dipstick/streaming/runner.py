@@ -1,19 +1,22 @@
 """Starting streams and waiting for them."""
 
+import logging
 from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from dipstick.sinks.publication import Outputs
 
+log = logging.getLogger(__name__)
+
 
 def run_streams(
     outputs: Outputs,
     writers: dict[str, DataStreamWriter],
     every: timedelta | None,
-    on_tick: Callable[[], None] | None = None,
+    on_tick: Callable[[], None] = lambda: None,
 ) -> None:
     """Run the named streams once over what has landed, or ``every`` so often until one is stopped.
 
@@ -26,19 +29,29 @@ def run_streams(
         for name, writer in writers.items():
             progress = outputs.path(f"_progress/{name}")
             queries.append(writer.option("checkpointLocation", progress).trigger(**trigger).start())
-        while every and not any(query.awaitTermination(every.total_seconds() / len(queries)) for query in queries):
-            if on_tick:
-                on_tick()
-        if not every:
+        if every:
+            _wait_until_stopped(queries, every, on_tick)
+        else:
             for query in queries:
                 query.awaitTermination()
-            if on_tick:
-                on_tick()
+                _report_late_rows(query)
+            on_tick()
     finally:
         for query in queries:
             query.stop()
 
 
+def _wait_until_stopped(queries: list[StreamingQuery], every: timedelta, on_tick: Callable[[], None]) -> None:
+    while not any(query.awaitTermination(every.total_seconds() / len(queries)) for query in queries):
+        on_tick()
+
+
+def _report_late_rows(query: StreamingQuery) -> None:
+    late = sum(step.numRowsDroppedByWatermark for batch in query.recentProgress for step in batch.stateOperators)
+    if late:
+        log.warning("At least %d rows landed behind the watermark and were not counted.", late)
+
+
 def appending(rows: DataFrame, path: str) -> DataStreamWriter:
     """A writer that appends to a Parquet table; Spark's file sink stores each row exactly once."""
     return rows.writeStream.format("parquet").outputMode("append").option("path", path)

@@ -33,3 +33,9 @@ def test_success_publishes_the_result(spark, tmp_path, out_dir):
 def test_failure_is_reported_by_the_exit_status(spark, tmp_path, out_dir, caplog):
     assert main(["scheduled_refresh", str(tmp_path / "nowhere"), out_dir]) == 1
     assert "scheduled_refresh failed" in caplog.text
+
+
+def test_a_table_without_its_columns_fails_the_job(spark, tmp_path, out_dir, caplog):
+    spark.range(1).write.parquet(str(tmp_path / "in" / "log_inventory.parquet"))
+    assert main(["latest_reading", str(tmp_path / "in"), out_dir]) == 1
+    assert "log_inventory.site_id should be bigint, is missing" in caplog.text

@@ -14,7 +14,7 @@ from dipstick.sinks.publication import Publication
 from dipstick.sources.schemas import TABLES
 from dipstick.streaming import streams_sql
 from dipstick.streaming.inventory import stream_stale_stores
-from dipstick.streaming.readings import stream_interval_rollup, stream_inventory_ingest
+from dipstick.streaming.readings import stream_interval_rollup, stream_inventory_ingest, stream_low_level_alerts
 from dipstick.streaming.thresholds import stream_level_edits
 from tests.support import assert_matches_sql, at, failing, land, reading, rows_of, run_sql, write_tables
 
@@ -74,7 +74,7 @@ def test_a_stop_right_after_a_write_loses_and_doubles_nothing(
     for part, data_dir in enumerate(arrivals(awkward_fleet, tmp_path / "in", ARRIVALS[job])):
         if part == 1:
             with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-                patch.setattr(sink, write, lambda *arguments: failing(real_write(*arguments)))
+                patch.setattr(sink, write, lambda *rows, **notes: failing(real_write(*rows, **notes)))
                 JOBS[job](spark, data_dir, out_dir=out_dir)
         result = JOBS[job](spark, data_dir, out_dir=out_dir)
     assert_matches_sql(result, getattr(streams_sql, job.upper()), awkward_fleet)
@@ -96,14 +96,25 @@ def test_bad_readings_and_edits_are_set_aside_once(spark, tmp_path, out_dir):
     assert rows_of(edits, "edit_id", "reason") == [(1, "unreadable_level"), (2, "unknown_storage")]
 
 
-def test_an_interval_closes_after_exactly_17_minutes_and_stays_closed(spark, tmp_path, out_dir):
+def test_an_interval_closes_after_exactly_17_minutes_and_stays_closed(spark, tmp_path, out_dir, caplog):
     def closed_after(*times: str) -> list[tuple]:
         data_dir = land(tmp_path / "in", log_inventory=[reading(moment, 1.0) for moment in times])
         return rows_of(stream_interval_rollup(spark, data_dir, out_dir=out_dir), "interval_start", "readings")
 
     assert closed_after("09 02:00", "09 02:31:59.999", "13 00:00") == []
     assert closed_after("09 02:14:59.999999", "09 02:32") == [(at("09 02:00"), 2)]
+    assert "behind the watermark" not in caplog.text
     assert closed_after("09 02:01") == [(at("09 02:00"), 2)]
+    assert "behind the watermark" in caplog.text
+
+
+def test_a_reading_from_before_the_last_judged_one_is_set_aside(spark, tmp_path, out_dir):
+    data_dir = write_tables(tmp_path / "in", site_master=[(1, "Mart 1")], storage_master=[(1, 1, 100)])
+    for rows in ([reading("12 10:00", None)], [reading("12 09:00", 0.0), reading("12 11:00", 5.0)]):
+        land(tmp_path / "in", log_inventory=rows)
+        alerts = stream_low_level_alerts(spark, data_dir, out_dir=out_dir)
+    assert rows_of(alerts, "changed_at", "change") == [(at("12 10:00"), "low"), (at("12 11:00"), "recovered")]
+    assert rows_of(spark.read.parquet(f"{out_dir}/quarantine/late_readings"), "last_updated") == [(at("12 09:00"),)]
 
 
 def test_a_silent_store_turns_stale_without_new_rows(spark, tmp_path, out_dir):
