@@ -96,7 +96,8 @@ class Tables:
         if name in HAND_KEPT and self._folder.has(f"{name}.txt"):
             return read_numbered_lines(self.spark, f"{self._folder.path}/{name}.txt")
         if self._is_published(name):
-            return self._publication(name).read(schema)
+            publication = self._publication(name)
+            return publication.read(schema if publication.folders else TABLES[name])
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(self._path(name))
 
