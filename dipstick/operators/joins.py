@@ -22,18 +22,18 @@ def lookup(facts: DataFrame, dimension: DataFrame, keys: list[str], how: str = "
     return left.join(right, ["_digest", *keys], how).drop("_digest")
 
 
-def enrich(log: DataFrame, dimension: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
-    """A ``lookup`` for every row of a log, in a stored table with a fixed number of rows per key.
+def enrich(facts: DataFrame, dimension: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """A ``lookup`` in a stored table with a fixed number of rows per key, for facts that may be very alike.
 
-    A small dimension is simply broadcast. Beyond the broadcast limit, only its rows for the log's few
-    heavy keys are, and the rest of the log is shuffled. Adaptive execution alone would not do here: it
-    goes by compressed size, and a flooding gauge's rows compress to almost nothing.
+    A small dimension is simply broadcast. Beyond the broadcast limit, only its rows for the few heavy
+    keys are, and the other facts are shuffled. Adaptive execution alone would not do here: it goes by
+    compressed size, and a flooding gauge's rows compress to almost nothing.
     """
-    is_heavy = None if fits_broadcast(dimension) else heavy_keys(log, keys)
+    is_heavy = None if facts.isStreaming or fits_broadcast(dimension) else heavy_keys(facts, keys)
     if is_heavy is None:
-        return lookup(log, dimension, keys, how)
-    heavy = log.where(is_heavy).join(F.broadcast(dimension.where(is_heavy)), keys, how)
-    return lookup(log.where(~is_heavy), dimension, keys, how).unionByName(heavy)
+        return lookup(facts, dimension, keys, how)
+    heavy = facts.where(is_heavy).join(F.broadcast(dimension.where(is_heavy)), keys, how)
+    return lookup(facts.where(~is_heavy), dimension, keys, how).unionByName(heavy)
 
 
 def lookup_with_nulls(facts: DataFrame, dimension: DataFrame, keys: list[str]) -> DataFrame:
@@ -50,4 +50,4 @@ def lookup_keeping_unused(facts: DataFrame, dimension: DataFrame, keys: list[str
     """
     facts = stash(facts)
     unused = dimension.join(facts.select(*keys).distinct(), keys, "left_anti")
-    return lookup(facts, dimension, keys).unionByName(unused, allowMissingColumns=True)
+    return enrich(facts, dimension, keys).unionByName(unused, allowMissingColumns=True)

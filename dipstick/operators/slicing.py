@@ -85,6 +85,12 @@ def heavy_keys(rows: DataFrame, keys: list[str]) -> Column | None:
     return F.xxhash64(*keys).isin(list(digests)) if digests else None
 
 
+def without_piles(rows: DataFrame) -> DataFrame:
+    """Reduce each row that is repeated too often for one task to one copy; the rest is not shuffled."""
+    in_pile = heavy_keys(rows, rows.columns)
+    return rows if in_pile is None else rows.where(~in_pile).unionByName(rows.where(in_pile).distinct())
+
+
 def split_salt() -> Column:
     """A salt for keys that is the same within an input split, so that it also divides exact copies."""
     return F.spark_partition_id() % _SALTS

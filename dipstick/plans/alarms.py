@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dipstick.fleet import DEFAULT_TODAY, ROUTINE_NOTICE, TANK_DEVICE
 from dipstick.functions.clock import DAY, midnight
 from dipstick.functions.text import or_empty
-from dipstick.operators.joins import lookup, lookup_with_nulls
+from dipstick.operators.joins import enrich, lookup_with_nulls
 from dipstick.operators.ranking import with_natural_rank
 from dipstick.session import checkpoint
 from dipstick.sinks.publication import Outputs
@@ -70,23 +70,23 @@ def decoded(alarms: DataFrame, tables: Tables) -> DataFrame:
     )
     sites = tables["site_master"].select("site_id", F.col("name").alias("site_name"))
     return (
-        lookup(known, sites, ["site_id"])
+        enrich(known, sites, ["site_id"])
         .withColumn("device", F.concat(or_empty("kind"), F.lit(" "), or_empty("device")))
         .select(*REPORT_COLUMNS, "site_id", "category_code")
     )
 
 
 def active_alarm_rows(tables: Tables, today: date) -> DataFrame:
-    """The decoded log rows of alarms that need attention and were seen ``today``, repeats included."""
+    """The alarms that need attention and were seen ``today``, decoded and each once."""
     seen_today = tables.between("log_alarms", midnight(today), midnight(today) + DAY)
-    return decoded(seen_today.where(needs_attention()), tables)
+    return decoded(seen_today.where(needs_attention()).distinct(), tables)
 
 
 def active_alarms_report(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, today: date = DEFAULT_TODAY
 ) -> DataFrame:
     """Publish the alarm page as ``active_alarms``: today's active alarms in natural store order."""
-    alarms = checkpoint(active_alarm_rows(Tables(spark, data_dir), today).select(*REPORT_COLUMNS).distinct())
+    alarms = checkpoint(active_alarm_rows(Tables(spark, data_dir), today).select(*REPORT_COLUMNS))
     ranks = with_natural_rank(alarms.select("site_name").distinct(), "site_name", "site_rank")
     report = lookup_with_nulls(alarms, ranks, ["site_name"]).orderBy("site_rank", "alarm_id")
     return Outputs(spark, out_dir)["active_alarms"].replace(report)
@@ -97,8 +97,6 @@ def site_alarm_summary(spark: SparkSession, data_dir: str, *, today: date = DEFA
     tables = Tables(spark, data_dir)
     counts = (
         active_alarm_rows(tables, today)
-        .select("alarm_id", "site_id", "category_code", "date_time")
-        .distinct()
         .groupBy("site_id")
         .agg(
             F.count("*").alias("alarms"),

@@ -32,7 +32,7 @@ def named_inventory(newest: DataFrame, tables: Tables) -> DataFrame:
 
 def publish_snapshot(newest: DataFrame, tables: Tables, target: Publication) -> str:
     """Replace ``target`` with the named readings in site order and return the new folder."""
-    return SNAPSHOT_FILE.publish(named_inventory(newest, tables).orderBy(*STORAGE_KEY), target)
+    return SNAPSHOT_FILE.publish(named_inventory(newest, tables).orderBy(*STORAGE_KEY, "store_name"), target)
 
 
 def latest_reading(spark: SparkSession, data_dir: str) -> DataFrame:

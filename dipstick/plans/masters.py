@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from dipstick.fleet import STORAGE_KEY
 from dipstick.functions.gauges import is_shown
 from dipstick.functions.text import tank_label, tidy_name
-from dipstick.operators.joins import lookup
+from dipstick.operators.joins import enrich, lookup
 from dipstick.operators.ranking import with_natural_rank
 from dipstick.sources.tables import Tables
 
@@ -27,7 +27,7 @@ def stores_without(tables: Tables, storage: Column) -> DataFrame:
 def shown_storages(tables: Tables, *site_columns: str) -> DataFrame:
     """The storages that pages can show, which are all but totals at known sites, with raw names."""
     storages = tables["storage_master"].where(is_shown()).withColumnRenamed("name", "tank_name")
-    return lookup(storages, stores(tables, *site_columns), ["site_id"])
+    return enrich(storages, stores(tables, *site_columns), ["site_id"])
 
 
 def with_tidy_names(storages: DataFrame) -> DataFrame:
@@ -42,7 +42,7 @@ def with_warning_level(storages: DataFrame, product_levels: DataFrame) -> DataFr
     the level is meant for the manifold alone, and the entry's ``manifold_rule`` overrides it with 0
     for those tanks. A storage without an entry gets 0 by default.
     """
-    matched = lookup(with_tidy_names(storages), product_levels, ["store_name", "product_name"], "left")
+    matched = enrich(with_tidy_names(storages), product_levels, ["store_name", "product_name"], "left")
     source = (
         F.when(F.col("warning_level").isNull(), "default")
         .when(F.col("manifold_rule") & F.col("tank_name").rlike("[12]"), "override")

@@ -66,7 +66,7 @@ def apply_edits(levels: DataFrame, parsed_edits: DataFrame) -> DataFrame:
 
 
 def rejected_edits(parsed_edits: DataFrame, storages: DataFrame) -> DataFrame:
-    """The edits of a table or stream that are invalid or address no storage, with a reason."""
+    """The edits that are invalid or address no storage, with a reason."""
     known = with_addresses(storages).select(*ADDRESS).distinct().withColumn("known", F.lit(True))
     reason = F.coalesce("reason", F.when(F.col("known").isNull(), "unknown_storage"))
     return (
@@ -119,7 +119,7 @@ def warning_level_edit_merge(
     Edits never add or remove a storage, and a storage without a valid edit keeps its level.
     """
     tables, outputs = Tables(spark, data_dir), Outputs(spark, out_dir)
-    lines, edits = threshold_lines(tables, threshold_file), parse_edits(tables["level_edits"])
+    lines, edits = threshold_lines(tables, threshold_file), parse_edits(tables["level_edits"].distinct())
     levels = counted_lines(lines).withColumn("old_level", F.col("warning_level"))
     merged, _, _ = side_by_side(
         spark,
@@ -178,7 +178,7 @@ def warning_level_history(spark: SparkSession, data_dir: str, *, threshold_file:
         counted_lines(threshold_lines(tables, threshold_file)).select(*STORAGE_KEY, "warning_level")
     )
     addresses = with_addresses(levels.select(*STORAGE_KEY))
-    posted = lookup(accepted(parse_edits(tables["level_edits"])), addresses, ADDRESS).select(
+    posted = lookup(accepted(parse_edits(tables["level_edits"].distinct())), addresses, ADDRESS).select(
         *STORAGE_KEY,
         slot_of("posted_at", MICROSECOND).alias("tick"),
         "edit_id",

@@ -9,7 +9,7 @@ from dipstick.fleet import DEFAULT_TODAY, EXPIRY_MINUTES, POLL_INTERVAL, TANK_KE
 from dipstick.functions.clock import date_of, duration, from_event_time, slot_of, to_event_time
 from dipstick.functions.gauges import filled, is_tank
 from dipstick.operators.joins import lookup
-from dipstick.operators.slicing import split_salt
+from dipstick.operators.slicing import split_salt, without_piles
 from dipstick.plans.alarms import REPORT_COLUMNS, decoded, is_real_alarm, needs_attention, tank_alarms
 from dipstick.session import settings, side_by_side, stash
 from dipstick.sinks.append import DailyLog
@@ -115,8 +115,8 @@ def stream_alarm_reading_join(
         return rows.select(F.explode(ends.cast("array<date>")))
 
     def on_batch(batch: DataFrame) -> None:
-        alarms = stash(tank_alarms(batch, tables).select(*ALARM_SIDE.names).distinct())
-        readings = batch.where(filled("read_at")).select(*READING_SIDE.names)
+        alarms = stash(tank_alarms(batch.where(filled("alarm_id")).select(*ALARM_SIDE.names).distinct(), tables))
+        readings = without_piles(batch.where(filled("read_at")).select(*READING_SIDE.names))
         all_readings = readings.unionByName(seen_readings.read(days_near(alarms, "date_time")))
         found = readings_near_alarms(alarms, all_readings).unionByName(
             readings_near_alarms(seen_alarms.read(days_near(readings, "read_at")), readings)

@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dipstick.fleet import STORAGE_KEY
 from dipstick.plans.thresholds import apply_edits, rejected_edits, threshold_lines
+from dipstick.session import side_by_side
+from dipstick.sinks.append import DailyLog
 from dipstick.sinks.publication import Outputs
-from dipstick.sources.schemas import BIGINT, INT, STORAGE_IDS, TIME, columns
+from dipstick.sources.schemas import BIGINT, INT, STORAGE_IDS, TEXT, TIME, columns
 from dipstick.sources.tables import Tables
 from dipstick.sources.thresholds import counted_lines, parse_edits
-from dipstick.streaming.runner import appending, per_batch, run_streams
+from dipstick.streaming.runner import per_batch, run_streams
 
 LIVE_THRESHOLDS = columns(**STORAGE_IDS, warning_level=INT, posted_at=TIME, edit_id=BIGINT)
+REJECTED_EDITS = columns(edit_id=BIGINT, posted_at=TIME, field_name=TEXT, field_value=TEXT, reason=TEXT)
 
 
 def stream_level_edits(
@@ -32,15 +35,15 @@ def stream_level_edits(
     table = outputs["live_thresholds"]
     if not table.version:
         table.replace(counted_lines(threshold_lines(tables, threshold_file)).select(*STORAGE_KEY, "warning_level"))
+    quarantine = DailyLog(spark, outputs.path("quarantine/posted_edits"), REJECTED_EDITS, "posted_at")
 
     def on_batch(batch: DataFrame) -> None:
-        table.replace(apply_edits(table.read(LIVE_THRESHOLDS), batch))
-
-    edits = parse_edits(tables.stream("level_edits"))
-    rejected = rejected_edits(edits, table.read(LIVE_THRESHOLDS))
-    writers = {
-        "live_thresholds": per_batch(edits, on_batch),
-        "rejected_edits": appending(rejected, outputs.path("quarantine/posted_edits")),
-    }
-    run_streams(outputs, writers, every)
+        edits, levels = parse_edits(batch.distinct()), table.read(LIVE_THRESHOLDS)
+        side_by_side(
+            spark,
+            lambda: table.replace(apply_edits(levels, edits)),
+            lambda: quarantine.append_missing(rejected_edits(edits, levels)),
+        )
+
+    run_streams(outputs, {"live_thresholds": per_batch(tables.stream("level_edits"), on_batch)}, every)
     return table.read(LIVE_THRESHOLDS)

@@ -13,7 +13,7 @@ from dipstick.operators.joins import enrich, lookup
 from dipstick.operators.nesting import ITEMS_PER_RECORD, nest
 from dipstick.operators.newest import newest_rows
 from dipstick.operators.ranking import exact_percentiles, with_natural_rank
-from dipstick.operators.slicing import SLICE, Slicing
+from dipstick.operators.slicing import SLICE, Slicing, without_piles
 from dipstick.operators.timeline import Running, Timeline
 from dipstick.session import settings, small_table
 from dipstick.sources.schemas import BIGINT, INT, columns
@@ -103,6 +103,11 @@ def test_a_key_with_a_third_of_the_rows_is_spread_thin(spark, hot_position):
     assert largest < ROWS / 25
 
 
+def test_a_pile_of_copies_shrinks_to_one_row_and_other_repeats_stay(spark):
+    rows = spark.range(ROWS).selectExpr("if(id % 3 = 0, NULL, id div 3) AS key")
+    assert without_piles(rows).agg(F.count("*"), F.count("key")).first() == (ROWS * 2 // 3 + 1, ROWS * 2 // 3)
+
+
 def test_evenly_loaded_keys_are_left_whole(spark):
     log = spark.range(ROWS).selectExpr("id % 5000 AS key", "id AS position")
     assert not Slicing.measure(log, ["key"], "position").cuts
