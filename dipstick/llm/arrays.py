@@ -75,3 +75,18 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     changed = np.ones(len(values), bool)
     changed[1:] = values[1:] != values[:-1]
     return np.flatnonzero(changed)
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The different values in ascending order; for integers, sorting is faster than ``np.unique``."""
+    ordered = np.sort(values)
+    return ordered[run_starts(ordered)]
+
+
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Split at ASCII white space: the distinct words, every word as an index into them, and the texts' offsets."""
+    pieces = pc.ascii_split_whitespace(texts)
+    is_word = pc.binary_length(pieces.flatten()).to_numpy() > 0
+    words = pieces.flatten().filter(is_word).dictionary_encode()
+    offsets = offsets_of(is_word)[offsets_of(pc.list_value_length(pieces).to_numpy())]
+    return words.dictionary, words.indices.to_numpy(), offsets
