@@ -3,16 +3,21 @@
 Where an operator's output is bulky, these report digests of it, by which two runs can be compared.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dipstick.llm.byte_bpe import round_trip
 from dipstick.llm.chunk_dedup import remove_repeated_chunks
 from dipstick.llm.exact_dedup import exact_duplicates
+from dipstick.llm.jaccard_join import similarity_components
 from dipstick.llm.packing import pack_documents
+from dipstick.llm.pii import find_personal_data
+from dipstick.llm.pii_candidates import CERTAIN
+from dipstick.llm.quality import BASE_RULES, judge_quality
 from dipstick.llm.suffix_dedup import remove_repeated_substrings
 from dipstick.llm.token_files import read_token_files, write_token_files
 from dipstick.llm.tokenizing import tokenizer_file
+from dipstick.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from dipstick.session import scratch_folder
 
 
@@ -28,6 +33,29 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_bytes", "n_removed", n_spans, F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data as ``kind:start:end``, with counts and a digest of the certain kinds."""
+    certain = [finder.kind for finder in CERTAIN]
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    return find_personal_data(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in certain),
+        F.sha2(listed(of_kinds(*certain)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's component when 4-word shingle sets link from a Jaccard similarity of 0.85."""
+    return similarity_components(read_table(spark, data_dir, "documents"), shingle_words=4, percent=85)
+
+
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, which one stays of those that equal it up to white space."""
     return exact_duplicates(read_table(spark, data_dir, "documents"))
@@ -63,3 +91,28 @@ def best_fit_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     pieces = pack_documents(read_table(spark, data_dir, "documents"), tokenizer, end_id=1, capacity=4096)
     checksum = F.crc32("packed_ids").alias("ids_crc32")
     return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset")
+
+
+def quality_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's basic counts, whether it fails the two base rules, and whether it passes all rules."""
+    report = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    too_short, repetitive = (rule.rejects({name: F.col(name) for name in report}) for rule in BASE_RULES)
+    judged = judge_quality(read_table(spark, data_dir, "documents"), report=report)
+    return judged.select("doc_id", *report, (too_short | repetitive).alias("base_failed"), "kept")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's calibrated toxicity, and whether its label was kept from the model."""
+    docs = read_table(spark, data_dir, "documents")
+    scores = score_toxicity(docs, toxicity_model(docs, read_table(spark, data_dir, "labels")))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scores.select("doc_id", _is_held_out().alias("held_out"), "score", predicted)
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """A model that has not seen the labels of a fixed fifth of the ids, on which it can be assessed."""
+    return fit_toxicity(docs, labels.where(~_is_held_out()))
+
+
+def _is_held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
