@@ -40,4 +40,4 @@ def merge_labels(labels: DataFrame, edges: DataFrame) -> DataFrame:
 
 def _moved(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
     joined = lookup(rows, moves.withColumnRenamed("old", column), [column], "left")
-    return joined.withColumn(column, F.coalesce("new", column)).drop("new")
+    return joined.withColumn(column, F.coalesce("new", column)).select(*rows.columns)
