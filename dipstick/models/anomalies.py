@@ -1,12 +1,15 @@
-"""Losses of fuel that a tank's usual behaviour does not explain."""
+"""Losses of fuel and probe readings that a tank's usual behaviour does not explain."""
+
+import math
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dipstick.fleet import TANK_KEY
 from dipstick.functions.clock import HOUR, slot_of, slot_start
+from dipstick.functions.gauges import filled, has_sound_volume, is_tank
 from dipstick.models.demand import HOURS, hourly_balance
-from dipstick.plans.alarms import is_real_alarm
+from dipstick.plans.alarms import tank_alarms
 from dipstick.sources.tables import Tables
 
 # Gallons per hour that are within a gauge's own noise.
@@ -18,52 +21,90 @@ LEAST_VARIATION = 0.2
 # Turns a median absolute deviation into the standard deviation of normally distributed values.
 MAD_TO_DEVIATION = 1.4826
 
+# A leak is an excess that lasts this many hours; the longer it lasts, the smaller it may be.
+LEAK_HOURS = (3, 6)
+
+# Scores for a failing probe: per fault value, and per hour without the least movement, which
+# counts for more in hours when the tank usually sells.
+FAULT_SCORE = 10.0
+FROZEN_TRADING_HOUR_SCORE = 2.0
+FROZEN_HOUR_SCORE = 0.25
+
 
 def reading_anomaly_scores(spark: SparkSession, data_dir: str, *, threshold: float = 6.0) -> DataFrame:
-    """Score every hour of every tank by how far its loss exceeds what is usual for that hour.
+    """Score every hour of every tank for signs of theft, a leak or a failing probe.
 
-    The usual loss and the tank's spread around it are medians, so anomalies do not teach the model
-    that they are normal. ``score`` is the excess in standard deviations. From ``threshold`` on, an hour
-    gets a ``suspicion``: ``probe`` if about as much fuel appears within an hour of the loss, ``leak``
-    if it is one of three suspicious hours close together, else ``theft``. ``alarms`` counts the alarms
-    raised for the tank's device number in that hour; 0 means that the console noticed nothing.
+    The usual loss for an hour of the day and the tank's spread around it are medians, so anomalies do
+    not teach the model that they are normal. ``score`` is the strongest sign, on the scale of standard
+    deviations. From ``threshold`` on, an hour gets a ``suspicion``: ``probe`` for fault values, a volume
+    frozen through trading hours, or a loss that comes back within the hour; ``leak`` for an excess that
+    lasts; else ``theft``. ``alarms`` counts the tank's own alarms in that hour; 0 means that the console
+    noticed nothing.
     """
     tables = Tables(spark, data_dir)
+    readings, hour = tables["log_inventory"], [*TANK_KEY, "slot"]
+    faults = (
+        readings.where(is_tank() & filled(*TANK_KEY, "last_updated") & ~has_sound_volume())
+        .groupBy(*TANK_KEY, slot_of("last_updated", HOUR).alias("slot"))
+        .agg(F.count_distinct("last_updated").alias("faults"))
+    )
+    alarms = (
+        tank_alarms(tables["log_alarms"], tables)
+        .groupBy("site_id", F.col("device").alias("storage_id"), slot_of("date_time", HOUR).alias("slot"))
+        .agg(F.count_distinct("alarm_id").alias("alarms"))
+    )
+    probe = F.greatest("frozen", F.zeroifnull("faults") * FAULT_SCORE)
+    score = F.greatest("sudden", "lasting", probe)
+    suspicion = (
+        F.when((probe >= threshold) | (F.col("comes_back") & (F.col("sudden") >= threshold)), "probe")
+        .when(F.col("lasting") >= threshold, "leak")
+        .when(score >= threshold, "theft")
+    )
+    return (
+        _with_signs(hourly_balance(readings))
+        .join(faults, hour, "full")
+        .join(alarms, hour, "left")
+        .select(
+            *TANK_KEY,
+            slot_start("slot", HOUR).alias("hour_start"),
+            F.col("used").alias("loss"),
+            "usual_loss",
+            F.zeroifnull("faults").alias("faults"),
+            score.alias("score"),
+            suspicion.alias("suspicion"),
+            F.zeroifnull("alarms").alias("alarms"),
+        )
+    )
+
+
+def _with_signs(hours: DataFrame) -> DataFrame:
+    """Score each hour's ``sudden`` and ``lasting`` excess and its being ``frozen``. Windows span one tank's hours."""
     tank = Window.partitionBy(*TANK_KEY)
-    excess = F.col("used") - F.col("usual_loss")
+    in_order, still_run = tank.orderBy("slot"), Window.partitionBy(*TANK_KEY, "moves_so_far")
+    excess, trades = F.col("used") - F.col("usual_loss"), F.col("usual_loss") > GAUGE_NOISE
     # An idle hour is given a little of the tank's general trade, since its neighbours' sales spill over.
     trade = F.col("usual_loss") + F.col("general_loss") / 4
-    variation = MAD_TO_DEVIATION * F.median(F.when(F.col("usual_loss") > GAUGE_NOISE, F.abs(excess) / trade)).over(tank)
+    variation = MAD_TO_DEVIATION * F.median(F.when(trades, F.abs(excess) / trade)).over(tank)
     deviation = F.greatest(variation, F.lit(LEAST_VARIATION)) * trade + GAUGE_NOISE
+    is_still = F.col("used") + F.col("gained") == 0
+    stillness = F.when(is_still & trades, FROZEN_TRADING_HOUR_SCORE).when(is_still, FROZEN_HOUR_SCORE)
 
-    def within(hours: int, value: Column) -> Column:
-        return F.sum(value).over(tank.orderBy("slot").rangeBetween(-hours, hours))
+    def lasting(length: int) -> Column:
+        """The excess that this hour and enough of its neighbours all reach, as one joint deviation."""
+        nearby = F.collect_list("sudden").over(in_order.rangeBetween(1 - length, length - 1))
+        reached = F.zeroifnull(F.get(F.sort_array(nearby, asc=False), length - 1))
+        return F.least("sudden", reached) * math.sqrt(length)
 
-    suspicious = F.col("score") >= threshold
-    suspicion = (
-        F.when(F.abs(within(1, F.col("gained")) - excess) <= excess / 2, "probe")
-        .when(within(2, suspicious.cast("int")) >= 3, "leak")
-        .otherwise("theft")
-    )
-    scored = (
-        hourly_balance(tables["log_inventory"])
-        .withColumn("usual_loss", F.median("used").over(Window.partitionBy(*TANK_KEY, F.col("slot") % HOURS)))
+    return (
+        hours.withColumn("usual_loss", F.median("used").over(Window.partitionBy(*TANK_KEY, F.col("slot") % HOURS)))
         .withColumn("general_loss", F.avg("usual_loss").over(tank))
-        .withColumn("score", F.greatest(excess / deviation, F.lit(0.0)))
-        .withColumn("suspicion", F.when(suspicious, suspicion))
-    )
-    alarms = (
-        tables["log_alarms"]
-        .where(is_real_alarm())
-        .groupBy("site_id", F.col("device").alias("storage_id"), slot_of("date_time", HOUR).alias("slot"))
-        .agg(F.count_distinct("alarm_id").alias("alarms"))
-    )
-    return scored.join(alarms, [*TANK_KEY, "slot"], "left").select(
-        *TANK_KEY,
-        slot_start("slot", HOUR).alias("hour_start"),
-        F.col("used").alias("loss"),
-        "usual_loss",
-        "score",
-        "suspicion",
-        F.zeroifnull("alarms").alias("alarms"),
+        .withColumn("sudden", F.greatest(excess / deviation, F.lit(0.0)))
+        .withColumns(
+            {
+                "lasting": F.greatest(*map(lasting, LEAK_HOURS)),
+                "comes_back": F.abs(F.sum("gained").over(in_order.rangeBetween(-1, 1)) - excess) <= excess / 2,
+                "moves_so_far": F.count_if(~is_still).over(in_order),
+            }
+        )
+        .withColumn("frozen", F.when(is_still, F.sum(stillness).over(still_run)))
     )

@@ -10,17 +10,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dipstick.fleet import STORAGE_KEY, TANK_KEY
-from dipstick.functions.clock import DAY, HOUR, MINUTE, date_of, in_hours, midnight, slot_number, slot_of, slot_start
-from dipstick.plans.series import series, storage_volumes, tank_volumes, volume_balance
+from dipstick.functions.clock import DAY, HOUR, date_of, in_hours, midnight, slot_number, slot_of, slot_start
+from dipstick.plans.series import LONGEST_STEP, series, storage_volumes, tank_volumes, volume_balance
 from dipstick.session import checkpoint, side_by_side
 from dipstick.sinks.publication import Outputs
 from dipstick.sources.tables import Tables
 
 HOURS = 24
 
-# Hourly sites poll every 60 minutes plus grace. Use over a longer step cannot be given to an hour.
-LONGEST_STEP = 62 * MINUTE
-
 # How much the hour before, the hour itself and the hour after weigh in an hour's forecast.
 NEIGHBOUR_WEIGHTS = {-1: 1, 0: 4, 1: 1}
 
@@ -28,7 +25,7 @@ NEIGHBOUR_WEIGHTS = {-1: 1, 0: 4, 1: 1}
 SAFETY_DEVIATIONS = 2.0
 LEAST_MARGIN, MOST_MARGIN = 0.4, 0.75
 
-SITES_PER_PARTITION = 200_000
+SITES_PER_PARTITION = 2_000
 
 # K-means can settle on a poor grouping, so the best of several starts is kept.
 KMEANS_STARTS = 3
@@ -121,13 +118,15 @@ def _with_cluster(profiles: DataFrame, clusters: int) -> DataFrame:
     site_count = profiles.count()
     if site_count < 2:
         return profiles.withColumn("cluster", F.lit(0))
-    laid_out = checkpoint(
+    laid_out = (
         profiles.repartition(math.ceil(site_count / SITES_PER_PARTITION), "site_id")
         .sortWithinPartitions("site_id")
         .withColumn("features", array_to_vector(F.transform("profile", lambda share: F.round(share, 6))))
+        .persist()
     )
     starts = [KMeans(k=clusters, seed=seed, solver="row", predictionCol="cluster") for seed in range(KMEANS_STARTS)]
     models = side_by_side(profiles.sparkSession, *(partial(start.fit, laid_out) for start in starts))
+    laid_out.unpersist()
     tightest = min(models, key=lambda model: round(model.summary.trainingCost / site_count, 9))
     return tightest.transform(laid_out).drop("features")
 

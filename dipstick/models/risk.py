@@ -1,5 +1,7 @@
 """The chance that a tank runs low before a delivery comes."""
 
+import logging
+import math
 from datetime import date, datetime
 
 from pyspark.ml.functions import array_to_vector
@@ -9,19 +11,18 @@ from pyspark.sql import functions as F
 
 from dipstick.fleet import TANK_KEY
 from dipstick.functions.clock import DAY, HOUR, midnight, moment, next_slot_of, slot_number, slot_start
-from dipstick.plans.series import tank_points, tank_volumes
+from dipstick.operators.slicing import without_piles
+from dipstick.plans.series import tank_volumes
 from dipstick.session import checkpoint, stash
 from dipstick.sources.tables import Tables
 
+log = logging.getLogger(__name__)
+
 HORIZON_HOURS = 12
 
 # A tank is low at this share of the greatest volume it has held.
 LOW_SHARE = 0.25
 
-# Intercept and weights for a fleet whose past has too few cases of either outcome to learn from.
-PRIOR = (-1.0, [-1.0, -4.0, 0.0, 0.0])
-FEWEST_CASES = 10
-
 CELLS_PER_UNIT = 20
 
 
@@ -32,9 +33,14 @@ def _situations(readings: DataFrame, cutoff: datetime) -> DataFrame:
     readings up to their own hour. Windows here span one tank's hours, never its readings.
     """
     volume = F.col("gross_volume")
+    # One shuffle by tank and hour serves both aggregates.
     hours = (
-        tank_points(tank_volumes(readings))
-        .groupBy(*TANK_KEY, next_slot_of("last_updated", HOUR).alias("slot"))
+        without_piles(tank_volumes(readings))
+        .withColumn("slot", next_slot_of("last_updated", HOUR))
+        .repartition(*TANK_KEY, "slot")
+        .groupBy(*TANK_KEY, "slot", "last_updated")
+        .agg(F.max(volume).alias("gross_volume"))
+        .groupBy(*TANK_KEY, "slot")
         .agg(
             F.max_by(volume, "last_updated").alias("volume"),
             F.min(volume).alias("least"),
@@ -103,10 +109,12 @@ def _fit(examples: DataFrame) -> tuple[float, list[float]]:
     cell = F.transform("features", lambda feature: F.rint(feature * CELLS_PER_UNIT) / CELLS_PER_UNIT)
     cells = checkpoint(examples.groupBy(cell.alias("cell"), "ran_low").count())
     outcomes = dict(cells.groupBy("ran_low").sum("count").collect())
-    if min(outcomes.get(True, 0), outcomes.get(False, 0)) < FEWEST_CASES:
-        return PRIOR
+    if len(outcomes) < 2:
+        low, fine = outcomes.get(True, 0), outcomes.get(False, 0)
+        log.warning("The history has %d low and %d other hours; every risk is their smoothed rate.", low, fine)
+        return math.log((low + 1) / (fine + 1)), []
     labelled = cells.withColumns({"features": array_to_vector(F.col("cell")), "label": F.col("ran_low").cast("int")})
-    model = GeneralizedLinearRegression(family="binomial", weightCol="count", regParam=0.001, tol=0.1).fit(labelled)
+    model = GeneralizedLinearRegression(family="binomial", weightCol="count", regParam=0.001).fit(labelled)
     return round(model.intercept, 4), [round(float(weight), 4) for weight in model.coefficients]
 
 

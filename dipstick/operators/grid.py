@@ -11,16 +11,20 @@ def carry_forward(closings: DataFrame, keys: list[str], last_slot: int | None =
 
     ``closings`` has at most one row per key and ``slot``, so the calendar bounds a key's rows
     however much it sends. In the result ``slot`` runs without gaps up to ``last_slot``, or up to the
-    key's own last slot, and ``source_slot`` tells where the values come from. Long gaps are filled
-    stretch by stretch, so a wildly wrong date builds no huge array.
+    key's own last slot, and ``source_slot`` tells where the values come from. Long gaps are cut into
+    stretches that are dealt over all tasks, so a wildly wrong date burdens none of them alone.
     """
     following = F.lead("slot").over(Window.partitionBy(*keys).orderBy("slot"))
     until = F.coalesce(following - 1, F.col("slot") if last_slot is None else F.lit(last_slot))
-    stretch_end = F.least(F.col("_from") + (_SLOTS_PER_STRETCH - 1), F.col("_until"))
-    return (
-        closings.withColumn("_until", until)
-        .withColumnRenamed("slot", "source_slot")
+    gaps = closings.withColumn("_until", until).withColumnRenamed("slot", "source_slot")
+    is_long = F.col("_until") - F.col("source_slot") >= _SLOTS_PER_STRETCH
+    # Stretches are tiny until they are filled. A stated number of tasks keeps Spark from merging them again.
+    tasks = int(closings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    stretches = (
+        gaps.where(is_long)
         .withColumn("_from", F.explode(F.sequence("source_slot", "_until", F.lit(_SLOTS_PER_STRETCH))))
-        .withColumn("slot", F.explode(F.sequence("_from", stretch_end)))
-        .drop("_from", "_until")
+        .repartition(tasks, *keys, "_from")
+        .unionByName(gaps.where(~is_long).withColumn("_from", F.col("source_slot")))
     )
+    stretch_end = F.least(F.col("_from") + (_SLOTS_PER_STRETCH - 1), F.col("_until"))
+    return stretches.withColumn("slot", F.explode(F.sequence("_from", stretch_end))).drop("_from", "_until")

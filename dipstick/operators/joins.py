@@ -29,7 +29,7 @@ def enrich(facts: DataFrame, dimension: DataFrame, keys: list[str], how: str = "
     keys are, and the other facts are shuffled. Adaptive execution alone would not do here: it goes by
     compressed size, and a flooding gauge's rows compress to almost nothing.
     """
-    is_heavy = None if facts.isStreaming or fits_broadcast(dimension) else heavy_keys(facts, keys)
+    is_heavy = None if fits_broadcast(dimension) else heavy_keys(facts, keys)
     if is_heavy is None:
         return lookup(facts, dimension, keys, how)
     heavy = facts.where(is_heavy).join(F.broadcast(dimension.where(is_heavy)), keys, how)

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampNTZType
+from pyspark.sql.types import IntegralType, TimestampNTZType
 
 from dipstick.functions.clock import MICROSECOND, slot_of
 from dipstick.session import small_table
@@ -44,17 +44,24 @@ class Slicing:
     """Ascending cut positions by the digest of a heavy key; fewer than ``MOST_DRAWS`` in all."""
     has_pile: bool
     """Whether a single position of some key holds more rows than a slice should."""
+    may_be_cut: Column
+    """True for all rows of cut keys. It tests plain ids, so that it reaches the scan."""
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: list[str], order: str) -> "Slicing":
         """Choose cuts for ``rows`` in one pass over their key and order columns."""
-        draws, row_count = _draw(rows, keys, order)
+        draws, ids, row_count = _draw(rows, keys, order)
         stride = max(DRAWS_PER_SLICE, math.ceil(FEWEST_ROWS_PER_SLICE * len(draws) / max(row_count, 1)))
         positions = defaultdict(list)
         for digest, position in sorted(draws):
             positions[digest].append(position)
         cuts = {digest: drawn[stride::stride] for digest, drawn in positions.items() if len(drawn) > stride}
-        return cls(keys, order, cuts, has_pile=any(n > stride for n in Counter(draws).values()))
+        may_be_cut = F.lit(True)
+        for place, key in enumerate(_id_columns(rows, keys)):
+            values = {ids[digest][place] for digest in cuts}
+            if None not in values:
+                may_be_cut &= F.col(key).isin(sorted(values))
+        return cls(keys, order, cuts, any(n > stride for n in Counter(draws).values()), may_be_cut)
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Add the ``SLICE`` column.
@@ -101,19 +108,24 @@ def _position(rows: DataFrame, order: str) -> Column:
     return (slot_of(order, MICROSECOND) if is_time else F.col(order)).cast("double")
 
 
-def _draw(rows: DataFrame, keys: list[str], order: str) -> tuple[list[tuple[int, float]], int]:
-    """Throw the rows into a fixed number of urns at random and take one from each."""
+def _id_columns(rows: DataFrame, keys: list[str]) -> list[str]:
+    return [key for key in keys if isinstance(rows.schema[key].dataType, IntegralType)]
+
+
+def _draw(rows: DataFrame, keys: list[str], order: str) -> tuple[list[tuple[int, float]], dict[int, tuple], int]:
+    """Throw the rows into a fixed number of urns at random and take one from each.
+
+    Returns the key digests and positions drawn, the ids behind each digest, and the number of rows.
+    """
+    ids = _id_columns(rows, keys)
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     urns = min(max(DRAWS_PER_TASK * tasks, FEWEST_DRAWS), MOST_DRAWS)
     drawn = (
-        rows.select(F.xxhash64(*keys).alias("digest"), order, (F.rand(seed=1) * urns).alias("ticket"))
+        rows.select(F.xxhash64(*keys).alias("digest"), order, *ids, (F.rand(seed=1) * urns).alias("ticket"))
         .groupBy(F.col("ticket").cast("int"))
-        .agg(
-            F.min_by("digest", "ticket").alias("digest"),
-            F.min_by(order, "ticket").alias(order),
-            F.count("*").alias("rows"),
-        )
-        .select("digest", _position(rows, order).alias("position"), "rows")
+        .agg(*(F.min_by(name, "ticket").alias(name) for name in ["digest", order, *ids]), F.count("*").alias("rows"))
+        .select("digest", _position(rows, order).alias("position"), "rows", *ids)
         .collect()
     )
-    return [(urn.digest, urn.position) for urn in drawn], sum(urn.rows for urn in drawn)
+    draws = [(urn.digest, urn.position) for urn in drawn]
+    return draws, {urn.digest: tuple(urn[name] for name in ids) for urn in drawn}, sum(urn.rows for urn in drawn)

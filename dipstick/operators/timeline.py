@@ -41,6 +41,7 @@ class Timeline:
     keys: list[str]
     order: str
     is_cut: bool
+    may_be_cut: Column
 
     @classmethod
     def of_rows(
@@ -64,7 +65,7 @@ class Timeline:
             merged = [aggregate(name).alias(name) for name, aggregate in merge.items()]
             heavy = sliced.where(F.col(SLICE) > 0).groupBy(*others).agg(*merged)
             sliced = sliced.where(F.col(SLICE) == 0).unionByName(heavy)
-        return cls(sliced, keys, order, is_cut=bool(slicing.cuts))
+        return cls(sliced, keys, order, bool(slicing.cuts), slicing.may_be_cut)
 
     @classmethod
     def of_points(
@@ -182,7 +183,7 @@ class Timeline:
         """
         which_slice = F.struct(SLICE, *self.keys)
         carry = (
-            self.rows.where(F.col(SLICE) > 0)
+            self.rows.where(self.may_be_cut & (F.col(SLICE) > 0))
             .groupBy(*self.keys, SLICE)
             .agg(*(summary.alias(name) for name, summary in summaries.items()))
             .select(which_slice.alias("_for"), *(value.alias(name) for name, value in carried.items()))

@@ -11,20 +11,21 @@ from dipstick.functions.text import or_empty
 from dipstick.operators.joins import enrich, lookup_with_nulls
 from dipstick.operators.ranking import with_natural_rank
 from dipstick.session import checkpoint
-from dipstick.sinks.publication import Outputs
+from dipstick.sinks.publication import Outputs, Publication
+from dipstick.sources.schemas import BIGINT, TEXT, TIME, columns
 from dipstick.sources.tables import Tables
 
-REPORT_COLUMNS = [
-    "alarm_id",
-    "site_name",
-    "category",
-    "device",
-    "device_name",
-    "description",
-    "status",
-    "date_time",
-    "last_updated",
-]
+REPORT = columns(
+    alarm_id=BIGINT,
+    site_name=TEXT,
+    category=TEXT,
+    device=TEXT,
+    device_name=TEXT,
+    description=TEXT,
+    status=TEXT,
+    date_time=TIME,
+    last_updated=TIME,
+)
 
 
 def is_real_alarm() -> Column:
@@ -49,7 +50,7 @@ def tank_alarms(alarms: DataFrame, tables: Tables) -> DataFrame:
 
 
 def decoded(alarms: DataFrame, tables: Tables) -> DataFrame:
-    """Replace the codes of a table or stream of alarms by names.
+    """Replace the codes of alarms by names.
 
     An alarm is dropped if its site, its status, its code or that code's category or device is unknown.
     """
@@ -72,7 +73,7 @@ def decoded(alarms: DataFrame, tables: Tables) -> DataFrame:
     return (
         enrich(known, sites, ["site_id"])
         .withColumn("device", F.concat(or_empty("kind"), F.lit(" "), or_empty("device")))
-        .select(*REPORT_COLUMNS, "site_id", "category_code")
+        .select(*REPORT.names, "site_id", "category_code")
     )
 
 
@@ -82,14 +83,18 @@ def active_alarm_rows(tables: Tables, today: date) -> DataFrame:
     return decoded(seen_today.where(needs_attention()).distinct(), tables)
 
 
+def publish_alarm_page(alarms: DataFrame, page: Publication) -> DataFrame:
+    """Replace ``page`` with stored, decoded alarms in natural store order, and return it."""
+    ranks = with_natural_rank(alarms.select("site_name").distinct(), "site_name", "site_rank")
+    return page.replace(lookup_with_nulls(alarms, ranks, ["site_name"]).orderBy("site_rank", "alarm_id"))
+
+
 def active_alarms_report(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, today: date = DEFAULT_TODAY
 ) -> DataFrame:
     """Publish the alarm page as ``active_alarms``: today's active alarms in natural store order."""
-    alarms = checkpoint(active_alarm_rows(Tables(spark, data_dir), today).select(*REPORT_COLUMNS))
-    ranks = with_natural_rank(alarms.select("site_name").distinct(), "site_name", "site_rank")
-    report = lookup_with_nulls(alarms, ranks, ["site_name"]).orderBy("site_rank", "alarm_id")
-    return Outputs(spark, out_dir)["active_alarms"].replace(report)
+    alarms = checkpoint(active_alarm_rows(Tables(spark, data_dir), today).select(*REPORT.names))
+    return publish_alarm_page(alarms, Outputs(spark, out_dir)["active_alarms"])
 
 
 def site_alarm_summary(spark: SparkSession, data_dir: str, *, today: date = DEFAULT_TODAY) -> DataFrame:

@@ -11,7 +11,6 @@ from dipstick.functions.clock import DAY, HOUR, MICROSECOND
 from dipstick.functions.gauges import capacity, fill_ratio, filled, is_low, is_shown, whole_gallons
 from dipstick.operators.grid import carry_forward
 from dipstick.operators.joins import lookup
-from dipstick.operators.nesting import nest
 from dipstick.operators.newest import greatest_row
 from dipstick.operators.ranking import in_natural_order, with_natural_rank
 from dipstick.plans.alarms import active_alarm_rows
@@ -103,10 +102,11 @@ def capacity_dashboard(spark: SparkSession, data_dir: str, *, out_dir: str | Non
         "last_updated",
     )
     named = lookup(newest_readings(tables, *MEASURES), with_tidy_names(shown_storages(tables)), STORAGE_KEY)
-    tiles = nest(
-        named.select("store_name", tank.alias("tank")), ["store_name"], "tank", oldest_update=F.min("tank.last_updated")
-    ).withColumn("store_update_time", clock.time_text("oldest_update"))
-    page = Outputs(spark, out_dir)["capacity_dashboard"].replace(in_natural_order(tiles, "store_name", "part"))
+    tiles = named.groupBy("store_name").agg(
+        F.min("last_updated").alias("oldest_update"), F.sort_array(F.collect_list(tank)).alias("tank_list")
+    )
+    tiles = tiles.withColumn("store_update_time", clock.time_text("oldest_update"))
+    page = Outputs(spark, out_dir)["capacity_dashboard"].replace(in_natural_order(tiles, "store_name"))
     return page.select("store_name", F.inline("tank_list"), "store_update_time")
 
 

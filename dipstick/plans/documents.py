@@ -1,22 +1,23 @@
 """Jobs over the online folder in which snapshots are published as HTML documents."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dipstick.fleet import STORAGE_KEY
-from dipstick.functions.clock import staleness_flags
+from dipstick.fleet import DEFAULT_NOW, STORAGE_KEY
+from dipstick.functions.clock import moment, staleness_flags
 from dipstick.functions.gauges import filled
 from dipstick.operators.joins import lookup
-from dipstick.operators.nesting import nest
-from dipstick.operators.newest import greatest_row
-from dipstick.operators.ranking import in_natural_order
+from dipstick.operators.ranking import in_natural_order, with_place
 from dipstick.operators.timeline import Timeline
 from dipstick.plans.dashboard import tank_entry
 from dipstick.plans.inventory import MEASURES, newest_readings
-from dipstick.plans.masters import shown_storages, with_warning_level
+from dipstick.plans.masters import shown_storages, stores, with_warning_level
 from dipstick.session import checkpoint, side_by_side
 from dipstick.sinks.publication import Outputs
-from dipstick.sources.documents import as_span, is_snapshot_title, snapshot_rows, spans
+from dipstick.sources.delimited import changed_names
+from dipstick.sources.documents import as_span, is_snapshot_title, name_read_back, snapshot_rows, snapshot_title, spans
 from dipstick.sources.tables import Tables
 
 
@@ -25,61 +26,85 @@ def document_rows_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshot_rows(Tables(spark, data_dir)["published_docs"].select("doc_id", "html")).drop("span")
 
 
+def _last_of_each_title(documents: DataFrame) -> DataFrame:
+    """The last listed document of each title, with the number of ``documents``. No body is sorted to find it."""
+    last = documents.groupBy("title").agg(F.count("*").alias("documents"), F.max("doc_id").alias("doc_id"))
+    return documents.join(last.drop("title"), "doc_id")
+
+
 def document_pick_by_title(spark: SparkSession, data_dir: str, *, preview_rows: int = 5) -> DataFrame:
     """Find the document each title stands for, the last one listed, and preview its first rows."""
     return (
-        Tables(spark, data_dir)["published_docs"]
-        .where(filled("title"))
-        .groupBy("title")
-        .agg(F.count("*").alias("documents"), F.max(F.struct("doc_id", "published_at", "html")).alias("last"))
-        .withColumn("rows", spans(F.coalesce("last.html", F.lit(""))))
+        _last_of_each_title(Tables(spark, data_dir)["published_docs"].where(filled("title")))
+        .withColumn("rows", spans(F.coalesce("html", F.lit(""))))
         .select(
             "title",
             "documents",
-            "last.doc_id",
-            "last.published_at",
+            "doc_id",
+            "published_at",
             F.size("rows").cast("bigint").alias("row_count"),
             F.slice("rows", 1, preview_rows).alias("first_rows"),
         )
     )
 
 
-def document_dashboard(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+def document_dashboard(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, documents_dir: str | None = None
+) -> DataFrame:
     """Build the main page from each district's last snapshot document instead of the log.
 
-    Staleness is judged as of the document's publication. Publishes ``document_dashboard`` with the
-    tanks nested, quarantines invalid rows, and returns one summary per title and store.
+    ``documents_dir`` names another folder to take ``published_docs`` from, such as the output of
+    ``snapshot_documents_publish``. Staleness is judged as of the document's publication. Publishes
+    ``document_dashboard`` with the tanks nested, quarantines invalid rows, and returns one summary per
+    title and store.
     """
     tables, outputs = Tables(spark, data_dir), Outputs(spark, out_dir)
-    documents = greatest_row(tables["published_docs"].where(is_snapshot_title()), ["title"], ["doc_id"])
-    rows = checkpoint(snapshot_rows(documents))
+    listed = Tables(spark, documents_dir or data_dir)["published_docs"]
+    rows = checkpoint(snapshot_rows(_last_of_each_title(listed.where(is_snapshot_title()))))
     tile = ["title", "store_name", "doc_id", "published_at"]
     tanks = with_warning_level(rows.where("valid"), tables["product_levels"]).select(
         *tile, F.when(filled(*STORAGE_KEY), tank_entry()).alias("tank")
     )
 
     def publish_page() -> DataFrame:
-        totals = {"tanks": F.count("tank"), "low_tanks": F.count_if("tank.tank_low")}
-        tiles = nest(tanks, tile, "tank", **totals, oldest_update=F.min("tank.last_updated"))
+        tiles = tanks.groupBy(*tile).agg(
+            F.count("tank").alias("tanks"),
+            F.count_if("tank.tank_low").alias("low_tanks"),
+            F.min("tank.last_updated").alias("oldest_update"),
+            F.sort_array(F.collect_list("tank")).alias("tank_list"),
+        )
         flagged = tiles.select("*", *staleness_flags("oldest_update", F.col("published_at")))
-        return outputs["document_dashboard"].replace(in_natural_order(flagged, "store_name", "title", "part"))
+        return outputs["document_dashboard"].replace(in_natural_order(flagged, "store_name", "title"))
 
     invalid = rows.where("NOT valid").select("doc_id", "span_no", "span", F.lit("invalid_row").alias("reason"))
     page, _ = side_by_side(spark, publish_page, lambda: outputs.quarantine("document_rows", invalid))
-    return page.where(F.col("part") == 0).drop("published_at", "part", "tank_list")
+    return page.drop("published_at", "tank_list")
 
 
-def snapshot_documents_publish(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
-    """Publish the newest inventory as the bodies of the districts' snapshot documents.
+def snapshot_documents_publish(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, now: datetime = DEFAULT_NOW
+) -> DataFrame:
+    """Replace ``published_docs`` with one snapshot document per district, as the document jobs read it.
 
-    ``snapshot_documents`` gets a folder of text files per ``group_id``, so a large district is never
-    put together in one task. Sites outside any district are filed under null. Returns the lines.
+    A document has a line for each newest reading, and one with only the store's name for each site
+    without any. Names that the layout cannot hold are reported in the quarantine ``document_names``.
     """
-    tables = Tables(spark, data_dir)
+    tables, outputs = Tables(spark, data_dir), Outputs(spark, out_dir)
     tanks = checkpoint(lookup(newest_readings(tables, *MEASURES), shown_storages(tables, "group_id"), STORAGE_KEY))
-    lines = tanks.orderBy("group_id", *STORAGE_KEY).select("group_id", as_span().alias("line"))
-    Outputs(spark, out_dir)["snapshot_documents"].replace_with(lines.write.partitionBy("group_id").text)
-    return lines
+    unread = stores(tables, "group_id").join(tanks.select("site_id").distinct(), "site_id", "left_anti")
+    lines = F.sort_array(F.collect_list(F.struct(*STORAGE_KEY, as_span().alias("line"))))["line"]
+    bodies = (
+        tanks.unionByName(unread.drop("site_id"), allowMissingColumns=True)
+        .groupBy(snapshot_title("group_id").alias("title"))
+        .agg(F.array_join(lines, "\n").alias("html"))
+    )
+    changed = changed_names(tanks.unionByName(unread, allowMissingColumns=True), name_read_back)
+    listed, _ = side_by_side(
+        spark,
+        lambda: with_place(in_natural_order(bodies, "title"), "doc_id"),
+        lambda: outputs.quarantine("document_names", changed),
+    )
+    return outputs["published_docs"].replace(listed.select("doc_id", "title", moment(now).alias("published_at"), "html"))
 
 
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -106,7 +106,7 @@ def product_stock_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     order = ["last_updated", "gross_volume", "ullage"]
     readings = tables["log_inventory"].where(is_tank() & filled(*STORAGE_KEY, "last_updated"))
     current = greatest_row(readings.select(*STORAGE_KEY, *order), STORAGE_KEY, order)
-    tanks = lookup(current, with_tidy_names(shown_storages(tables, "group_id")), STORAGE_KEY)
+    tanks = current.join(with_tidy_names(shown_storages(tables, "group_id")), STORAGE_KEY)
     measured = (F.col("gross_volume") >= 0) & (F.col("gross_volume") < FAULT_VOLUME)
     totals = [F.zeroifnull(F.sum(F.when(measured, F.col(name)))).alias(name) for name in order[1:]]
     scope = F.get(F.lit(["group_product", "group", "product", "fleet"]), F.grouping_id().cast("int"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from dipstick.fleet import HIGH_WATER, LOW_FUEL, TANK_KEY
 from dipstick.functions.clock import date_of, moment
 from dipstick.functions.gauges import filled, is_tank
+from dipstick.operators.newest import newest_rows
 from dipstick.operators.timeline import Running, Timeline
 from dipstick.sinks.publication import Outputs
 from dipstick.sources.tables import Tables
@@ -42,7 +43,6 @@ def limit_status_export(spark: SparkSession, data_dir: str, *, out_dir: str | No
 def current_limit_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each tank's five limits and their states from its newest report, one limit per row."""
     columns = [*LIMITS.values(), *(f"{name}_status" for name in LIMITS)]
-    greatest_at_newest = [F.max(F.struct("last_updated", name))[name].alias(name) for name in columns]
     limits = [
         F.struct(
             F.lit(name).alias("limit_name"),
@@ -53,9 +53,9 @@ def current_limit_status(spark: SparkSession, data_dir: str) -> DataFrame:
         for name, value in LIMITS.items()
     ]
     return (
-        _reports(Tables(spark, data_dir))
-        .groupBy(*REPORT_KEY)
-        .agg(F.max("last_updated").alias("last_updated"), *greatest_at_newest)
+        newest_rows(_reports(Tables(spark, data_dir)), REPORT_KEY, "last_updated")
+        .groupBy(*REPORT_KEY, "last_updated")
+        .agg(*(F.max(name).alias(name) for name in columns))
         .select(*REPORT_KEY, F.inline(F.array(*limits)))
     )
 

@@ -11,15 +11,13 @@ from dipstick.functions.gauges import filled, is_shown
 from dipstick.operators.newest import greatest_row
 from dipstick.plans.inventory import MEASURES
 from dipstick.session import side_by_side
+from dipstick.sinks.files import Folder
 from dipstick.sinks.publication import Outputs, Publication
 from dipstick.sources.schemas import DOUBLE, LOG_DATE, STORAGE_IDS, TIME, columns
 from dipstick.sources.tables import Tables
 
 CURRENT_INVENTORY = columns(**STORAGE_IDS, last_updated=TIME, **dict.fromkeys(MEASURES, DOUBLE))
 
-# Merging a load again is harmless, so the record of applied loads need not grow for ever.
-LOADS_REMEMBERED = 1000
-
 
 def missing_part() -> Column:
     """Why a reading cannot be placed in the log, or null if it can."""
@@ -31,9 +29,9 @@ def inventory_log_ingest(
 ) -> DataFrame:
     """Load raw readings into the validated ``log_inventory`` and account for every row.
 
-    Copies are dropped; rows without ids or time, or from the future, are quarantined. The input is
-    taken as the whole raw log of the days it covers: those days are replaced together and others
-    stay, so a rerun neither loses nor doubles rows. Returns the row counts by date and outcome.
+    Copies are dropped; rows without ids or time, or from the future, are quarantined. A delivery is
+    merged into the days it touches, in the table and in the quarantine, so late rows join what is there
+    and a rerun changes nothing. Returns the delivery's row counts by date and outcome.
     """
     tables, outputs = Tables(spark, data_dir), Outputs(spark, out_dir)
     tables.check("log_inventory")
@@ -42,8 +40,8 @@ def inventory_log_ingest(
     sound = raw.where(F.col("outcome").isNull()).drop("outcome")
     loaded, _ = side_by_side(
         spark,
-        lambda: outputs["log_inventory"].replace_days(sound.distinct(), LOG_DATE),
-        lambda: outputs.quarantine("log_inventory", raw.where(filled("outcome")).drop(LOG_DATE)),
+        lambda: _add_distinct(outputs["log_inventory"], sound),
+        lambda: _add_with_repeats(outputs["quarantine/log_inventory"], raw.where(filled("outcome"))),
     )
     # Every sound row is booked as a repeat at first; each row found in the table is then moved over.
     received = raw.groupBy(LOG_DATE, F.coalesce("outcome", F.lit("repeat")).alias("outcome")).count()
@@ -60,6 +58,25 @@ def inventory_log_ingest(
     )
 
 
+def _same_days(table: Publication, rows: DataFrame) -> DataFrame:
+    return table.read_days(rows.schema, LOG_DATE, [day for (day,) in rows.select(LOG_DATE).distinct().collect()])
+
+
+def _add_distinct(table: Publication, rows: DataFrame) -> DataFrame:
+    """Make the table hold each of the rows once, and return them as it holds them."""
+    if not table.version:
+        return table.replace_days(rows.distinct(), LOG_DATE, order="last_updated")
+    merged = rows.unionByName(_same_days(table, rows)).distinct()
+    return table.replace_days(merged, LOG_DATE, order="last_updated").intersect(rows)
+
+
+def _add_with_repeats(table: Publication, rows: DataFrame) -> None:
+    """Make the table hold each of the rows at least as often as it is given."""
+    if table.version:
+        rows = rows.unionByName(_same_days(table, rows).exceptAll(rows))
+    table.replace_days(rows, LOG_DATE)
+
+
 def current_candidates(readings: DataFrame) -> DataFrame:
     """The rows and columns of a table or stream of readings that the current inventory can hold."""
     return readings.where(is_shown() & filled(*STORAGE_KEY, "last_updated")).select(*CURRENT_INVENTORY.names)
@@ -77,12 +94,14 @@ def merge_readings(table: Publication, readings: DataFrame, **notes) -> DataFram
 def merge_loads(table: Publication, loads: dict[str, DataFrame]) -> DataFrame:
     """Merge the named loads that the table has not had yet, one by one, and return the table.
 
-    A load's name is recorded in the same step as its rows, so a stopped run goes on where it was.
+    Each applied load gets a file under ``_loads`` with the version that it made, so a stopped run goes
+    on where it was and the record is never rewritten.
     """
+    applied = Folder(table.spark, f"{table.root}/_loads")
     for name, readings in loads.items():
-        applied = table.notes.get("applied_loads", [])
-        if name not in applied:
-            merge_readings(table, readings, applied_loads=[*applied, name][-LOADS_REMEMBERED:])
+        if not applied.has(name):
+            merge_readings(table, readings)
+            applied.create_text(name, str(table.version))
     return table.read(CURRENT_INVENTORY)
 
 
@@ -98,7 +117,7 @@ def current_inventory_upsert(
     tables, today = Tables(spark, data_dir), midnight(now.date())
     delivery = tables.fingerprint("log_inventory")
     loads = {
-        f"{delivery} from {now.date()}": tables.between("log_inventory", today, None),
-        f"{delivery} before {now.date()}": tables.between("log_inventory", None, today),
+        f"{delivery}-from-{now.date()}": tables.between("log_inventory", today, None),
+        f"{delivery}-before-{now.date()}": tables.between("log_inventory", None, today),
     }
     return merge_loads(Outputs(spark, out_dir)["current_inventory"], loads)

@@ -9,12 +9,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dipstick.fleet import STORAGE_KEY, TANK_KEY
-from dipstick.functions.clock import duration, slot_of
+from dipstick.functions.clock import MINUTE, duration, slot_of
 from dipstick.functions.gauges import filled, has_sound_volume, is_shown, is_tank
 from dipstick.operators.newest import greatest_row
 from dipstick.operators.slicing import SLICE
 from dipstick.operators.timeline import Timeline
 
+# Hourly sites poll every 60 minutes plus grace. Use over a longer step cannot be given to an hour.
+LONGEST_STEP = 62 * MINUTE
+
 
 def storage_volumes(readings: DataFrame) -> DataFrame:
     """The sound volumes of tanks and manifolds, by ``STORAGE_KEY``; times may still repeat."""

@@ -94,7 +94,7 @@ TANK_ALARMS = """tank_alarms AS (
     SELECT DISTINCT * FROM log_alarms
     WHERE code IN (SELECT code FROM const_alarm WHERE list_name = 'codes' AND device = 1))"""
 
-ACTIVE_ALARMS = f"""active AS (
+ACTIVE_ALARMS = f"""ever_active AS (
     SELECT DISTINCT a.alarm_id, s.name AS site_name, category.name AS category,
            concat(kind.name, ' ', a.device) AS device, a.device_name, code.name AS description,
            status.name AS status, a.date_time, a.last_updated, a.site_id, code.category AS category_code
@@ -104,4 +104,5 @@ ACTIVE_ALARMS = f"""active AS (
     JOIN const_alarm kind ON kind.list_name = 'devices' AND kind.code = code.device
     JOIN const_alarm status ON status.list_name = 'statuses' AND status.code = a.status
     JOIN site_master s ON s.site_id = a.site_id
-    WHERE a.is_active = 1 AND a.code <> 7112 AND CAST(a.last_updated AS DATE) = CAST({NOW} AS DATE))"""
+    WHERE a.is_active = 1 AND a.code <> 7112),
+active AS (FROM ever_active WHERE CAST(last_updated AS DATE) = CAST({NOW} AS DATE))"""

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dipstick.fleet import DEFAULT_NOW, STORAGE_KEY, TANK_KEY
-from dipstick.functions.clock import DAY, date_of, in_hours, slot_number, slot_start
+from dipstick.functions.clock import DAY, date_of, duration, in_hours, slot_number, slot_start
 from dipstick.functions.gauges import filled, is_low, is_shown
 from dipstick.operators.grid import carry_forward
-from dipstick.operators.joins import enrich
-from dipstick.operators.timeline import Timeline
+from dipstick.operators.joins import enrich, lookup
+from dipstick.operators.timeline import Running, Timeline
 from dipstick.plans.masters import storage_levels
-from dipstick.plans.series import closing_volumes, series, storage_volumes, tank_volumes, volume_balance
+from dipstick.plans.series import LONGEST_STEP, closing_volumes, series, storage_volumes, tank_volumes, volume_balance
 from dipstick.session import stash
 from dipstick.sources.tables import Tables
 
@@ -108,3 +108,38 @@ def low_level_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
         "run_rows AS polls",
         "gross_volume AS min_volume",
     )
+
+
+def runout_lost_sales(spark: SparkSession, data_dir: str, *, dry_gallons: float = 250) -> DataFrame:
+    """Estimate the sales lost each time a tank stood at or under ``dry_gallons``.
+
+    A tank's usual rate for an hour of the day is learned from its steps without a dry reading. What
+    that rate would have sold over the steps of a dry run, less what was still sold, is lost.
+    """
+    time, volume, zero = F.col("last_updated"), F.col("gross_volume"), F.lit(0.0)
+    is_dry, was_dry = volume <= dry_gallons, F.coalesce(F.col("volume_before") <= dry_gallons, F.lit(False))
+    elapsed = time - F.col("time_before")
+    is_step = (elapsed <= duration(LONGEST_STEP)) & (is_dry == was_dry)
+    # One pass sums the steps of every dry run and, under a null start, those that teach the rates.
+    sums = stash(
+        series(tank_volumes(Tables(spark, data_dir)["log_inventory"]), TANK_KEY)
+        .with_previous(time_before="last_updated", volume_before="gross_volume")
+        .with_running(dry_since=Running(F.max, F.when(is_dry & ~was_dry, time)))
+        .rows.groupBy(*TANK_KEY, F.when(is_dry, F.col("dry_since")).alias("start_time"), F.hour(time).alias("hour"))
+        .agg(
+            F.max(time).alias("end_time"),
+            F.sum(F.when(is_step, in_hours(elapsed))).alias("hours"),
+            F.sum(F.when(is_step, F.greatest(F.col("volume_before") - volume, zero))).alias("sold"),
+        )
+    )
+    rates = sums.where(~filled("start_time")).select(*TANK_KEY, "hour", F.try_divide("sold", "hours").alias("rate"))
+    return (
+        lookup(sums.where(filled("start_time")), rates, [*TANK_KEY, "hour"], "left")
+        .groupBy(*TANK_KEY, "start_time")
+        .agg(
+            F.max("end_time").alias("end_time"),
+            F.zeroifnull(F.sum(F.col("hours") * F.col("rate"))).alias("expected_volume"),
+            F.zeroifnull(F.sum("sold")).alias("sold_volume"),
+        )
+        .withColumn("lost_volume", F.greatest(F.col("expected_volume") - F.col("sold_volume"), zero))
+    )

@@ -48,3 +48,19 @@ FROM (SELECT *, lead(t) OVER w AS t_after, count(if(NOT low, 1, NULL)) OVER w AS
       FROM low_times WINDOW w AS (PARTITION BY {IDS} ORDER BY t))
 WHERE low GROUP BY {IDS}, good_times
 """
+
+RUNOUT_LOST_SALES = f"""
+WITH {SERIES}, steps AS (
+    SELECT *, hour(t) AS hour, t <= t_before + INTERVAL 62 MINUTE AS near, greatest(v_before - v, 0) AS fall,
+           (epoch_us(t) - epoch_us(t_before)) / 3.6e9 AS hours,
+           count(if(v > 250, 1, NULL)) OVER (PARTITION BY site_id, storage_id ORDER BY t) AS wet_so_far
+    FROM series),
+rates AS (
+    SELECT site_id, storage_id, hour, sum(fall) / sum(hours) AS rate
+    FROM steps WHERE near AND v > 250 AND v_before > 250 GROUP BY ALL)
+SELECT site_id, storage_id, min(t) AS start_time, max(t) AS end_time,
+       coalesce(sum(hours * rate) FILTER (near AND v_before <= 250), 0) AS expected_volume,
+       coalesce(sum(fall) FILTER (near AND v_before <= 250), 0) AS sold_volume,
+       greatest(expected_volume - sold_volume, 0) AS lost_volume
+FROM steps LEFT JOIN rates USING (site_id, storage_id, hour) WHERE v <= 250 GROUP BY site_id, storage_id, wet_so_far
+"""

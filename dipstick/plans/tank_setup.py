@@ -14,11 +14,13 @@ from dipstick.plans.masters import shown_storages, stores_without
 from dipstick.session import checkpoint, side_by_side, stash
 from dipstick.sinks.publication import Outputs, current_files
 from dipstick.sources.delimited import SETUP_FILE
+from dipstick.sources.schemas import TABLES
 from dipstick.sources.setup_reports import (
     EXPORT_VALUES,
     VENDOR_KEY,
     parse_export,
     parse_sheet,
+    read_export_delivery,
     skipped_sheet_lines,
     tank_setups,
 )
@@ -34,6 +36,9 @@ WATER_LOW_MARK, WATER_HIGH_MARK = 0.8, 0.9
 # Net volume is the volume at this temperature, in °F.
 STANDARD_TEMPERATURE = 60
 
+# Up to this many sites with one store number, each of them is simply given all that store's tanks.
+SITES_PER_STORE_NUMBER = 16
+
 
 def _vendor_tanks(tables: Tables) -> DataFrame:
     """The tanks of known sites, with the numbers under which the vendor lists them."""
@@ -49,8 +54,16 @@ def _with_vendor_values(rows: DataFrame, vendor_rows: DataFrame, tables: Tables,
 
 
 def readings_with_vendor_values(readings: DataFrame, vendor_rows: DataFrame, tables: Tables) -> DataFrame:
-    """The readings of the tanks that ``vendor_rows`` name, with their values, in one join of the log."""
-    tanks = _with_vendor_values(readings.select(*TANK_KEY).distinct(), vendor_rows, tables, "inner")
+    """The readings of the tanks that ``vendor_rows`` name, with their values, in one join of the log.
+
+    Only if many sites share a store number is the log first asked which tanks there are, since pairing
+    those sites with all the store's tanks could outgrow it.
+    """
+    sites = tables["site_master"].select("site_id", F.col("export_site_id").alias("store_no")).dropna()
+    if sites.groupBy("store_no").count().where(F.col("count") > SITES_PER_STORE_NUMBER).isEmpty():
+        tanks = lookup(vendor_rows, sites, ["store_no"]).withColumn("storage_id", F.col("tank_no"))
+    else:
+        tanks = _with_vendor_values(readings.select(*TANK_KEY).distinct(), vendor_rows, tables, "inner")
     return enrich(readings, stash(tanks), TANK_KEY)
 
 
@@ -65,6 +78,30 @@ def setup_export_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed.withColumn("partner_tank", partner_tank).drop("line", "partner")
 
 
+def setup_file_load(spark: SparkSession, tab_file: str, *, key_file: str, out_dir: str | None = None) -> DataFrame:
+    """Load the vendor's keyless tab file with its key file into ``setup_export``, which the setup jobs read.
+
+    The key file is CSV with the header ``position,store_no,tank_no``; unless it names every line once,
+    nothing is written. Each tank's last well-formed line is loaded, and lines that are malformed or lack
+    a key are quarantined. Returns every line's outcome and numbers.
+    """
+    outputs = Outputs(spark, out_dir)
+    parsed = parse_export(read_export_delivery(spark, tab_file, key_file))
+    last_lines = parsed.where("valid").groupBy(*VENDOR_KEY).agg(F.max("line_no").alias("last_line"))
+    outcome = (
+        F.when(~F.col("valid"), "malformed")
+        .when(~filled(*VENDOR_KEY), "missing_key")
+        .when(F.col("line_no") < F.col("last_line"), "superseded")
+        .otherwise("loaded")
+    )
+    judged = lookup(parsed, last_lines, VENDOR_KEY, "left")
+    lines = stash(judged.withColumns({"position": F.col("line_no"), "outcome": outcome}))
+    rejected = lines.where(F.col("outcome").isin("malformed", "missing_key"))
+    outputs.quarantine("setup_export", rejected.select("position", *VENDOR_KEY, "line", "outcome"))
+    outputs["setup_export"].replace(lines.where(F.col("outcome") == "loaded").select(*TABLES["setup_export"].names))
+    return lines.select("position", *VENDOR_KEY, "outcome", *EXPORT_VALUES).drop("thermal_coefficient")
+
+
 def limit_sheet_parse(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Turn the hand-typed sheet into rows keyed by store and tank, quarantining the other lines."""
     sheet = Tables(spark, data_dir)["limit_sheet"]

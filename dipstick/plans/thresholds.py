@@ -1,7 +1,9 @@
 """The per-storage threshold file: building it, editing it and keeping it in step with the fleet.
 
-Jobs that read the file take it from the ``level_file`` table, or from ``threshold_file``: a text
-file, or the ``thresholds`` output of an earlier job.
+The file that is built from the agreed levels is the output ``thresholds``. The one that holds levels
+set by hand is ``saved_thresholds``, so that a refresh never undoes an edit. Jobs read the text file or
+output that ``threshold_file`` names, else the ``saved_thresholds`` of their output folder, else the
+``level_file`` table.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,6 +34,8 @@ from dipstick.sources.thresholds import (
     publish_threshold_file,
 )
 
+SAVED_FILE = "saved_thresholds"
+
 _EDIT_ORDER = ["posted_at", "edit_id"]
 
 
@@ -43,6 +47,10 @@ def threshold_lines(tables: Tables, threshold_file: str | None) -> DataFrame:
     return parse_threshold_lines(read_numbered_lines(tables.spark, path))
 
 
+def _saved_file(outputs: Outputs) -> str | None:
+    return outputs.path(SAVED_FILE) if outputs[SAVED_FILE].version else None
+
+
 def _file_levels(lines: DataFrame) -> DataFrame:
     return counted_lines(lines).select(*STORAGE_KEY, F.col("warning_level").alias("file_level"))
 
@@ -81,6 +89,7 @@ def warning_level_file_build(
 ) -> DataFrame:
     """Publish ``thresholds``: a line with the agreed level for every storage in the snapshot.
 
+    The file has no quoting, so the exact rows go to ``thresholds_rows`` and changed names are reported.
     Without ``snapshot_file`` a fresh ``snapshot`` is published first.
     """
     outputs = Outputs(spark, out_dir)
@@ -91,7 +100,7 @@ def warning_level_file_build(
     storages = snapshot.where(filled(*STORAGE_KEY)).select(*STORAGE_KEY, *NAMES).distinct()
     leveled = with_warning_level(storages, Tables(spark, data_dir)["product_levels"])
     thresholds = checkpoint(leveled.select(*THRESHOLDS.names).orderBy(*STORAGE_KEY))
-    publish_threshold_file(thresholds, outputs["thresholds"])
+    publish_threshold_file(thresholds, outputs, "thresholds")
     return thresholds
 
 
@@ -99,14 +108,15 @@ def warning_level_editor(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, threshold_file: str | None = None
 ) -> DataFrame:
     """The edit page: each store of the threshold file with its tanks' labels and levels."""
-    lines = threshold_lines(Tables(spark, data_dir), threshold_file)
+    outputs = Outputs(spark, out_dir)
+    lines = threshold_lines(Tables(spark, data_dir), threshold_file or _saved_file(outputs))
     tank = F.struct(*STORAGE_KEY, tank_label().alias("label"), "warning_level")
     in_file_order = F.sort_array(F.collect_list(F.struct("line_no", tank.alias("tank"))))
     tiles = counted_lines(lines).groupBy("store_name").agg(in_file_order["tank"].alias("tanks"))
     ranked, _ = side_by_side(
         spark,
         lambda: with_natural_rank(tiles, "store_name", "store_rank"),
-        lambda: Outputs(spark, out_dir).quarantine("threshold_lines", rejected_lines(lines)),
+        lambda: outputs.quarantine("threshold_lines", rejected_lines(lines)),
     )
     return ranked.select("store_name", "store_rank", "tanks")
 
@@ -114,12 +124,13 @@ def warning_level_editor(
 def warning_level_edit_merge(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, threshold_file: str | None = None
 ) -> DataFrame:
-    """Apply the posted edits to the threshold file and publish the result as ``thresholds``.
+    """Apply the posted edits to the threshold file and publish the result as ``saved_thresholds``.
 
     Edits never add or remove a storage, and a storage without a valid edit keeps its level.
     """
     tables, outputs = Tables(spark, data_dir), Outputs(spark, out_dir)
-    lines, edits = threshold_lines(tables, threshold_file), parse_edits(tables["level_edits"].distinct())
+    lines = threshold_lines(tables, threshold_file or _saved_file(outputs))
+    edits = parse_edits(tables["level_edits"].distinct())
     levels = counted_lines(lines).withColumn("old_level", F.col("warning_level"))
     merged, _, _ = side_by_side(
         spark,
@@ -127,20 +138,20 @@ def warning_level_edit_merge(
         lambda: outputs.quarantine("threshold_lines", rejected_lines(lines)),
         lambda: outputs.quarantine("level_edits", rejected_edits(edits, accepted(lines))),
     )
-    publish_threshold_file(merged, outputs["thresholds"])
+    publish_threshold_file(merged, outputs, SAVED_FILE)
     return merged.select(*THRESHOLDS.names[:-1], "old_level", "warning_level", "edit_id")
 
 
 def warning_level_sync(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, threshold_file: str | None = None
 ) -> DataFrame:
-    """Bring the threshold file in line with the masters and publish it as ``thresholds``.
+    """Bring the threshold file in line with the masters and publish it as ``saved_thresholds``.
 
     New storages get their agreed level, retired ones are removed, and levels set by hand are kept.
     Returns what was done to each storage.
     """
     tables, outputs = Tables(spark, data_dir), Outputs(spark, out_dir)
-    lines = threshold_lines(tables, threshold_file)
+    lines = threshold_lines(tables, threshold_file or _saved_file(outputs))
     on_file = _file_levels(lines)
     wanted = with_warning_level(shown_storages(tables), tables["product_levels"]).select(*THRESHOLDS.names)
     is_wanted = filled("warning_level")
@@ -152,7 +163,7 @@ def warning_level_sync(
         lambda: checkpoint(compared.orderBy(*STORAGE_KEY)),
         lambda: outputs.quarantine("threshold_lines", rejected_lines(lines)),
     )
-    publish_threshold_file(synced.where(is_wanted), outputs["thresholds"])
+    publish_threshold_file(synced.where(is_wanted), outputs, SAVED_FILE)
     return synced.select(*STORAGE_KEY, "action", "warning_level")
 
 

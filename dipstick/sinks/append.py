@@ -1,50 +1,75 @@
 """Appends that can be repeated."""
 
 import secrets
+from collections.abc import Iterable
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dipstick.functions.clock import date_of
 from dipstick.session import stash
 from dipstick.sinks.files import Folder
-from dipstick.sources.schemas import LOG_DATE
+from dipstick.sources.schemas import LOG_DATE, LOG_HOUR
 
 
 class DailyLog:
-    """An append-only Parquet table, split by the date of one time column."""
+    """An append-only Parquet table, split by the date of one time column and, if ``by_hour``, by its hour."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, time: str):
-        self.spark, self.path, self.schema, self.time = spark, path, schema, time
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, time: str, by_hour: bool = False):
+        self.spark, self.path, self.schema, self.time, self.by_hour = spark, path, schema, time, by_hour
 
     def is_empty(self) -> bool:
         """Whether no row has been stored yet."""
         return not Folder(self.spark, self.path).names()
 
-    def read(self, days: DataFrame | None = None) -> DataFrame:
-        """All stored rows, or only those on the dates in the single column of ``days``."""
-        stored = set(Folder(self.spark, self.path).names())
-        if stored and days is not None:
-            stored &= {f"{LOG_DATE}={day}" for (day,) in days.distinct().collect()}
-        return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{day}" for day in sorted(stored)))
+    def read(self) -> DataFrame:
+        """All stored rows."""
+        return self._read(Folder(self.spark, self.path).names())
+
+    def read_days(self, days: Iterable[date]) -> DataFrame:
+        """The rows of the given dates."""
+        return self._read(f"{LOG_DATE}={day}" for day in days)
+
+    def read_around(self, times: DataFrame) -> DataFrame:
+        """The rows of the days, or hours, that hold the instants in the single column of ``times``."""
+        if self.is_empty():
+            return self._read([])
+        parts = [F.concat(F.lit(f"{name}="), value) for name, value in self._split(times.columns[0]).items()]
+        return self._read(folder for (folder,) in times.select(F.concat_ws("/", *parts)).distinct().collect())
 
     def append(self, rows: DataFrame) -> None:
-        """Store the rows as they are."""
-        by_day = rows.select(*self.schema.names, date_of(self.time).alias(LOG_DATE))
+        """Store the rows as they are, in few files per folder and in time order."""
+        split = self._split(self.time)
+        gathered = rows.select(*self.schema.names).withColumns(split).hint("rebalance", *split)
         # Hadoop commits all files staged under an attempt's number, also those that a killed run left.
         own_attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
-        by_day.write.options(**own_attempt).mode("append").partitionBy(LOG_DATE).parquet(self.path)
+        writer = gathered.sortWithinPartitions(*split, self.time).write.options(**own_attempt)
+        writer.mode("append").partitionBy(*split).parquet(self.path)
 
-    def append_missing(self, rows: DataFrame) -> None:
-        """Store once each row that is not there yet, reading only the days the rows fall on.
+    def append_missing(self, rows: DataFrame, identity: list[str] | None = None) -> None:
+        """Store once each row that is not there yet, reading only the folders the rows fall in.
 
-        The table itself is the memory of what was stored. A copy is therefore recognised however
-        late it comes, and an append that stopped half way is completed by running it again.
+        Rows are the same if they agree in the ``identity`` columns, by default in all. The table itself
+        is the memory of what was stored. A copy is therefore recognised however late it comes, and an
+        append that stopped half way is completed by running it again.
         """
-        missing = rows.select(*self.schema.names).distinct()
+        missing = rows.select(*self.schema.names).dropDuplicates(identity)
         if not self.is_empty():
             missing = stash(missing)
-            same_days = self.read(missing.select(date_of(self.time)))
-            # Narrowing the stored days to the new rows first lets Spark broadcast a small load.
-            missing = missing.subtract(same_days.intersect(missing))
+            nearby = self.read_around(missing.select(self.time))
+            if identity:
+                missing = missing.join(nearby, identity, "left_anti")
+            else:
+                # Narrowing the stored rows to the new ones first lets Spark broadcast a small load.
+                missing = missing.subtract(nearby.intersect(missing))
         self.append(missing)
+
+    def _split(self, time: str) -> dict[str, Column]:
+        return {LOG_DATE: date_of(time)} | ({LOG_HOUR: F.hour(time)} if self.by_hour else {})
+
+    def _read(self, folders: Iterable[str]) -> DataFrame:
+        stored = filter(Folder(self.spark, self.path).has, sorted(folders))
+        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in stored))

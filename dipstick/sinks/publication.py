@@ -50,10 +50,12 @@ class Publication:
 
     def read(self, schema: StructType | None = None) -> DataFrame:
         """The rows of a Parquet output. With a schema, an output never published reads as empty."""
-        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        if self._parts:
-            reader = reader.option("basePath", self.root)
-        return reader.parquet(*self.folders).drop("edition")
+        return self._read(schema, self.folders)
+
+    def read_days(self, schema: StructType, day: str, days: Iterable[object]) -> DataFrame:
+        """The rows of the given days of an output that is split by the column ``day``."""
+        names = {_day_folder(day, value) for value in days} & self._parts.keys()
+        return self._read(schema, [f"{self.root}/{self._parts[name]}" for name in sorted(names)])
 
     def replace_with(self, write: Callable[[str], object], **notes) -> str:
         """Publish whatever ``write`` puts into the new folder it is given, and return that folder."""
@@ -67,20 +69,41 @@ class Publication:
         self.replace_with(rows.write.parquet, **notes)
         return self.read(rows.schema)
 
-    def replace_days(self, rows: DataFrame, day: str, also: Iterable[object] = (), **notes) -> DataFrame:
-        """Replace only the days that ``rows`` hold or ``also`` names, and return the new rows."""
+    def replace_days(
+        self,
+        rows: DataFrame,
+        day: str,
+        also: Iterable[object] = (),
+        order: str | None = None,
+        check: Callable[[DataFrame], object] = lambda written: None,
+        **notes,
+    ) -> DataFrame:
+        """Replace only the days that ``rows`` hold or ``also`` names, and return the new rows.
+
+        A day gets as many files as its size calls for, each sorted by ``order``. If ``check`` raises
+        on the rows as written, nothing is published.
+        """
         edition = self._new_edition()
-        rows.write.partitionBy(day).parquet(f"{self.root}/{edition}")
-        emptied = {f"{day}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}" for value in also}
+        gathered = rows.hint("rebalance", day).sortWithinPartitions(day, order or day)
+        gathered.write.partitionBy(day).parquet(f"{self.root}/{edition}")
+        stored = self.spark.read.schema(rows.schema).parquet(f"{self.root}/{edition}")
+        check(stored)
+        emptied = {_day_folder(day, value) for value in also}
         kept = {name: folder for name, folder in self._parts.items() if name not in emptied}
         written = {name: f"{edition}/{name}" for name in Folder(self.spark, f"{self.root}/{edition}").names()}
         self._commit(kept | written, notes)
-        return self.spark.read.schema(rows.schema).parquet(f"{self.root}/{edition}")
+        return stored
 
     def note(self, **notes) -> None:
         """Change notes and leave the rows as they are."""
         self._commit(self._parts, notes)
 
+    def _read(self, schema: StructType | None, folders: list[str]) -> DataFrame:
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        if folders:
+            reader = reader.option("basePath", self.root)
+        return reader.parquet(*folders).drop("edition")
+
     def _new_edition(self) -> str:
         return f"edition=v{self.version + 1}-{uuid.uuid4().hex[:12]}"
 
@@ -104,6 +127,10 @@ def _file_name(version: int) -> str:
     return f"{version:010d}.json"
 
 
+def _day_folder(day: str, value: object) -> str:
+    return f"{day}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
+
+
 class Outputs:
     """A job's output folder. Without a path it is a new folder in the shared scratch space."""
 

@@ -1,11 +1,13 @@
 """The delimited files that jobs hand to each other and to people."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from dipstick.fleet import STORAGE_KEY
 from dipstick.sinks.publication import Publication
 from dipstick.sources.schemas import SETUP_TABLE, SNAPSHOT
 
@@ -17,14 +19,20 @@ NULL_WORD = "None"
 _NEVER_IN_TEXT = "\uffff\ufffe"
 
 
-def unquoted_line(*fields: Column) -> Column:
-    """The fields joined by pipes, for layouts that know no quoting.
+def unquoted(field: Column) -> Column:
+    """A field as text for the pipe-separated layouts that know no quoting.
 
     A line with one field too many would be rejected by its reader, so a pipe inside a name is written
     as a broken bar, and a line break as a space.
     """
-    texts = (F.coalesce(F.translate(field.cast("string"), "|\n\r", "¦  "), F.lit(NULL_WORD)) for field in fields)
-    return F.concat_ws("|", *texts)
+    return F.coalesce(F.translate(field.cast("string"), "|\n\r", "¦  "), F.lit(NULL_WORD))
+
+
+def changed_names(rows: DataFrame, read_back: Callable[[Column], Column]) -> DataFrame:
+    """Each store, tank or product ``name`` that a layout cannot hold, with what readers get ``instead``."""
+    names = rows.unpivot(STORAGE_KEY, ["store_name", "tank_name", "product_name"], "field", "name")
+    compared = names.withColumn("instead", read_back(F.col("name")))
+    return compared.where(F.col("name").isNotNull() & ~F.col("name").eqNullSafe(F.col("instead"))).distinct()
 
 
 @dataclass(frozen=True)

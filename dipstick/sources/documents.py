@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from dipstick.functions.text import matches, plain_decimal, whole_number
-from dipstick.sources.delimited import NULL_WORD, unquoted_line
+from dipstick.sources.delimited import NULL_WORD, unquoted
 from dipstick.sources.lines import parsed_once
 from dipstick.sources.schemas import DOUBLE, SNAPSHOT, TEXT, TIME
 
@@ -22,6 +22,12 @@ def is_snapshot_title() -> Column:
     return matches(F.col("title"), rf"{SNAPSHOT_TITLE} \d+")
 
 
+def snapshot_title(district: str) -> Column:
+    """The title of a district's snapshot. Sites outside any district share ``00``, which is no district's number."""
+    number = F.when(F.col(district) >= 0, F.col(district).cast("string")).otherwise("00")
+    return F.concat(F.lit(f"{SNAPSHOT_TITLE} "), number)
+
+
 def spans(html: Column | str) -> Column:
     """The texts between plain ``<span>`` tags that open and close on one line, in order."""
     return F.regexp_extract_all(html, F.lit(r"<span>([^\n]*?)</span>"), 1)
@@ -48,17 +54,26 @@ def snapshot_rows(documents: DataFrame) -> DataFrame:
 
 
 def as_span() -> Column:
-    """The snapshot fields of a row as a span that ``snapshot_rows`` finds valid.
+    """The snapshot fields of a row as a span from which ``snapshot_rows`` reads all numbers and times exactly."""
+    fields = [_all_digits(field.name) if field.dataType == DOUBLE else F.col(field.name) for field in SNAPSHOT]
+    return F.concat(F.lit("<span>"), F.concat_ws("|", *map(_escaped, fields)), F.lit("</span>"))
 
-    Volumes are written with three decimals. Readers match store names without decoding entities, so
-    only the character that could open a tag is escaped.
-    """
-    fields = [
-        F.col(field.name).try_cast("decimal(38,3)") if field.dataType == DOUBLE else F.col(field.name)
-        for field in SNAPSHOT
-    ]
-    text = F.replace(unquoted_line(*fields), F.lit("<"), F.lit("&lt;"))
-    return F.concat(F.lit("<span>"), text, F.lit("</span>"))
+
+def name_read_back(name: Column) -> Column:
+    """What a reader of the document gets for a name."""
+    return _typed(_escaped(name), TEXT)
+
+
+def _escaped(field: Column) -> Column:
+    """Readers match store names without decoding entities, so only what could open a tag is escaped."""
+    return F.replace(unquoted(field), F.lit("<"), F.lit("&lt;"))
+
+
+def _all_digits(number: str) -> Column:
+    """A double without an exponent, which the layout does not allow."""
+    short = F.col(number).cast("string")
+    spelt_out = F.regexp_replace(F.format_string("%.345f", number), r"\.?0*$", "")
+    return F.when(short.contains("E"), spelt_out).otherwise(short)
 
 
 def _typed(text: Column, data_type: DataType) -> Column:

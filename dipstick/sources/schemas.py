@@ -3,6 +3,7 @@
 from pyspark.sql.types import (
     BooleanType,
     DataType,
+    DateType,
     DoubleType,
     IntegerType,
     LongType,
@@ -15,8 +16,9 @@ from pyspark.sql.types import (
 BIGINT, INT, DOUBLE = LongType(), IntegerType(), DoubleType()
 TEXT, FLAG, TIME = StringType(), BooleanType(), TimestampNTZType()
 
-# The partition column of stored logs: the date of ``last_updated``.
+# The partition columns of stored logs: the date of a row's time and, in some, its hour.
 LOG_DATE = "log_date"
+LOG_HOUR = "log_hour"
 
 
 def columns(**types: DataType) -> StructType:
@@ -85,6 +87,8 @@ TABLES = {
     "published_docs": columns(doc_id=BIGINT, title=TEXT, published_at=TIME, html=TEXT),
 }
 
+DATED_READINGS = StructType([*TABLES["log_inventory"], StructField(LOG_DATE, DateType())])
+
 # One layout serves the snapshot file and the rows of published snapshot documents.
 SNAPSHOT = columns(
     **STORAGE_IDS,

@@ -1,12 +1,15 @@
 """The gauge vendor's tank setup report and the hand-typed sheet of limits."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dipstick.functions.gauges import filled
 from dipstick.functions.text import plain_decimal, whole_number, words
 from dipstick.operators.newest import greatest_row
 from dipstick.operators.timeline import Timeline
+from dipstick.session import stash
+from dipstick.sources.lines import read_numbered_lines
+from dipstick.sources.schemas import BIGINT, TABLES, columns
 
 # Both sources name a tank by the store's number in the vendor's system and the tank's number.
 VENDOR_KEY = ["store_no", "tank_no"]
@@ -29,6 +32,26 @@ EXPORT_PARTNER = 33
 SHEET_TOKENS = 5
 
 
+class KeyFileError(ValueError):
+    """A key file does not name each line of its tab file exactly once."""
+
+
+def read_export_delivery(spark: SparkSession, tab_file: str, key_file: str) -> DataFrame:
+    """The report's lines with their keys, in the columns of ``setup_export``.
+
+    The tab file may be a folder of parts, which count in the order of their names. The key file is CSV
+    with the header ``position,store_no,tank_no``, where ``position`` counts the lines from 1.
+    """
+    lines = read_numbered_lines(spark, tab_file).withColumn("line", F.regexp_replace("line", r"\r\z", ""))
+    layout = columns(position=BIGINT, store_no=BIGINT, tank_no=BIGINT)
+    keys = stash(spark.read.csv(key_file, layout, header=True, enforceSchema=False, mode="FAILFAST"))
+    count, position = lines.count(), F.col("position")
+    rows, named = keys.agg(F.count("*"), F.count_distinct(F.when(position.between(1, count), position))).first()
+    if not rows == named == count:
+        raise KeyFileError(f"{key_file} has {rows} rows, which name {named} of the {count} lines of {tab_file}.")
+    return lines.join(keys.withColumnRenamed("position", "line_no"), "line_no").select(*TABLES["setup_export"].names)
+
+
 def parse_export(export: DataFrame) -> DataFrame:
     """Each report line with ``valid``, its numbers and ``partner``, the text that names a joined tank."""
 

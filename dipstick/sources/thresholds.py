@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from dipstick.fleet import STORAGE_KEY
 from dipstick.functions.text import matches, strip, whole_number
 from dipstick.operators.newest import greatest_row
-from dipstick.sinks.publication import Publication
-from dipstick.sources.delimited import unquoted_line
+from dipstick.session import side_by_side
+from dipstick.sinks.publication import Outputs
+from dipstick.sources.delimited import changed_names, unquoted
 from dipstick.sources.lines import accepted, parsed_once
 from dipstick.sources.schemas import THRESHOLDS
 
@@ -38,9 +39,20 @@ def counted_lines(parsed: DataFrame) -> DataFrame:
     return greatest_row(accepted(parsed).drop("line"), STORAGE_KEY, ["line_no"])
 
 
-def publish_threshold_file(thresholds: DataFrame, target: Publication) -> str:
-    """Replace ``target`` with one line per row and return the folder that holds them."""
-    return target.replace_with(thresholds.select(unquoted_line(*map(F.col, THRESHOLDS.names))).write.text)
+def publish_threshold_file(thresholds: DataFrame, outputs: Outputs, name: str) -> None:
+    """Replace the output ``name`` with one line per row.
+
+    The rows with their exact names go to ``NAME_rows``, and each name that the file changes is reported
+    in the quarantine ``NAME_names``.
+    """
+    rows = thresholds.select(*THRESHOLDS.names)
+    side_by_side(
+        outputs.spark,
+        lambda: outputs[f"{name}_rows"].replace(rows),
+        lambda: outputs.quarantine(f"{name}_names", changed_names(rows, unquoted)),
+    )
+    line = F.concat_ws("|", *(unquoted(F.col(field)) for field in THRESHOLDS.names))
+    outputs[name].replace_with(rows.select(line).write.text)
 
 
 def parse_edits(edits: DataFrame) -> DataFrame:

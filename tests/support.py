@@ -31,6 +31,12 @@ def reading(time: str | datetime | None, volume: float | None, site=1, storage=1
     return {**ids, "last_updated": updated, "gross_volume": volume, **others}
 
 
+def export_line(*values: str) -> str:
+    """A line of the vendor's report with the given values from the capacity on."""
+    blanks = [*[" "] * 8, "None", "page", "1"]
+    return "\t".join(f'"{field}"' for field in [*["head"] * 25, *values, *blanks[len(values) :]])
+
+
 def land(folder: Path, **tables: list) -> str:
     """Add one Parquet file of the given rows, as dicts or tuples, to each named table."""
     for name, rows in tables.items():

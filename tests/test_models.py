@@ -154,20 +154,45 @@ def test_later_readings_never_change_an_estimate(spark, fleet, tmp_path, job, cu
     assert estimates[0] == estimates[1]
 
 
-def test_planted_theft_leak_and_probe_fault_are_the_only_suspects(spark, tmp_path):
+@pytest.mark.parametrize("runs_low", [True, False])
+def test_risk_is_learned_from_five_low_cases_and_is_the_smoothed_rate_without_any(spark, tmp_path, caplog, runs_low):
+    volumes = [1000.0 - 140 * (hour % 5) for hour in range(72)]
+    volumes[5] = 100.0 if runs_low else volumes[5]
+    rows = [reading(at("09 00:00") + timedelta(hours=hour), volume) for hour, volume in enumerate(volumes)]
+    risks = {risk for (risk,) in rows_of(low_stock_risk(spark, land(tmp_path, log_inventory=rows)), "risk")}
+    assert ("smoothed rate" in caplog.text) != runs_low
+    assert len(risks) > 1 and max(risks) < 0.02 if runs_low else list(risks) == [pytest.approx(1 / 38)]
+
+
+def test_planted_thefts_leaks_and_probe_faults_are_the_only_suspects(spark, tmp_path):
+    def polls(first: str, count: int) -> list:
+        return [at(first) + n * timedelta(minutes=15) for n in range(count)]
+
     noise = random.Random(7)
-    extra_loss = {1: {at("09 02:15"): 400.0}, 2: {at("10 00:00") + n * timedelta(minutes=15): 15.0 for n in range(16)}}
+    extra_loss = {
+        1: {at("09 02:15"): 400.0},
+        2: dict.fromkeys(polls("10 00:00", 16), 15.0),
+        5: dict.fromkeys(polls("10 10:00", 24), 25.0),
+    }
     rows = []
-    for tank in (1, 2, 3, 4):
+    for tank in range(1, 8):
         volume = 20_000.0
-        for poll in (at("06 00:00") + n * timedelta(minutes=15) for n in range(6 * 96)):
-            volume -= noise.uniform(10, 30) * (6 <= poll.hour < 22) + extra_loss.get(tank, {}).get(poll, 0.0)
+        for poll in polls("06 00:00", 6 * 96):
+            frozen = tank == 6 and at("11 10:00") <= poll < at("11 14:00")
+            volume -= noise.uniform(10, 30) * (6 <= poll.hour < 22 and not frozen) + extra_loss.get(tank, {}).get(poll, 0)
             volume += 5000.0 * (poll == at("08 12:00"))
-            rows.append(reading(poll, volume - 900.0 * (tank == 3 and poll == at("07 10:45")), storage=tank))
-    alarm = {"alarm_id": 1, "site_id": 1, "code": 3102, "device": 3, "date_time": at("07 10:50")}
-    scores = reading_anomaly_scores(spark, write_tables(tmp_path, log_inventory=rows, log_alarms=[alarm, alarm]))
-    assert rows_of(scores.where("suspicion IS NOT NULL"), "storage_id", "hour_start", "suspicion", "alarms") == [
+            shown = volume - 900.0 * (tank == 3 and poll == at("07 10:45"))
+            rows.append(reading(poll, 99999.0 if tank == 7 and poll in polls("07 03:00", 4) else shown, storage=tank))
+    own = {"alarm_id": 1, "site_id": 1, "code": 2001, "device": 3, "date_time": at("07 10:50")}
+    of_a_sensor = {"alarm_id": 2, "site_id": 1, "code": 3102, "device": 1, "date_time": at("09 02:20")}
+    codes = [("codes", 2001, "Low", 1, 1), ("codes", 3102, "Sensor", 1, 2)]
+    data_dir = write_tables(tmp_path, log_inventory=rows, log_alarms=[own, own, of_a_sensor], const_alarm=codes)
+    suspects = reading_anomaly_scores(spark, data_dir).where("suspicion IS NOT NULL")
+    assert rows_of(suspects, "storage_id", "hour_start", "suspicion", "alarms") == [
         (1, at("09 02:00"), "theft", 0),
         *((2, at(f"10 0{hour}:00"), "leak", 0) for hour in range(4)),
         (3, at("07 10:00"), "probe", 1),
+        *((5, at(f"10 1{hour}:00"), "leak", 0) for hour in range(6)),
+        *((6, at(f"11 1{hour}:00"), "probe", 0) for hour in range(4)),
+        (7, at("07 03:00"), "probe", 0),
     ]

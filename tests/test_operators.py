@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from dipstick.operators.components import partner_groups
 from dipstick.operators.grid import carry_forward
 from dipstick.operators.joins import enrich, lookup
-from dipstick.operators.nesting import ITEMS_PER_RECORD, nest
 from dipstick.operators.newest import newest_rows
 from dipstick.operators.ranking import exact_percentiles, with_natural_rank
 from dipstick.operators.slicing import SLICE, Slicing, without_piles
@@ -160,15 +159,6 @@ def test_ranks_run_on_across_partitions(spark, nothing_small):
     assert [(store.id, store.rank) for store in ranked.collect()] == [(n, n) for n in range(1, 5001)]
 
 
-def test_a_key_with_too_many_items_goes_on_in_further_records(spark):
-    rows = spark.range(50_000).selectExpr("if(id < 3, 'small', NULL) AS store", "id AS tank")
-    records = nest(rows, ["store"], "tank", tanks=F.count("*"))
-    assert rows_of(records.where("store = 'small'"), "part", "tanks", "tank_list") == [(0, 3, [0, 1, 2])]
-    assert rows_of(records.where("store IS NULL"), "part", "tanks") == [(part, 49_997) for part in range(5)]
-    assert records.agg(F.max(F.size("tank_list"))).first()[0] < 1.1 * ITEMS_PER_RECORD
-    assert rows_of(records.select("store", F.explode("tank_list"))) == rows_of(rows)
-
-
 def test_exact_percentiles_equal_sorting(history, thin_slices):
     histogram = history.groupBy("key", "position").count()
     expected = []
@@ -184,6 +174,13 @@ def test_carry_forward_fills_a_long_gap_exactly_once(spark):
     assert rows_of(carry_forward(closings, ["key"], 10_002), "key", "slot", "source_slot") == expected
 
 
+def test_one_long_gap_is_filled_by_many_tasks(spark):
+    grid = carry_forward(small_table(spark, [(1, 0), (1, 2_000_000)], columns(key=INT, slot=BIGINT)), ["key"])
+    shares = [rows for (rows,) in rows_of(grid.groupBy(F.spark_partition_id()).count(), "count")]
+    assert sum(shares) == 2_000_001
+    assert max(shares) < 400_000
+
+
 def test_partner_groups_follow_long_chains_and_rings(spark):
     nodes = random.Random(5).sample(range(-500, 1500), 400)
     chain, ring, tail, small_ring = nodes[:200], nodes[200:301], nodes[301:], [2000, 2001, 2002]

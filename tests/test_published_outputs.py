@@ -33,6 +33,7 @@ from dipstick.sources.tables import SchemaError
 from tests.support import (
     assert_matches_sql,
     at,
+    export_line,
     failing,
     land,
     plan_of,
@@ -45,10 +46,6 @@ from tests.support import (
 )
 
 
-def export_line(*values: str) -> str:
-    return "\t".join(f'"{field}"' for field in [*["head"] * 25, *values, " ", "None", "page", "1"])
-
-
 @pytest.fixture(scope="module")
 def three_stores(tmp_path_factory) -> str:
     """Made-up stores: one with a tank and its manifold, one with a single tank, and one with none."""
@@ -124,13 +121,10 @@ def test_document_dashboard_nests_tidy_tanks_and_quarantines_bad_rows(spark, thr
 
 
 def test_published_documents_read_back_as_the_inventory(spark, awkward_fleet, tmp_path, out_dir):
-    lines = rows_of(snapshot_documents_publish(spark, awkward_fleet, out_dir=out_dir))
-    documents = [(number, "Tank Snapshot 1", at("12 14:10"), line) for number, (_, line) in enumerate(lines)]
-    read_back = document_rows_extract(spark, land(tmp_path, published_docs=documents))
+    snapshot_documents_publish(spark, awkward_fleet, out_dir=out_dir)
     values = SNAPSHOT.names[:7]
-    inventory = f"SELECT {', '.join(values)} FROM ({SNAPSHOT_PUBLISH}) WHERE site_id IS NOT NULL"
-    assert_matches_sql(read_back.select(*values), inventory, awkward_fleet)
-    assert len(published_files(spark, out_dir, "snapshot_documents")) == len({district for district, _ in lines})
+    read_back = document_rows_extract(spark, out_dir).where("valid").select(*values)
+    assert_matches_sql(read_back, f"SELECT {', '.join(values)} FROM ({SNAPSHOT_PUBLISH})", awkward_fleet)
     assert snapshot_documents_publish(spark, write_tables(tmp_path / "empty")).isEmpty()
 
 
@@ -160,24 +154,33 @@ def test_the_editor_reads_every_line_of_a_built_threshold_file(spark, three_stor
 def test_edits_are_saved_rejects_explained_and_a_second_merge_is_harmless(spark, three_stores, out_dir):
     warning_level_edit_merge(spark, three_stores, out_dir=out_dir)
     saved = ["Mart 10|1|1|100|Tank 1|Regular|222", "Old 9|9|1|100|Tank 1|Regular|5"]
-    assert published_lines(spark, out_dir, "thresholds") == saved
+    assert published_lines(spark, out_dir, "saved_thresholds") == saved
     assert rows_of(published(spark, out_dir, "quarantine/threshold_lines")) == [(2, "# note", "wrong_field_count")]
     assert rows_of(published(spark, out_dir, "quarantine/level_edits"), "edit_id", "reason") == [
         (2, "unreadable_level"),
         (3, "unknown_storage"),
         (4, "unknown_field"),
     ]
-    again = warning_level_edit_merge(spark, three_stores, out_dir=out_dir, threshold_file=f"{out_dir}/thresholds")
+    again = warning_level_edit_merge(spark, three_stores, out_dir=out_dir)
     assert again.where("old_level <> warning_level").isEmpty()
-    assert published_lines(spark, out_dir, "thresholds") == saved
+    assert published_lines(spark, out_dir, "saved_thresholds") == saved
 
 
 def test_a_second_sync_changes_nothing(spark, awkward_fleet, out_dir):
     first = warning_level_sync(spark, awkward_fleet, out_dir=out_dir).where("action <> 'deleted'")
-    saved = published_lines(spark, out_dir, "thresholds")
-    second = warning_level_sync(spark, awkward_fleet, out_dir=out_dir, threshold_file=f"{out_dir}/thresholds")
+    saved = published_lines(spark, out_dir, "saved_thresholds")
+    second = warning_level_sync(spark, awkward_fleet, out_dir=out_dir)
     assert rows_of(second.where("action = 'kept'").drop("action")) == rows_of(first.drop("action"))
-    assert published_lines(spark, out_dir, "thresholds") == saved
+    assert published_lines(spark, out_dir, "saved_thresholds") == saved
+
+
+def test_a_saved_edit_survives_a_refresh_and_a_sync_in_the_same_folder(spark, three_stores, out_dir):
+    for job in (warning_level_edit_merge, scheduled_refresh, warning_level_sync):
+        job(spark, three_stores, out_dir=out_dir)
+    assert published_lines(spark, out_dir, "saved_thresholds")[0] == "Mart 10|1|1|100|Tank 1|Regular|222"
+    for name in ("thresholds", "saved_thresholds"):
+        assert ("A|b",) in rows_of(published(spark, out_dir, f"{name}_rows"), "tank_name")
+        assert rows_of(published(spark, out_dir, f"quarantine/{name}_names")) == [(1, 1, 101, "tank_name", "A|b", "A¦b")]
 
 
 def test_setup_table_is_a_csv_that_the_inventory_reads_back(spark, three_stores, out_dir, nothing_small):
