@@ -47,7 +47,7 @@ def _add_job(commands, name: str, job: Job, now: datetime) -> None:
     command.add_argument("source", metavar=source.name.upper())
     command.add_argument("out_dir", metavar="OUT_DIR")
     for option in options:
-        if option.name != "out_dir":
+        if option.name not in ("out_dir", "clock"):
             command.add_argument(f"--{option.name.replace('_', '-')}", **_option_rules(option, now))
 
 
@@ -61,7 +61,7 @@ def _option_rules(option: inspect.Parameter, now: datetime) -> dict:
         return rules | {"nargs": "?", "const": POLL_INTERVAL, "help": "keep running, by default at every poll"}
     if option.name in ("now", "today"):
         return rules | {"default": now if kind is datetime else now.date(), "help": "default: the clock"}
-    if isinstance(option.default, date):
+    if option.default is option.empty or isinstance(option.default, date):
         return rules | {"required": True}
     return rules | {"default": option.default, "help": "default: %(default)s"}
 

@@ -10,6 +10,7 @@ from dipstick.models import anomalies, charts, demand, risk
 from dipstick.plans import (
     alarm_patterns,
     alarms,
+    archive,
     audits,
     dashboard,
     documents,
@@ -28,6 +29,7 @@ from dipstick.plans import (
     tank_setup,
     thresholds,
 )
+from dipstick.streaming import alarm_feeds
 from dipstick.streaming import alarms as alarm_streams
 from dipstick.streaming import inventory as inventory_streams
 from dipstick.streaming import readings as reading_streams
@@ -54,6 +56,7 @@ _MODULES = [
     estimates,
     extract,
     loading,
+    archive,
     refresh,
     demand,
     risk,
@@ -61,6 +64,7 @@ _MODULES = [
     anomalies,
     inventory_streams,
     reading_streams,
+    alarm_feeds,
     alarm_streams,
     threshold_streams,
 ]

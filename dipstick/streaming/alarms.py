@@ -1,51 +1,51 @@
-"""Streams over arriving alarms."""
+"""Streams that look for patterns in arriving alarms."""
 
-from datetime import date, timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from dipstick.fleet import DEFAULT_TODAY, EXPIRY_MINUTES, POLL_INTERVAL, TANK_KEY
-from dipstick.functions.clock import date_of, duration, from_event_time, slot_of, to_event_time
+from dipstick.fleet import DEFAULT_NOW, EXPIRY_MINUTES, POLL_INTERVAL, TANK_KEY
+from dipstick.functions.clock import MINUTE, duration, log_clock_now, moment, slot_of
 from dipstick.functions.gauges import filled, is_tank
 from dipstick.operators.joins import lookup
-from dipstick.operators.slicing import split_salt, without_piles
-from dipstick.plans.alarms import REPORT_COLUMNS, decoded, is_real_alarm, needs_attention, tank_alarms
+from dipstick.operators.slicing import without_piles
+from dipstick.plans.alarms import is_real_alarm, tank_alarms
 from dipstick.session import settings, side_by_side, stash
 from dipstick.sinks.append import DailyLog
 from dipstick.sinks.publication import Outputs
 from dipstick.sources.schemas import BIGINT, DOUBLE, INT, TIME, columns
 from dipstick.sources.tables import Tables
-from dipstick.streaming.runner import append_and_read, per_batch, run_streams
+from dipstick.streaming.runner import per_batch, run_streams, set_aside
 
 _ALARM = {"alarm_id": BIGINT, "site_id": BIGINT, "storage_id": BIGINT, "code": INT, "date_time": TIME}
 ALARM_SIDE = columns(**_ALARM)
 READING_SIDE = columns(site_id=BIGINT, storage_id=BIGINT, read_at=TIME, gross_volume=DOUBLE)
 PAIRS = columns(**_ALARM, read_at=TIME, gross_volume=DOUBLE)
 
+_DEVICE = {"site_id": BIGINT, "code": INT, "device": BIGINT}
+_BURST = {**_DEVICE, "first_raised": TIME, "last_raised": TIME, "alarms": BIGINT}
+BURSTS = columns(**_BURST)
 
-def _each_once(alarms: DataFrame, identity: list[str]) -> DataFrame:
-    """Drop resent alarms. A salted first step keeps a flood of copies from meeting in one task."""
-    salted = alarms.withColumn("_salt", split_salt())
-    return salted.dropDuplicates([*identity, "_salt"]).drop("_salt").dropDuplicates(identity)
+# An alarm that may still be sent again is a part of its own, with its id. Older ones are merged.
+BURST_PARTS = columns(**_BURST, alarm_id=BIGINT)
 
+_LATENESS = EXPIRY_MINUTES * MINUTE
 
-def stream_active_alarms(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    out_dir: str | None = None,
-    every: timedelta | None = None,
-    today: date = DEFAULT_TODAY,
-) -> DataFrame:
-    """Append the active alarms of ``today``, decoded and each once, to that day's ``alarm_feed``.
 
-    Each day has its own feed and progress, so the state never exceeds one day's active alarm ids.
-    """
-    tables = Tables(spark, data_dir)
-    active = tables.stream("log_alarms").where(needs_attention() & (date_of("last_updated") == today))
-    feed = decoded(_each_once(active, ["alarm_id"]), tables).select(*REPORT_COLUMNS)
-    return append_and_read(feed, Outputs(spark, out_dir), f"alarm_feed/{today}", every)
+def _merged(parts: DataFrame) -> DataFrame:
+    """Join each device's parts that are at most a poll interval apart."""
+    reach = (F.col("last_raised") - F.col("first_raised") + duration(POLL_INTERVAL)).cast("decimal(18,6)")
+    return (
+        parts.groupBy(*_DEVICE, F.session_window("first_raised", F.make_interval(secs=reach)))
+        .agg(
+            F.min("first_raised").alias("first_raised"),
+            F.max("last_raised").alias("last_raised"),
+            F.sum("alarms").alias("alarms"),
+        )
+        .select(*BURSTS.names)
+    )
 
 
 def stream_alarm_bursts(
@@ -54,33 +54,52 @@ def stream_alarm_bursts(
     *,
     out_dir: str | None = None,
     every: timedelta | None = None,
+    now: datetime = DEFAULT_NOW,
     fewest_alarms: int = 3,
 ) -> DataFrame:
     """Append to ``alarm_bursts`` each finished burst of one alarm from one device.
 
-    A burst goes on while its alarms are at most a poll interval apart. It is reported once alarms
-    from a further 17 minutes later have arrived.
+    A burst goes on while its alarms are at most a poll interval apart. It is over once an alarm from a
+    further 17 minutes later has arrived; alarms that are later than that are quarantined.
+
+    Only alarms up to the present, ``now`` in a single run and else the clock, close bursts for good, so
+    one wrong clock cannot silence the fleet. Bursts that only a future-dated alarm ends are returned
+    with the stored ones but stay open.
     """
-    device = ["site_id", "code", "device"]
-    bursts = (
-        Tables(spark, data_dir)
-        .stream("log_alarms")
-        .where(is_real_alarm() & filled("site_id", "date_time"))
-        .select("alarm_id", *device, to_event_time("date_time").alias("raised"))
-        .withWatermark("raised", f"{EXPIRY_MINUTES} minutes")
-        .transform(_each_once, ["alarm_id", "raised"])
-        .groupBy(*device, F.session_window("raised", f"{POLL_INTERVAL.seconds} seconds"))
-        .agg(
-            from_event_time(F.min("raised")).alias("first_raised"),
-            from_event_time(F.max("raised")).alias("last_raised"),
-            F.count("*").alias("alarms"),
-        )
-        .where(F.col("alarms") >= fewest_alarms)
-        .drop("session_window")
-    )
+    outputs = Outputs(spark, out_dir)
+    alarms = Tables(spark, data_dir).stream("log_alarms").where(is_real_alarm() & filled("site_id", "date_time"))
+    alarms = alarms.select("alarm_id", *_DEVICE, "date_time")
+    bursts = DailyLog(spark, outputs.path("alarm_bursts"), BURSTS, "first_raised")
+    too_late = DailyLog(spark, outputs.path("quarantine/late_alarms"), alarms.schema, "date_time")
+    state = outputs["_state/alarm_bursts"]
+    last, is_burst = F.col("last_raised"), F.col("alarms") >= fewest_alarms
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        if state.notes.get("batch_id") == batch_id:
+            return
+        newest = datetime.fromisoformat(state.notes.get("newest", datetime.min.isoformat()))
+        in_time = F.col("date_time") > moment(newest) - duration(_LATENESS)
+        if state.version:
+            set_aside(batch.where(~in_time), too_late)
+        single = {"first_raised": F.col("date_time"), "last_raised": F.col("date_time"), "alarms": F.lit(1)}
+        arrived = batch.where(in_time).withColumns(single).select(*BURST_PARTS.names)
+        parts = stash(state.read(BURST_PARTS).unionByName(arrived).distinct())
+
+        present = moment(log_clock_now() if every else now)
+        newest = max(newest, parts.where(last <= present).agg(F.max(last)).first()[0] or newest)
+        complete_until = moment(newest) - duration(_LATENESS)
+        merged = stash(_merged(parts.where(last <= complete_until)))
+        is_over = last + duration(POLL_INTERVAL) <= complete_until
+        bursts.append_missing(merged.where(is_over & is_burst))
+        still_open = merged.where(~is_over).unionByName(parts.where(last > complete_until), allowMissingColumns=True)
+        state.replace(still_open, batch_id=batch_id, newest=newest.isoformat())
+
     # Merging before the shuffle keeps a chattering device's single alarms from meeting in one task.
     with settings(spark, {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}):
-        return append_and_read(bursts, Outputs(spark, out_dir), "alarm_bursts", every)
+        run_streams(outputs, {"alarm_bursts": alarms.writeStream.foreachBatch(on_batch)}, every)
+        open_bursts = stash(_merged(state.read(BURST_PARTS)))
+    latest = moment(open_bursts.agg(F.max(last)).first()[0] or now)
+    return bursts.read().unionByName(open_bursts.where(is_burst & (last + duration(POLL_INTERVAL + _LATENESS) <= latest)))
 
 
 def readings_near_alarms(alarms: DataFrame, readings: DataFrame) -> DataFrame:
@@ -102,24 +121,28 @@ def stream_alarm_reading_join(
     """Append to ``alarm_readings`` each pair of a tank alarm and a reading near it, whichever is later.
 
     Readings come more than a day late, so a watermark would have to hold days of the log in the
-    state store and would still lose pairs. Both sides are kept as tables by day instead, and a batch
-    is joined with just the days of the other side that it touches.
+    state store and would still lose pairs. Both sides are kept as tables by hour instead, and a batch
+    is joined with just the hours of the other side that it touches.
     """
     tables, outputs = Tables(spark, data_dir), Outputs(spark, out_dir)
-    pairs = DailyLog(spark, outputs.path("alarm_readings"), PAIRS, "date_time")
-    seen_alarms = DailyLog(spark, outputs.path("_state/alarm_readings/alarms"), ALARM_SIDE, "date_time")
-    seen_readings = DailyLog(spark, outputs.path("_state/alarm_readings/readings"), READING_SIDE, "read_at")
 
-    def days_near(rows: DataFrame, time: str) -> DataFrame:
+    def hourly(name: str, schema: StructType, time: str) -> DailyLog:
+        return DailyLog(spark, outputs.path(name), schema, time, by_hour=True)
+
+    pairs = hourly("alarm_readings", PAIRS, "date_time")
+    seen_alarms = hourly("_state/alarm_readings/alarms", ALARM_SIDE, "date_time")
+    seen_readings = hourly("_state/alarm_readings/readings", READING_SIDE, "read_at")
+
+    def reach(rows: DataFrame, time: str) -> DataFrame:
         ends = F.array(F.col(time) - duration(POLL_INTERVAL), F.col(time) + duration(POLL_INTERVAL))
-        return rows.select(F.explode(ends.cast("array<date>")))
+        return rows.select(F.explode(ends))
 
     def on_batch(batch: DataFrame) -> None:
         alarms = stash(tank_alarms(batch.where(filled("alarm_id")).select(*ALARM_SIDE.names).distinct(), tables))
         readings = without_piles(batch.where(filled("read_at")).select(*READING_SIDE.names))
-        all_readings = readings.unionByName(seen_readings.read(days_near(alarms, "date_time")))
+        all_readings = readings.unionByName(seen_readings.read_around(reach(alarms, "date_time")))
         found = readings_near_alarms(alarms, all_readings).unionByName(
-            readings_near_alarms(seen_alarms.read(days_near(readings, "read_at")), readings)
+            readings_near_alarms(seen_alarms.read_around(reach(readings, "read_at")), readings)
         )
         side_by_side(
             spark,

@@ -1,25 +1,27 @@
 """Streams over arriving readings: storing them, summing them up and raising alerts."""
 
 from datetime import datetime, timedelta
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dipstick.fleet import DEFAULT_NOW, EXPIRY_MINUTES, POLL_INTERVAL, STORAGE_KEY
-from dipstick.functions.clock import from_event_time, moment, to_event_time
+from dipstick.functions.clock import MICROSECOND, duration, from_event_time, log_clock_now, moment, to_event_time
 from dipstick.functions.gauges import filled, is_low, is_shown
-from dipstick.operators.joins import enrich, lookup
+from dipstick.operators.joins import enrich
 from dipstick.operators.timeline import Timeline
 from dipstick.plans.loading import missing_part
 from dipstick.plans.masters import storage_levels
-from dipstick.session import checkpoint, stash
+from dipstick.session import stash
 from dipstick.sinks.append import DailyLog
 from dipstick.sinks.publication import Outputs
 from dipstick.sources.schemas import FLAG, INT, STORAGE_IDS, TABLES, TEXT, TIME, columns
 from dipstick.sources.tables import Tables
-from dipstick.streaming.runner import append_and_read, appending, per_batch, run_streams
+from dipstick.streaming.runner import append_and_read, appending, per_batch, run_streams, set_aside
 
-LOW_STATE = columns(**STORAGE_IDS, judged_until=TIME, was_low=FLAG)
+# Per storage one ``settled`` point, up to which its alerts are final, and the points that wait beyond it.
+LOW_STATE = columns(**STORAGE_IDS, last_updated=TIME, low=FLAG, warning_level=INT, settled=FLAG)
 ALERTS = columns(**STORAGE_IDS, changed_at=TIME, change=TEXT, warning_level=INT)
 
 
@@ -28,11 +30,12 @@ def stream_inventory_ingest(
 ) -> DataFrame:
     """Append arriving readings to ``log_inventory.parquet`` exactly once, and return that log.
 
-    Copies are found by looking at the stored days they fall on, so no reading is ever too late and
+    Copies are found by looking at the stored hours they fall in, so no reading is ever too late and
     the stream keeps no state. Rows without ids or time are quarantined.
     """
     outputs = Outputs(spark, out_dir)
-    stored = DailyLog(spark, outputs.path("log_inventory.parquet"), TABLES["log_inventory"], "last_updated")
+    path = outputs.path("log_inventory.parquet")
+    stored = DailyLog(spark, path, TABLES["log_inventory"], "last_updated", by_hour=True)
     readings = Tables(spark, data_dir).stream("log_inventory").withColumn("reason", missing_part())
     writers = {
         "log_inventory": per_batch(readings.where(~filled("reason")), stored.append_missing),
@@ -83,28 +86,45 @@ def stream_interval_rollup(
     return append_and_read(closed, Outputs(spark, out_dir), "site_intervals", every)
 
 
-def _low_runs(batch: DataFrame, storages: DataFrame) -> DataFrame:
-    """Each storage's runs of low and sound times, led by the run that its saved state stands for."""
-    fresh = (
-        enrich(batch, storages, STORAGE_KEY)
-        .where(F.col("last_updated") > F.col("judged_until"))
-        .select(*STORAGE_KEY, "last_updated", is_low().alias("low"))
-    )
-    saved = storages.selectExpr(*STORAGE_KEY, "judged_until AS last_updated", "was_low AS low")
-    times = Timeline.of_points(
-        fresh.unionByName(saved), STORAGE_KEY, "last_updated", {"low": F.max}, measured_on=batch
+def _low_runs(points: DataFrame, measured_on: DataFrame) -> DataFrame:
+    """Each storage's runs of low and of sound times; the first holds its ``settled`` point."""
+    merge = dict.fromkeys(["low", "warning_level", "settled"], F.max)
+    times = Timeline.of_points(points, STORAGE_KEY, "last_updated", merge, measured_on)
+    return times.runs(["low"], warning_level=F.max("warning_level"), settled=F.max("settled")).rows
+
+
+def _changes(runs: DataFrame) -> DataFrame:
+    change = F.when(F.col("low"), "low").otherwise("recovered").alias("change")
+    begun = runs.where(~F.col("settled"))
+    return begun.select(*STORAGE_KEY, F.col("run_first").alias("changed_at"), change, "warning_level")
+
+
+def _settled_points(runs: DataFrame) -> DataFrame:
+    """Where each storage's last run ends. A sound time is left open, since a low reading of it may still come."""
+    leaves_open = ~F.col("low") & (F.col("run_rows") > 1)
+    end = F.when(leaves_open, F.col("run_last") - duration(MICROSECOND)).otherwise(F.col("run_last"))
+    return runs.groupBy(*STORAGE_KEY).agg(
+        F.max(end).alias("last_updated"), F.max_by("low", "run_last").alias("low"), F.lit(True).alias("settled")
     )
-    return checkpoint(lookup(times.runs(["low"]).rows, storages, STORAGE_KEY))
 
 
 def stream_low_level_alerts(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, every: timedelta | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    every: timedelta | None = None,
+    now: datetime = DEFAULT_NOW,
 ) -> DataFrame:
     """Append to ``low_level_alerts`` when a storage falls to its warning level and when it recovers.
 
+    Appended alerts are never taken back, so a reading older than those already judged is quarantined.
+    Alerts that punctual readings could still overturn stand in ``provisional_alerts`` until then: a
+    recovery at the storage's last time, and any from after the present, which is ``now`` in a single
+    run and else the clock. Both kinds are returned.
+
     Each batch is put in time order on a sliced timeline, so a flooding gauge's backlog is spread over
-    many tasks. Alerts are never taken back, so a reading no newer than those already judged is only
-    quarantined. Alerts are stored before the state moves on, so a stop in between loses none.
+    many tasks. Alerts are stored before the state moves on, so a stop in between loses none.
     """
     tables, outputs = Tables(spark, data_dir), Outputs(spark, out_dir)
     readings = (
@@ -114,27 +134,38 @@ def stream_low_level_alerts(
     )
     alerts = DailyLog(spark, outputs.path("low_level_alerts"), ALERTS, "changed_at")
     unjudged = DailyLog(spark, outputs.path("quarantine/late_readings"), readings.schema, "last_updated")
-    state = outputs["_state/low_level_alerts"]
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        if state.notes.get("batch_id") == batch_id:
-            return
-        storages = stash(
-            storage_levels(tables)
-            .join(state.read(LOW_STATE), STORAGE_KEY, "left")
-            .withColumn("judged_until", F.coalesce("judged_until", moment(datetime.min)))
-            .fillna({"was_low": False})
+    state, provisional = outputs["_state/low_level_alerts"], outputs["provisional_alerts"]
+    levels = cache(lambda: stash(storage_levels(tables)))
+    time = F.col("last_updated")
+
+    def judge(batch: DataFrame, batch_id: int) -> None:
+        saved = state.read(LOW_STATE)
+        settled = stash(
+            levels()
+            .join(saved.where("settled").drop("warning_level"), STORAGE_KEY, "left")
+            .withColumn("last_updated", F.coalesce(time, moment(datetime.min)))
+            .fillna({"low": False, "settled": True})
         )
+        marks = settled.select(*STORAGE_KEY, "warning_level", time.alias("judged_until"))
+        known = enrich(batch, marks, STORAGE_KEY).withColumns({"low": is_low(), "settled": F.lit(False)})
         if state.version:
-            unjudged.append_missing(enrich(batch, storages, STORAGE_KEY).where("last_updated <= judged_until"))
-        runs = _low_runs(batch, storages)
-        changes = runs.where(F.col("run_first") > F.col("judged_until")).withColumns(
-            {"changed_at": F.col("run_first"), "change": F.when(F.col("low"), "low").otherwise("recovered")}
-        )
-        alerts.append_missing(changes)
-        last_runs = runs.where(F.col("run_next").isNull())
-        new_state = last_runs.selectExpr(*STORAGE_KEY, "run_last AS judged_until", "low AS was_low")
-        state.replace(new_state, batch_id=batch_id)
+            set_aside(known.where(time < F.col("judged_until")), unjudged)
+        fresh = known.where(time > F.col("judged_until")).select(*LOW_STATE.names).unionByName(saved.where("NOT settled"))
+
+        is_due = time <= moment(log_clock_now() if every else now)
+        runs = stash(_low_runs(fresh.where(is_due).unionByName(settled), batch))
+        is_unsure = F.col("run_next").isNull() & (F.col("run_rows") == 1) & ~F.col("low") & ~F.col("settled")
+        alerts.append_missing(_changes(runs.where(~is_unsure)))
+        unsure = runs.where(is_unsure).withColumnRenamed("run_first", "last_updated").select(*LOW_STATE.names)
+        waiting = fresh.where(~is_due).distinct().unionByName(unsure)
+        points = waiting.unionByName(_settled_points(runs.where(~is_unsure)), allowMissingColumns=True)
+        state.replace(points, batch_id=batch_id)
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        if state.notes.get("batch_id") != batch_id:
+            judge(batch, batch_id)
+        points = state.read(LOW_STATE)
+        provisional.replace(_changes(_low_runs(points, points)))
 
     run_streams(outputs, {"low_level_alerts": readings.writeStream.foreachBatch(on_batch)}, every)
-    return alerts.read()
+    return alerts.read().unionByName(provisional.read(ALERTS))

@@ -7,6 +7,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from dipstick.session import stash
+from dipstick.sinks.append import DailyLog
 from dipstick.sinks.publication import Outputs
 
 log = logging.getLogger(__name__)
@@ -34,7 +36,7 @@ def run_streams(
         else:
             for query in queries:
                 query.awaitTermination()
-                _report_late_rows(query)
+                _report_late_rows(query, after_batch=-1)
             on_tick()
     finally:
         for query in queries:
@@ -42,14 +44,27 @@ def run_streams(
 
 
 def _wait_until_stopped(queries: list[StreamingQuery], every: timedelta, on_tick: Callable[[], None]) -> None:
+    reported = [-1] * len(queries)
     while not any(query.awaitTermination(every.total_seconds() / len(queries)) for query in queries):
+        reported = list(map(_report_late_rows, queries, reported))
         on_tick()
 
 
-def _report_late_rows(query: StreamingQuery) -> None:
-    late = sum(step.numRowsDroppedByWatermark for batch in query.recentProgress for step in batch.stateOperators)
+def _report_late_rows(query: StreamingQuery, after_batch: int) -> int:
+    """Warn of rows that a watermark dropped since the given batch, and return the last batch looked at."""
+    batches = [batch for batch in query.recentProgress if batch.batchId > after_batch and batch.numInputRows]
+    late = sum(step.numRowsDroppedByWatermark for batch in batches for step in batch.stateOperators)
     if late:
         log.warning("At least %d rows landed behind the watermark and were not counted.", late)
+    return max([after_batch, *(batch.batchId for batch in batches)])
+
+
+def set_aside(late: DataFrame, quarantine: DailyLog) -> None:
+    """Keep and report the rows of a batch that came too late to count."""
+    late = stash(late)
+    if count := late.count():
+        log.warning("%d rows came too late to count and are kept in %s.", count, quarantine.path)
+        quarantine.append_missing(late)
 
 
 def appending(rows: DataFrame, path: str) -> DataStreamWriter:

@@ -44,6 +44,13 @@ FROM low_times QUALIFY low <> lag(low, 1, false) OVER (PARTITION BY {IDS} ORDER
 
 STREAM_ACTIVE_ALARMS = f"WITH {ACTIVE_ALARMS} SELECT * EXCLUDE (site_id, category_code) FROM active"
 
+STREAM_ALARM_CALENDAR = f"""
+WITH {ACTIVE_ALARMS}
+SELECT CAST(last_updated AS DATE) AS feed_date, * EXCLUDE (site_id, category_code),
+       feed_date = CAST({NOW} AS DATE) AS on_page
+FROM ever_active WHERE feed_date <= CAST({NOW} AS DATE)
+"""
+
 STREAM_ALARM_BURSTS = f"""
 WITH {REAL_ALARMS}, used AS (FROM alarms WHERE site_id IS NOT NULL AND date_time IS NOT NULL),
 marked AS (

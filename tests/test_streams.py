@@ -32,6 +32,7 @@ ARRIVALS = {
     "stream_stale_stores": {"log_inventory": ANY_ORDER},
     "stream_inventory_ingest": {"log_inventory": ANY_ORDER},
     "stream_active_alarms": {"log_alarms": ANY_ORDER},
+    "stream_alarm_calendar": {"log_alarms": ANY_ORDER},
     "stream_level_edits": {"level_edits": ANY_ORDER},
     "stream_alarm_reading_join": {"log_alarms": ANY_ORDER, "log_inventory": ANY_ORDER},
     "stream_interval_rollup": {"log_inventory": in_time_order("last_updated")},
@@ -63,6 +64,9 @@ def test_three_runs_store_what_one_would(spark, awkward_fleet, tmp_path, out_dir
         ("stream_alarm_reading_join", DailyLog, "append"),
         ("stream_low_level_alerts", DailyLog, "append"),
         ("stream_low_level_alerts", Publication, "replace"),
+        ("stream_alarm_bursts", DailyLog, "append"),
+        ("stream_alarm_bursts", Publication, "replace"),
+        ("stream_alarm_calendar", DailyLog, "append"),
         ("stream_snapshot_publish", Publication, "replace"),
         ("stream_level_edits", Publication, "replace"),
     ],
