@@ -116,7 +116,7 @@ def _lexicons(sample: DataFrame) -> list[Lexicon]:
 
 
 def _strength(toxic: Column, clean: Column, prior: float) -> Column:
-    """The log-likelihood ratio against the prior, for a term whose texts are nearer to all toxic than to it."""
+    """The log-likelihood ratio against the prior, for a term whose uses are nearer to all toxic than to it."""
     share = (toxic + prior) / (toxic + clean + 1)
     ratio = toxic * F.log(share / prior) + clean * F.log((1 - share) / (1 - prior))
     return F.when(share >= (1 + prior) / 2, ratio).otherwise(0.0)

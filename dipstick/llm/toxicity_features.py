@@ -69,13 +69,13 @@ class Words:
         self._plain = pc.utf8_ltrim(lower, _PUNCTUATION)
 
     def term_counts(self, classes: np.ndarray, class_count: int) -> Iterator[tuple[int, pa.Array, np.ndarray]]:
-        """For each stem length: the terms, and for each class the number of its texts that hold them."""
+        """For each stem length: the terms, and how many words of each class have them, once per text."""
         texts = len(classes)
         words, rows = np.divmod(distinct(self._uses.astype(np.int64) * texts + self._rows), texts)
         for length in STEM_LENGTHS:
             stems = self._stems(length).dictionary_encode()
-            terms, holders = np.divmod(distinct(stems.indices.to_numpy().astype(np.int64)[words] * texts + rows), texts)
-            counts = np.bincount(terms * class_count + classes[holders], minlength=len(stems.dictionary) * class_count)
+            cells = stems.indices.to_numpy().astype(np.int64)[words] * class_count + classes[rows]
+            counts = np.bincount(cells, minlength=len(stems.dictionary) * class_count)
             complete = pc.utf8_length(stems.dictionary).to_numpy() >= max(length, 1)
             yield length, stems.dictionary.filter(complete), counts.reshape(-1, class_count)[complete].T
 
