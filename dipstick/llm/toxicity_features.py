@@ -37,6 +37,7 @@ TIERS = (4, 8, 16, 32, 64, 128)
 
 FEATURES = (
     "log_words",
+    "log_abusive_words",
     "insult_density",
     *(f"lexicon_density_{tier}" for tier in TIERS),
     "second_person_density",
@@ -47,6 +48,7 @@ FEATURES = (
     "obfuscation_rate",
 )
 
+_ABUSIVE_FROM = 16
 _NEARBY_WORDS = 3
 _PUNCTUATION = string.punctuation + "¡¿«»“”„‘’…"
 _OBFUSCATED = r"\pL[0-9@$!*._]+\pL|^[0-9@$]\pL\pL"
@@ -80,26 +82,27 @@ class Words:
             yield length, stems.dictionary.filter(complete), counts.reshape(-1, class_count)[complete].T
 
     def features(self, lexicon: Lexicon) -> np.ndarray:
-        """A row of ``FEATURES`` for each text; all but the first are shares of its words."""
+        """A row of ``FEATURES`` for each text; all but the logarithms are shares of its words."""
         strengths = np.zeros(len(self._written))
         for length, (terms, weights) in lexicon.items():
             found = pc.index_in(self._stems(length), terms).fill_null(-1).to_numpy()
             strengths = np.maximum(strengths, np.append(weights, 0)[found])
         insults = _flags(pc.is_in(self._plain, pa.array(INSULTS)))
         addressing = _flags(pc.is_in(self._plain, pa.array(SECOND_PERSON)))[self._uses]
+        abusive = (insults | (strengths >= _ABUSIVE_FROM))[self._uses]
         marks = [
             insults[self._uses],
             *((strengths >= tier)[self._uses] for tier in TIERS),
             addressing,
-            self._near((insults | (strengths >= TIERS[1]))[self._uses], addressing),
+            self._near(abusive, addressing),
             _flags(pc.and_(pc.utf8_is_upper(self._written), pc.greater(pc.utf8_length(self._plain), 1)))[self._uses],
             _flags(pc.ends_with(self._written, "!"))[self._uses],
             ~_flags(pc.utf8_is_alnum(self._written))[self._uses],
             _flags(self._obfuscated)[self._uses],
         ]
         sizes = np.diff(self._offsets)
-        shares = [np.bincount(self._rows[marked], minlength=len(sizes)) / np.maximum(sizes, 1) for marked in marks]
-        return np.column_stack([np.log1p(sizes), *shares])
+        hits, *counts = (np.bincount(self._rows[marked], minlength=len(sizes)) for marked in [abusive, *marks])
+        return np.column_stack([np.log1p(sizes), np.log1p(hits), *(count / np.maximum(sizes, 1) for count in counts)])
 
     def _stems(self, length: int) -> pa.Array:
         return pc.utf8_slice_codeunits(self._plain, 0, length) if length else self._plain

@@ -55,7 +55,8 @@ def test_odd_rows_are_scored_and_only_toxic_ones_dropped(spark, model):
 
 def test_features_of_a_worked_example():
     first, second, empty = Words(pa.array(["YOU are an 1d1ot! one two three stupid", "you", ""])).features({})
-    assert {name: 8 * share for name, share in zip(FEATURES[1:], first[1:]) if share} == {
+    assert np.expm1(first[:2]) == pytest.approx([8, 2])
+    assert {name: 8 * share for name, share in zip(FEATURES[2:], first[2:]) if share} == {
         "insult_density": 2,
         "second_person_density": 1,
         "second_person_proximity": 1,
