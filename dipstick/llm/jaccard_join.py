@@ -11,6 +11,7 @@ All groups of a family share one pivot. The members that reach it are connected
 another, so a huge group of near copies costs about as much as any other rows.
 """
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -21,7 +22,16 @@ from xxhash import xxh3_128_digest
 
 from dipstick.llm.arrays import distinct, list_array, offsets_of, text_slices
 from dipstick.llm.components import local_components, merge_labels
-from dipstick.llm.corpus import DOCUMENT_KEY, Batches, Columns, beside_row, document_key, keyed_texts, map_batches, store
+from dipstick.llm.corpus import (
+    DOCUMENT_KEY,
+    Batches,
+    Columns,
+    beside_row,
+    document_key,
+    keyed_texts,
+    map_batches,
+    store,
+)
 from dipstick.llm.shingles import TokenSets, open_group, shingle_sets
 from dipstick.operators.joins import lookup
 
@@ -62,12 +72,25 @@ def drop_near_duplicates(
     return documents.join(followers, DOCUMENT_KEY, "left_anti").select("row.*")
 
 
+def link_counts(docs: DataFrame, shingle_words: int = 5, percent: int = 80, group_tokens: int = 1 << 17) -> DataFrame:
+    """For every row ``doc_id`` and ``n_links``, the number of different shingle sets that its own links with.
+
+    Unlike components, counts need every link, so the work is quadratic within a group of near copies.
+    It is spread evenly over blocks, and only sums leave a block.
+    """
+    rows, sets, groups = _index(docs, shingle_words, percent, group_tokens)
+    meetings = _meetings(_openings(groups, percent, skip_settled=False), groups, group_tokens)
+    counts = map_batches(meetings, partial(_count_links, percent=percent), "node long, n_links long")
+    by_set = counts.groupBy("node").agg(F.sum("n_links").alias("n_links")).join(sets.select("node", "digest"), "node")
+    return lookup(rows, by_set, ["digest"], "left").select("doc_id", F.zeroifnull("n_links").alias("n_links"))
+
+
 def _rank() -> Column:
     return F.struct(F.col("doc_id").isNull().alias("nameless"), *DOCUMENT_KEY, "doc_id")
 
 
-def _with_leaders(docs: DataFrame, shingle_words: int, percent: int, group_tokens: int) -> DataFrame:
-    """Every row's key, id and set ``size`` with the ``leader`` of its component."""
+def _index(docs: DataFrame, shingle_words: int, percent: int, group_tokens: int) -> tuple[DataFrame, ...]:
+    """Three stored tables: the rows with their set's digest, the distinct sets, and the groups."""
     if shingle_words < 1 or group_tokens < 1 or not 1 <= percent <= 100:
         raise ValueError("shingle_words and group_tokens must be positive, and percent from 1 to 100.")
     corpus = keyed_texts(docs)
@@ -78,10 +101,16 @@ def _with_leaders(docs: DataFrame, shingle_words: int, percent: int, group_token
     sets = store(folded.select("digest", "first.*", F.monotonically_increasing_id().alias("node")))
 
     profiles = _profiles(_screened(sets, percent), corpus, shingle_words, percent)
-    groups = store(_groups(profiles, percent, group_tokens))
-    members = groups.select(*_COLUMN, F.inline("members"))
-    links = _links(_openings(members, groups, percent), members, groups, percent, group_tokens)
-    labelled = store(merge_labels(members.select("node", "label"), links).join(sets.drop("lowest", "size"), "node"))
+    return rows, sets, store(_groups(profiles, percent, group_tokens))
+
+
+def _with_leaders(docs: DataFrame, shingle_words: int, percent: int, group_tokens: int) -> DataFrame:
+    """Every row's key, id and set ``size`` with the ``leader`` of its component."""
+    rows, sets, groups = _index(docs, shingle_words, percent, group_tokens)
+    meetings = _meetings(_openings(groups, percent), groups, group_tokens)
+    links = map_batches(meetings, partial(_spanning_links, percent=percent), "left long, right long")
+    labels = merge_labels(groups.select(F.inline("members")).select("node", "label"), links)
+    labelled = store(labels.join(sets.select("node", "leader"), "node"))
 
     leaders = labelled.groupBy("label").agg(F.min("leader").alias("linked"))
     linked = lookup(labelled, leaders, ["label"]).select("node", "linked")
@@ -189,7 +218,7 @@ def _size_band(size: Column) -> Column:
     return F.length(F.bin(size))
 
 
-def _openings(members: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+def _openings(groups: DataFrame, percent: int, skip_settled: bool = True) -> DataFrame:
     """The columns of the matrix in which each ``node`` may have a partner at least as large as itself.
 
     The bound looks up the set's rarest tokens and takes the rest as present. Frequent tokens, whose
@@ -200,12 +229,13 @@ def _openings(members: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     matrix = banded.select(*_COLUMN, "band", F.explode("token_union").alias("token")).distinct()
 
     needed = F.expr(f"(2 * {percent} * size + {99 + percent}) div {100 + percent}")
+    members = groups.select(*_COLUMN, F.inline("members"))
     queries = members.withColumn("spare", F.size("tokens") - needed).where(F.col("spare") >= 0)
     probes = F.slice("tokens", 1, ((F.col("spare") + 1) * 1.5).cast("int"))
     reach = F.sequence(_size_band(F.col("size")), _size_band(F.expr(f"100 * size div {percent}")))
     probing = queries.select(
         "node",
-        F.when(F.col("settled"), F.col("family")).alias("settled_in"),
+        F.when(F.col("settled") & F.lit(skip_settled), F.col("family")).alias("settled_in"),
         (F.size(probes) - F.col("spare")).alias("hits_needed"),
         probes.alias("probes"),
         F.explode(reach).alias("band"),
@@ -222,29 +252,43 @@ def _openings(members: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _links(openings: DataFrame, members: DataFrame, groups: DataFrame, percent: int, group_tokens: int) -> DataFrame:
-    """Bring each block of a column's queries to each of its groups; a meeting yields a spanning forest of labels."""
-    queries = store(lookup(openings, members.drop(*_COLUMN), ["node"]))
+def _meetings(openings: DataFrame, groups: DataFrame, group_tokens: int) -> DataFrame:
+    """Bring each block of a column's ``queries`` to the ``members`` and ``token_union`` of each of its groups."""
+    queries = store(lookup(openings, groups.select(F.inline("members")), ["node"]))
     widths = groups.groupBy(*_COLUMN).agg(F.max("parts").alias("parts"))
     opened = store(queries.groupBy(*_COLUMN).agg(_shares(group_tokens).alias("blocks")).join(widths, _COLUMN))
     blocks = (
         lookup(queries, opened, _COLUMN)
         .groupBy(*_COLUMN, "parts", F.pmod(F.xxhash64("node"), F.col("blocks")).alias("block"))
-        .agg(F.collect_list(F.struct("label", "size", "tokens")).alias("queries"))
+        .agg(F.collect_list(F.struct("node", "label", "size", "tokens")).alias("queries"))
         .select(*_COLUMN, "block", "queries", F.explode(_every("parts")).alias("part"))
     )
     offered = lookup(groups, opened.drop("parts"), _COLUMN).withColumn("block", F.explode(_every("blocks")))
-    meetings = blocks.join(offered, [*_COLUMN, "block", "part"]).select("queries", "members", "token_union")
-
-    def link(batches: Batches) -> Columns:
-        for batch in batches:
-            for meeting in zip(*batch.columns):
-                asking, present, union = (listed.values for listed in meeting)
-                found, partners = open_group(TokenSets.of(asking), TokenSets.of(present), union.to_numpy(), percent)
-                both = np.concatenate([asking.field("label"), present.field("label")])
-                labels, numbers = np.unique(both, return_inverse=True)
-                roots = labels[local_components(len(labels), numbers[found], numbers[len(asking) + partners])]
-                if (joined := roots != labels).any():
-                    yield roots[joined], labels[joined]
-
-    return map_batches(meetings, link, "left long, right long")
+    return blocks.join(offered, [*_COLUMN, "block", "part"]).select("queries", "members", "token_union")
+
+
+def _linked_pairs(batches: Batches, percent: int) -> Iterator[tuple[pa.RecordBatch, pa.RecordBatch]]:
+    """For each meeting with links, the ``node``, ``label`` and ``size`` at the query's and the member's end."""
+    for batch in batches:
+        for meeting in zip(*batch.columns):
+            *sides, union = (listed.values for listed in meeting)
+            ends = open_group(*map(TokenSets.of, sides), union.to_numpy(), percent)
+            if len(ends[0]):
+                described = (pa.RecordBatch.from_struct_array(side).drop_columns("tokens") for side in sides)
+                yield tuple(side.take(end) for side, end in zip(described, ends))
+
+
+def _spanning_links(batches: Batches, percent: int) -> Columns:
+    """Just enough of each meeting's links to connect the same labels."""
+    for queries, members in _linked_pairs(batches, percent):
+        labels, numbers = np.unique([queries["label"].to_numpy(), members["label"].to_numpy()], return_inverse=True)
+        roots = labels[local_components(len(labels), *numbers.reshape(2, -1))]
+        yield roots[roots != labels], labels[roots != labels]
+
+
+def _count_links(batches: Batches, percent: int) -> Columns:
+    """Count each link for both its ends, where the smaller of them is the query."""
+    for queries, members in _linked_pairs(batches, percent):
+        nodes, sizes = (np.array([queries[name].to_numpy(), members[name].to_numpy()]) for name in ("node", "size"))
+        from_smaller = np.where(sizes[0] == sizes[1], nodes[0] < nodes[1], sizes[0] < sizes[1])
+        yield np.unique(nodes[:, from_smaller], return_counts=True)

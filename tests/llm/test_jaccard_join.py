@@ -8,18 +8,25 @@ import pytest
 
 from dipstick.llm import jaccard_join
 from dipstick.llm.components import local_components, merge_labels
-from dipstick.llm.jaccard_join import drop_near_duplicates, similarity_components
+from dipstick.llm.jaccard_join import drop_near_duplicates, link_counts, similarity_components
 from tests.llm.corpora import bag, odd_rows, prose, table
 
 
-def brute_force(rows, shingle_words: int, percent: int) -> Counter:
+def plain_sets(rows, shingle_words: int) -> list[frozenset]:
     words = [re.findall(rb"[^ \t-\r]+", (text or "").encode().lower()) for _, text in rows]
     starts = [range(max(len(own) - shingle_words + 1, bool(own))) for own in words]
-    sets = [{tuple(own[at : at + shingle_words]) for at in places} for own, places in zip(words, starts)]
-    labels = list(range(len(rows)))
+    return [frozenset(tuple(own[at : at + shingle_words]) for at in places) for own, places in zip(words, starts)]
+
+
+def links(one: frozenset, other: frozenset, percent: int) -> bool:
+    shared = len(one & other)
+    return shared > 0 and 100 * shared >= percent * (len(one) + len(other) - shared)
+
+
+def brute_force(rows, shingle_words: int, percent: int) -> Counter:
+    sets, labels = plain_sets(rows, shingle_words), list(range(len(rows)))
     for one, other in combinations(range(len(rows)), 2):
-        shared = len(sets[one] & sets[other])
-        if shared and 100 * shared >= percent * (len(sets[one]) + len(sets[other]) - shared):
+        if links(sets[one], sets[other], percent):
             labels = [labels[one] if label == labels[other] else label for label in labels]
     named = [(label, doc_id) for label, (doc_id, _) in zip(labels, rows) if doc_id is not None]
     least = dict(sorted(named, reverse=True))
@@ -53,6 +60,13 @@ def test_components_are_those_of_all_pairs(spark, shingle_words, percent, group_
     assert bag(found) == brute_force(related_rows(), shingle_words, percent)
 
 
+def test_every_link_between_different_sets_is_counted_once(spark):
+    sets = plain_sets(related_rows(), 5)
+    counts = [sum(links(own, other, 80) for other in set(sets) - {own}) for own in sets]
+    expected = Counter((doc_id, count) for (doc_id, _), count in zip(related_rows(), counts))
+    assert bag(link_counts(table(spark, related_rows()), group_tokens=5000)) == expected
+
+
 def test_threshold_is_inclusive_and_one_row_of_each_component_stays(spark):
     def text(mark: str, shingles: int) -> str:
         return " ".join(f"{mark}{number}" for number in range(shingles + 4))
@@ -78,7 +92,8 @@ def test_labels_merge_along_a_long_path_and_a_star(spark):
     left, right = np.array(edges.collect()).T
     roots = local_components(102, left, right).tolist()
     assert roots == [0] * 31 + list(range(31, 50)) + [50] * 30 + [*range(80, 100), 50, 101]
-    assert len(set(merged.values())) == len({(merged[node], root) for node, root in enumerate(roots)}) == len(set(roots))
+    pairings = {(merged[node], root) for node, root in enumerate(roots)}
+    assert len(set(merged.values())) == len(pairings) == len(set(roots))
 
 
 def test_empty_table(spark):
