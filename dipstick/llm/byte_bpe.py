@@ -57,7 +57,8 @@ def decode(encoded: DataFrame, vocabulary_path: str) -> DataFrame:
             offsets = offsets_of(pc.list_value_length(batch["ids"]).fill_null(0).to_numpy())
             for first, stop in bounded_ranges(offsets, _IDS_PER_SLICE):
                 part = offsets[first : stop + 1]
-                yield batch["doc_id"][first:stop], _table_for(definition).decode(ids[part[0] : part[-1]], part - part[0])
+                decoded = _table_for(definition).decode(ids[part[0] : part[-1]], part - part[0])
+                yield batch["doc_id"][first:stop], decoded
 
     lists = encoded.select(document_id(), F.col("ids").cast("array<int>").alias("ids"))
     decoded = map_batches(lists, work, "doc_id long, bytes binary")

@@ -109,8 +109,8 @@ def redact_personal_data(docs: DataFrame, detector: Detector | None = None) -> D
 
     def redact(batches: Batches) -> Columns:
         for batch in text_slices(batches):
-            found = detector.find(batch["text"])
-            yield batch["row"], [_masked(text.as_py(), spans) if spans else None for text, spans in zip(batch["text"], found)]
+            found = zip(batch["text"], detector.find(batch["text"]))
+            yield batch["row"], [_masked(text.as_py(), spans) if spans else None for text, spans in found]
 
     rows = beside_row(docs, whole_text().alias("text"))
     redacted = map_batches(rows, redact, rows.schema.toNullable())

@@ -101,7 +101,8 @@ _HAS_LETTER_AND_DIGIT = _shaped(r"(?=[^0-9]*[0-9])(?=[^A-Za-z]*[A-Za-z]).*")
 GENERATORS = (
     Finder(
         "mailbox",
-        r"(?i:\b[\w.+-]{1,40}(?: ?[\[(]at[\])] ?[\w.-]{0,40}\w| at [\w-]{1,40} dot \w+)(?:(?: ?[\[(]dot[\])] ?| dot )\w+)*)",
+        r"(?i:\b[\w.+-]{1,40}(?: ?[\[(]at[\])] ?[\w.-]{0,40}\w| at [\w-]{1,40} dot \w+)"
+        r"(?:(?: ?[\[(]dot[\])] ?| dot )\w+)*)",
         _shaped(r"(?i).*(\.|dot\W+)(com|de|edu|es|fr|gov|io|net|org|uk)"),
         "contact correo courriel email mail write",
     ),
@@ -143,7 +144,12 @@ GENERATORS = (
         r"\b(?:[0-9]{1,2}[./-][0-9]{1,2}[./-][12][0-9]{3}|[12][0-9]{3}-[0-9]{2}-[0-9]{2})\b",
         cues="birth birthday born dob geboren nacimiento naissance",
     ),
-    Finder("secret", r"\w[\x22']? ?[=:] ?[\x22']?(?P<span>[^\x00-\x20\x22',;]{6,})", _HAS_LETTER_AND_DIGIT, _SECRET_CUES),
+    Finder(
+        "secret",
+        r"\w[\x22']? ?[=:] ?[\x22']?(?P<span>[^\x00-\x20\x22',;]{6,})",
+        _HAS_LETTER_AND_DIGIT,
+        _SECRET_CUES,
+    ),
     Finder(
         "secret",
         r"\b[A-Za-z+/_-]{0,40}[0-9][\w+/-]*={0,2}|\b[A-Z]{20}\b",
@@ -157,9 +163,9 @@ GENERATORS = (
 KINDS = tuple(dict.fromkeys(finder.kind for finder in CERTAIN + GENERATORS))
 
 # Words that announce a number or code which belongs to a thing and not to a person.
-IMPERSONAL_CUES = frozenset(
-    "build checksum commit hash invoice isbn order page part published released serial sha total tracking version".split()
-)
+IMPERSONAL_CUES = """
+    build checksum commit hash invoice isbn order page part published released serial sha total tracking version
+""".split()
 
 _CONTEXT = 40
 _CUE_WORDS = 5
@@ -177,7 +183,7 @@ def candidate_features(text: str, span: Span, generator: Finder) -> list[float]:
     def share(test: Callable[[str], bool]) -> float:
         return sum(count for character, count in counts.items() if test(character)) / len(value)
 
-    def distance(cues: frozenset[str] | list[str]) -> int:
+    def distance(cues: list[str]) -> int:
         return next((place for place, word in enumerate(words) if word in cues), _CUE_WORDS)
 
     return [

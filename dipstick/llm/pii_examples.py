@@ -11,7 +11,9 @@ from dipstick.llm.pii_candidates import GENERATORS, IMPERSONAL_CUES, Span, iban_
 
 Example = tuple[str, list[Span]]
 
-_FILLER = "about after and as at by for from here in is it my note of on our please see so the then this to was we".split()
+_FILLER = """
+    about after and as at by for from here in is it my note of on our please see so the then this to was we
+""".split()
 _CUES = {generator.kind: generator.cues.split() for generator in GENERATORS}
 
 
@@ -51,7 +53,8 @@ class _Maker(random.Random):
         return value
 
     def iban(self) -> str:
-        country, account = self.choice(["DE", "ES", "FR", "NL"]), self.number(" ####" * 4 + " ##", " ####" * 5, "#" * 18)
+        country = self.choice(["DE", "ES", "FR", "NL"])
+        account = self.number(" ####" * 4 + " ##", " ####" * 5, "#" * 18)
         return f"{country}{98 - iban_remainder(f'{country}00{account}'):02}{account}"
 
     def date(self) -> str:
@@ -106,5 +109,5 @@ class _Maker(random.Random):
                 lambda: f"{self.word()} at the dot {self.word()}",
             ]
         )
-        cue = self.choice([self.choice(sorted(IMPERSONAL_CUES)), self.word(), ""])
+        cue = self.choice([self.choice(IMPERSONAL_CUES), self.word(), ""])
         return None, cue and cue + self.choice([" ", ": ", "=", ' = "']), make()

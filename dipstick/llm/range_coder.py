@@ -66,7 +66,8 @@ class _Mixture:
         first, second = self._first, self._second
         first.predict(self._last)
         second.predict((self._before_last * 162_013 + self._last) & (_ORDER_2_SLOTS - 1))
-        self._situation = (((first.confidence << _CONFIDENCE_BITS) | second.confidence) << 1) | (first.ids == second.ids)
+        confidences = (first.confidence << _CONFIDENCE_BITS) | second.confidence
+        self._situation = (confidences << 1) | (first.ids == second.ids)
         weights = self._weights.take(self._situation)
         first_weight, second_weight = weights >> _WEIGHT_BITS, weights & ((1 << _WEIGHT_BITS) - 1)
         self._scale = (1 << _WEIGHT_BITS) - first_weight - second_weight

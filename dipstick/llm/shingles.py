@@ -50,7 +50,9 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
     return [distinct(hashes[start:end].view(np.int64)) for start, end in zip(starts.tolist(), ends.tolist())]
 
 
-def open_group(queries: TokenSets, members: TokenSets, union: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+def open_group(
+    queries: TokenSets, members: TokenSets, union: np.ndarray, percent: int
+) -> tuple[np.ndarray, np.ndarray]:
     """The (query, member) pairs with a Jaccard similarity of ``percent`` or more.
 
     A query's overlap with the members' token ``union`` bounds its overlap with each of them. Only

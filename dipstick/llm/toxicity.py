@@ -103,13 +103,14 @@ def _lexicons(sample: DataFrame) -> list[Lexicon]:
                 yield np.full(len(terms), length), terms, *counts
 
     schema = ", ".join(["stem int", "term string", *(f"{cell} int" for cell in cells)])
-    totals = map_batches(sample, count, schema).groupBy("stem", "term").agg(*(F.sum(cell).alias(cell) for cell in cells))
+    counted = map_batches(sample, count, schema)
+    totals = counted.groupBy("stem", "term").agg(*(F.sum(cell).alias(cell) for cell in cells))
     prior = sample.agg((F.zeroifnull(F.sum("toxic")) + 1) / (F.count("*") + 2)).first()[0]
 
-    def holders(kind: str, left_out: int) -> Column:
+    def uses(kind: str, left_out: int) -> Column:
         return sum(F.col(f"{kind}_{fold}") for fold in range(_FOLDS) if fold != left_out)
 
-    strengths = {f"without_{n}": _strength(holders("toxic", n), holders("clean", n), prior) for n in range(_FOLDS + 1)}
+    strengths = {f"without_{n}": _strength(uses("toxic", n), uses("clean", n), prior) for n in range(_FOLDS + 1)}
     rated = totals.withColumns(strengths).select("stem", "term", *strengths).where(F.greatest(*strengths) >= TIERS[0])
     strongest = rated.orderBy(F.greatest(*strengths).desc(), "stem", "term").limit(_LEXICON_TERMS).toArrow()
     return [_lexicon(strongest, name) for name in strengths]

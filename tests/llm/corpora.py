@@ -28,6 +28,7 @@ def odd_rows() -> Rows:
     """Nulls, blanks, repeated rows and ids, extreme ids, wide characters and one very long text."""
     rng = random.Random(7)
     twice, shared = prose(rng, 120), prose(rng, 100)
+    unusual = "İstanbul ΟΔΟΣ e\u0301 漢字かな 🙂👩\u200d👧 \xa0 \u2003 x\x85y \x00\x1c it's <|endoftext|> \ufffd "
     return [
         (1, None),
         (2, ""),
@@ -40,7 +41,7 @@ def odd_rows() -> Rows:
         (None, shared),
         (None, None),
         (None, prose(rng, 70)),
-        (-(2**63), "İstanbul ΟΔΟΣ é 漢字かな 🙂👩‍👩‍👧    x\u0085y \x00\x1c it's <|endoftext|> � " * 9),
+        (-(2**63), unusual * 9),
         (2**63 - 1, shared),
         (7, "a" * 3000),
         (8, "line one\nline one\r\n\n\nLINE  one\x0b\x0c"),

@@ -26,7 +26,7 @@ PLAIN_RULES = {
     "card": (r"[0-9]([\x20-]?[0-9])+", lambda _, digits: 13 <= len(digits) <= 19 and luhn(digits)),
     "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda _, digits: 9 <= len(digits) <= 15),
 }
-FRAGMENTS = [*"a_@@..-+ (0é🙂٣", "b.c", "x@y.z", "1.2.", "255", "256", "0007", "+1 ", "4111 1111 1111 1111", "0000000"]
+FRAGMENTS = [*"a_@@..-+ (0é🙂٣", *"b.c x@y.z 1.2. 255 256 0007 0000000".split(), "+1 ", "4111 1111 1111 1111"]
 
 
 def find(text: str) -> list[tuple[str, str]]:

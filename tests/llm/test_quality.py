@@ -68,7 +68,8 @@ def test_a_rejected_document_never_meets_later_rules(spark):
     short = Rule("short", lambda text: text["n_words"] < 1)
     dividing = Rule("dividing", lambda text: text["word_chars"] / text["n_words"] > 3)
     cascade = first_failure([Step(short, 0, 0), Step(dividing, 0, 0)], measures(F.col("text")))
-    assert bag(table(spark, [(1, ""), (2, "long"), (3, "a")]).select(cascade)) == {("short",): 1, ("dividing",): 1, (None,): 1}
+    docs = table(spark, [(1, ""), (2, "long"), (3, "a")])
+    assert bag(docs.select(cascade)) == {("short",): 1, ("dividing",): 1, (None,): 1}
 
 
 def test_empty_table(spark):

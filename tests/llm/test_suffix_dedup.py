@@ -40,7 +40,7 @@ def quoting_rows():
     rng = random.Random(3)
     source = prose(rng, 220)
     quotes = [source[(start := rng.randrange(500)) : start + rng.randint(330, 460)] for _ in range(60)]
-    return [(n, prose(rng, rng.randrange(40)) + quote + prose(rng, rng.randrange(40))) for n, quote in enumerate(quotes)]
+    return list(enumerate(prose(rng, rng.randrange(40)) + quote + prose(rng, rng.randrange(40)) for quote in quotes))
 
 
 @settings(deadline=None, database=None)
@@ -79,7 +79,8 @@ def test_odd_rows(spark):
 
 def test_repeated_rows_both_count_as_first(spark):
     text = prose(random.Random(1), 200)
-    assert {row[0]: row[2] for row in run(spark, [(1, text), (1, text), (None, text)])} == {1: 0, None: len(text.encode())}
+    found = run(spark, [(1, text), (1, text), (None, text)])
+    assert {row[0]: row[2] for row in found} == {1: 0, None: len(text.encode())}
 
 
 def test_empty_table(spark):

@@ -25,7 +25,7 @@ from tests.llm.corpora import bag, id_order, odd_rows, prose, table
 
 RANKS, BYTES, WORDS = "byte_bpe_multi_50k.tiktoken", "byte_bpe_50k.json", "word_bpe_49k.json"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-TRICKY = "   \n\n\t\r\x0b\x1c\x85\xa0 ᠎   　aAstld019''.,<!_ÀÉßÿ×İΣ̸́漢🙂"
+TRICKY = "   \n\n\t\r\x0b\x1c\x85\xa0\u1680\u180e\u2003\u2028\u205f\u3000aAstld019''.,<!_ÀÉßÿ×İΣ\u0301\u0338漢🙂"
 
 
 @cache
@@ -93,7 +93,8 @@ def test_offsets_are_the_librarys_and_decoding_restores_the_text(spark):
 
 def test_split_characters_and_unknown_ids_decode_as_replacements(spark):
     ids = library(BYTES)("a🙂")
-    lists = spark.createDataFrame([(1, ids[:-1]), (2, [ids[0], None, -5, 10**6]), (3, None)], "doc_id long, ids array<int>")
+    rows = [(1, ids[:-1]), (2, [ids[0], None, -5, 10**6]), (3, None)]
+    lists = spark.createDataFrame(rows, "doc_id long, ids array<int>")
     decoded = {row.doc_id: row for row in byte_bpe.decode(lists, tokenizer_file(BYTES)).collect()}
     assert [decoded[n].text for n in (1, 2, 3)] == ["a�", "a���", ""]
     assert "a🙂".encode().startswith(decoded[1].bytes) and len(decoded[1].bytes) > 1
@@ -102,7 +103,8 @@ def test_split_characters_and_unknown_ids_decode_as_replacements(spark):
 @pytest.mark.parametrize(("count", "vocabulary"), [(1, 1), (2, 3), (513, 2), (5000, 50_257), (70_001, 1 << 19)])
 def test_range_coder_round_trip(count, vocabulary):
     rng = np.random.default_rng(count)
-    for ids in (rng.integers(vocabulary, size=count), rng.zipf(1.3, count) % vocabulary, np.full(count, vocabulary - 1)):
+    even, skewed = rng.integers(vocabulary, size=count), rng.zipf(1.3, count) % vocabulary
+    for ids in (even, skewed, np.full(count, vocabulary - 1)):
         assert (range_coder.decompress(range_coder.compress(ids, vocabulary), count, vocabulary) == ids).all()
 
 
