@@ -61,7 +61,8 @@ def _take_in(tables: Tables, live: Publication, archive: Publication) -> None:
         held, archived = (tier.read_days(DATED_READINGS, LOG_DATE, days) for tier in (live, archive))
         changed = given.where(F.col(LOG_DATE).isin(days) | (F.col(LOG_DATE).isNull() & F.lit(None in days)))
         rows = held.unionByName(changed.exceptAll(held.unionByName(archived)))
-    live.replace_days(rows, LOG_DATE, delivery=delivery, checksums={str(day): value for day, value in checksums.items()})
+    noted = {str(day): value for day, value in checksums.items()}
+    live.replace_days(rows, LOG_DATE, delivery=delivery, checksums=noted)
 
 
 def _old_rows(live: Publication, first_day: date) -> DataFrame:

@@ -104,7 +104,8 @@ def snapshot_documents_publish(
         lambda: with_place(in_natural_order(bodies, "title"), "doc_id"),
         lambda: outputs.quarantine("document_names", changed),
     )
-    return outputs["published_docs"].replace(listed.select("doc_id", "title", moment(now).alias("published_at"), "html"))
+    documents = listed.select("doc_id", "title", moment(now).alias("published_at"), "html")
+    return outputs["published_docs"].replace(documents)
 
 
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:

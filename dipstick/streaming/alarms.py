@@ -99,7 +99,8 @@ def stream_alarm_bursts(
         run_streams(outputs, {"alarm_bursts": alarms.writeStream.foreachBatch(on_batch)}, every)
         open_bursts = stash(_merged(state.read(BURST_PARTS)))
     latest = moment(open_bursts.agg(F.max(last)).first()[0] or now)
-    return bursts.read().unionByName(open_bursts.where(is_burst & (last + duration(POLL_INTERVAL + _LATENESS) <= latest)))
+    seems_over = last + duration(POLL_INTERVAL + _LATENESS) <= latest
+    return bursts.read().unionByName(open_bursts.where(is_burst & seems_over))
 
 
 def readings_near_alarms(alarms: DataFrame, readings: DataFrame) -> DataFrame:

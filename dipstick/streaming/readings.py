@@ -150,7 +150,8 @@ def stream_low_level_alerts(
         known = enrich(batch, marks, STORAGE_KEY).withColumns({"low": is_low(), "settled": F.lit(False)})
         if state.version:
             set_aside(known.where(time < F.col("judged_until")), unjudged)
-        fresh = known.where(time > F.col("judged_until")).select(*LOW_STATE.names).unionByName(saved.where("NOT settled"))
+        fresh = known.where(time > F.col("judged_until")).select(*LOW_STATE.names)
+        fresh = fresh.unionByName(saved.where("NOT settled"))
 
         is_due = time <= moment(log_clock_now() if every else now)
         runs = stash(_low_runs(fresh.where(is_due).unionByName(settled), batch))

@@ -44,7 +44,8 @@ def snapshot(doc_id: int, **volumes: str) -> tuple:
 NOON = "12 12:00"
 MART = [(1, "Mart", 7, 1)]
 REGULAR_700 = [("Mart", "Regular", 700, True)]
-CODES = [("codes", 2001, "Low", 1, 1), ("codes", 7112, "Call", 1, 1), ("categories", 1), ("devices", 1), ("statuses", 1)]
+CODES = [("codes", 2001, "Low", 1, 1), ("codes", 7112, "Call", 1, 1)]
+CODES += [("categories", 1), ("devices", 1), ("statuses", 1)]
 
 CASES = {
     "tank_low_status": case(
@@ -107,7 +108,9 @@ CASES = {
         (4, 3.0, 4.0, None),
         site_master=MART,
         limit_sheet=list(enumerate(["7 A 1 1 10", "7 A 1 1 10", "note", "7 A 1 1 -", "7 A 1 1 n/a"])),
-        log_inventory=[reading(NOON, 1.0, storage=n, water_level=level) for n, level in enumerate([8.0, 9.0, 0.1, None], 1)],
+        log_inventory=[
+            reading(NOON, 1.0, storage=n, water_level=level) for n, level in enumerate([8.0, 9.0, 0.1, None], 1)
+        ],
     ),
     "limit_sheet_check": case(
         "storage_id verdict product_matches",
@@ -124,7 +127,9 @@ CASES = {
         (1, True, 12345.5, None, 3),
         (2, False, None, None, None),
         (3, False, None, None, None),
-        setup_export=[(1, 7, 1, export_line("12,345.50", "1e3", *" " * 6, "03")), (2, 7, 1, export_line("1") + "\t"), (3,)],
+        setup_export=[
+            (1, 7, 1, export_line("12,345.50", "1e3", *" " * 6, "03")), (2, 7, 1, export_line("1") + "\t"), (3,)
+        ],
     ),
     "net_volume_check": case(
         "storage_id readings off_readings max_error",
@@ -239,7 +244,9 @@ CASES = {
         (5, 2, "changed", 2.0, None),
         (5, 3, "removed", 3.0, None),
         (5, 4, "added", None, 4.0),
-        published_docs=[snapshot(1, tank1="1", tank2="2", tank3="3"), snapshot(5, tank1="1.00", tank2="None", tank4="4")],
+        published_docs=[
+            snapshot(1, tank1="1", tank2="2", tank3="3"), snapshot(5, tank1="1.00", tank2="None", tank4="4")
+        ],
     ),
     "warning_level_history": case(
         "version warning_level valid_from valid_to edit_id",
@@ -292,7 +299,9 @@ CASES = {
         ("product", None, "Regular", 2, 5.0),
         site_master=MART,
         storage_master=[(1, 1, 100, "T", "REGULAR"), (1, 2, 100, "T", "regular"), (1, 1, 101, "M", "Regular")],
-        log_inventory=[reading(NOON, 4.0), reading(NOON, 5.0), reading(NOON, 99999.0, 1, 2), reading(NOON, 9.0, kind=101)],
+        log_inventory=[
+            reading(NOON, 4.0), reading(NOON, 5.0), reading(NOON, 99999.0, 1, 2), reading(NOON, 9.0, kind=101)
+        ],
     ),
     "distinct_readings_last_seen": case(
         "gross_volume last_seen",
@@ -325,7 +334,9 @@ CASES = {
     "daily_closing_inventory": case(
         "stock_date closing_volume carried",
         *[(march(10), 8.0, False), (march(11), 8.0, True), (march(12), 5.0, False)],
-        log_inventory=[reading("10 23:59", 8.0), reading("11 00:00", -1.0), reading("12 14:10", 5.0), reading("12 14:11", 4.0)],
+        log_inventory=[
+            reading("10 23:59", 8.0), reading("11 00:00", -1.0), reading("12 14:10", 5.0), reading("12 14:11", 4.0)
+        ],
     ),
     "reorder_list": case(
         "storage_id hourly_usage hours_left",

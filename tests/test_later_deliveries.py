@@ -38,9 +38,10 @@ def test_a_late_delivery_joins_the_loaded_days_and_the_quarantine(spark, tmp_pat
     delivery = land(tmp_path / "second", log_inventory=second)
     for _ in range(2):
         account = rows_of(inventory_log_ingest(spark, delivery, out_dir=out_dir))
-        assert account == [(None, "missing_time", 1), (date(2025, 3, 11), "loaded", 1), (date(2025, 3, 12), "loaded", 1)]
+        assert account == [(None, "missing_time", 1), *((date(2025, 3, day), "loaded", 1) for day in (11, 12))]
         assert published(spark, out_dir, "log_inventory").count() == 26
-        assert rows_of(published(spark, out_dir, "quarantine/log_inventory"), "gross_volume") == [(1.0,), (1.0,), (2.0,)]
+        set_aside = published(spark, out_dir, "quarantine/log_inventory")
+        assert rows_of(set_aside, "gross_volume") == [(1.0,), (1.0,), (2.0,)]
 
 
 def test_files_per_day_do_not_follow_the_number_of_tasks(spark, awkward_fleet, out_dir, nothing_small):
@@ -100,7 +101,8 @@ def tiers(spark, out_dir: str) -> list:
 
 def test_archiving_in_steps_keeps_every_row_and_the_newest_readings(spark, awkward_fleet, out_dir):
     inventory_log_archive(spark, awkward_fleet, out_dir=out_dir, first_day=date(2025, 3, 10))
-    assert_matches_sql(inventory_log_archive(spark, awkward_fleet, out_dir=out_dir), INVENTORY_LOG_ARCHIVE, awkward_fleet)
+    account = inventory_log_archive(spark, awkward_fleet, out_dir=out_dir)
+    assert_matches_sql(account, INVENTORY_LOG_ARCHIVE, awkward_fleet)
     live, archived = tiers(spark, out_dir)
     assert rows_of(live.union(archived)) == rows_of(Tables(spark, awkward_fleet)["log_inventory"])
     assert rows_of(latest_reading(spark, f"{out_dir}/live")) == rows_of(latest_reading(spark, awkward_fleet))

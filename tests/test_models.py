@@ -179,7 +179,8 @@ def test_planted_thefts_leaks_and_probe_faults_are_the_only_suspects(spark, tmp_
         volume = 20_000.0
         for poll in polls("06 00:00", 6 * 96):
             frozen = tank == 6 and at("11 10:00") <= poll < at("11 14:00")
-            volume -= noise.uniform(10, 30) * (6 <= poll.hour < 22 and not frozen) + extra_loss.get(tank, {}).get(poll, 0)
+            volume -= noise.uniform(10, 30) * (6 <= poll.hour < 22 and not frozen)
+            volume -= extra_loss.get(tank, {}).get(poll, 0)
             volume += 5000.0 * (poll == at("08 12:00"))
             shown = volume - 900.0 * (tank == 3 and poll == at("07 10:45"))
             rows.append(reading(poll, 99999.0 if tank == 7 and poll in polls("07 03:00", 4) else shown, storage=tank))

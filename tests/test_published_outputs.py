@@ -180,7 +180,8 @@ def test_a_saved_edit_survives_a_refresh_and_a_sync_in_the_same_folder(spark, th
     assert published_lines(spark, out_dir, "saved_thresholds")[0] == "Mart 10|1|1|100|Tank 1|Regular|222"
     for name in ("thresholds", "saved_thresholds"):
         assert ("A|b",) in rows_of(published(spark, out_dir, f"{name}_rows"), "tank_name")
-        assert rows_of(published(spark, out_dir, f"quarantine/{name}_names")) == [(1, 1, 101, "tank_name", "A|b", "A¦b")]
+        changed = published(spark, out_dir, f"quarantine/{name}_names")
+        assert rows_of(changed) == [(1, 1, 101, "tank_name", "A|b", "A¦b")]
 
 
 def test_setup_table_is_a_csv_that_the_inventory_reads_back(spark, three_stores, out_dir, nothing_small):
