@@ -37,7 +37,9 @@ def encode(docs: DataFrame, vocabulary_path: str) -> DataFrame:
     def work(batches: Batches) -> Columns:
         for batch in text_slices(batches):
             ids, offsets = encoder_for(definition).encode(batch["text"])
-            spans = _table_for(definition).character_spans(ids, offsets)
+            text_starts = np.repeat(offsets_of(pc.utf8_length(batch["text"]).to_numpy())[:-1], np.diff(offsets))
+            edges = [(edge - text_starts).astype(np.int32) for edge in _table_for(definition).character_spans(ids)]
+            spans = pa.StructArray.from_arrays(edges, ["start", "end"])
             yield batch["doc_id"], list_array(ids.astype(np.int32), offsets), list_array(spans, offsets)
 
     return map_batches(texts(docs), work, "doc_id long, ids array<int>, offsets array<struct<start: int, end: int>>")
@@ -68,17 +70,21 @@ def decode(encoded: DataFrame, vocabulary_path: str) -> DataFrame:
 def round_trip(docs: DataFrame, vocabulary_path: str) -> DataFrame:
     """Encode and decode in one pass: ``doc_id``, ``n_tokens``, ``packed_ids`` and the decoded ``bytes``.
 
-    ``packed_ids`` are little-endian unsigned 32-bit integers. A null or empty text has no tokens.
+    ``packed_ids`` are little-endian unsigned 32-bit integers. ``n_split_tokens`` counts the tokens whose
+    offsets share a character with the token before. A null or empty text has no tokens.
     """
     definition = load_vocabulary(vocabulary_path)
 
     def work(batches: Batches) -> Columns:
         for batch in text_slices(batches):
             ids, offsets = encoder_for(definition).encode(batch["text"])
-            decoded = _table_for(definition).decode(ids, offsets)
-            yield batch["doc_id"], np.diff(offsets), binary_array(ids, offsets), decoded
+            table = _table_for(definition)
+            starts, ends = table.character_spans(ids)
+            n_split = np.diff(np.searchsorted(1 + np.flatnonzero(starts[1:] < ends[:-1]), offsets))
+            yield batch["doc_id"], np.diff(offsets), binary_array(ids, offsets), table.decode(ids, offsets), n_split
 
-    return map_batches(texts(docs), work, "doc_id long, n_tokens long, packed_ids binary, bytes binary")
+    schema = "doc_id long, n_tokens long, packed_ids binary, bytes binary, n_split_tokens long"
+    return map_batches(texts(docs), work, schema)
 
 
 def load_vocabulary(path: str) -> str:
@@ -125,11 +131,10 @@ class _ByteTable:
         data, token_offsets = flat_bytes(self._tokens.take(np.minimum(ids, len(self._tokens) - 1)))
         return binary_array(data, token_offsets[offsets])
 
-    def character_spans(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    def character_spans(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each token starts and ends, in characters from the first of the ids."""
         begun = offsets_of(self._characters_begun[ids])
-        text_start = np.repeat(begun[offsets[:-1]], np.diff(offsets))
-        starts, ends = begun[:-1] - self._continues_character[ids] - text_start, begun[1:] - text_start
-        return pa.StructArray.from_arrays([starts.astype(np.int32), ends.astype(np.int32)], ["start", "end"])
+        return begun[:-1] - self._continues_character[ids], begun[1:]
 
 
 @lru_cache(maxsize=1)

@@ -69,6 +69,7 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str |
         "n_tokens",
         F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("bytes", 256).alias("decoded_sha256"),
+        "n_split_tokens",
     )
 
 

@@ -87,7 +87,10 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
 def _labelled_sample(docs: DataFrame, labels: DataFrame, sample_rows: int) -> DataFrame:
     known = labels.select(document_id(), (F.col("toxic").cast("int") != 0).cast("int").alias("toxic")).dropna()
     toxic = F.max("toxic").alias("toxic")
-    chosen = known.groupBy("doc_id").agg(toxic).orderBy(F.xxhash64("doc_id")).limit(sample_rows)
+    by_id, ticket = known.groupBy("doc_id").agg(toxic), F.xxhash64("doc_id") / 2.0**64 + 0.5
+    # Thinning first keeps the task that takes the lowest tickets from reading a full sample per partition.
+    thinned = by_id.where(ticket <= (2 * sample_rows + 100) / max(by_id.count(), 1))
+    chosen = thinned.orderBy(ticket, "doc_id").limit(sample_rows)
     labelled = texts(docs).join(F.broadcast(chosen), "doc_id").groupBy("doc_id").agg(F.min("text").alias("text"), toxic)
     return labelled.groupBy("text").agg(toxic).withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(_FOLDS)).cast("int"))
 

@@ -2,7 +2,9 @@
 
 import hashlib
 import random
+import zlib
 from collections import Counter
+from itertools import accumulate
 
 import duckdb
 import pytest
@@ -14,6 +16,7 @@ from dipstick.llm.corpus import store
 from dipstick.llm.queries_sql import EXACT_DUPLICATE_GROUPS, JACCARD_COMPONENTS
 from tests.llm.corpora import bag, odd_rows, prose, table
 from tests.llm.test_suffix_dedup import brute_force
+from tests.llm.test_tokens import BYTES, RANKS, WORDS, library, packed
 from tests.llm.test_toxicity import labelled_texts, labels_of
 
 
@@ -43,6 +46,41 @@ def test_suffix_array_dedup_matches_brute_force(spark, corpus):
     assert bag(queries.suffix_array_dedup(spark, corpus)) == digested
 
 
+def test_token_queries_report_the_ids_of_the_tokenizer_libraries(spark, data_root):
+    data_dir = str(data_root / "sf0.001")
+    documents = run_sql("SELECT doc_id, coalesce(text, '') FROM documents ORDER BY doc_id", data_dir)
+
+    digests = Counter(
+        (doc_id, hashlib.sha256(packed(library(RANKS)(text))).hexdigest(), hashlib.sha256(text.encode()).hexdigest())
+        for doc_id, text in documents
+    )
+    assert bag(queries.byte_bpe_round_trip(spark, data_dir), "doc_id", "ids_sha256", "decoded_sha256") == digests
+
+    stored = {doc_id: [*library(BYTES)(text), 2] for doc_id, text in documents}
+    starts = accumulate(map(len, stored.values()), initial=0)
+    placed = Counter((doc_id, next(starts), len(ids), zlib.crc32(packed(ids))) for doc_id, ids in stored.items())
+    assert bag(queries.token_file_round_trip(spark, data_dir)) == placed
+
+    whole = {doc_id: [*library(WORDS)(text), 1] for doc_id, text in documents}
+    pieces = queries.best_fit_packing(spark, data_dir).collect()
+    cuts = [(doc_id, start) for doc_id, ids in whole.items() for start in range(0, len(ids), 4096)]
+    expected = [(doc_id, start, zlib.crc32(packed(whole[doc_id][start : start + 4096]))) for doc_id, start in cuts]
+    assert sorted((piece.doc_id, piece.start, piece.ids_crc32) for piece in pieces) == expected
+    assert len({piece.sequence_id for piece in pieces}) < sum(map(len, whole.values())) / 4096 + 2
+
+
+def test_personal_data_is_listed_by_kind_and_then_start(spark, tmp_path):
+    # The address, host and password are made up for the test.
+    table(spark, [(1, "é 10.0.0.1 a@example.org password=hunter2024"), (2, None)]).write.parquet(
+        f"{tmp_path}/documents.parquet"
+    )
+    certain = "email:11:24,ip:2:10"
+    assert bag(queries.personal_data_spans(spark, str(tmp_path))) == {
+        (1, 1, 1, 0, 0, hashlib.sha256(certain.encode()).hexdigest(), f"{certain},secret:34:44"): 1,
+        (2, 0, 0, 0, 0, hashlib.sha256().hexdigest(), ""): 1,
+    }
+
+
 def test_toxicity_on_held_out_labels(spark, data_root):
     data_dir = str(data_root / "sf0.1")
     scored = queries.toxicity_scores(spark, data_dir).join(queries.read_table(spark, data_dir, "labels"), "doc_id")

@@ -77,7 +77,10 @@ def test_a_tokenizer_that_looks_across_words_gets_whole_texts():
 def test_round_trip_of_odd_rows_agrees_with_tiktoken(spark):
     texts = [(doc_id, text or "") for doc_id, text in odd_rows()]
     expected = Counter((n, len(ids := library(RANKS)(text)), packed(ids), text.encode()) for n, text in texts)
-    assert bag(byte_bpe.round_trip(table(spark, odd_rows()), tokenizer_file(RANKS))) == expected
+    found = byte_bpe.round_trip(table(spark, odd_rows()), tokenizer_file(RANKS)).collect()
+    assert Counter(row[:4] for row in found) == expected
+    assert all(row.n_split_tokens == 0 for row in found if row.bytes.isascii())
+    assert all(row.n_split_tokens > 0 for row in found if "👩".encode() in row.bytes)
 
 
 def test_offsets_are_the_librarys_and_decoding_restores_the_text(spark):
