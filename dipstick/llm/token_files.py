@@ -26,11 +26,12 @@ from dipstick.llm.arrays import binary_array, offsets_of, text_slices
 from dipstick.llm.corpus import Batches, Columns, map_batches, texts
 from dipstick.llm.range_coder import compress, decompress
 from dipstick.llm.tokenizing import ID_TYPE, Encoder, encoder_for, read_definition
+from dipstick.operators.slicing import split_salt
 
 _MAGIC = b"DTK1"
 _HEADER = struct.Struct("<4s4I")
 _TRAILER = struct.Struct("<I")
-_BLOCKS = "shard int, start_in_shard long, n_tokens long, first_doc_id long, last_doc_id long, block binary"
+_BLOCKS = "start_in_shard long, n_tokens long, first_doc_id long, last_doc_id long, block binary"
 
 # Blocks are large and already compressed, so Parquet should only frame them.
 _PARQUET_OPTIONS = {
@@ -100,10 +101,11 @@ def write_token_files(
             yield [start], [len(block.ids)], block.doc_ids[:1], block.doc_ids[-1:], [stored]
             start += len(block.ids)
 
-    order = [F.col("doc_id").asc_nulls_last(), F.col("variant")]
-    rows = texts(docs).withColumn("variant", F.xxhash64("text"))
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order).drop("variant")
-    blocks = map_batches(ordered, write, _BLOCKS.removeprefix("shard int, "))
+    # The hash and the salt let a range end within one id, and even within the copies of one row.
+    order = [F.col("doc_id").asc_nulls_last(), "variant", "salt"]
+    rows = texts(docs).withColumns({"variant": F.xxhash64("text"), "salt": split_salt()})
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "text")
+    blocks = map_batches(ordered, write, _BLOCKS)
     blocks.select(F.spark_partition_id().alias("shard"), "*").write.options(**_PARQUET_OPTIONS).parquet(path)
 
 
@@ -113,7 +115,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     ``packed_ids`` are little-endian unsigned 32-bit integers. One total per file is collected to place
     the files. A damaged block fails the job with ``CorruptBlockError``.
     """
-    blocks = spark.read.schema(_BLOCKS).parquet(path)
+    blocks = spark.read.schema(f"shard int, {_BLOCKS}").parquet(path)
     totals = dict(sorted(blocks.groupBy("shard").agg(F.sum("n_tokens")).collect()))
     shard_starts = dict(zip(totals, accumulate(totals.values(), initial=0)))
 
