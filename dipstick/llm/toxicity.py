@@ -23,6 +23,9 @@ _FOLDS = 4
 _TREES = {"trees": 40, "depth": 2}
 _LEXICON_TERMS = 20_000
 
+# A stem must begin this many different words of toxic texts, or "moron" alone would condemn "more".
+_WORDS_PER_STEM = 3
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -102,19 +105,29 @@ def _lexicons(sample: DataFrame) -> list[Lexicon]:
     def count(batches: Batches) -> Columns:
         for batch in text_slices(batches):
             classes = batch["toxic"].to_numpy() * _FOLDS + batch["fold"].to_numpy()
-            for length, terms, counts in Words(batch["text"]).term_counts(classes, len(cells)):
-                yield np.full(len(terms), length), terms, *counts
-
-    schema = ", ".join(["stem int", "term string", *(f"{cell} int" for cell in cells)])
-    counted = map_batches(sample, count, schema)
-    totals = counted.groupBy("stem", "term").agg(*(F.sum(cell).alias(cell) for cell in cells))
-    prior = sample.agg((F.zeroifnull(F.sum("toxic")) + 1) / (F.count("*") + 2)).first()[0]
+            words, counts = Words(batch["text"]).counts(classes, len(cells))
+            yield words, *counts
 
     def uses(kind: str, left_out: int) -> Column:
         return sum(F.col(f"{kind}_{fold}") for fold in range(_FOLDS) if fold != left_out)
 
-    strengths = {f"without_{n}": _strength(uses("toxic", n), uses("clean", n), prior) for n in range(_FOLDS + 1)}
-    rated = totals.withColumns(strengths).select("stem", "term", *strengths).where(F.greatest(*strengths) >= TIERS[0])
+    def strength(left_out: int) -> Column:
+        toxic, clean = uses("toxic", left_out), uses("clean", left_out)
+        is_general = (F.col("stem") == 0) | (F.count_if(toxic > 0) >= _WORDS_PER_STEM)
+        return F.when(is_general, _strength(F.sum(toxic), F.sum(clean), prior)).otherwise(0.0)
+
+    prior = sample.agg((F.zeroifnull(F.sum("toxic")) + 1) / (F.count("*") + 2)).first()[0]
+    strengths = [f"without_{left_out}" for left_out in range(_FOLDS + 1)]
+    rated = (
+        map_batches(sample, count, ", ".join(["word string", *(f"{cell} int" for cell in cells)]))
+        .groupBy("word")
+        .agg(*(F.sum(cell).alias(cell) for cell in cells))
+        .withColumn("stem", F.explode(F.lit(list(STEM_LENGTHS))))
+        .where(F.length("word") >= F.greatest("stem", F.lit(1)))
+        .groupBy("stem", F.when(F.col("stem") > 0, F.left("word", "stem")).otherwise(F.col("word")).alias("term"))
+        .agg(*(strength(left_out).alias(name) for left_out, name in enumerate(strengths)))
+        .where(F.greatest(*strengths) >= TIERS[0])
+    )
     strongest = rated.orderBy(F.greatest(*strengths).desc(), "stem", "term").limit(_LEXICON_TERMS).toArrow()
     return [_lexicon(strongest, name) for name in strengths]
 

@@ -1,7 +1,6 @@
 """The dense features by which a text's toxicity is judged. Each distinct word of a batch is examined once."""
 
 import string
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -70,16 +69,13 @@ class Words:
         lower = pc.replace_with_mask(lower, self._obfuscated, pa.array(unmasked, pa.string()))
         self._plain = pc.utf8_ltrim(lower, _PUNCTUATION)
 
-    def term_counts(self, classes: np.ndarray, class_count: int) -> Iterator[tuple[int, pa.Array, np.ndarray]]:
-        """For each stem length: the terms, and how many words of each class have them, once per text."""
-        texts = len(classes)
-        words, rows = np.divmod(distinct(self._uses.astype(np.int64) * texts + self._rows), texts)
-        for length in STEM_LENGTHS:
-            stems = self._stems(length).dictionary_encode()
-            cells = stems.indices.to_numpy().astype(np.int64)[words] * class_count + classes[rows]
-            counts = np.bincount(cells, minlength=len(stems.dictionary) * class_count)
-            complete = pc.utf8_length(stems.dictionary).to_numpy() >= max(length, 1)
-            yield length, stems.dictionary.filter(complete), counts.reshape(-1, class_count)[complete].T
+    def counts(self, classes: np.ndarray, class_count: int) -> tuple[pa.Array, np.ndarray]:
+        """The distinct plain words, and for each class how many of its texts hold them."""
+        plain, texts = self._plain.dictionary_encode(), len(classes)
+        uses = plain.indices.to_numpy().astype(np.int64)[self._uses]
+        words, rows = np.divmod(distinct(uses * texts + self._rows), texts)
+        counts = np.bincount(words * class_count + classes[rows], minlength=len(plain.dictionary) * class_count)
+        return plain.dictionary, counts.reshape(-1, class_count).T
 
     def features(self, lexicon: Lexicon) -> np.ndarray:
         """A row of ``FEATURES`` for each text; all but the logarithms are shares of its words."""
