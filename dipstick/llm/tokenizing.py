@@ -4,16 +4,17 @@ import json
 import os
 import re
 import string
+from collections.abc import Callable
 from functools import lru_cache
-from itertools import islice
 from pathlib import Path
 from struct import pack
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from dipstick.llm.arrays import binary_array, flat_bytes
+from dipstick.llm.arrays import binary_array, flat_bytes, ranges
 
 # Token ids are little-endian unsigned 32-bit integers wherever they are packed into bytes.
 ID_TYPE = np.dtype("<u4")
@@ -23,9 +24,11 @@ _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _UNPRINTABLE = [value for value in range(256) if value not in _PRINTABLE]
 BYTE_TO_CHARACTER = {value: value for value in _PRINTABLE} | {value: 256 + n for n, value in enumerate(_UNPRINTABLE)}
 
-# About 90 MB per Python worker.
-_REMEMBERED_WORDS = 690_000
-_LONGEST_REMEMBERED = 40
+# What a Python worker remembers, in at most 64 MB with the slots to find it.
+_REMEMBERED_WORDS = 1_200_000
+_BYTES_PER_ITEM = 16
+_SLOT_BITS = 22
+_PLACE_FACTORS = np.random.default_rng(0).integers(2**64, size=64, dtype=np.uint64)
 
 # Such a word is one piece and already normal but for its case, so it can go straight to the BPE model.
 _PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
@@ -82,6 +85,61 @@ def word_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_cut)
 
 
+class _Shelf:
+    """Byte strings in buffers of a fixed size. The first is the empty one."""
+
+    def __init__(self):
+        self._data = np.zeros(_REMEMBERED_WORDS * _BYTES_PER_ITEM, np.uint8)
+        self._offsets = np.zeros(_REMEMBERED_WORDS + 1, np.int32)
+        self.count = 1
+
+    def take(self, entries: np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._data)]
+        return pa.Array.from_buffers(pa.binary(), self.count, buffers).take(entries).cast(pa.large_binary())
+
+    def fits(self, items: pa.Array) -> bool:
+        end = int(self._offsets[self.count]) + len(flat_bytes(items)[0])
+        return self.count + len(items) < len(self._offsets) and end <= len(self._data)
+
+    def extend(self, items: pa.Array) -> None:
+        (data, offsets), start = flat_bytes(items), self._offsets[self.count]
+        self._data[start : start + len(data)] = data
+        self._offsets[self.count : self.count + len(offsets)] = start + offsets
+        self.count += len(items)
+
+
+class _WordCache:
+    """Words and their packed ids, looked up a batch at a time. A slot points to the last word that hashed to it."""
+
+    def __init__(self, encode: Callable[[str], list[int]]):
+        self._encode = encode
+        self._words, self._ids = _Shelf(), _Shelf()
+        self._entries = np.zeros(1 << _SLOT_BITS, np.int32)
+
+    def packed_ids(self, words: pa.Array) -> pa.Array:
+        data, offsets = flat_bytes(words)
+        places = ranges(np.zeros(len(words), np.int64), np.diff(offsets))
+        slots = np.add.reduceat(data * _PLACE_FACTORS[places & 63], offsets[:-1]) >> np.uint64(64 - _SLOT_BITS)
+        entries = self._entries[slots]
+        is_new = pc.not_equal(self._words.take(entries), words)
+        new_words = words.filter(is_new)
+        encoded = map(self._encode, new_words.cast(pa.string()).to_pylist())
+        new_ids = pa.array([pack(f"<{len(ids)}I", *ids) for ids in encoded], pa.large_binary())
+        found = pc.replace_with_mask(self._ids.take(entries), is_new, new_ids)
+        self._remember(slots[np.flatnonzero(is_new)], new_words, new_ids)
+        return found
+
+    def _remember(self, slots: np.ndarray, words: pa.Array, ids: pa.Array) -> None:
+        """Add the words or else make room. Frequent words are met early, so the newest are forgotten."""
+        if self._words.fits(words) and self._ids.fits(ids):
+            self._entries[slots] = self._words.count + np.arange(len(words))
+            self._words.extend(words)
+            self._ids.extend(ids)
+        else:
+            self._words.count = self._ids.count = self._words.count - self._words.count // 8
+            self._entries[self._entries >= self._words.count] = 0
+
+
 class Encoder:
     """Gives the ids of ``encode(text, add_special_tokens=False)``, with special tokens read as plain text.
 
@@ -101,7 +159,7 @@ class Encoder:
         self._by_word = _treats_words_independently(parsed)
         self._lowers = {"type": "Lowercase"} in _normalizers(parsed)
         self._keeps_blanks = parsed.get("pre_tokenizer") == _BYTE_LEVEL
-        self._known: dict[str, bytes] = {}
+        self._cache = _WordCache(self._ids)
         self.vocabulary_size = max(self._tokenizer.get_vocab().values()) + 1
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -109,25 +167,12 @@ class Encoder:
         data, text_offsets = flat_bytes(texts)
         cuts = word_offsets(data, text_offsets) if self._by_word else np.unique(text_offsets)
         words = binary_array(data, cuts).dictionary_encode()
-        distinct = words.dictionary.view(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
-        packed, word_starts = flat_bytes(pa.array(self._packed_ids(distinct), pa.large_binary()).take(words.indices))
+        packed, word_starts = flat_bytes(self._cache.packed_ids(words.dictionary).take(words.indices))
         ids, offsets = packed.view(ID_TYPE), word_starts[np.searchsorted(cuts, text_offsets)] // ID_TYPE.itemsize
         if end_id is None:
             return ids, offsets
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
-    def _packed_ids(self, words: list[str]) -> list[bytes]:
-        found = list(map(self._known.get, words))
-        for index in [index for index, packed in enumerate(found) if packed is None]:
-            ids = self._ids(words[index])
-            found[index] = pack(f"<{len(ids)}I", *ids)
-            if len(self._known) == _REMEMBERED_WORDS:
-                # Frequent words are met early, so the older ones are those worth keeping.
-                self._known = dict(islice(self._known.items(), _REMEMBERED_WORDS * 3 // 4))
-            if len(words[index]) <= _LONGEST_REMEMBERED:
-                self._known[words[index]] = found[index]
-        return found
-
     def _ids(self, word: str) -> list[int]:
         if not (self._by_word and _PLAIN_WORD.fullmatch(word)):
             return self._tokenizer.encode(word, add_special_tokens=False).ids

@@ -62,9 +62,11 @@ def test_encoding_by_word_equals_encoding_whole_texts(name, texts):
 
 
 def test_forgetting_words_changes_no_ids(monkeypatch):
-    monkeypatch.setattr(tokenizing, "_REMEMBERED_WORDS", 20)
-    own, text = Encoder(read_definition(tokenizer_file(BYTES))), prose(random.Random(1), 500)
-    assert encoded(own, [text]) == encoded(own, [text]) == [library(BYTES)(text)]
+    monkeypatch.setattr(tokenizing, "_REMEMBERED_WORDS", 40)
+    monkeypatch.setattr(tokenizing, "_SLOT_BITS", 6)
+    own, rng = Encoder(read_definition(tokenizer_file(BYTES))), random.Random(1)
+    for text in (prose(rng, rng.choice([1, 3, 5, 500])) for _ in range(200)):
+        assert encoded(own, [text]) == encoded(own, [text]) == [library(BYTES)(text)]
 
 
 def test_a_tokenizer_that_looks_across_words_gets_whole_texts():
