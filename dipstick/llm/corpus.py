@@ -22,6 +22,7 @@ Columns = Iterator[Sequence]
 DOCUMENT_KEY = ["place", "variant"]
 
 _LAST_PLACE = 2**63 - 1
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _contexts_with_library = weakref.WeakSet()
 
 
@@ -63,8 +64,14 @@ def store(rows: DataFrame) -> DataFrame:
 
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Columns], schema: str | StructType) -> DataFrame:
-    """``mapInArrow`` for a generator that yields columns, as Arrow arrays, NumPy arrays or lists."""
+    """``mapInArrow`` for a generator that yields columns, as Arrow arrays, NumPy arrays or lists.
+
+    Spark's default batch is large for rows as long as documents, and both the JVM and Python hold it
+    outside the heap. Unless the session has a limit of its own, it is therefore given one of 4 MB.
+    """
     _ship_library(rows.sparkSession)
+    if rows.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES_SETTING, "4000000")
     spark_schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(spark_schema)
 
