@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 
 from dipstick.llm.suffix_arrays import longest_previous_factors, suffix_array
 from dipstick.llm.suffix_dedup import remove_repeated_substrings
+from dipstick.session import settings as session_settings
 from tests.llm.corpora import id_order, odd_rows, prose, table
 
 
@@ -58,6 +59,11 @@ def test_overlapping_quotes_also_when_buckets_are_split(spark, keep_first, bucke
     assert found == brute_force(quoting_rows(), 400, keep_first)
 
 
+def test_buckets_that_span_arrow_batches(spark):
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        assert run(spark, quoting_rows(), keep_first=False) == brute_force(quoting_rows(), 400, keep_first=False)
+
+
 @pytest.mark.parametrize(("min_bytes", "keep_first"), [(1, True), (9, False), (13, True)])
 def test_short_windows_over_two_letters(spark, min_bytes, keep_first):
     rng = random.Random(min_bytes)
