@@ -21,7 +21,6 @@ from dipstick.llm.toxicity_features import FEATURES, STEM_LENGTHS, TIERS, Lexico
 
 _FOLDS = 4
 _TREES = {"trees": 40, "depth": 2}
-_LEXICON_TERMS = 20_000
 
 # A stem must begin this many different words of toxic texts, or "moron" alone would condemn "more".
 _WORDS_PER_STEM = 3
@@ -40,14 +39,17 @@ class ToxicityModel:
         return self.calibration(self.trees.margins(Words(contents).features(self.lexicon)))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000) -> ToxicityModel:
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000, lexicon_terms: int = 20_000
+) -> ToxicityModel:
     """Learn from at most ``sample_rows`` labelled documents, chosen by a hash of their id.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1). Null labels are ignored, copies of a text count
     once, and where labels disagree toxic wins. Without labelled documents every score is 0.
+    The ``lexicon_terms`` strongest terms are learned, which bounds the model that every task is sent.
     """
     sample = store(_labelled_sample(docs, labels, sample_rows))
-    *without_fold, lexicon = _lexicons(sample)
+    *without_fold, lexicon = _lexicons(sample, lexicon_terms)
 
     def describe(batches: Batches) -> Columns:
         for batch in text_slices(batches):
@@ -98,7 +100,7 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, sample_rows: int) -> Da
     return labelled.groupBy("text").agg(toxic).withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(_FOLDS)).cast("int"))
 
 
-def _lexicons(sample: DataFrame) -> list[Lexicon]:
+def _lexicons(sample: DataFrame, terms: int) -> list[Lexicon]:
     """The terms that mark toxic texts: learned without each fold in turn, and last from all folds."""
     cells = [f"{kind}_{fold}" for kind in ("clean", "toxic") for fold in range(_FOLDS)]
 
@@ -128,7 +130,7 @@ def _lexicons(sample: DataFrame) -> list[Lexicon]:
         .agg(*(strength(left_out).alias(name) for left_out, name in enumerate(strengths)))
         .where(F.greatest(*strengths) >= TIERS[0])
     )
-    strongest = rated.orderBy(F.greatest(*strengths).desc(), "stem", "term").limit(_LEXICON_TERMS).toArrow()
+    strongest = rated.orderBy(F.greatest(*strengths).desc(), "stem", "term").limit(terms).toArrow()
     return [_lexicon(strongest, name) for name in strengths]
 
 
