@@ -2,19 +2,27 @@
 
 Each stage takes the session, all that the stage before it kept, and the folder of the input tables.
 All but the last return their input's columns, extra ones included. An empty input gives an empty result.
+
+As a job: ``spark-submit corpus_pipeline.py DATA_DIR OUT_DIR [--resume]``.
 """
 
+import argparse
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dipstick.llm.corpus import store
 from dipstick.llm.exact_dedup import drop_exact_duplicates
 from dipstick.llm.jaccard_join import drop_near_duplicates
-from dipstick.llm.packing import pack_documents
+from dipstick.llm.packing import assemble_sequences, pack_documents
 from dipstick.llm.pii import redact_personal_data
 from dipstick.llm.queries import read_table, toxicity_model
+from dipstick.llm.stages import publish_stages
 from dipstick.llm.tokenizing import tokenizer_file
 from dipstick.llm.toxicity import drop_toxic
+from dipstick.session import session_builder
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,3 +71,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Publish each stage's result under its name, and the assembled training sequences as sequences."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", metavar="DATA_DIR", help="holds documents.parquet and labels.parquet")
+    parser.add_argument("out_dir", metavar="OUT_DIR")
+    parser.add_argument("--resume", action="store_true", help="keep the stages that a run on the same input finished")
+    options = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("dipstick").setLevel(logging.INFO)
+    stages = [*STAGES, ("sequences", lambda spark, pieces, sf_dir: assemble_sequences(pieces))]
+    publish_stages(session_builder("corpus pipeline").getOrCreate(), stages, **vars(options))
+
+
+if __name__ == "__main__":
+    main()
