@@ -52,3 +52,38 @@ SELECT doc_id, n AS n_shingles, min(node) AS component_id
 FROM reached JOIN sizes USING (doc_id)
 GROUP BY ALL
 """
+
+QUALITY_COUNTS = r"""
+WITH
+worded AS (
+    SELECT doc_id, coalesce(text, '') AS text, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+),
+placed AS (SELECT doc_id, len(words) AS n, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM worded),
+windows AS (
+    SELECT doc_id, place, string_agg(word, ' ') OVER ahead AS spelled
+    FROM placed
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 7 FOLLOWING)
+    QUALIFY place <= n - 7
+),
+repeated AS (SELECT doc_id, place FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, spelled) > 1),
+covered AS (
+    SELECT doc_id, count(DISTINCT place) AS n
+    FROM (SELECT doc_id, unnest(range(place, place + 8)) AS place FROM repeated)
+    GROUP BY doc_id
+),
+copied_lines AS (
+    SELECT doc_id, count(*) - count(DISTINCT line) AS n
+    FROM (SELECT doc_id, unnest(string_split(text, chr(10))) AS line FROM worded)
+    WHERE regexp_matches(line, '[^\x20\x09-\x0D]')
+    GROUP BY doc_id
+)
+SELECT doc_id,
+       len(words) AS n_words,
+       length(regexp_replace(text, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+       length(regexp_replace(text, '[^#*$%&|<>]+', '', 'g')) AS n_symbols,
+       coalesce(copied_lines.n, 0) AS n_dup_lines,
+       coalesce(covered.n, 0) AS n_repeat_words,
+       n_words < 20 OR 100 * n_repeat_words > 30 * n_words AS base_failed
+FROM worded LEFT JOIN covered USING (doc_id) LEFT JOIN copied_lines USING (doc_id)
+"""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from dipstick.llm import queries
 from dipstick.llm.corpus import store
-from dipstick.llm.queries_sql import EXACT_DUPLICATE_GROUPS, JACCARD_COMPONENTS
+from dipstick.llm.queries_sql import EXACT_DUPLICATE_GROUPS, JACCARD_COMPONENTS, QUALITY_COUNTS
 from tests.llm.corpora import bag, odd_rows, prose, table
 from tests.llm.test_suffix_dedup import brute_force
 from tests.llm.test_tokens import BYTES, RANKS, WORDS, library, packed
@@ -40,6 +40,10 @@ def test_query_matches_its_sql(spark, corpus, query, sql):
     assert bag(query(spark, corpus)) == Counter(run_sql(sql, corpus))
 
 
+def test_quality_counts_match_their_sql(spark, corpus):
+    assert bag(queries.quality_cascade(spark, corpus).drop("kept")) == Counter(run_sql(QUALITY_COUNTS, corpus))
+
+
 def test_suffix_array_dedup_matches_brute_force(spark, corpus):
     expected = brute_force(run_sql("SELECT doc_id, text FROM documents", corpus), 400, keep_first=False)
     digested = Counter((*row[:3], len(row[3]), hashlib.sha256(row[4]).hexdigest()) for row in expected)
