@@ -16,10 +16,13 @@ from pyspark.sql import functions as F
 
 from dipstick.llm.corpus import beside_row, store, texts, whole_text
 
-_WHITE_SPACE = " \t\n\x0b\x0c\r"
+_OTHER_WHITE_SPACE = "\t\n\x0b\x0c\r"
 _WORD = r"[^\x20\x09-\x0D]+"
 _WINDOW_WORDS = 8
 
+# A window's fingerprint overlays the CRC-32 of its words, each this many bits further up than the next.
+_BITS_PER_WORD = 3
+
 # Timings below this are noise.
 _LEAST_SECONDS = 0.005
 
@@ -57,18 +60,20 @@ RULES = (
 )
 
 
-def measures(text: Column) -> Measures:
-    """What rules can ask about a text, which is there itself as ``text``. All others are counts."""
-    words = F.regexp_extract_all(text, F.lit(_WORD), 0)
+def measures(text: Column, words: Column | None = None) -> Measures:
+    """What rules can ask about a text, which is there itself as ``text``. All others are counts.
+
+    ``words`` may name a column that already holds the text's words, so that it is split only once.
+    """
+    words = _words(text) if words is None else words
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD))
-    without_space = reduce(lambda rest, space: F.replace(rest, F.lit(space)), _WHITE_SPACE, text)
 
     def characters(pattern: str) -> Column:
         return F.length(text) - F.length(F.regexp_replace(text, f"{pattern}+", ""))
 
     counts = {
         "n_words": F.size(words),
-        "word_chars": F.length(without_space),
+        "word_chars": F.length(F.concat_ws("", words)),
         "n_symbols": characters("[#*$%&|<>]"),
         "n_capitals": characters(r"\p{Lu}"),
         "n_non_letters": characters(r"[^\p{L}\p{M}\x20\x09-\x0D]"),
@@ -84,14 +89,15 @@ def judge_quality(
 ) -> DataFrame:
     """Every row's ``doc_id``, the measures named in ``report``, the first ``failed_rule`` and ``kept``.
 
-    A null or empty text has no words and fails as too short. Reported measures are computed for all
-    rows anyway, so the rules reuse them and are timed that way.
+    A null or empty text has no words and fails as too short. The words and the reported measures are
+    computed once for all rows, so the rules reuse them and are timed that way.
     """
-    fresh = measures(F.col("text"))
+    words = {"words": _words(F.col("text"))}
+    fresh = measures(F.col("text"), F.col("words"))
     reported = {name: fresh[name] for name in report}
     known = fresh | {name: F.col(name) for name in report}
-    steps = plan_cascade(_sample(texts(docs), sample_rows).withColumns(reported), rules, known)
-    judged = texts(docs).withColumns(reported).withColumn("failed_rule", first_failure(steps, known))
+    steps = plan_cascade(_sample(texts(docs), sample_rows).withColumns(words).withColumns(reported), rules, known)
+    judged = texts(docs).withColumns(words).withColumns(reported).withColumn("failed_rule", first_failure(steps, known))
     return judged.select("doc_id", *report, "failed_rule", F.col("failed_rule").isNull().alias("kept"))
 
 
@@ -143,30 +149,66 @@ def _sample(rows: DataFrame, size: int) -> DataFrame:
     return rows.sample(min(1.0, size / max(rows.count(), 1)), seed=0)
 
 
+def _words(text: Column) -> Column:
+    """Splitting at one plain character needs no regular expression, which halves the cost."""
+    blanked = reduce(lambda rest, space: F.replace(rest, F.lit(space), F.lit(" ")), _OTHER_WHITE_SPACE, text)
+    return F.array_remove(F.split(blanked, " "), "")
+
+
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once; inside a lambda, Spark would compute it for each element."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
 def _words_in_repeated_windows(words: Column) -> Column:
-    """How many words lie in a window that occurs more than once. Most texts are done once all windows differ."""
+    """How many words lie in a window that occurs more than once.
+
+    Most texts are done once the fingerprints of all windows differ. In the others, only the windows
+    that share a fingerprint are spelled out and compared, so a collision costs time and nothing else.
+    """
+
+    def spelled(place: Column) -> Column:
+        window = F.concat_ws(" ", F.slice(words, place + 1, _WINDOW_WORDS))
+        return F.struct(window.alias("window"), place.alias("place"))
+
+    def count(fingerprints: Column) -> Column:
+        all_differ = F.size(F.array_distinct(fingerprints)) == F.size(fingerprints)
+        placed = F.transform(fingerprints, lambda fingerprint, place: F.shiftleft(fingerprint, 32) + place)
+        suspects = _with_twins(placed, lambda entry: F.shiftright(entry, 32))
+        places = F.transform(suspects, lambda entry: entry.bitwiseAND(0xFFFFFFFF).cast("int"))
+        repeated = _with_twins(F.transform(places, spelled), lambda entry: entry["window"])
+        return F.when(all_differ, 0).otherwise(_covered_words(F.sort_array(repeated["place"])))
+
+    return F.when(F.size(words) > _WINDOW_WORDS, _let(_window_fingerprints(words), count)).otherwise(0)
+
+
+def _window_fingerprints(words: Column, width: int = _WINDOW_WORDS) -> Column:
+    """A number for each window of ``width`` words, a power of two, made from those of its two halves."""
+    if width == 1:
+        return F.transform(words, lambda word: F.crc32(word))
+    half = width // 2
+
+    def overlaid(first: Column, second: Column) -> Column:
+        return F.shiftleft(first, _BITS_PER_WORD * half).bitwiseXOR(second)
+
+    def paired(halves: Column) -> Column:
+        windows = F.size(halves) - half
+        return F.zip_with(F.slice(halves, 1, windows), F.slice(halves, half + 1, windows), overlaid)
+
+    return _let(_window_fingerprints(words, half), paired)
 
-    def count(windows: Column) -> Column:
-        all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
-        placed = F.transform(windows, lambda window, place: F.struct(window.alias("window"), place.alias("place")))
-        return F.when(all_differ, 0).otherwise(_covered_words(_let(F.sort_array(placed), _repeated_places)))
 
-    starts = F.sequence(F.lit(1), F.size(words) - (_WINDOW_WORDS - 1))
-    windows = F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start, _WINDOW_WORDS)))
-    return F.when(F.size(words) > _WINDOW_WORDS, _let(windows, count)).otherwise(0)
+def _with_twins(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries whose ``key`` another has too. Sorting the entries must bring equal keys together."""
 
+    def among(ordered: Column) -> Column:
+        def has_twin(entry: Column, index: Column) -> Column:
+            before, after = F.get(ordered, index - 1), F.get(ordered, index + 1)
+            return key(entry).eqNullSafe(key(before)) | key(entry).eqNullSafe(key(after))
 
-def _repeated_places(ordered: Column) -> Column:
-    def has_twin(entry: Column, index: Column) -> Column:
-        before, after = F.get(ordered, index - 1), F.get(ordered, index + 1)
-        return entry["window"].eqNullSafe(before["window"]) | entry["window"].eqNullSafe(after["window"])
+        return F.filter(ordered, has_twin)
 
-    return F.sort_array(F.filter(ordered, has_twin)["place"])
+    return _let(F.sort_array(entries), among)
 
 
 def _covered_words(places: Column) -> Column:

@@ -1,5 +1,6 @@
 import random
 import re
+import zlib
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -31,6 +32,14 @@ def test_counts_equal_their_definitions_without_python_or_a_shuffle(spark):
     assert not re.search("Python|Arrow|Pandas|hashpartitioning", plan_of(judged))
 
 
+def test_windows_that_only_share_a_fingerprint_are_not_repeats(spark):
+    assert zlib.crc32(b"plumless") == zlib.crc32(b"buckeroo")
+    rest = "b c d e f g h"
+    docs = table(spark, [(1, f"plumless {rest} buckeroo {rest}"), (2, f"plumless {rest} x buckeroo {rest} y " * 2)])
+    counted = docs.select("doc_id", measures(F.col("text"))["n_repeat_words"].alias("repeats"))
+    assert bag(counted) == {(1, 0): 1, (2, 36): 1}
+
+
 def test_each_kind_of_junk_goes_and_prose_stays(spark):
     rng = random.Random(2)
     clean, line = prose(rng, 200), prose(rng, 2)
