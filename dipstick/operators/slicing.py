@@ -1,7 +1,7 @@
 """Cutting the history of heavy keys into slices that separate tasks can work on.
 
 A window by key sends all of a key's rows to one task, and one gauge may write a third of the log.
-Cut points come from a sample of fixed size, so slices hold about equally many rows whether the key
+Cut points come from a sample of bounded size, so slices hold about equally many rows whether the key
 sends steadily or in bursts. The sample decides only where rows are processed: every row is kept,
 and any choice of cuts gives the same results.
 """
@@ -22,7 +22,10 @@ from dipstick.sources.schemas import BIGINT, DOUBLE, INT, columns
 # 0 for the rows of a key that is left whole; rising with the order for a key that is cut.
 SLICE = "_slice"
 
-# The sample grows with the session's parallelism, never with the data.
+# Sorting or grouping this many rows takes a few hundred megabytes.
+ROWS_PER_TASK = 500_000
+
+# The sample grows with the number of tasks, up to a fixed size.
 FEWEST_DRAWS = 512
 MOST_DRAWS = 65_536
 DRAWS_PER_TASK = 16
@@ -46,11 +49,18 @@ class Slicing:
     """Whether a single position of some key holds more rows than a slice should."""
     may_be_cut: Column
     """True for all rows of cut keys. It tests plain ids, so that it reaches the scan."""
+    row_count: int
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: list[str], order: str) -> "Slicing":
-        """Choose cuts for ``rows`` in one pass over their key and order columns."""
-        draws, ids, row_count = _draw(rows, keys, order)
+        """Choose cuts for ``rows`` in one pass over their key and order columns.
+
+        If the table turns out so large that a slice would fill half a task, a finer sample is drawn.
+        """
+        urns = _urns_for(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        draws, ids, row_count = _draw(rows, keys, order, urns)
+        if (finer := _urns_for(math.ceil(row_count / ROWS_PER_TASK))) > 2 * urns:
+            draws, ids, row_count = _draw(rows, keys, order, finer)
         stride = max(DRAWS_PER_SLICE, math.ceil(FEWEST_ROWS_PER_SLICE * len(draws) / max(row_count, 1)))
         positions = defaultdict(list)
         for digest, position in sorted(draws):
@@ -61,7 +71,7 @@ class Slicing:
             values = {ids[digest][place] for digest in cuts}
             if None not in values:
                 may_be_cut &= F.col(key).isin(sorted(values))
-        return cls(keys, order, cuts, any(n > stride for n in Counter(draws).values()), may_be_cut)
+        return cls(keys, order, cuts, any(n > stride for n in Counter(draws).values()), may_be_cut, row_count)
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Add the ``SLICE`` column.
@@ -86,6 +96,19 @@ class Slicing:
         return bucketed.select(*rows.columns, F.col("_bucket").cast("int").alias(SLICE))
 
 
+def spread(rows: DataFrame, keys: list[str], row_count: int) -> DataFrame:
+    """Shuffle about ``row_count`` rows by ``keys`` into tasks that do not grow with the table.
+
+    A window, grouping or join by these keys then needs no shuffle of its own. Left to itself, Spark
+    never makes more tasks than the session's shuffle partitions and sizes them by compressed bytes,
+    which puts millions of narrow rows into each. Rows that fit one task are left as they are.
+    """
+    if row_count <= ROWS_PER_TASK:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(math.ceil(row_count / ROWS_PER_TASK), cores), *keys)
+
+
 def heavy_keys(rows: DataFrame, keys: list[str]) -> Column | None:
     """A test for the few keys whose rows are too many for one task, or None if there are no such keys."""
     digests = Slicing.measure(rows.select(*keys, F.lit(0).alias("_anywhere")), keys, "_anywhere").cuts
@@ -112,14 +135,18 @@ def _id_columns(rows: DataFrame, keys: list[str]) -> list[str]:
     return [key for key in keys if isinstance(rows.schema[key].dataType, IntegralType)]
 
 
-def _draw(rows: DataFrame, keys: list[str], order: str) -> tuple[list[tuple[int, float]], dict[int, tuple], int]:
+def _urns_for(tasks: int) -> int:
+    return min(max(DRAWS_PER_TASK * tasks, FEWEST_DRAWS), MOST_DRAWS)
+
+
+def _draw(
+    rows: DataFrame, keys: list[str], order: str, urns: int
+) -> tuple[list[tuple[int, float]], dict[int, tuple], int]:
     """Throw the rows into a fixed number of urns at random and take one from each.
 
     Returns the key digests and positions drawn, the ids behind each digest, and the number of rows.
     """
     ids = _id_columns(rows, keys)
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    urns = min(max(DRAWS_PER_TASK * tasks, FEWEST_DRAWS), MOST_DRAWS)
     drawn = (
         rows.select(F.xxhash64(*keys).alias("digest"), order, *ids, (F.rand(seed=1) * urns).alias("ticket"))
         .groupBy(F.col("ticket").cast("int"))

@@ -1,8 +1,9 @@
 """Ordered work per key: previous rows, running aggregates and runs of equal values.
 
 Every operation works in two steps. A window handles each slice of a key on its own; then the
-slices of a cut key are joined up from one or two summary rows each. No task sees more than a slice
+slices of a cut key are joined up from one or two summary rows each. No window sees more than a slice
 of rows or a key's summaries, and the number of slices is bounded whatever the size of the data.
+The slices are dealt to as many tasks as their rows call for.
 """
 
 from collections.abc import Callable
@@ -12,7 +13,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from dipstick.operators.slicing import SLICE, Slicing
+from dipstick.operators.slicing import SLICE, Slicing, spread
 
 Aggregate = Callable[[Column | str], Column]
 """``F.min``, ``F.max`` or ``F.sum``: aggregates that can be applied to their own results."""
@@ -65,6 +66,8 @@ class Timeline:
             merged = [aggregate(name).alias(name) for name, aggregate in merge.items()]
             heavy = sliced.where(F.col(SLICE) > 0).groupBy(*others).agg(*merged)
             sliced = sliced.where(F.col(SLICE) == 0).unionByName(heavy)
+        # Spark drops a constant from a window's keys, and would shuffle again if it were among ours.
+        sliced = spread(sliced, [*keys, SLICE] if slicing.cuts else keys, slicing.row_count)
         return cls(sliced, keys, order, bool(slicing.cuts), slicing.may_be_cut)
 
     @classmethod

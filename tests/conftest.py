@@ -57,6 +57,13 @@ def thin_slices():
         yield
 
 
+@pytest.fixture
+def rows_per_task(monkeypatch) -> int:
+    """Makes tasks so small that a test's rows need many of them."""
+    monkeypatch.setattr("dipstick.operators.slicing.ROWS_PER_TASK", 2000)
+    return 2000
+
+
 @pytest.fixture
 def nothing_small(spark):
     with planning_for_huge_tables(spark):

@@ -11,6 +11,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from dipstick.operators import slicing
@@ -96,6 +97,11 @@ def plan_of(result: DataFrame) -> str:
     return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
 
 
+def largest_task(result: DataFrame) -> int:
+    """The most rows that one task of the last stage returns."""
+    return result.select(F.spark_partition_id().alias("task")).groupBy("task").count().agg(F.max("count")).first()[0]
+
+
 def failing(*_, **__):
     """Stands in for a step during which the run is stopped."""
     raise InterruptedError("stopped by the test")

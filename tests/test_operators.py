@@ -16,7 +16,7 @@ from dipstick.operators.slicing import SLICE, Slicing, without_piles
 from dipstick.operators.timeline import Running, Timeline
 from dipstick.session import settings, small_table
 from dipstick.sources.schemas import BIGINT, INT, columns
-from tests.support import plan_of, rows_of
+from tests.support import largest_task, plan_of, rows_of
 
 ROWS = 600_000
 
@@ -102,6 +102,30 @@ def test_a_key_with_a_third_of_the_rows_is_spread_thin(spark, hot_position):
     assert largest < ROWS / 25
 
 
+@pytest.mark.parametrize("key", ["id % 1000", "if(id % 3 = 0, 0, id % 1000)"], ids=["even", "flooding"])
+def test_a_longer_timeline_gets_more_tasks_and_not_larger_ones(spark, monkeypatch, rows_per_task, key):
+    monkeypatch.setattr("dipstick.operators.slicing.FEWEST_ROWS_PER_SLICE", rows_per_task // 2)
+    log = spark.range(50 * rows_per_task).selectExpr(f"{key} AS key", "id AS position", "id AS value")
+    timeline = Timeline.of_points(log, ["key"], "position", {"value": F.max})
+    assert timeline.is_cut == key.startswith("if")
+    assert timeline.rows.count() == 50 * rows_per_task
+    assert largest_task(timeline.rows) < 4 * rows_per_task
+
+
+def test_slices_of_a_very_long_history_stay_smaller_than_a_task(spark, monkeypatch, rows_per_task):
+    monkeypatch.setattr("dipstick.operators.slicing.FEWEST_ROWS_PER_SLICE", 1)
+    log = spark.range(ROWS).selectExpr("1 AS key", "id AS position")
+    (cuts,) = Slicing.measure(log, ["key"], "position").cuts.values()
+    assert ROWS / len(cuts) < rows_per_task / 2
+
+
+def test_runs_are_the_same_in_tasks_of_any_size(history, points, monkeypatch):
+    expected = rows_of(points.runs(["value"]).rows.drop(SLICE))
+    monkeypatch.setattr("dipstick.operators.slicing.ROWS_PER_TASK", 100)
+    in_many_tasks = Timeline.of_points(history, ["key"], "position", {"value": F.max})
+    assert rows_of(in_many_tasks.runs(["value"]).rows.drop(SLICE)) == expected
+
+
 def test_a_pile_of_copies_shrinks_to_one_row_and_other_repeats_stay(spark):
     rows = spark.range(ROWS).selectExpr("if(id % 3 = 0, NULL, id div 3) AS key")
     assert without_piles(rows).agg(F.count("*"), F.count("key")).first() == (ROWS * 2 // 3 + 1, ROWS * 2 // 3)
