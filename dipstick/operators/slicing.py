@@ -96,6 +96,11 @@ class Slicing:
         return bucketed.select(*rows.columns, F.col("_bucket").cast("int").alias(SLICE))
 
 
+def fits_one_task(row_count: int) -> bool:
+    """Whether a single task could sort or group that many rows."""
+    return row_count <= ROWS_PER_TASK
+
+
 def spread(rows: DataFrame, keys: list[str], row_count: int) -> DataFrame:
     """Shuffle about ``row_count`` rows by ``keys`` into tasks that do not grow with the table.
 
@@ -103,7 +108,7 @@ def spread(rows: DataFrame, keys: list[str], row_count: int) -> DataFrame:
     never makes more tasks than the session's shuffle partitions and sizes them by compressed bytes,
     which puts millions of narrow rows into each. Rows that fit one task are left as they are.
     """
-    if row_count <= ROWS_PER_TASK:
+    if fits_one_task(row_count):
         return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(max(math.ceil(row_count / ROWS_PER_TASK), cores), *keys)
@@ -121,6 +126,17 @@ def without_piles(rows: DataFrame) -> DataFrame:
     return rows if in_pile is None else rows.where(~in_pile).unionByName(rows.where(in_pile).distinct())
 
 
+def distinct_rows(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """One row for each value of ``keys``, found in tasks that do not grow with the table.
+
+    A large table is shuffled first, or each task would hold its whole input split in a hash table.
+    """
+    row_count = rows.count()
+    if not fits_one_task(row_count):
+        rows = spread(without_piles(rows), keys, row_count)
+    return rows.dropDuplicates(keys)
+
+
 def split_salt() -> Column:
     """A salt for keys that is the same within an input split, so that it also divides exact copies."""
     return F.spark_partition_id() % _SALTS

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dipstick.functions.clock import date_of
-from dipstick.session import stash
+from dipstick.operators.slicing import distinct_rows, fits_one_task, spread
+from dipstick.session import fits_broadcast, stash
 from dipstick.sinks.files import Folder
 from dipstick.sources.schemas import LOG_DATE, LOG_HOUR
 
@@ -55,15 +56,10 @@ class DailyLog:
         is the memory of what was stored. A copy is therefore recognised however late it comes, and an
         append that stopped half way is completed by running it again.
         """
-        missing = rows.select(*self.schema.names).dropDuplicates(identity)
+        missing = distinct_rows(rows.select(*self.schema.names), identity or self.schema.names)
         if not self.is_empty():
             missing = stash(missing)
-            nearby = self.read_around(missing.select(self.time))
-            if identity:
-                missing = missing.join(nearby, identity, "left_anti")
-            else:
-                # Narrowing the stored rows to the new ones first lets Spark broadcast a small load.
-                missing = missing.subtract(nearby.intersect(missing))
+            missing = _not_among(missing, self.read_around(missing.select(self.time)), identity)
         self.append(missing)
 
     def _split(self, time: str) -> dict[str, Column]:
@@ -73,3 +69,17 @@ class DailyLog:
         stored = filter(Folder(self.spark, self.path).has, sorted(folders))
         reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
         return reader.parquet(*(f"{self.path}/{folder}" for folder in stored))
+
+
+def _not_among(load: DataFrame, stored: DataFrame, identity: list[str] | None) -> DataFrame:
+    """The rows of a load without repeats that ``stored`` lacks. Both are tables on disk, and cheap to count."""
+    loaded = load.count()
+    if not identity and fits_one_task(loaded) and fits_broadcast(load):
+        # Narrowing the stored rows to the new ones first lets Spark broadcast a small load.
+        return load.subtract(stored.intersect(load))
+    row_count = loaded + stored.count()
+    if identity:
+        return spread(load, identity, row_count).join(spread(stored, identity, row_count), identity, "left_anti")
+    both = load.withColumn("_new", F.lit(True)).unionByName(stored.withColumn("_new", F.lit(False)))
+    met = spread(both, load.columns, row_count).groupBy(*load.columns).agg(F.bool_and("_new").alias("_new"))
+    return met.where("_new").drop("_new")

@@ -147,7 +147,7 @@ def stream_alarm_reading_join(
         )
         side_by_side(
             spark,
-            lambda: pairs.append_missing(found),
+            lambda: pairs.append_missing(stash(found)),
             lambda: seen_alarms.append(alarms),
             lambda: seen_readings.append(readings),
         )

@@ -16,7 +16,7 @@ from dipstick.sources.delimited import SETUP_FILE, SNAPSHOT_FILE
 from dipstick.sources.lines import read_numbered_lines
 from dipstick.sources.schemas import DOUBLE, INT, SETUP_TABLE, SNAPSHOT, TIME, columns
 from dipstick.sources.tables import SchemaError, Tables
-from tests.support import at, failing, rows_of, write_tables
+from tests.support import at, failing, largest_task, rows_of, write_tables
 
 # Made-up names built from the characters that delimited files find hardest.
 HARD_PIECES = ["", "a", " ", "\t", "\n", "\r", '"', "\\", "|", ",", "#", "é", "\0", "None"]
@@ -73,6 +73,26 @@ def test_a_daily_log_stores_each_row_once(spark, out_dir):
     assert rows_of(stored.read()) == rows
 
 
+@pytest.mark.parametrize("identity", [None, ["id"]])
+def test_a_backlog_is_stored_once_by_tasks_of_bounded_size(spark, out_dir, monkeypatch, rows_per_task, identity):
+    def load(ids):
+        return ids.selectExpr(
+            "id",
+            "make_timestamp_ntz(2025, 3, 6, int(id % 3), 0, 0) AS time",
+            "array(NULL, double('NaN'), 0d, 1d)[id % 4] AS volume",
+        )
+
+    largest, append = [], DailyLog.append
+    monkeypatch.setattr(DailyLog, "append", lambda log, rows: largest.append(largest_task(rows)) or append(log, rows))
+    pile = spark.range(20_000).selectExpr("4L AS id")
+    everything = load(spark.range(90_000))
+    stored = DailyLog(spark, out_dir, everything.schema, "time", by_hour=True)
+    stored.append_missing(load(spark.range(40_000).union(spark.range(1000)).union(pile)), identity)
+    stored.append_missing(load(spark.range(30_000, 90_000).union(pile)), identity)
+    assert stored.read().count() == 90_000 and everything.subtract(stored.read()).isEmpty()
+    assert max(largest) < 1.5 * rows_per_task
+
+
 def test_files_left_by_a_killed_append_are_not_adopted(spark, out_dir):
     rows = small_table(spark, [(at("06 10:00"),)], columns(time=TIME))
     rows.write.parquet(f"{out_dir}/_temporary/0/task_202503061000_0001_m_000000/log_date=2025-03-06")
