@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from dipstick.fleet import TANK_KEY
 from dipstick.functions.clock import DAY, HOUR, midnight, moment, next_slot_of, slot_number, slot_start
-from dipstick.operators.slicing import without_piles
+from dipstick.operators.slicing import spread, without_piles
 from dipstick.plans.series import tank_volumes
 from dipstick.session import checkpoint, stash
 from dipstick.sources.tables import Tables
@@ -33,11 +33,11 @@ def _situations(readings: DataFrame, cutoff: datetime) -> DataFrame:
     readings up to their own hour. Windows here span one tank's hours, never its readings.
     """
     volume = F.col("gross_volume")
-    # One shuffle by tank and hour serves both aggregates.
+    row_count = readings.count()
+    slotted = without_piles(tank_volumes(readings)).withColumn("slot", next_slot_of("last_updated", HOUR))
+    # One shuffle by tank and hour serves both aggregates; for a large log, ``spread`` replaces it.
     hours = (
-        without_piles(tank_volumes(readings))
-        .withColumn("slot", next_slot_of("last_updated", HOUR))
-        .repartition(*TANK_KEY, "slot")
+        spread(slotted.repartition(*TANK_KEY, "slot"), [*TANK_KEY, "slot"], row_count)
         .groupBy(*TANK_KEY, "slot", "last_updated")
         .agg(F.max(volume).alias("gross_volume"))
         .groupBy(*TANK_KEY, "slot")
@@ -61,7 +61,8 @@ def _situations(readings: DataFrame, cutoff: datetime) -> DataFrame:
     )
     expected = F.greatest(F.coalesce(on_other_days, F.col("mean_fall") * HORIZON_HOURS), F.lit(0.0))
     return (
-        hours.withColumns(
+        spread(hours, TANK_KEY, row_count)
+        .withColumns(
             {
                 "mark": F.max("most").over(tank) * LOW_SHARE,
                 "fall": fall / (F.col("slot") - F.lag("slot").over(in_order)),

@@ -14,7 +14,8 @@ from dipstick.models.anomalies import reading_anomaly_scores
 from dipstick.models.charts import tank_chart_fit
 from dipstick.models.demand import hourly_usage_forecast, site_demand_clusters, warning_level_suggestion
 from dipstick.models.risk import low_stock_risk
-from tests.support import assert_matches_sql, at, land, published, reading, rows_of, run_sql, write_tables
+from dipstick.session import stash
+from tests.support import assert_matches_sql, at, land, largest_task, published, reading, rows_of, run_sql, write_tables
 
 FACTS = [
     (hourly_usage_forecast, "forecast", facts_sql.FORECAST_HOURS),
@@ -164,6 +165,20 @@ def test_risk_is_learned_from_five_low_cases_and_is_the_smoothed_rate_without_an
     assert len(risks) > 1 and max(risks) < 0.02 if runs_low else list(risks) == [pytest.approx(1 / 38)]
 
 
+def test_risks_of_a_large_fleet_are_the_same_from_tasks_of_bounded_size(spark, tmp_path, monkeypatch, request):
+    rows = [
+        reading(at("09 00:00") + timedelta(hours=hour), 1000.0 - 30 * ((hour + site) % 28), site=site)
+        for site in range(400)
+        for hour in range(72)
+    ]
+    data_dir = land(tmp_path, log_inventory=rows)
+    expected = rows_of(low_stock_risk(spark, data_dir))
+    rows_per_task, largest = request.getfixturevalue("rows_per_task"), []
+    monkeypatch.setattr("dipstick.models.risk.stash", lambda hours: largest.append(largest_task(hours)) or stash(hours))
+    assert expected and rows_of(low_stock_risk(spark, data_dir)) == expected
+    assert max(largest) < 1.5 * rows_per_task
+
+
 def test_planted_thefts_leaks_and_probe_faults_are_the_only_suspects(spark, tmp_path):
     def polls(first: str, count: int) -> list:
         return [at(first) + n * timedelta(minutes=15) for n in range(count)]
