@@ -114,15 +114,18 @@ def spread(rows: DataFrame, keys: list[str], row_count: int) -> DataFrame:
     return rows.repartition(max(math.ceil(row_count / ROWS_PER_TASK), cores), *keys)
 
 
-def heavy_keys(rows: DataFrame, keys: list[str]) -> Column | None:
-    """A test for the few keys whose rows are too many for one task, or None if there are no such keys."""
-    digests = Slicing.measure(rows.select(*keys, F.lit(0).alias("_anywhere")), keys, "_anywhere").cuts
+def heavy_keys(rows: DataFrame, keys: list[str], measured: Slicing | None = None) -> Column | None:
+    """A test for the few keys whose rows are too many for one task, or None if there are no such keys.
+
+    Rows that have been ``measured`` by these keys are not read again.
+    """
+    digests = (measured or _measure_keys(rows, keys)).cuts
     return F.xxhash64(*keys).isin(list(digests)) if digests else None
 
 
-def without_piles(rows: DataFrame) -> DataFrame:
+def without_piles(rows: DataFrame, measured: Slicing | None = None) -> DataFrame:
     """Reduce each row that is repeated too often for one task to one copy; the rest is not shuffled."""
-    in_pile = heavy_keys(rows, rows.columns)
+    in_pile = heavy_keys(rows, rows.columns, measured)
     return rows if in_pile is None else rows.where(~in_pile).unionByName(rows.where(in_pile).distinct())
 
 
@@ -130,10 +133,11 @@ def distinct_rows(rows: DataFrame, keys: list[str]) -> DataFrame:
     """One row for each value of ``keys``, found in tasks that do not grow with the table.
 
     A large table is shuffled first, or each task would hold its whole input split in a hash table.
+    One pass before that both counts the rows and finds their piles.
     """
-    row_count = rows.count()
-    if not fits_one_task(row_count):
-        rows = spread(without_piles(rows), keys, row_count)
+    measured = _measure_keys(rows, rows.columns)
+    if not fits_one_task(measured.row_count):
+        rows = spread(without_piles(rows, measured), keys, measured.row_count)
     return rows.dropDuplicates(keys)
 
 
@@ -142,6 +146,10 @@ def split_salt() -> Column:
     return F.spark_partition_id() % _SALTS
 
 
+def _measure_keys(rows: DataFrame, keys: list[str]) -> Slicing:
+    return Slicing.measure(rows.select(*keys, F.lit(0).alias("_anywhere")), keys, "_anywhere")
+
+
 def _position(rows: DataFrame, order: str) -> Column:
     is_time = isinstance(rows.schema[order].dataType, TimestampNTZType)
     return (slot_of(order, MICROSECOND) if is_time else F.col(order)).cast("double")

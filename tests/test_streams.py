@@ -12,7 +12,7 @@ from dipstick.jobs import JOBS
 from dipstick.sinks.append import DailyLog
 from dipstick.sinks.publication import Publication
 from dipstick.sources.schemas import TABLES
-from dipstick.streaming import streams_sql
+from dipstick.streaming import runner, streams_sql
 from dipstick.streaming.inventory import stream_stale_stores
 from dipstick.streaming.readings import stream_interval_rollup, stream_inventory_ingest, stream_low_level_alerts
 from dipstick.streaming.thresholds import stream_level_edits
@@ -100,6 +100,28 @@ def test_bad_readings_and_edits_are_set_aside_once(spark, tmp_path, out_dir):
     assert rows_of(edits, "edit_id", "reason") == [(1, "unreadable_level"), (2, "unknown_storage")]
 
 
+def test_a_large_batch_is_read_once_to_size_it_and_once_to_store_it(spark, tmp_path, monkeypatch, rows_per_task):
+    rows = [reading("12 10:00", float(volume)) for volume in range(2 * rows_per_task)]
+    rows_read = []
+
+    def noting_rows(query, after_batch: int) -> None:
+        rows_read.append(sum(batch.numInputRows for batch in query.recentProgress))
+
+    monkeypatch.setattr(runner, "_report_late_rows", noting_rows)
+    assert stream_inventory_ingest(spark, land(tmp_path, log_inventory=rows)).count() == len(rows)
+    assert max(rows_read) == 2 * len(rows)
+
+
+def test_a_large_batch_may_hold_a_pile_of_copies_and_nulls(spark, tmp_path, out_dir, rows_per_task):
+    pile = [reading("12 10:00", None)] * 6 * rows_per_task
+    twice = [reading("12 10:00", 1.0), reading(None, 1.0), reading("12 10:00", 1.0, site=None), {}] * 2
+    for rows in ([], pile + twice):
+        data_dir = write_tables(tmp_path / "in", log_inventory=rows)
+        stored = stream_inventory_ingest(spark, data_dir, out_dir=out_dir)
+        assert_matches_sql(stored, streams_sql.STREAM_INVENTORY_INGEST, data_dir)
+    assert spark.read.parquet(f"{out_dir}/quarantine/readings").count() == 6
+
+
 def test_an_interval_closes_after_exactly_17_minutes_and_stays_closed(spark, tmp_path, out_dir, caplog):
     def closed_after(*times: str) -> list[tuple]:
         data_dir = land(tmp_path / "in", log_inventory=[reading(moment, 1.0) for moment in times])
