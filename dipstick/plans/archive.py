@@ -1,6 +1,7 @@
 """Keeping the live reading log small by moving old days to an archive."""
 
 from collections import Counter
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from dipstick.fleet import STORAGE_KEY
 from dipstick.functions.clock import date_of, midnight, moment
+from dipstick.functions.gauges import filled
 from dipstick.operators.joins import enrich
 from dipstick.session import stash
 from dipstick.sinks.publication import Outputs, Publication
@@ -19,6 +21,16 @@ class RowCountError(RuntimeError):
     """A day that was written does not hold the number of rows that it should."""
 
 
+@dataclass(frozen=True)
+class _OldRows:
+    """The live rows from before the first day to keep."""
+
+    moving: DataFrame
+    staying: DataFrame
+    counts: Counter
+    """How many rows of both kinds each day holds."""
+
+
 def inventory_log_archive(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, first_day: date = date(2025, 3, 11)
 ) -> DataFrame:
@@ -32,8 +44,8 @@ def inventory_log_archive(
     live, archive = outputs["live/log_inventory"], outputs["archive/log_inventory"]
     _remove_archived(live, archive)
     _take_in(tables, live, archive)
-    _copy_to_archive(live, archive, first_day)
-    _remove_archived(live, archive)
+    copied = _copy_to_archive(live, archive, first_day)
+    _remove_archived(live, archive, copied)
     return (
         live.read(DATED_READINGS)
         .withColumn("tier", F.lit("live"))
@@ -65,32 +77,59 @@ def _take_in(tables: Tables, live: Publication, archive: Publication) -> None:
     live.replace_days(rows, LOG_DATE, delivery=delivery, checksums=noted)
 
 
-def _old_rows(live: Publication, first_day: date) -> DataFrame:
-    """The live rows from before ``first_day``, with whether each ``stays`` as its storage's newest."""
+def _old_rows(live: Publication, first_day: date) -> _OldRows:
+    """Divide the live rows from before ``first_day``: a storage's newest stay, and the others move."""
     rows = live.read(DATED_READINGS)
-    newest = rows.groupBy(*STORAGE_KEY).agg(F.max("last_updated").alias("last_updated"), F.lit(True).alias("stays"))
-    silent = stash(newest.where(F.col("last_updated") < moment(midnight(first_day))))
+    # One pass sums up every storage and every day. Those that end early are the silent storages and the old days.
+    ended = stash(
+        rows.groupingSets([STORAGE_KEY, [LOG_DATE]], *STORAGE_KEY, LOG_DATE)
+        .agg(F.max("last_updated").alias("last_updated"), F.count("*").alias("row_count"))
+        .where(F.col("last_updated") < moment(midnight(first_day)))
+    )
+    is_storage, is_day = filled(*STORAGE_KEY), filled(LOG_DATE)
+    silent = ended.where(is_storage).select(*STORAGE_KEY, "last_updated", F.lit(True).alias("stays"))
+    days = (
+        ended.groupBy(date_of("last_updated").alias("date"))
+        .agg(F.sum(F.when(is_day, F.col("row_count"))).alias("row_count"), F.bool_or(is_storage).alias("keeps_rows"))
+        .collect()
+    )
     old = rows.where(F.col(LOG_DATE) < first_day)
-    return enrich(old, silent, [*STORAGE_KEY, "last_updated"], "left").fillna({"stays": False})
+    old = enrich(old, silent, [*STORAGE_KEY, "last_updated"], "left").fillna({"stays": False})
+    # Only the days on which some storage fell silent are opened for the rows that stay.
+    last_days = old.where(F.col(LOG_DATE).isin([day.date for day in days if day.keeps_rows]))
+    return _OldRows(
+        moving=old.where(~F.col("stays")).select(*DATED_READINGS.names),
+        staying=stash(last_days.where("stays").select(*DATED_READINGS.names)),
+        counts=Counter({str(day.date): day.row_count for day in days}),
+    )
+
 
+def _copy_to_archive(live: Publication, archive: Publication, first_day: date) -> _OldRows | None:
+    """Add the rows that are due to the archive, which notes from what version of the live log they came.
 
-def _copy_to_archive(live: Publication, archive: Publication, first_day: date) -> None:
-    """Add the rows that are due to the archive, which notes from what version of the live log they came."""
-    moving = _old_rows(live, first_day).where(~F.col("stays")).select(*DATED_READINGS.names)
-    if counts := _rows_by_day(moving):
-        held = archive.read_days(DATED_READINGS, LOG_DATE, counts)
-        move = {"live_version": live.version, "first_day": str(first_day), "counts": counts}
-        _replace_counted(archive, held.unionByName(moving), counts + _rows_by_day(held), list(counts), move=move)
+    Returns how the old rows were divided, or None if none was due.
+    """
+    old = _old_rows(live, first_day)
+    counts = old.counts - _rows_by_day(old.staying)
+    if not counts:
+        return None
+    held = archive.read_days(DATED_READINGS, LOG_DATE, counts)
+    move = {"live_version": live.version, "first_day": str(first_day), "counts": counts}
+    _replace_counted(archive, held.unionByName(old.moving), counts + _rows_by_day(held), list(counts), move=move)
+    return old
 
 
-def _remove_archived(live: Publication, archive: Publication) -> None:
-    """Take the rows of the archive's last move out of the live log, unless that has been done."""
+def _remove_archived(live: Publication, archive: Publication, copied: _OldRows | None = None) -> None:
+    """Take the rows of the archive's last move out of the live log, unless that has been done.
+
+    Without ``copied``, as after a stop, the old rows are divided anew.
+    """
     move = archive.notes.get("move")
     if move and move["live_version"] == live.version:
         days = list(move["counts"])
-        old = _old_rows(live, date.fromisoformat(move["first_day"]))
-        staying = old.where(F.col("stays") & F.col(LOG_DATE).cast("string").isin(days)).select(*DATED_READINGS.names)
-        expected = _rows_by_day(live.read_days(DATED_READINGS, LOG_DATE, days)) - Counter(move["counts"])
+        old = copied or _old_rows(live, date.fromisoformat(move["first_day"]))
+        staying = old.staying.where(F.col(LOG_DATE).cast("string").isin(days))
+        expected = Counter({day: old.counts[day] for day in days}) - Counter(move["counts"])
         _replace_counted(live, staying, expected, days)
 
 

@@ -2,6 +2,7 @@
 
 from datetime import date
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
@@ -133,6 +134,41 @@ def test_no_row_leaves_the_live_log_if_the_archive_is_short(spark, tmp_path, out
     assert not Publication(spark, f"{out_dir}/archive/log_inventory").version
 
 
+def test_a_move_reads_the_live_log_to_sum_it_up_and_once_for_each_tier(spark, tmp_path, out_dir):
+    log = [reading("07 10:00", 1.0), reading("12 10:00", 2.0), reading("07 10:00", 3.0, site=2)]
+    with (
+        mock.patch.object(archive, "stash", wraps=archive.stash) as stashes,
+        mock.patch.object(archive, "_rows_by_day", wraps=archive._rows_by_day) as counts,
+        mock.patch.object(archive, "_replace_counted", wraps=archive._replace_counted) as writes,
+    ):
+        inventory_log_archive(spark, land(tmp_path / "in", log_inventory=log), out_dir=out_dir)
+    computed = [call.args[0] for call in stashes.call_args_list + counts.call_args_list]
+    computed += [call.args[1] for call in writes.call_args_list]
+    assert sum("live/log_inventory/edition=v1-" in str(rows.inputFiles()) for rows in computed) == 3
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_tied_and_repeated_newest_rows_stay_but_rows_without_ids_move(spark, tmp_path, out_dir, broadcast_limit):
+    staying = [
+        reading("06 10:00", 1.0, site=2),
+        *[reading("08 10:00", 2.0)] * 2,
+        reading("08 10:00", None),
+        reading("11 00:00", 3.0, site=3),
+        reading(None, 4.0),
+    ]
+    moving = [
+        *[reading("08 09:00", 5.0)] * 2,
+        reading("08 11:00", 6.0, site=None),
+        reading("09 10:00", 7.0, site=None, storage=None, kind=None),
+        reading("10 23:59:59.999999", 8.0, site=3),
+    ]
+    data_dir = write_tables(tmp_path / "in", log_inventory=staying + moving)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        assert_matches_sql(inventory_log_archive(spark, data_dir, out_dir=out_dir), INVENTORY_LOG_ARCHIVE, data_dir)
+    volumes = [[volume for (volume,) in rows_of(tier, "gross_volume")] for tier in tiers(spark, out_dir)]
+    assert volumes == [[None, 1.0, 2.0, 2.0, 3.0, 4.0], [5.0, 5.0, 6.0, 7.0, 8.0]]
+
+
 def delivery(folder: Path, keys: str) -> dict:
     """Five lines in two parts, one with Windows line ends."""
     (folder / "export").mkdir()
