inventory_log_ingest: drop copies in tasks of bounded size

Symptom: Large deliveries spilled to disk, because each task kept its whole input split in a hash table to find copies. A large later delivery also spilled in the join that finds its rows in the table.
Evidence: On 6.3 million readings those hash tables passed on 6.29 million rows, so they saved next to nothing. Every row was then shuffled twice, 566 MB in all.
Fix: Each day gets one task per 500,000 rows, and one sort there both drops the copies and orders the file. A large later delivery is compared with the table in such tasks too.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 637 -> 492 s, shuffle 6.04 -> 2.73 GB, spill 0.14 -> 0.00 GB, read 1.94 -> 2.82 GB, longest task 21 -> 6 s, peak JVM execution memory of a task 839 -> 84 MB; at 6 GB of input CPU 2852 -> 2637 s, shuffle 36.29 -> 17.40 GB, spill 2.51 -> 0.00 GB, read 11.66 -> 22.22 GB, longest task 18 -> 4 s, peak JVM execution memory of a task 839 -> 84 MB; with hot keys, at 1 GB of input CPU 563 -> 528 s, shuffle 6.01 -> 2.73 GB, spill 0.00 -> 0.00 GB, read 1.95 -> 2.83 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 839 -> 84 MB.

@@ -11,7 +11,7 @@ from collections import Counter, defaultdict
 from dataclasses import dataclass
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, TimestampNTZType
 
@@ -35,6 +35,7 @@ FEWEST_ROWS_PER_SLICE = 5_000
 
 _SALTS = 64
 _LANES = columns(_heavy=BIGINT, _lane=INT, _origin=DOUBLE, _scale=DOUBLE)
+_DAY_TASKS = columns(_day=INT, _first_task=INT, _tasks=INT)
 
 
 @dataclass(frozen=True)
@@ -141,11 +142,49 @@ def distinct_rows(rows: DataFrame, keys: list[str]) -> DataFrame:
     return rows.dropDuplicates(keys)
 
 
+def distinct_by_day(rows: DataFrame, day: str, order: str, sizes: dict[int, int]) -> DataFrame:
+    """The distinct rows, in tasks of bounded size that each hold a single ``day`` and are sorted by ``order``.
+
+    ``sizes`` counts the rows by ``unix_date`` and decides only how many tasks a day gets. Copies meet in
+    one task, so piles should be gone. Sorting puts them side by side, which spares a hash table.
+    """
+    others = [name for name in rows.columns if name not in (day, order)]
+    copies = Window.partitionBy(day, order, *others, "_task").orderBy(order)
+    numbered = _deal_by_day(rows, rows.columns, day, sizes).withColumn("_copy", F.row_number().over(copies))
+    # Copies may differ in the sign of a zero. As in ``distinct``, 0.0 stands for both, whichever came first.
+    plain_zeros = {name: F.col(name) + 0.0 for name, kind in rows.dtypes if kind == "double"}
+    return numbered.where(F.col("_copy") == 1).select(*rows.columns).withColumns(plain_zeros)
+
+
+def common_by_day(stored: DataFrame, rows: DataFrame, day: str, sizes: dict[int, int]) -> DataFrame:
+    """The rows of ``stored``, a table without copies, that are among ``rows``.
+
+    They are found in tasks of bounded size, as in ``distinct_by_day``; ``sizes`` counts both tables together.
+    """
+    both = rows.withColumn("_stored", F.lit(False)).unionByName(stored.withColumn("_stored", F.lit(True)))
+    stored_last = Window.partitionBy(*rows.columns, "_task").orderBy("_stored")
+    numbered = _deal_by_day(both, rows.columns, day, sizes).withColumn("_copy", F.row_number().over(stored_last))
+    return numbered.where(F.col("_stored") & (F.col("_copy") > 1)).select(*rows.columns)
+
+
 def split_salt() -> Column:
     """A salt for keys that is the same within an input split, so that it also divides exact copies."""
     return F.spark_partition_id() % _SALTS
 
 
+def _deal_by_day(rows: DataFrame, keys: list[str], day: str, sizes: dict[int, int]) -> DataFrame:
+    """Give each day as many tasks as its size calls for, and shuffle its rows by ``keys`` to their ``_task``."""
+    day_tasks, total = [], 0
+    for day_number, size in sizes.items():
+        tasks = math.ceil(size / ROWS_PER_TASK)
+        day_tasks.append((day_number, total, tasks))
+        total += tasks
+    task_table = F.broadcast(small_table(rows.sparkSession, day_tasks, _DAY_TASKS))
+    task = F.col("_first_task") + F.pmod(F.hash(*keys), "_tasks")
+    placed = rows.join(task_table, F.unix_date(day) == F.col("_day"), "left")
+    return placed.select(*rows.columns, task.alias("_task")).repartitionById(max(total, 1), "_task")
+
+
 def _measure_keys(rows: DataFrame, keys: list[str]) -> Slicing:
     return Slicing.measure(rows.select(*keys, F.lit(0).alias("_anywhere")), keys, "_anywhere")
 

@@ -1,5 +1,6 @@
 """Loading raw readings into the validated log and into the table of current readings."""
 
+from collections import Counter
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,8 +10,9 @@ from dipstick.fleet import DEFAULT_NOW, STORAGE_KEY
 from dipstick.functions.clock import date_of, midnight, moment
 from dipstick.functions.gauges import filled, is_shown
 from dipstick.operators.newest import greatest_row
+from dipstick.operators.slicing import common_by_day, distinct_by_day, fits_one_task, without_piles
 from dipstick.plans.inventory import MEASURES
-from dipstick.session import side_by_side
+from dipstick.session import fits_broadcast, side_by_side, stash
 from dipstick.sinks.files import Folder
 from dipstick.sinks.publication import Outputs, Publication
 from dipstick.sources.schemas import DOUBLE, LOG_DATE, STORAGE_IDS, TIME, columns
@@ -38,13 +40,14 @@ def inventory_log_ingest(
     outcome = missing_part().when(F.col("last_updated") > moment(now), "future")
     raw = tables["log_inventory"].withColumns({"outcome": outcome, LOG_DATE: date_of("last_updated")})
     sound = raw.where(F.col("outcome").isNull()).drop("outcome")
+    # Every sound row is booked as a repeat at first; each row found in the table is then moved over.
+    received = stash(raw.groupBy(LOG_DATE, F.coalesce("outcome", F.lit("repeat")).alias("outcome")).count())
+    sizes = _day_sizes(received.where(F.col("outcome") == "repeat"))
     loaded, _ = side_by_side(
         spark,
-        lambda: _add_distinct(outputs["log_inventory"], sound),
+        lambda: _add_distinct(outputs["log_inventory"], sound, sizes),
         lambda: _add_with_repeats(outputs["quarantine/log_inventory"], raw.where(filled("outcome"))),
     )
-    # Every sound row is booked as a repeat at first; each row found in the table is then moved over.
-    received = raw.groupBy(LOG_DATE, F.coalesce("outcome", F.lit("repeat")).alias("outcome")).count()
     moved = (
         loaded.groupBy(LOG_DATE)
         .agg(F.count("*").alias("loaded"), (-F.count("*")).alias("repeat"))
@@ -62,12 +65,28 @@ def _same_days(table: Publication, rows: DataFrame) -> DataFrame:
     return table.read_days(rows.schema, LOG_DATE, [day for (day,) in rows.select(LOG_DATE).distinct().collect()])
 
 
-def _add_distinct(table: Publication, rows: DataFrame) -> DataFrame:
-    """Make the table hold each of the rows once, and return them as it holds them."""
+def _day_sizes(counts: DataFrame) -> Counter:
+    return Counter(dict(counts.select(F.unix_date(LOG_DATE), "count").collect()))
+
+
+def _add_distinct(table: Publication, rows: DataFrame, sizes: Counter) -> DataFrame:
+    """Make the table hold each of the rows once, and return them as it holds them. ``sizes`` counts them by day."""
+    is_small = fits_one_task(sizes.total())
+    given = rows if is_small else without_piles(rows)
     if not table.version:
-        return table.replace_days(rows.distinct(), LOG_DATE, order="last_updated")
-    merged = rows.unionByName(_same_days(table, rows)).distinct()
-    return table.replace_days(merged, LOG_DATE, order="last_updated").intersect(rows)
+        return _store_distinct(table, given, sizes)
+    held = _same_days(table, rows)
+    merged_sizes = sizes + _day_sizes(held.groupBy(LOG_DATE).count())
+    stored = _store_distinct(table, given.unionByName(held), merged_sizes)
+    if is_small and fits_broadcast(rows):
+        # Spark broadcasts a small delivery, so the stored days need no second shuffle.
+        return stored.intersect(rows)
+    return common_by_day(stored, given, LOG_DATE, merged_sizes + sizes)
+
+
+def _store_distinct(table: Publication, rows: DataFrame, sizes: Counter) -> DataFrame:
+    by_day = distinct_by_day(rows, LOG_DATE, "last_updated", sizes)
+    return table.replace_days(by_day, LOG_DATE, order="last_updated", rebalance=False)
 
 
 def _add_with_repeats(table: Publication, rows: DataFrame) -> None:

@@ -76,16 +76,18 @@ class Publication:
         also: Iterable[object] = (),
         order: str | None = None,
         check: Callable[[DataFrame], object] = lambda written: None,
+        rebalance: bool = True,
         **notes,
     ) -> DataFrame:
         """Replace only the days that ``rows`` hold or ``also`` names, and return the new rows.
 
-        A day gets as many files as its size calls for, each sorted by ``order``. If ``check`` raises
-        on the rows as written, nothing is published.
+        A day gets as many files as its size calls for, each sorted by ``order``; rows whose tasks are
+        already laid out by day need no ``rebalance``. If ``check`` raises on the rows as written,
+        nothing is published.
         """
         edition = self._new_edition()
-        gathered = rows.hint("rebalance", day).sortWithinPartitions(day, order or day)
-        gathered.write.partitionBy(day).parquet(f"{self.root}/{edition}")
+        gathered = rows.hint("rebalance", day) if rebalance else rows
+        gathered.sortWithinPartitions(day, order or day).write.partitionBy(day).parquet(f"{self.root}/{edition}")
         stored = self.spark.read.schema(rows.schema).parquet(f"{self.root}/{edition}")
         check(stored)
         emptied = {_day_folder(day, value) for value in also}

@@ -4,6 +4,7 @@ from datetime import date
 from pathlib import Path
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 
 from dipstick.plans import archive, loading
@@ -13,6 +14,7 @@ from dipstick.plans.dashboard import capacity_dashboard
 from dipstick.plans.documents import document_dashboard, document_rows_extract, snapshot_documents_publish
 from dipstick.plans.inventory import latest_reading
 from dipstick.plans.loading import inventory_log_ingest, merge_loads
+from dipstick.plans.loading_sql import INVENTORY_LOG_INGEST
 from dipstick.plans.tank_setup import setup_file_load, tank_setup_build
 from dipstick.session import settings
 from dipstick.sinks.publication import Publication
@@ -24,6 +26,7 @@ from tests.support import (
     export_line,
     failing,
     land,
+    plan_of,
     published,
     published_files,
     reading,
@@ -52,6 +55,45 @@ def test_files_per_day_do_not_follow_the_number_of_tasks(spark, awkward_fleet, o
     assert len(published_files(spark, out_dir, "log_inventory")) == len(days) > 1
 
 
+def test_large_days_are_loaded_by_tasks_of_bounded_size(spark, tmp_path, out_dir, rows_per_task):
+    pile = [reading("11 09:00", None)] * 6 * rows_per_task
+    flood = [reading("11 10:00", float(volume)) for volume in range(10 * rows_per_task)]
+    first, late = [*pile, *flood, *flood[:100], reading("10 10:00", 1.0)], [reading("11 08:00", 1.0), flood[0]]
+    for name, rows, others in (("first", first, 2), ("late", late, 3), ("again", first, 3)):
+        data_dir = write_tables(tmp_path / name, log_inventory=rows)
+        assert_matches_sql(inventory_log_ingest(spark, data_dir, out_dir=out_dir), INVENTORY_LOG_INGEST, data_dir)
+        files = published_files(spark, out_dir, "log_inventory")
+        times_by_file = [pq.read_table(path)["last_updated"].to_pylist() for path in files]
+        assert sum(map(len, times_by_file)) == len(flood) + others
+        assert all(len(times) < 1.5 * rows_per_task and times == sorted(times) for times in times_by_file)
+
+
+def test_loading_takes_one_shuffle_one_sort_and_no_hash_table(spark, fleet, out_dir):
+    with mock.patch.object(Publication, "replace_days", autospec=True, side_effect=Publication.replace_days) as writes:
+        inventory_log_ingest(spark, fleet, out_dir=out_dir)
+    (write,) = (call for call in writes.call_args_list if call.args[0].root == f"{out_dir}/log_inventory")
+    plan = plan_of(write.args[1].sortWithinPartitions("log_date", "last_updated"))
+    assert [plan.count(f") {step}\n") for step in ("Exchange", "Sort", "HashAggregate")] == [1, 1, 0]
+    assert not write.kwargs["rebalance"]
+
+
+def test_a_large_later_delivery_is_accounted_for_without_a_join(spark, awkward_fleet, out_dir, nothing_small):
+    for _ in range(2):
+        account = inventory_log_ingest(spark, awkward_fleet, out_dir=out_dir)
+    assert "SortMergeJoin" not in plan_of(account)
+    assert_matches_sql(account, INVENTORY_LOG_INGEST, awkward_fleet)
+
+
+def test_odd_readings_are_loaded_as_distinct_would_leave_them(spark, tmp_path, out_dir, nothing_small):
+    sound = [reading("11 10:00", volume) for volume in (None, float("nan"), -float("nan"), -0.0, 0.0, float("inf"))]
+    bad = [{}, reading(None, 1.0), reading("11 10:00", 1.0, site=None), reading("13 10:00", 1.0)]
+    for name, rows in (("empty", []), ("bad", bad * 2), ("mixed", (sound + bad) * 2), ("some", sound[:4])):
+        data_dir = write_tables(tmp_path / name, log_inventory=rows)
+        assert_matches_sql(inventory_log_ingest(spark, data_dir, out_dir=out_dir), INVENTORY_LOG_INGEST, data_dir)
+    stored = published(spark, out_dir, "log_inventory").collect()
+    assert sorted(str(row.gross_volume) for row in stored) == ["0.0", "None", "inf", "nan"]
+
+
 def test_the_first_load_is_still_recorded_after_a_thousand_more(spark, out_dir, monkeypatch):
     merged = []
     monkeypatch.setattr(loading, "merge_readings", lambda table, readings: merged.append(readings))
