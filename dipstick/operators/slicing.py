inventory_log_ingest: read very large loads in smaller splits

Symptom: A load that needs more than 200 tasks, about 100 million rows with the stored days it touches, still spilled to disk.
Evidence: The spill lay only in the stages that read the files and write the shuffle. Beyond 200 partitions Spark holds a task's whole output in memory, and a usual input split has millions of rows.
Fix: Such a load is read in about as many splits as it has tasks. The session's setting is put back afterwards, and smaller loads are read as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 637 -> 492 s, shuffle 6.04 -> 2.73 GB, spill 0.14 -> 0.00 GB, read 1.94 -> 2.82 GB, longest task 21 -> 6 s, peak JVM execution memory of a task 839 -> 84 MB; at 6 GB of input CPU 2852 -> 2637 s, shuffle 36.29 -> 17.40 GB, spill 2.51 -> 0.00 GB, read 11.66 -> 22.22 GB, longest task 18 -> 4 s, peak JVM execution memory of a task 839 -> 84 MB; with hot keys, at 1 GB of input CPU 563 -> 528 s, shuffle 6.01 -> 2.73 GB, spill 0.00 -> 0.00 GB, read 1.95 -> 2.83 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 839 -> 84 MB.

@@ -8,15 +8,16 @@ and any choice of cuts gives the same results.
 
 import math
 from collections import Counter, defaultdict
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, TimestampNTZType
 
 from dipstick.functions.clock import MICROSECOND, slot_of
-from dipstick.session import small_table
+from dipstick.session import settings, small_table
 from dipstick.sources.schemas import BIGINT, DOUBLE, INT, columns
 
 # 0 for the rows of a key that is left whole; rising with the order for a key that is cut.
@@ -167,6 +168,18 @@ def common_by_day(stored: DataFrame, rows: DataFrame, day: str, sizes: dict[int,
     return numbered.where(F.col("_stored") & (F.col("_copy") > 1)).select(*rows.columns)
 
 
+def small_splits(spark: SparkSession, sizes: dict[int, int]) -> AbstractContextManager:
+    """A ``with`` block in which days of these ``sizes`` are read by about as many tasks as they are dealt to.
+
+    A task streams its rows into a shuffle only up to a certain number of partitions. Beyond that it holds
+    them all in memory, and an input split of the usual size has millions.
+    """
+    tasks = sum(math.ceil(size / ROWS_PER_TASK) for size in sizes.values())
+    if tasks <= int(spark.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200")):
+        return nullcontext()
+    return settings(spark, {"spark.sql.files.minPartitionNum": str(tasks)})
+
+
 def split_salt() -> Column:
     """A salt for keys that is the same within an input split, so that it also divides exact copies."""
     return F.spark_partition_id() % _SALTS

@@ -10,7 +10,7 @@ from dipstick.fleet import DEFAULT_NOW, STORAGE_KEY
 from dipstick.functions.clock import date_of, midnight, moment
 from dipstick.functions.gauges import filled, is_shown
 from dipstick.operators.newest import greatest_row
-from dipstick.operators.slicing import common_by_day, distinct_by_day, fits_one_task, without_piles
+from dipstick.operators.slicing import common_by_day, distinct_by_day, fits_one_task, small_splits, without_piles
 from dipstick.plans.inventory import MEASURES
 from dipstick.session import fits_broadcast, side_by_side, stash
 from dipstick.sinks.files import Folder
@@ -48,11 +48,8 @@ def inventory_log_ingest(
         lambda: _add_distinct(outputs["log_inventory"], sound, sizes),
         lambda: _add_with_repeats(outputs["quarantine/log_inventory"], raw.where(filled("outcome"))),
     )
-    moved = (
-        loaded.groupBy(LOG_DATE)
-        .agg(F.count("*").alias("loaded"), (-F.count("*")).alias("repeat"))
-        .unpivot(LOG_DATE, ["loaded", "repeat"], "outcome", "count")
-    )
+    changes = loaded.withColumns({"loaded": F.col("count"), "repeat": -F.col("count")})
+    moved = changes.unpivot(LOG_DATE, ["loaded", "repeat"], "outcome", "count")
     return (
         received.unionByName(moved)
         .groupBy(F.col(LOG_DATE).alias("reading_date"), "outcome")
@@ -70,23 +67,29 @@ def _day_sizes(counts: DataFrame) -> Counter:
 
 
 def _add_distinct(table: Publication, rows: DataFrame, sizes: Counter) -> DataFrame:
-    """Make the table hold each of the rows once, and return them as it holds them. ``sizes`` counts them by day."""
+    """Make the table hold each of the rows once, and count them by day as it holds them.
+
+    ``sizes`` counts them by day as they are given.
+    """
     is_small = fits_one_task(sizes.total())
     given = rows if is_small else without_piles(rows)
     if not table.version:
-        return _store_distinct(table, given, sizes)
+        return _store_distinct(table, given, sizes).groupBy(LOG_DATE).count()
     held = _same_days(table, rows)
     merged_sizes = sizes + _day_sizes(held.groupBy(LOG_DATE).count())
     stored = _store_distinct(table, given.unionByName(held), merged_sizes)
     if is_small and fits_broadcast(rows):
         # Spark broadcasts a small delivery, so the stored days need no second shuffle.
-        return stored.intersect(rows)
-    return common_by_day(stored, given, LOG_DATE, merged_sizes + sizes)
+        return stored.intersect(rows).groupBy(LOG_DATE).count()
+    compared_sizes = merged_sizes + sizes
+    with small_splits(table.spark, compared_sizes):
+        return stash(common_by_day(stored, given, LOG_DATE, compared_sizes).groupBy(LOG_DATE).count())
 
 
 def _store_distinct(table: Publication, rows: DataFrame, sizes: Counter) -> DataFrame:
     by_day = distinct_by_day(rows, LOG_DATE, "last_updated", sizes)
-    return table.replace_days(by_day, LOG_DATE, order="last_updated", rebalance=False)
+    with small_splits(table.spark, sizes):
+        return table.replace_days(by_day, LOG_DATE, order="last_updated", rebalance=False)
 
 
 def _add_with_repeats(table: Publication, rows: DataFrame) -> None:

@@ -1,6 +1,6 @@
 """What batch jobs do when more rows, more loads or other jobs come to the same folder."""
 
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 from unittest import mock
 
@@ -78,12 +78,32 @@ def test_loading_takes_one_shuffle_one_sort_and_no_hash_table(spark, fleet, out_
 
 
 def test_a_large_later_delivery_is_accounted_for_without_a_join(spark, awkward_fleet, out_dir, nothing_small):
-    for _ in range(2):
-        account = inventory_log_ingest(spark, awkward_fleet, out_dir=out_dir)
-    assert "SortMergeJoin" not in plan_of(account)
+    with mock.patch.object(loading, "stash", wraps=loading.stash) as stashes:
+        for _ in range(2):
+            account = inventory_log_ingest(spark, awkward_fleet, out_dir=out_dir)
+    computed = [account, *(call.args[0] for call in stashes.call_args_list)]
+    assert not any("SortMergeJoin" in plan_of(rows) for rows in computed)
     assert_matches_sql(account, INVENTORY_LOG_INGEST, awkward_fleet)
 
 
+def test_a_load_of_many_tasks_is_read_in_as_many_splits(spark, tmp_path, out_dir, monkeypatch):
+    data_dir = write_tables(tmp_path, log_inventory=[reading(at("11 10:00") - timedelta(n), 1.0) for n in range(201)])
+    while_writing, replace_days = [], Publication.replace_days
+
+    def splits() -> int:
+        return Tables(spark, data_dir)["log_inventory"].rdd.getNumPartitions()
+
+    def noting_splits(*rows, **options):
+        while_writing.append(splits())
+        return replace_days(*rows, **options)
+
+    monkeypatch.setattr(Publication, "replace_days", noting_splits)
+    with settings(spark, {"spark.sql.files.openCostInBytes": "1"}):
+        usual = splits()
+        assert_matches_sql(inventory_log_ingest(spark, data_dir, out_dir=out_dir), INVENTORY_LOG_INGEST, data_dir)
+        assert max(while_writing) > 200 and splits() == usual
+
+
 def test_odd_readings_are_loaded_as_distinct_would_leave_them(spark, tmp_path, out_dir, nothing_small):
     sound = [reading("11 10:00", volume) for volume in (None, float("nan"), -float("nan"), -0.0, 0.0, float("inf"))]
     bad = [{}, reading(None, 1.0), reading("11 10:00", 1.0, site=None), reading("13 10:00", 1.0)]
